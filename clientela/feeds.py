@@ -87,7 +87,7 @@ PerFeed = Mapping[Feed, DataFrame]
 CUSTOMERS = Feed(
     name="clientes_sql",
     lines_table="dump_lines",
-    file_pattern="{clientes.sql,clientes_[0-9]*.sql}",
+    file_pattern="clientes*.sql",
     code_column="codigo",
     format=SqlDump(
         ("codigo", "nombre", "apellido", "comuna", "rut", "fecha_nacimiento", "religion")

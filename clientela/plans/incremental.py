@@ -1,24 +1,29 @@
-"""Landing only the files that are new, with a ledger that makes reruns harmless.
+"""Taking in only the files that are new, so that reruns are harmless.
 
-A run writes its records to a ``run_no=N`` folder of each Bronze table and commits by writing the
-same folder of the ledger. After a stop, the next run takes the same number and overwrites whatever
-the stopped one left, so no file is lost or landed twice.
+A run writes to a ``run_no=N`` folder of each table and then marks itself as committed. After a
+stop, the next run takes the same number and overwrites whatever the stopped one left, so no file
+is lost or taken twice.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientela.feeds import FEEDS, Feed, PerFeed
-from clientela.operators.frames import empty_frame, stack
+from clientela.operators.frames import stack
 from clientela.operators.parallel import for_each
 from clientela.sources import filesystem
 from clientela.sources.lake import Lake, Table
 from clientela.sources.scratch import materialize, scratch_scope
-from clientela.sources.text_files import LINE_SCHEMA, has_lines, number_lines, read_lines
+from clientela.sources.text_files import LINE_SCHEMA, list_files, number_lines, read_lines
 
 LEDGER_TABLE = "landed_files"
 LEDGER_SCHEMA = "feed string, file_name string, run_no int, line_count bigint, records bigint"
+# Raw files are archived this many at a time, until none is left.
+FILES_PER_RUN = 50_000
 _RUN = "run_no"
 
 
@@ -27,7 +32,7 @@ def _committed_runs(table: Table) -> range:
 
 
 def _commit(table: Table, run_no: int, rows: DataFrame) -> None:
-    folder = table.partition(_RUN, run_no)
+    folder = table.partition(run_no)
     folder.replace(rows)
     filesystem.write_note(table.spark, f"{folder.path}/_committed", "")
 
@@ -35,57 +40,75 @@ def _commit(table: Table, run_no: int, rows: DataFrame) -> None:
 def read_ledger(lake: Lake) -> DataFrame:
     """One row per landed file: the run that landed it, its lines and its records."""
     ledger = lake.table("bronze", LEDGER_TABLE, _RUN)
-    return ledger.read_partitions(_committed_runs(ledger), StructType.fromDDL(LEDGER_SCHEMA))
+    return ledger.read_partitions(StructType.fromDDL(LEDGER_SCHEMA), _committed_runs(ledger))
+
+
+def _new_files(lines: PerFeed, ledger: DataFrame) -> DataFrame:
+    """The files that the ledger lacks, with their lines and lowest line id. Reads no text."""
+    tagged = stack(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in lines.items())
+    files = tagged.groupBy("feed", "file_name").agg(
+        F.count("*").alias("line_count"), F.min("line_id").alias("first_id")
+    )
+    return files.join(ledger, ["feed", "file_name"], "left_anti")
 
 
-def land_new_files(lake: Lake, lines: PerFeed) -> int:
-    """Append the records of the files that the ledger lacks, and return this run's number.
+def land_new_files(lake: Lake, lines: PerFeed) -> int | None:
+    """Append the records of the files that the ledger lacks to Bronze.
 
     ``lines`` holds a line table of whole files for every feed. A file is known by its feed and
-    name, so equal content under a new name lands again.
+    name, so equal content under a new name lands again. Returns the run's number in the ledger,
+    or None if no file was new.
     """
     ledger = lake.table("bronze", LEDGER_TABLE, _RUN)
     run_no = len(_committed_runs(ledger)) + 1
-    landed = read_ledger(lake)
 
     def land(feed: Feed) -> DataFrame:
-        new = lines[feed].join(landed.where(F.col("feed") == feed.name), "file_name", "left_anti")
+        # The bound on the id lets the scan skip the row groups of earlier files.
+        recent = lines[feed].where(F.col("line_id") >= first_ids.get(feed.name))
+        new = recent.join(files.where(F.col("feed") == feed.name), "file_name", "left_semi")
         records = feed.format.parse(new, further_columns=True).drop("line_no")
-        written = lake.table("bronze", feed.name).partition(_RUN, run_no).publish(records)
-        marks = [
-            rows.select(F.lit(feed.name).alias("feed"), "file_name", F.lit(mark).alias("is_record"))
-            for rows, mark in ((new, False), (written, True))
-        ]
-        return stack(marks)
+        written = lake.table("bronze", feed.name, _RUN).partition(run_no).publish(records)
+        return written.select(F.lit(feed.name).alias("feed"), "file_name")
 
     with scratch_scope():
-        entries = stack(for_each(lake.spark, land, FEEDS)).groupBy("feed", "file_name").agg(
-            F.count_if(~F.col("is_record")).alias("line_count"),
-            F.count_if("is_record").alias("records"),
-        )
+        files = materialize(_new_files(lines, read_ledger(lake)))
+        first_ids = dict(files.groupBy("feed").agg(F.min("first_id")).take(len(FEEDS)))
+        if not first_ids:
+            return None
+        landed = stack(for_each(lake.spark, land, FEEDS))
+        counts = landed.groupBy("feed", "file_name").agg(F.count("*").alias("records"))
+        entries = files.join(counts, ["feed", "file_name"], "left").drop("first_id").fillna(0)
         _commit(ledger, run_no, entries)
     return run_no
 
 
-def archive_new_files(lake: Lake, raw_dir: str) -> None:
+def _unarchived_paths(table: Table, pattern: str) -> Iterator[str]:
+    """The raw files that a line table lacks, found from the listing alone."""
+    if filesystem.count_matches(table.spark, pattern):
+        known = table.read_partitions(StructType.fromDDL(LINE_SCHEMA), _committed_runs(table))
+        listed = list_files(table.spark, pattern)
+        new = listed.join(known.select("file_name").distinct(), "file_name", "left_anti")
+        for row in new.orderBy("received_at", "file_name").toLocalIterator():
+            yield filesystem.as_literal(row.path)
+
+
+def archive_new_files(lake: Lake, raw_dir: str, files_per_run: int = FILES_PER_RUN) -> None:
     """Append the raw files that are not there yet to the lake's line tables.
 
     The line tables feed the audits, the incremental landing and the streams. A file is known by
-    its full path, and its modification time is taken as its arrival.
+    its full path, and its modification time is taken as its arrival. Known files are not opened.
     """
-    schema = StructType.fromDDL(LINE_SCHEMA)
 
     def archive(feed: Feed) -> None:
         table = lake.table("raw", feed.lines_table, _RUN)
-        runs = _committed_runs(table)
-        numbered = empty_frame(lake.spark, schema)
-        if has_lines(lake.spark, feed.files(raw_dir)):
-            known = table.read_partitions(runs, schema)
+        filesystem.make_folder(lake.spark, table.path)
+        waiting = _unarchived_paths(table, feed.files(raw_dir))
+        while paths := list(islice(waiting, files_per_run)):
+            feed.format.check(lake.spark, paths)
+            runs = _committed_runs(table)
+            known = table.read_partitions(StructType.fromDDL(LINE_SCHEMA), runs)
             last_id = known.agg(F.max("line_id")).first()[0] or 0
-            known_files = materialize(known.select("file_name").distinct())
-            delivered = read_lines(lake.spark, feed.files(raw_dir))
-            numbered = number_lines(delivered.join(known_files, "file_name", "left_anti"), last_id)
-        _commit(table, len(runs) + 1, numbered)
+            _commit(table, len(runs) + 1, number_lines(read_lines(lake.spark, paths), last_id))
 
     with scratch_scope():
         for_each(lake.spark, archive, FEEDS)

@@ -1,12 +1,12 @@
-"""Updating only those partitions of a table that a batch touches.
+"""Updating only those partitions of a table that a delivery or a batch touches.
 
-Tables of customers are partitioned by ranges of the code. Codes are handed out in sequence, so a
-batch tends to touch few ranges, where a hash of the code would touch them all.
+Tables of customers are partitioned by ranges of the code. Codes are handed out in sequence, so new
+records tend to touch few ranges, where a hash of the code would touch them all.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.feeds import KEY
@@ -21,30 +21,31 @@ _RANGE_BITS = 18
 _KEYLESS_RANGE = 2 ** (31 - _RANGE_BITS)
 
 
-def with_key_range(rows: DataFrame) -> DataFrame:
+def with_key_range(rows: DataFrame, key: Column | str = KEY) -> DataFrame:
     """Add the range that each row's key falls in."""
-    key_range = F.coalesce(F.shiftright(KEY, _RANGE_BITS), F.lit(_KEYLESS_RANGE))
+    key_range = F.coalesce(F.shiftright(key, _RANGE_BITS), F.lit(_KEYLESS_RANGE))
     return rows.withColumn(KEY_RANGE, key_range)
 
 
-def touched(rows: DataFrame, column: str) -> list[int]:
+def touched(rows: DataFrame, column: str) -> set[int]:
     """The partitions that the rows fall in. Every partition column has a bounded range."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+    return set(rows.agg(F.collect_set(column)).first()[0])
 
 
-def balanced(rows: DataFrame, column: str) -> DataFrame:
+def balanced(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather small partitions into few files, while a large one is still split among tasks."""
-    return rows.hint("rebalance", column)
+    return rows.hint("rebalance", *columns)
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> list[int]:
-    """Add rows to a table partitioned by key range and batch, and return the ranges they fill.
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> set[int]:
+    """Add rows to a table partitioned by a column and the batch; return that column's values.
 
     A repeated batch overwrites its own folders, so nothing is added twice.
     """
-    table.replace(balanced(rows, KEY_RANGE).withColumn(BATCH, F.lit(batch_id)))
-    folders = filesystem.matches(table.spark, f"{table.path}/{KEY_RANGE}=*/{BATCH}={batch_id}")
-    return [int(folder.split("/")[-2].removeprefix(f"{KEY_RANGE}=")) for folder in folders]
+    column = table.partition_by[0]
+    table.replace_partitions(balanced(rows, column).withColumn(BATCH, F.lit(batch_id)))
+    folders = filesystem.matches(table.spark, f"{table.path}/{column}=*/{BATCH}={batch_id}")
+    return {int(folder.split("/")[-2].removeprefix(f"{column}=")) for folder in folders}
 
 
 def merge_into(table: Table, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
@@ -54,10 +55,11 @@ def merge_into(table: Table, changes: DataFrame, resolve: Callable[[DataFrame],
     the same result when the stored rows already include the changes, as after a restart.
     """
     column = table.partition_by[0]
-    if partitions := touched(changes, column):
+    partitions = touched(changes, column)
 
-        def merged() -> DataFrame:
-            stored = table.read_partitions(partitions, changes.schema)
-            return balanced(resolve(stack([stored, changes])), column)
+    def merged() -> DataFrame:
+        stored = table.read_partitions(changes.schema, partitions)
+        return balanced(resolve(stack([stored, changes])), column)
 
+    if partitions:
         table.update(merged)

@@ -1,13 +1,18 @@
-"""Merging a partial delivery into the lake by customer code."""
+"""Merging a partial delivery into the lake by customer code.
 
-from pyspark.sql import Column, DataFrame
+A merge rewrites only the code ranges that the delivery touches. A full refresh writes its tables
+flat, so the first merge after one rewrites them whole, and lays them out by range as it does.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientela.feeds import FEEDS, KEY, Feed, PerFeed
+from clientela.feeds import FEEDS, Feed, PerFeed
 from clientela.operators.frames import stack
-from clientela.operators.joins import drop_keys, keep_keys
+from clientela.operators.joins import drop_keys
 from clientela.operators.parallel import for_each
 from clientela.plans.bronze import read_bronze
+from clientela.plans.partitions import KEY_RANGE, balanced, touched, with_key_range
 from clientela.plans.silver import SILVER_TABLE, consolidate
 from clientela.sources.lake import Lake
 from clientela.sources.scratch import materialize, scratch_scope
@@ -17,37 +22,47 @@ _MERGE_KEY = "_merge_key"
 _KEYLESS = 2**32
 
 
-def _with_merge_key(rows: DataFrame, key: Column) -> DataFrame:
-    return rows.withColumn(_MERGE_KEY, F.coalesce(key.cast("bigint"), F.lit(_KEYLESS)))
-
+def _in_ranges(rows: DataFrame, ranges: set[int]) -> DataFrame:
+    """A table's rows in these code ranges; all its rows if it is not laid out by range."""
+    return rows.where(F.col(KEY_RANGE).isin(ranges)) if KEY_RANGE in rows.columns else rows
 
-def _merge_feed(lake: Lake, feed: Feed, records: DataFrame) -> DataFrame:
-    """Let the records replace the stored rows with their keys, and return those keys."""
-    delivered = materialize(_with_merge_key(records, feed.key(records)))
-    table = lake.table("bronze", feed.name)
-
-    def merged() -> DataFrame:
-        stored = table.read()
-        kept = drop_keys(_with_merge_key(stored, feed.key(stored)), delivered, _MERGE_KEY)
-        return stack([kept, delivered]).drop(_MERGE_KEY)
 
-    table.update(merged)
-    return delivered.select(_MERGE_KEY)
+def _mergeable(feed: Feed, records: DataFrame) -> DataFrame:
+    key = feed.key(records)
+    merge_key = F.coalesce(key.cast("bigint"), F.lit(_KEYLESS))
+    return with_key_range(records, key).withColumn(_MERGE_KEY, merge_key)
 
 
-def _revise_silver(lake: Lake, keys: DataFrame) -> None:
-    """Rebuild the Silver rows of these keys from Bronze. Other customers are not joined again."""
-    silver, bronze = lake.table("silver", SILVER_TABLE), read_bronze(lake)
+def _merge_feed(lake: Lake, feed: Feed, records: DataFrame) -> set[int]:
+    """Let the records replace the stored rows with their keys, and return their code ranges."""
+    table = lake.table("bronze", feed.name, KEY_RANGE)
+    delivered = _mergeable(feed, records)
+    keys = materialize(delivered.select(KEY_RANGE, _MERGE_KEY).distinct())
+    ranges = touched(keys, KEY_RANGE)
 
-    def affected(feed: Feed) -> DataFrame:
-        return keep_keys(_with_merge_key(bronze[feed], feed.key(bronze[feed])), keys, _MERGE_KEY)
-
-    def revised() -> DataFrame:
-        kept = drop_keys(_with_merge_key(silver.read(), F.col(KEY)), keys, _MERGE_KEY)
-        rebuilt = consolidate(dict(zip(FEEDS, for_each(lake.spark, affected, FEEDS))))
-        return rebuilt.unionByName(kept.drop(_MERGE_KEY))
-
-    silver.update(revised)
+    def merged() -> DataFrame:
+        stored = _mergeable(feed, _in_ranges(table.read(merge_schemas=True), ranges))
+        kept = drop_keys(stored, keys, _MERGE_KEY)
+        return balanced(stack([kept, delivered]).drop(_MERGE_KEY), KEY_RANGE)
+
+    if ranges:
+        table.update(merged)
+    return ranges
+
+
+def _revise_silver(lake: Lake, ranges: set[int]) -> None:
+    """Rebuild these ranges of Silver from Bronze, or all if Silver has no other ranges to keep."""
+    silver, bronze = lake.table("silver", SILVER_TABLE, KEY_RANGE), read_bronze(lake)
+    if silver.is_complete():
+        affected = {feed: _in_ranges(bronze[feed], ranges) for feed in FEEDS}
+        rows = _in_ranges(with_key_range(consolidate(affected)), ranges)
+        silver.replace_partitions(balanced(rows, KEY_RANGE))
+        return
+    rows = consolidate(bronze)
+    silver.replace(balanced(with_key_range(rows), KEY_RANGE))
+    if not silver.exists():
+        # Without a row there is no partition either, and so no file to hold the schema.
+        lake.table("silver", SILVER_TABLE).replace(rows)
 
 
 def upsert_delivery(lake: Lake, records: PerFeed) -> DataFrame:
@@ -58,7 +73,6 @@ def upsert_delivery(lake: Lake, records: PerFeed) -> DataFrame:
     merging once, so a stopped run is repaired by running it again.
     """
     with scratch_scope():
-        keys = for_each(lake.spark, lambda feed: _merge_feed(lake, feed, records[feed]), records)
-        if keys:
-            _revise_silver(lake, materialize(stack(keys).distinct()))
-    return lake.table("silver", SILVER_TABLE).read()
+        ranges = for_each(lake.spark, lambda feed: _merge_feed(lake, feed, records[feed]), records)
+    _revise_silver(lake, set().union(*ranges))
+    return lake.table("silver", SILVER_TABLE).read().drop(KEY_RANGE)

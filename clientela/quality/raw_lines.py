@@ -17,8 +17,8 @@ _BLOCK_LINES = 65_536
 def rejected_dump_lines(lines: DataFrame) -> DataFrame:
     """Every dump line that landing skips, with the first reason that applies."""
     line = F.col("line_text")
-    field_count = F.size(sql_dump.split_fields(sql_dump.values_payload(line)))
-    lands = sql_dump.is_insert(line) & (field_count == len(CUSTOMERS.format.columns))
+    fields = sql_dump.split_fields(sql_dump.values_payload(line))
+    lands = sql_dump.is_insert(line) & sql_dump.has_arity(fields, len(CUSTOMERS.format.columns))
     reason = (
         F.when(sql_dump.is_blank(line), "blank")
         .when(~sql_dump.is_insert(line), "not_insert")
@@ -28,7 +28,7 @@ def rejected_dump_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(~lands)
         .withColumn("reason", reason)
-        .withColumn("field_count", F.when(F.col("reason") == "field_count", field_count))
+        .withColumn("field_count", F.when(F.col("reason") == "field_count", F.size(fields)))
         .select("line_id", "file_name", "line_no", "reason", "field_count", "line_text")
     )
 

@@ -1,10 +1,11 @@
-"""Comma-separated feeds, with a header in every file or with a declared schema.
+"""Delimited feeds, with a header in every file or with a declared schema.
 
 Spark's CSV reader applies one header to all files, so a file with reordered columns would land
 under the wrong names, and it cannot say how many fields a line had. Lines are therefore split by
 one expression, which files, line tables, streams and audits all share.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,39 +13,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
 
 from clientela.functions.parsing import as_integer
-from clientela.functions.text import empty_as_null
+from clientela.functions.text import ASCII_SPACE, empty_as_null
 from clientela.operators.projection import evaluate_once, name_fields
 from clientela.sources.scratch import materialize
-from clientela.sources.text_files import LineFormat, read_lines
+from clientela.sources.text_files import LineFormat, Paths, read_lines
 
+# More different names than this mean that files lack their header, and landing refuses them.
 MAX_HEADER_NAMES = 2_000
 
 # Names that jobs add to records. A header column with such a name lands as ``<name>_in_file``.
 _RESERVED = (
-    "batch_id", "fields", "file_name", "header", "header_no", "id_cliente", "key_range", "line_id",
-    "line_no", "line_text", "places", "received_at", "run_no", "width",
-)
-_QUOTED_FIELD = r'"((?:[^"\\]++|\\"?+)*+)"(?=,|\z)'
+    "batch_id fields file_name header header_no id_cliente key_range line_id line_no line_text "
+    "places received_at run_no width"
+).split()
 
 
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or only ASCII white space."""
-    return ~line.rlike(r"\S")
+    return F.ltrim(line, F.lit(ASCII_SPACE)) == ""
 
 
-def split_line(line: Column, skip_leading_space: bool = False) -> Column:
-    """Split at unquoted commas. Quoted fields lose their quotes, and ``\\"`` means one quote.
+def split_line(line: Column, separator: str = ",", skip_leading_space: bool = False) -> Column:
+    """Split at unquoted separators. Quoted fields lose their quotes, and ``\\"`` means one quote.
 
     Lines without a quote take a plain split. In the others each separator is first rewritten to
     a line feed, which a line cannot contain.
     """
-    padding = r"\s*+" if skip_leading_space else ""
-    marked = F.regexp_replace(
-        F.concat(F.lit(","), line), f",{padding}(?:{_QUOTED_FIELD}|([^,]*+))", "\n$1$2"
-    )
-    quoted = F.split(F.regexp_replace(marked, r'^\n|\\(?=")', ""), r"\n")
-    plain = F.regexp_replace(line, r"(?<![^,])\s+", "") if skip_leading_space else line
-    return F.when(line.contains('"'), quoted).otherwise(F.split(plain, ","))
+    mark, plain, padding = re.escape(separator), line, ""
+    if skip_leading_space:
+        space = ASCII_SPACE.replace(separator, "")
+        padding = f"[{space}]*+"
+        plain = F.regexp_replace(F.ltrim(line, F.lit(space)), f"{mark}[{space}]++", mark)
+    field = rf'{mark}{padding}(?:"((?:[^"\\]++|\\"?+)*+)"(?={mark}|\z)|([^{mark}]*+))'
+    marked = F.regexp_replace(F.concat(F.lit(separator), line), field, "\n$1$2")
+    quoted = F.split(F.regexp_replace(marked, r'^\n|\\(?=")', ""), "\n")
+    return F.when(line.contains('"'), quoted).otherwise(F.split(plain, mark))
 
 
 def _filled_lines(lines: DataFrame) -> DataFrame:
@@ -56,10 +59,11 @@ class DelimitedText(LineFormat):
     """Headerless lines whose fields are the given columns, by position, less leading space."""
 
     integer_columns: tuple[str, ...] = ()
+    separator: str = ","
 
     def split(self, lines: DataFrame) -> DataFrame:
         """The lines that are records, with their ``fields``, expected ``width`` and values."""
-        fields = split_line(F.col("line_text"), skip_leading_space=True)
+        fields = split_line(F.col("line_text"), self.separator, skip_leading_space=True)
         values = name_fields(F.col("fields"), self.columns)
         typed = {name: as_integer(values[name]) for name in self.integer_columns}
         return evaluate_once(_filled_lines(lines), "fields", fields).withColumns(
@@ -73,9 +77,8 @@ class DelimitedText(LineFormat):
         return IntegerType() if column in self.integer_columns else super().type_of(column)
 
 
-def _column_names(header: Column) -> Column:
-    """A header's names in lower case. Empty and repeated ones are told apart by position."""
-    names = split_line(F.lower(header))
+def _column_names(names: Column) -> Column:
+    """A header's names, with the empty and repeated ones told apart by position."""
     return F.transform(
         names,
         lambda name, place: F.when(
@@ -87,13 +90,6 @@ def _column_names(header: Column) -> Column:
     )
 
 
-def _file_headers(filled: DataFrame, position: Column) -> DataFrame:
-    """Each file's first line, stored so that its size decides how it is joined to the lines."""
-    first = F.min(F.struct(position.alias("header_no"), F.col("line_text").alias("header")))
-    headers = filled.groupBy("file_name").agg(first.alias("first")).select("file_name", "first.*")
-    return materialize(headers.withColumn("names", _column_names(F.col("header"))))
-
-
 def _header_copies(lines: DataFrame) -> DataFrame:
     """All lines that equal their file's header, except one per file: the header itself."""
     per_split = (
@@ -111,10 +107,12 @@ def _header_copies(lines: DataFrame) -> DataFrame:
 class HeadedCsv(LineFormat):
     """CSV files that each name their columns in their first non-blank line. Values stay text."""
 
+    separator: str = ","
+
     def split(self, lines: DataFrame, further_columns: bool = False) -> DataFrame:
         """The lines that are records, with their ``fields``, expected ``width`` and values."""
         filled = _filled_lines(lines)
-        headers = _file_headers(filled, F.col("line_no"))
+        headers = self._headers(filled, F.col("line_no"))
         columns = self._all_columns(headers) if further_columns else self.columns
         joined = filled.join(self._layouts(headers, columns), "file_name")
         records = joined.where(F.col("line_no") != F.col("header_no"))
@@ -123,20 +121,27 @@ class HeadedCsv(LineFormat):
     def parse(self, lines: DataFrame, further_columns: bool = False) -> DataFrame:
         return self.split(lines, further_columns).drop("line_text", "fields", "width")
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: Paths) -> DataFrame:
         """The records of CSV files, with the declared columns first and then all others.
 
         Two scans of text need not agree on line positions, so the header is recognised by its
         text, and its later copies, which count as records, are put back by number.
         """
         filled = _filled_lines(read_lines(spark, path))
-        headers = _file_headers(filled, F.struct("split_start", "scan_order"))
+        headers = self._headers(filled, F.struct("split_start", "scan_order"))
         columns = self._all_columns(headers)
         joined = filled.join(self._layouts(headers, columns), "file_name")
         body = joined.where(F.col("line_text") != F.col("header")).select("line_text", "places")
         records = self._with_values(body.unionByName(_header_copies(joined)), columns)
         return records.drop("line_text", "places", "fields")
 
+    def _headers(self, filled: DataFrame, position: Column) -> DataFrame:
+        """Each file's first line, stored so that its size decides how it is joined to the lines."""
+        first = F.min(F.struct(position.alias("header_no"), F.col("line_text").alias("header")))
+        headers = filled.groupBy("file_name").agg(first.alias("first"))
+        names = _column_names(split_line(F.lower("first.header"), self.separator))
+        return materialize(headers.select("file_name", "first.*", names.alias("names")))
+
     def _all_columns(self, headers: DataFrame) -> tuple[str, ...]:
         found = headers.select(F.explode("names")).distinct().take(MAX_HEADER_NAMES + 1)
         if len(found) > MAX_HEADER_NAMES:
@@ -153,8 +158,8 @@ class HeadedCsv(LineFormat):
         )
         return headers.withColumns({"places": places, "width": F.size("names")}).drop("names")
 
-    @staticmethod
-    def _with_values(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    def _with_values(self, records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         fields, places = F.col("fields"), F.col("places")
         values = {name: empty_as_null(F.get(fields, places[at])) for at, name in enumerate(columns)}
-        return evaluate_once(records, "fields", split_line(F.col("line_text"))).withColumns(values)
+        split = split_line(F.col("line_text"), self.separator)
+        return evaluate_once(records, "fields", split).withColumns(values)

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, target = _resolve(spark, path)
+    filesystem.mkdirs(target)
+
+
+def as_literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _glob(spark: SparkSession, pattern: str):
     filesystem, target = _resolve(spark, pattern)
     return filesystem.globStatus(target) or ()
@@ -26,6 +38,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """Any one path that matches a glob pattern."""
+    found = _glob(spark, pattern)
+    return found[0].getPath().toString() if found else None
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     return [status.getPath().toString() for status in _glob(spark, pattern)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clientela.operators.frames import empty_frame
+from clientela.operators.parallel import for_each
 from clientela.sources import filesystem, scratch
 
 _NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -19,91 +20,135 @@ class TableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder. With ``partition_by``, writes replace only the partitions they fill."""
+    """A Parquet folder, with one level of subfolders for each column of ``partition_by``."""
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return filesystem.exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
+        """Whether any data has been written, even an empty table."""
+        return self.stored_layout() is not None
+
+    def is_complete(self) -> bool:
+        """Whether the last ``replace`` ran to its end, and in this table's layout."""
+        finished = filesystem.exists(self.spark, f"{self.path}/_SUCCESS")
+        return finished and self.stored_layout() == self.partition_by
+
+    def stored_layout(self) -> tuple[str, ...] | None:
+        """The partition columns of the stored files; None if there are no files."""
+        folder, columns = self.path, []
+        while subfolder := filesystem.first_match(self.spark, f"{folder}/*=*"):
+            columns.append(subfolder.rpartition("/")[2].partition("=")[0])
+            folder = subfolder
+        is_flat = filesystem.count_matches(self.spark, f"{self.path}/*.parquet") > 0
+        return tuple(columns) if columns or is_flat else None
+
+    def read(self, merge_schemas: bool = False) -> DataFrame:
         """Scan the table. An absent table is an error, never an empty result."""
-        if self._pending():
+        if self._interrupted_update():
             raise TableError(f"An update of {self.path} was interrupted. Run that job again.")
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(self.path, mergeSchema=merge_schemas)
         except AnalysisException as error:
             if error.getCondition() in _NO_TABLE:
                 raise TableError(f"There is no table at {self.path}.") from error
             raise
 
-    def read_partitions(self, values: Iterable[int], schema: StructType) -> DataFrame:
-        """Scan some values of the first partition column without listing the other folders."""
-        wanted = ",".join(map(str, values))
-        pattern = f"{self.path}/{self.partition_by[0]}={{{wanted}}}"
+    def partitions(self, *values: Iterable[int]) -> str:
+        """A glob, within the table, for the given values of its leading partition columns."""
+        levels = zip(self.partition_by, values)
+        return "/".join(f"{column}={{{','.join(map(str, wanted))}}}" for column, wanted in levels)
+
+    def read_partitions(self, schema: StructType, *values: Iterable[int]) -> DataFrame:
+        """Scan some partitions, if they exist, without listing the files of the others."""
+        pattern = f"{self.path}/{self.partitions(*values)}"
         if not filesystem.count_matches(self.spark, pattern):
             return empty_frame(self.spark, schema)
         found = self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern)
         return found.select(schema.names)
 
     def replace(self, rows: DataFrame) -> None:
-        """Overwrite the table, or its partitions that the rows fill. Repeating it is harmless."""
-        writer = rows.write.mode("overwrite")
-        if self.partition_by:
-            self.require_partitioned()
-            writer = writer.partitionBy(*self.partition_by)
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-        if self._pending():
-            filesystem.write_note(self.spark, self._pending_note, "")
+        """Overwrite the whole table, whatever its layout was. Repeating it is harmless."""
+        self._overwrite(rows, "static")
+        if self._interrupted_update():
+            self._note_update("")
 
     def publish(self, rows: DataFrame) -> DataFrame:
-        """Overwrite the table and return a scan of what was written."""
+        """Overwrite the whole table and return a scan of what was written."""
         self.replace(rows)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def update(self, build: Callable[[], DataFrame]) -> None:
-        """Overwrite the table with rows that ``build`` derives from the table itself.
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Overwrite the partitions that the rows fill, and keep all others."""
+        self._require_own_layout()
+        self._overwrite(rows, "dynamic")
+
+    def partition(self, value: int) -> "Table":
+        """One run's or batch's own folder. Replacing it is an append that is safe to repeat."""
+        self._require_own_layout()
+        return Table(self.spark, f"{self.path}/{self.partition_by[0]}={value}")
+
+    def update(self, build: Callable[[], DataFrame], vacated: str | None = None) -> None:
+        """Overwrite partitions with rows that ``build`` derives from the table itself.
+
+        Partitions that match the glob ``vacated`` and get no row are left empty. A table that is
+        stored flat is overwritten whole, so ``build`` must then return all of its rows.
 
         The rows are staged in full, and a note says where, before the table is touched. If the
         job stops while overwriting, the next update first completes that write from the staged
         rows. Nothing is lost, but ``build`` may then see its own change already applied.
         """
-        if interrupted := self._pending():
-            self.replace(self.spark.read.parquet(interrupted))
+        if interrupted := self._interrupted_update():
+            self._adopt(self.spark.read.parquet(interrupted))
         rows = build()
         if not self.exists():
-            self.replace(rows)
+            self.replace_partitions(rows)
             return
-        staged = filesystem.OwnFolder(self.spark, self._staging)
-        copy = Table(self.spark, staged.path).publish(rows)
-        filesystem.write_note(self.spark, self._pending_note, staged.path)
-        self.replace(copy)
-        staged.remove()
-
-    def require_partitioned(self) -> None:
-        """Refuse to add folders to a flat table: Spark would then overlook its other files."""
-        if filesystem.count_matches(self.spark, f"{self.path}/*.parquet"):
-            raise TableError(f"{self.path} was written whole. Give this job a lake of its own.")
-
-    def partition(self, column: str, value: int) -> "Table":
-        """One run's or batch's own folder. Replacing it is an append that is safe to repeat."""
-        self.require_partitioned()
-        return Table(self.spark, f"{self.path}/{column}={value}")
+        if self.stored_layout():
+            self._require_own_layout()
+        folder = filesystem.OwnFolder(self.spark, self._staging)
+        staged = Table(self.spark, folder.path, self.partition_by)
+        copy = staged.publish(rows)
+        if staged.exists():
+            self._note_update(staged.path)
+            self._adopt(copy)
+        if vacated:
+            self._vacate(self._folders(vacated) - staged._folders(vacated), rows.schema)
+        folder.remove()
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", mode)
+        writer.parquet(self.path, "overwrite", list(self.partition_by) or None)
+
+    def _adopt(self, staged: DataFrame) -> None:
+        self._overwrite(staged, "dynamic" if self.stored_layout() else "static")
+        self._note_update("")
+
+    def _vacate(self, folders: Iterable[str], schema: StructType) -> None:
+        nothing = empty_frame(self.spark, schema).drop(*self.partition_by)
+        partitions = [Table(self.spark, f"{self.path}/{folder}") for folder in folders]
+        for_each(self.spark, lambda partition: partition.replace(nothing), partitions)
+
+    def _folders(self, pattern: str) -> set[str]:
+        found = filesystem.matches(self.spark, f"{self.path}/{pattern}")
+        return {"/".join(path.split("/")[-len(self.partition_by) :]) for path in found}
+
+    def _require_own_layout(self) -> None:
+        """Spark would overlook some of the files of a table that mixed two layouts."""
+        if self.stored_layout() not in (None, self.partition_by):
+            raise TableError(f"{self.path} was laid out by another job. Use a separate lake.")
 
     @property
     def _staging(self) -> str:
         folder, _, name = self.path.rpartition("/")
         return f"{folder}/_staging/{name}"
 
-    @property
-    def _pending_note(self) -> str:
-        return f"{self._staging}/pending"
+    def _interrupted_update(self) -> str:
+        return filesystem.read_note(self.spark, f"{self._staging}/pending")
 
-    def _pending(self) -> str:
-        return filesystem.read_note(self.spark, self._pending_note)
+    def _note_update(self, staged_path: str) -> None:
+        filesystem.write_note(self.spark, f"{self._staging}/pending", staged_path)
 
 
 @dataclass(frozen=True)
@@ -120,7 +165,9 @@ class Lake:
         return cls(spark, root or scratch.new_folder(spark))
 
     def path(self, layer: str, name: str) -> str:
+        """Where a table of this domain lies."""
         return f"{self.root.rstrip('/')}/{layer}/{self.domain}/{name}"
 
     def table(self, layer: str, name: str, *partition_by: str) -> Table:
+        """A table of this domain, whether or not it has been written."""
         return Table(self.spark, self.path(layer, name), partition_by)

@@ -10,36 +10,40 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.functions.text import SPACE_PATTERN, UNICODE_SPACE
+from clientela.functions.text import UNICODE_SPACE
 from clientela.operators.projection import evaluate_once, name_fields
-from clientela.sources.text_files import LineFormat, read_lines
+from clientela.sources.text_files import LineFormat, Paths, read_lines
 
 # What a dump counts as white space: Unicode's, and the separators U+001C to U+001F.
 _SPACE = UNICODE_SPACE + "\x1c\x1d\x1e\x1f"
-_INDENT = rf"^[{SPACE_PATTERN}\x1c-\x1f]*+"
-# How a record's line starts, and the clause that holds its fields.
-_INSERT_PREFIX = "INSERT INTO"
-_VALUES_CLAUSE = r"(?s)VALUES \((.*)\);"
+# How a record's line starts, and what opens and closes its fields.
+_INSERT = "INSERT INTO"
+_OPENING = "VALUES ("
+_CLOSING = ");"
 
 
 def is_blank(line: Column) -> Column:
     """Whether the line holds nothing but white space."""
-    return line.rlike(rf"{_INDENT}\z")
+    return F.ltrim(line, F.lit(_SPACE)) == ""
 
 
 def is_insert(line: Column) -> Column:
     """Whether the line starts with 'INSERT INTO', in capitals, after any indentation."""
-    return line.rlike(_INDENT + _INSERT_PREFIX)
+    return line.startswith(_INSERT) | F.ltrim(line, F.lit(_SPACE)).startswith(_INSERT)
 
 
-def has_values(line: Column) -> Column:
-    """Whether the line holds 'VALUES (' with ');' later."""
-    return line.rlike(_VALUES_CLAUSE)
+def values_payload(line: Column) -> Column:
+    """The text from the first 'VALUES (' to the last ');' after it; null if there is none."""
+    opening = F.instr(line, _OPENING)
+    start = opening + len(_OPENING)
+    closing = F.length(line) - F.length(F.substring_index(line, _CLOSING, -1)) - 1
+    is_closed = line.endswith(_CLOSING) | (closing >= start)
+    return F.when((opening > 0) & is_closed, line.substr(start, closing - start))
 
 
-def values_payload(line: Column) -> Column:
-    """The text from the first 'VALUES (' to the last ');'; empty if there is none."""
-    return F.regexp_extract(line, _VALUES_CLAUSE, 1)
+def has_values(line: Column) -> Column:
+    """Whether the line holds 'VALUES (' with ');' later."""
+    return values_payload(line).isNotNull()
 
 
 def split_fields(payload: Column) -> Column:
@@ -49,12 +53,18 @@ def split_fields(payload: Column) -> Column:
 
 def has_arity(fields: Column, count: int) -> Column:
     """Whether there are exactly ``count`` fields."""
-    return F.size(fields) == count
+    return F.array_size(fields).eqNullSafe(count)
 
 
 def unquote(field: Column) -> Column:
-    """Strip outer white space, then all outer single quotes."""
-    return F.btrim(F.btrim(field, F.lit(_SPACE)), F.lit("'"))
+    """Strip outer white space, then all outer single quotes.
+
+    Nearly every field is one space and a quoted value. Those are cut by position, which takes
+    half the time of trimming by a set of characters.
+    """
+    is_plain = field.startswith(" '") & field.endswith("'") & ~field.contains("''")
+    stripped = F.btrim(F.btrim(field, F.lit(_SPACE)), F.lit("'"))
+    return F.when(is_plain, field.substr(F.lit(3), F.length(field) - 3)).otherwise(stripped)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -73,12 +83,13 @@ class SqlDump(LineFormat):
         values = name_fields(fields, self.columns, unquote)
         return records.withColumns(values).drop("line_text", "fields")
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: Paths) -> DataFrame:
         """The records of dump files. The scan fails on text that is not valid UTF-8."""
-        checked = F.validate_utf8("line_text").alias("line_text")
-        return self.parse(read_lines(spark, path).select(checked))
+        checked = F.validate_utf8("line_text")
+        lines = evaluate_once(read_lines(spark, path).select("line_text"), "line_text", checked)
+        return self.parse(lines)
 
-    def check(self, spark: SparkSession, path: str) -> None:
+    def check(self, spark: SparkSession, path: Paths) -> None:
         """Raise if ``read`` would fail part-way."""
         invalid = read_lines(spark, path).where(~F.is_valid_utf8("line_text"))
         if file_name := invalid.agg(F.min("file_name")).first()[0]:

@@ -15,6 +15,8 @@ from clientela.sources.scratch import materialize
 LINE_SCHEMA = (
     "line_id bigint, file_name string, line_no bigint, received_at timestamp, line_text string"
 )
+# A file, folder or glob, or a list of them.
+Paths = str | list[str]
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,11 @@ class LineFormat(ABC):
         With ``further_columns``, any columns that the files name beyond the declared ones follow.
         """
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: Paths) -> DataFrame:
         """The records of the text files at a path or glob."""
         return self.parse(read_lines(spark, path).select("line_text"))
 
-    def check(self, spark: SparkSession, path: str) -> None:
+    def check(self, spark: SparkSession, path: Paths) -> None:
         """Raise if ``read`` would fail part-way through these files."""
 
     def type_of(self, column: str) -> DataType:
@@ -42,7 +44,16 @@ class LineFormat(ABC):
         return StringType()
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: Paths) -> DataFrame:
+    """The ``path`` of each file, with its name and arrival as in ``read_lines``. Opens none."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        "path",
+    )
+
+
+def read_lines(spark: SparkSession, path: Paths) -> DataFrame:
     """Scan a file, folder or glob in splits, so that no file has to fit one task.
 
     Within a file, (split_start, scan_order) rises with the line's position. The values depend on
@@ -76,11 +87,9 @@ def number_lines(lines: DataFrame, last_id: int = 0) -> DataFrame:
         F.min("received_at").alias("arrival"),
     )
     by_arrival = Ordering(group=(), order=split, block=F.col("arrival"))
+    file_start = F.min("in_feed").over(Window.partitionBy("file_name"))
     offsets = by_arrival.with_total_before(sizes, F.col("lines"), "in_feed").select(
-        *split,
-        "first_order",
-        "in_feed",
-        (F.col("in_feed") - F.min("in_feed").over(Window.partitionBy("file_name"))).alias("in_file"),
+        *split, "first_order", "in_feed", (F.col("in_feed") - file_start).alias("in_file")
     )
     place = F.col("scan_order") - F.col("first_order") + 1
     return scanned.join(materialize(offsets), split).select(
