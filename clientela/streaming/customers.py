@@ -9,7 +9,7 @@ from clientela.operators.parallel import for_each
 from clientela.plans.silver import SILVER_TABLE, consolidate
 from clientela.plans.variants import ARRIVAL
 from clientela.sources.lake import Lake, Table
-from clientela.streaming.partitions import (
+from clientela.plans.partitions import (
     BATCH,
     KEY_RANGE,
     append_batch,
@@ -75,7 +75,7 @@ def keep_silver_current(lines: PerFeed, lake: Lake, every: str | None = None) ->
             return append_batch(bronze_table(lake, feed), records, batch_id)
 
         if ranges := set().union(*for_each(lake.spark, land, FEEDS)):
-            bronze = {f: bronze_table(lake, f).read_partitions(ranges, f.schema) for f in FEEDS}
-            silver_table(lake).replace(balanced(with_key_range(consolidate(bronze)), KEY_RANGE))
+            bronze = {f: bronze_table(lake, f).read_partitions(f.schema, ranges) for f in FEEDS}
+            silver_table(lake).replace_partitions(balanced(with_key_range(consolidate(bronze)), KEY_RANGE))
 
     return start(each_batch(merge_streams(lines), revise), lake, "keep_silver_current", every)

@@ -12,7 +12,7 @@ from clientela.operators.frames import stack
 from clientela.operators.joins import left_join
 from clientela.sources.lake import Lake, Table
 from clientela.sources.scratch import materialize
-from clientela.streaming.partitions import (
+from clientela.plans.partitions import (
     BATCH,
     KEY_RANGE,
     append_batch,
@@ -133,9 +133,9 @@ def watch_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> Strea
         new, alerts = lines_of(batch, CUSTOMERS), alerts_table(lake)
 
         def revised() -> DataFrame:
-            stored = alerts.read_partitions(ranges, new.schema).withColumn("was_alert", F.lit(True))
+            stored = alerts.read_partitions(new.schema, ranges).withColumn("was_alert", F.lit(True))
             records = stack([stored, new]).groupBy(new.columns).agg(F.max("was_alert").alias("kept"))
-            judged = _with_is_open(records, all_spans.read_partitions(ranges, spans.schema))
+            judged = _with_is_open(records, all_spans.read_partitions(spans.schema, ranges))
             return balanced(judged.where(F.col("is_open") | F.col("kept")).drop("kept"), KEY_RANGE)
 
         alerts.update(revised)

@@ -9,7 +9,7 @@ from clientela.operators.joins import left_join
 from clientela.operators.ordered import last_per_group
 from clientela.sources.lake import Lake, Table
 from clientela.sources.scratch import new_folder
-from clientela.streaming.partitions import (
+from clientela.plans.partitions import (
     BATCH,
     KEY_RANGE,
     balanced,
@@ -51,7 +51,7 @@ def enrich_signups(
     directory.replace(balanced(known, KEY_RANGE))
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        nearby = directory.read_partitions(touched(with_key_range(batch), KEY_RANGE), known.schema)
+        nearby = directory.read_partitions(known.schema, touched(with_key_range(batch), KEY_RANGE))
         rows = left_join(batch, [nearby], KEY).select(
             "line_id",
             KEY,
@@ -59,7 +59,7 @@ def enrich_signups(
             *_CUSTOMER_DETAILS,
             F.col(KEY_RANGE).isNotNull().alias("is_known"),
         )
-        enriched_table(lake).partition(BATCH, batch_id).replace(rows)
+        enriched_table(lake).partition(batch_id).replace(rows)
 
     signups = filled(SIGNUPS.cleaned(SIGNUPS.format.parse(lines[SIGNUPS]), keep=["line_id"]))
     return start(each_batch(signups, enrich), lake, "enrich_signups", every)
@@ -79,7 +79,7 @@ def land_distinct_signups(lines: PerFeed, lake: Lake, every: str | None = None)
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        distinct_table(lake).partition(BATCH, batch_id).replace(batch.where("is_new").drop("is_new"))
+        distinct_table(lake).partition(batch_id).replace(batch.where("is_new").drop("is_new"))
 
     writer = seen.writeStream.outputMode("update").foreachBatch(append)
     return start(writer, lake, "land_distinct_signups", every)
