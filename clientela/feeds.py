@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from clientela.sources.text_files import LineFormat
 
 KEY = "id_cliente"
 NO_DATA = "sin_dato"
+# What the tills enter when a customer gives no birth date, and an age that nobody reaches.
+UNKNOWN_BIRTH = date(1900, 1, 1)
+MAX_AGE_YEARS = 120
 
 
 @dataclass(frozen=True)
@@ -138,6 +142,10 @@ SILVER_COLUMNS = {
 DEFAULTS = {name: column.default for name, column in SILVER_COLUMNS.items() if column.default}
 # The columns whose values are categories.
 CATEGORIES = ("comuna", "religion", "tipo_cliente", "tipo_alimentacion", "canal_registro")
+# The columns whose text stands for a number.
+MEASURES = ("promedio_compras", "tiempo_permanencia_min")
+# The columns of a line table by which later records sort higher.
+ARRIVAL = ("received_at", "line_id")
 
 
 def filled(rows: DataFrame) -> DataFrame:

@@ -16,21 +16,23 @@ def compact_rut(rut: Column) -> Column:
     return F.translate(rut, "k.- ", "K")
 
 
-def _expected_check(compact: Column) -> Column:
-    padded = F.lpad(compact, len(_WEIGHTS) + 1, "0")
-    total = sum(
-        F.substring(padded, len(_WEIGHTS) - place, 1).cast("int") * weight
-        for place, weight in enumerate(_WEIGHTS)
-    )
+def rut_body(compact: Column) -> Column:
+    """The number before the check character; null unless the compact rut is well formed."""
+    digits = F.left(compact, F.length(compact) - 1)
+    return F.when(compact.rlike(r"^[1-9]\d{6,8}[\dK]\z"), digits).cast("int")
+
+
+def check_character(body: Column) -> Column:
+    """The check character that belongs to a body."""
+    total = sum(F.floor(body / 10**place) % 10 * weight for place, weight in enumerate(_WEIGHTS))
     return F.substring(F.lit(_CHECK_CHARACTERS), total % 11 + 1, 1)
 
 
-def rut_status(compact: Column) -> Column:
-    """'missing', 'malformed', 'valid' or 'wrong_check', for the result of ``compact_rut``."""
+def rut_status(compact: Column, body: Column) -> Column:
+    """'missing', 'malformed', 'valid' or 'wrong_check'."""
     return (
-        F.when(is_placeholder(compact), "missing")
-        .when(~compact.rlike(r"^[1-9]\d{6,8}[\dK]\z"), "malformed")
-        .when(compact.endswith(_expected_check(compact)), "valid")
+        F.when(body.isNull(), F.when(is_placeholder(compact), "missing").otherwise("malformed"))
+        .when(compact.endswith(check_character(body)), "valid")
         .otherwise("wrong_check")
     )
 

@@ -1,6 +1,6 @@
 """What the rule-based identity jobs return, as DuckDB SQL."""
 
-from clientela.functions.expected_sql import SPACE, day, key, lowered
+from clientela.functions.expected_sql import SPACE, day, key, lowered, titled
 from clientela.quality.expected_sql import CUSTOMERS_WITH_RUT
 
 IDENTITY_CLUSTERS = f"""
@@ -26,7 +26,8 @@ SELECT *, first(raw_value) OVER (
            PARTITION BY column_name, folded ORDER BY row_count DESC, raw_value) AS canonical
 FROM (
     SELECT column_name, raw_value, count(*) AS row_count,
-           trim(regexp_replace(strip_accents(lower(raw_value)), '[{SPACE}]+', ' ', 'g'), ' ') AS folded
+           trim(regexp_replace(strip_accents(lower(raw_value)), '[{SPACE}]+', ' ', 'g'), ' ')
+               AS folded
     FROM (
         SELECT 'comuna' AS column_name, comuna AS raw_value FROM clientes_sql
         UNION ALL SELECT 'religion', religion FROM clientes_sql
@@ -37,3 +38,29 @@ FROM (
     WHERE raw_value IS NOT NULL GROUP BY column_name, raw_value
 )
 """
+
+
+def _majority(name: str, value: str) -> str:
+    return f"""
+    LEFT JOIN (
+        SELECT cluster_id, choice AS {name}
+        FROM (SELECT cluster_id, {value} AS choice, count(*) AS votes FROM members GROUP BY 1, 2)
+        WHERE lower(choice::VARCHAR) NOT IN ('', 'null', 'sin_dato')
+        QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY votes DESC, choice) = 1
+    ) USING (cluster_id)
+    """
+
+
+MERGED_RECORDS = f"""
+WITH members AS (
+    SELECT * FROM ({CUSTOMERS_WITH_RUT}) JOIN ({IDENTITY_CLUSTERS}) ON id_cliente = {key("codigo")}
+    WHERE cluster_size > 1
+)
+SELECT * FROM (SELECT DISTINCT cluster_id, cluster_size FROM members)
+{_majority("nombre", titled("nombre"))}
+{_majority("apellido", titled("apellido"))}
+{_majority("rut", "rut_normal")}
+{_majority("comuna", titled("comuna"))}
+{_majority("fecha_nacimiento", day("nullif(fecha_nacimiento, '1900-01-01')"))}
+{_majority("religion", lowered("religion"))}
+"""

@@ -127,7 +127,7 @@ def likely_links(records: DataFrame, model: LinkageModel, threshold: float) -> D
         F.lit(model.probabilities())[agreement].alias("match_probability"),
         F.lit([",".join(_traits_of(mask)) for mask in _MASKS])[agreement].alias("agree_on"),
     )
-    likely = links.where((F.col("id_a") < F.col("id_b")) & (F.col("match_probability") >= threshold))
+    likely = links.where("id_a < id_b").where(F.col("match_probability") >= threshold)
     return last_per_group(likely, ["id_a", "id_b"], ["match_probability", "agree_on"])
 
 

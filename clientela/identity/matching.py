@@ -1,11 +1,9 @@
 """Rule-based matching of customer codes."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.feeds import CUSTOMERS, KEY, with_key
+from clientela.feeds import CUSTOMERS, KEY, UNKNOWN_BIRTH, with_key
 from clientela.functions.parsing import as_date
 from clientela.functions.text import empty_as_null, lower_cased
 from clientela.operators.components import connected_components
@@ -14,8 +12,6 @@ from clientela.operators.similarity import BUCKET_ROWS, near_pairs
 from clientela.quality.values import with_checked_rut
 from clientela.sources.scratch import materialize
 
-# What the tills enter when a customer gives no birth date.
-UNKNOWN_BIRTH = date(1900, 1, 1)
 TRAITS = ("nombre", "apellido", "rut", "fecha_nacimiento", "comuna")
 
 
@@ -44,7 +40,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     than marks, however many keys share one.
     """
     # The fixed-width date and the length keep different names from running together.
-    person = F.concat("fecha_nacimiento", F.length("nombre").cast("string"), F.lit(":"), "nombre", "apellido")
+    length = F.length("nombre").cast("string")
+    person = F.concat("fecha_nacimiento", length, F.lit(":"), "nombre", "apellido")
     marks = materialize(
         identity_traits(customers).select(KEY, F.explode(F.array("rut", person)).alias("mark"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clientela.feeds import CUSTOMERS
-from clientela.identity import linkage, matching, spellings
+from clientela.identity import linkage, matching, spellings, survivors
 from clientela.inputs import stored_table, stored_tables
 
 
@@ -12,6 +12,12 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.identity_clusters(stored_table(spark, data_dir, CUSTOMERS))
 
 
+def merged_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each person with several codes one record, by majority among all their records."""
+    customers = stored_table(spark, data_dir, CUSTOMERS)
+    return survivors.merged_records(customers, matching.identity_clusters(customers))
+
+
 def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find codes with the same birth date and municipality and nearly the same name."""
     return matching.similar_pairs(stored_table(spark, data_dir, CUSTOMERS))

@@ -34,4 +34,5 @@ def canonical_spellings(bronze: PerFeed) -> DataFrame:
     spellings = materialize(counted.withColumn("folded", folded(F.col("raw_value"))))
     most_common = F.min_by("raw_value", F.struct(-F.col("row_count"), "raw_value"))
     winners = spellings.groupBy("column_name", "folded").agg(most_common.alias("canonical"))
-    return spellings.join(winners, ["column_name", "folded"]).select(*spellings.columns, "canonical")
+    mapped = spellings.join(winners, ["column_name", "folded"])
+    return mapped.select(*spellings.columns, "canonical")

@@ -18,6 +18,7 @@ MAX_TYPES = 32
 _DIET_SLOTS = 64
 # Each type's statistics start from this many imagined rows that look like all types together.
 _PRIOR_ROWS = 20
+_MIN_VARIANCE = 1e-4
 _MEASURES = ("log_amount", "log_minutes")
 
 
@@ -43,45 +44,52 @@ def _type_statistics(train: DataFrame) -> list[Row]:
     return per_type.orderBy(F.desc("rows"), "known_type").take(MAX_TYPES)
 
 
-def _normal_scores(types: list[Row], measure: str) -> list[str]:
-    """Per type, SQL for the log-density of the measure."""
-    count, total, squares = (np.array([t[f"{measure}_{p}"] for t in types]) for p in range(3))
+def _normal_scores(types: list[Row], measure: str) -> list[Column]:
+    """Per type, the log-density of the measure; zero where a row lacks it."""
+    count, total, squares = (
+        np.array([statistics[f"{measure}_{power}"] for statistics in types]) for power in range(3)
+    )
     overall_mean = total.sum() / max(count.sum(), 1)
     means = np.where(count > 0, total / count.clip(min=1), overall_mean)
     scatter = (squares - count * means**2).clip(min=0)
-    pooled = scatter.sum() / max(count.sum(), 1) + 1e-4
+    pooled = scatter.sum() / max(count.sum(), 1) + _MIN_VARIANCE
     variances = (scatter + _PRIOR_ROWS * pooled) / (count + _PRIOR_ROWS)
     return [
-        f"coalesce(-(pow({measure} - {mean!r}D, 2) / {variance!r}D + ln({variance!r}D)) / 2, 0)"
+        F.zeroifnull(-((F.col(measure) - mean) ** 2 / variance + math.log(variance)) / 2)
         for mean, variance in zip(means.tolist(), variances.tolist())
     ]
 
 
-def _diet_scores(types: list[Row]) -> list[str]:
-    """Per type, SQL for the log-probability of the diet."""
-    counts = np.array([[dict(t.diets).get(slot, 0) for slot in range(_DIET_SLOTS)] for t in types])
+def _diet_scores(types: list[Row]) -> list[Column]:
+    """Per type, the log-probability of the diet."""
+    counts = np.zeros((len(types), _DIET_SLOTS))
+    for at, statistics in enumerate(types):
+        for slot, rows in statistics.diets:
+            counts[at, slot] = rows
     overall = (counts.sum(axis=0) + 1) / (counts.sum() + _DIET_SLOTS)
     shares = (counts + _DIET_SLOTS * overall) / (counts.sum(axis=1, keepdims=True) + _DIET_SLOTS)
-    return [f"array({', '.join(f'{s!r}D' for s in row)})[slot]" for row in np.log(shares).tolist()]
+    return [F.lit(per_slot)[_diet_slot()] for per_slot in np.log(shares)]
 
 
 def _likeliest_type(types: list[Row]) -> Column:
     if not types:
         return F.lit(None).cast("string")
-    priors = [f"{math.log(statistics.rows)!r}D" for statistics in types]
-    terms = zip(priors, _diet_scores(types), *(_normal_scores(types, m) for m in _MEASURES))
-    scores = [f"struct({' + '.join(parts)} AS score, {at} AS at)" for at, parts in enumerate(terms)]
-    best = F.expr(f"array_max(array({', '.join(scores)})).at")
-    return F.lit([statistics.known_type for statistics in types])[best]
+    evidence = zip(_diet_scores(types), *(_normal_scores(types, name) for name in _MEASURES))
+    options = [
+        F.struct(
+            sum(scores, math.log(statistics.rows)).alias("score"),
+            F.lit(statistics.known_type).alias("type"),
+        )
+        for statistics, scores in zip(types, evidence)
+    ]
+    return F.array_max(F.array(options))["type"]
 
 
 def predict_types(profiles: DataFrame) -> DataFrame:
     """Per profile with a key: its known type, its role and the type learned from training rows."""
     rows = profile_features(profiles, "known_type")
     predicted = _likeliest_type(_type_statistics(with_role(rows, "train")))
-    return rows.withColumn("slot", _diet_slot()).select(
-        KEY, "known_type", "row_role", predicted.alias("predicted_type")
-    )
+    return rows.select(KEY, "known_type", "row_role", predicted.alias("predicted_type"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

@@ -37,6 +37,6 @@ def with_role(rows: DataFrame, role: str) -> DataFrame:
 
 
 def exact_sum(value: Column) -> Column:
-    """A sum in fixed point. It doesn't depend on row order, so the same rows give the same model."""
+    """A sum in fixed point, so that the same rows give the same model in any order."""
     millionths = F.floor(value * 1e6 + 0.5).cast("decimal(18,0)")
     return F.coalesce(F.sum(millionths).cast("double"), F.lit(0.0)) / 1e6

@@ -50,7 +50,9 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in (0, 1))
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+def _settle(
+    points: np.ndarray, weights: np.ndarray, labels: np.ndarray
+) -> tuple[float, np.ndarray]:
     """Weighted k-means from a first assignment: its cost and centres."""
     for _ in range(_MAX_STEPS):
         mass = np.bincount(labels, weights)
@@ -80,11 +82,12 @@ def _grid_centres(grid: np.ndarray, count: int) -> np.ndarray:
 
 def _nearest(centres: list[tuple[float, float]]) -> Column:
     """A struct of the squared distance to the nearest centre and that centre's number."""
-    options = ", ".join(
-        f"struct((x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D) AS cost, {at} AS segment)"
-        for at, (x, y) in enumerate(centres)
-    )
-    return F.expr(f"array_min(array({options}))")
+    options = []
+    for segment, (x, y) in enumerate(centres):
+        across, up = F.col("x") - x, F.col("y") - y
+        cost = across * across + up * up
+        options.append(F.struct(cost.alias("cost"), F.lit(segment).alias("segment")))
+    return F.array_min(F.array(options))
 
 
 def _refine(points: DataFrame, centres: list, count: int) -> list[tuple[float, float]]:

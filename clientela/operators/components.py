@@ -6,7 +6,7 @@ component and not with the length of its chains. See Bögeholz, Brand and Todor,
 connected component analysis", ICDE 2020.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.sources.scratch import materialize
@@ -18,13 +18,22 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, step: int) -> DataFrame:
-    """Per node, the lowest-ranked among itself and its neighbours. Ranks are repeatable hashes."""
-    ranked = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("label"))
+    """Per node, the lowest-ranked among itself and its neighbours.
+
+    The first step ranks by id, which at once folds every star around its lowest node. Later steps
+    rank by a repeatable hash.
+    """
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(step), end) if step else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    best = F.least(ranked("a"), ranked("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
+    return offers.groupBy("node").agg(F.min_by("best.node", "best.rank").alias("label"))
 
 
-def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     for end, other in ("ab", "ba"):
         relabelled = edges.join(representatives.toDF(end, "label"), end)
         edges = relabelled.select(F.col("label").alias(end), other)
@@ -41,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, steps = materialize(_simple(edges)), []
     while not steps or not edges.isEmpty():
         steps.append(materialize(_representatives(edges, len(steps))))
-        edges = materialize(_contract(edges, steps[-1]))
+        edges = materialize(_merge_nodes(edges, steps[-1]))
 
     labels = steps.pop()
     for earlier in reversed(steps):

@@ -1,10 +1,10 @@
-"""Building and combining DataFrames."""
+"""Building, combining and fetching DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A handful of known rows as a local relation, which needs no Python worker to scan."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
@@ -24,3 +26,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer can prune."""
     return small_frame(spark, (), schema).limit(0)
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a result that must be small, such as a schema. Raises rather than cut it."""
+    found = rows.take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"There are more than {limit:,} {what}.")
+    return found

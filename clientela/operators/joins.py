@@ -2,79 +2,60 @@
 
 Adaptive execution cannot split the right side of a left join, nor a join whose input is another
 join or an aggregate, and it judges skew by input bytes rather than by the rows a key multiplies
-into. These joins count the keys first. Without a hot key they are plain Spark joins.
+into. These joins look for hot keys first. Without one they are plain Spark joins.
 
 A hot key is given a grid of cells with one axis per input. Each row takes one slice of its own
-axis and is copied along the others, so every combination of rows meets in exactly one cell. All
-inputs are then shuffled once, on key and cell.
+axis and is copied along the others, so every combination of rows meets in exactly one cell. Any
+other key has a single cell. All inputs are then shuffled once, by cell.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
-from clientela.operators.frames import small_frame, stack
+from clientela.operators.frames import small_frame
+from clientela.operators.skew import HotKeys, hot_key_rows, hot_keys
 
-# A key is hot when its join gives more rows than this session setting allows for one cell.
-HOT_KEY_ROWS_SETTING = "spark.clientela.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-# Bounds the broadcast list of hot keys. Any lighter key is joined whole, in a single cell.
-MAX_HOT_KEYS = 10_000
 _CELLS_PER_PARTITION = 4
 _CELL = "_cell"
 
 
-def hot_keys(inputs: Sequence[DataFrame], key: str) -> dict[object, list[int]]:
-    """The heaviest hot keys, each with its number of rows in every input. Reads only the key."""
-    tagged = stack(rows.select(key, F.lit(side).alias("side")) for side, rows in enumerate(inputs))
-    counts = [f"count_if(side = {side})" for side in range(len(inputs))]
-    product = " * ".join(f"greatest(double({count}), 1)" for count in counts)
-    heaviest = (
-        tagged.groupBy(key)
-        .agg(F.expr(f"array({', '.join(counts)}) AS counts"), F.expr(f"{product} AS joined"))
-        .where(F.col("joined") > _hot_key_rows(tagged))
-        .orderBy(F.desc("joined"))
-        .take(MAX_HOT_KEYS)
-    )
-    return {row[key]: row.counts for row in heaviest}
-
-
 def left_join(base: DataFrame, others: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join each of ``others`` on the key of ``base``.
 
     Repeated keys multiply rows. Null keys match nothing, but keep their row of ``base``.
     """
-    return _join(base, others, key, "left")
+    return _join(base, others, key, "left", hot_keys([base, *others], key))
 
 
 def inner_join(base: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """One row per combination of rows with the same non-null key."""
-    return _join(base.where(F.col(key).isNotNull()), [other], key, "inner")
+    return _join(base, [other], key, "inner", hot_keys([base, other], key))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join the rows to a table that has at most one row per key, and so needs no weighing."""
+    hot = {value: [*counts, 1] for value, counts in hot_keys([rows], key).items()}
+    return _join(rows, [table], key, how, hot)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``keys``."""
-    return _join(rows, [keys.select(key).distinct()], key, "left_semi")
+    return look_up(rows, keys.select(key).distinct(), key, "left_semi")
 
 
 def drop_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or does not occur in ``keys``."""
-    return _join(rows, [keys.select(key).distinct()], key, "left_anti")
-
+    return look_up(rows, keys.select(key).distinct(), key, "left_anti")
 
-def _hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
-
-def _join(base: DataFrame, others: Sequence[DataFrame], key: str, how: str) -> DataFrame:
+def _join(
+    base: DataFrame, others: Sequence[DataFrame], key: str, how: str, hot: HotKeys
+) -> DataFrame:
     others = [other.where(F.col(key).isNotNull()) for other in others]
-    if how in ("left_semi", "left_anti"):
-        hot = {value: [*counts, 1] for value, counts in hot_keys([base], key).items()}
-    else:
-        hot = hot_keys([base, *others], key)
     if hot:
         return _join_by_cell(base, others, key, how, hot)
     for other in others:
@@ -83,56 +64,75 @@ def _join(base: DataFrame, others: Sequence[DataFrame], key: str, how: str) -> D
 
 
 def _join_by_cell(
-    base: DataFrame, others: Sequence[DataFrame], key: str, how: str, hot: dict
+    base: DataFrame, others: Sequence[DataFrame], key: str, how: str, hot: HotKeys
 ) -> DataFrame:
-    partitions = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limits = _hot_key_rows(base), partitions * _CELLS_PER_PARTITION
-    grids = {value: _grid(counts, *limits) for value, counts in hot.items()}
+    spark = base.sparkSession
     axes = [f"_slices_{side}" for side in range(1 + len(others))]
-    schema = StructType(
-        [StructField("_hot_key", base.schema[key].dataType)]
-        + [StructField(axis, IntegerType()) for axis in axes]
-    )
-    table = small_frame(base.sparkSession, [(k, *grid) for k, grid in grids.items()], schema)
+    grids = _grids(spark, hot, base.schema[key].dataType, axes)
 
     # A fixed partition count keeps cells apart even when their input is small in bytes.
-    joined = _spread(base, key, table, axes, 0).repartition(partitions, key, _CELL)
+    joined = _in_cells(base, key, grids, axes, 0).repartition(_shuffle_partitions(spark), _CELL)
     for side, other in enumerate(others, start=1):
-        cells = _spread(other, key, table, axes, side).drop(*axes)
+        cells = _in_cells(other, key, grids, axes, side).drop(key, *axes)
+        partners = cells.withColumnRenamed(_CELL, "_partner")
+        joined = joined.join(partners, F.col(_CELL) == F.col("_partner"), how)
         if how == "left":
-            # A sliced key does have matches, so a cell without any must not yield a row.
-            joined = joined.join(cells.withColumn("_matched", F.lit(True)), [key, _CELL], how)
-            joined = joined.where(F.col("_matched") | (F.col(axes[side]) == 1)).drop("_matched")
-        else:
-            joined = joined.join(cells, [key, _CELL], how)
-    return joined.drop(_CELL, *axes)
+            # A key that is sliced has partners, so a cell without any must not yield a row.
+            joined = joined.where(F.col("_partner").isNotNull() | (F.col(axes[side]) == 1))
+        joined = joined.drop("_partner")
+    return joined.select(key, *joined.drop(key, _CELL, *axes).columns)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    before_coalescing = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(before_coalescing, None) or usual)
+
 
+def _grids(spark: SparkSession, hot: HotKeys, key_type: DataType, axes: list[str]) -> DataFrame:
+    """One row per hot key, with the number of slices on each axis."""
+    rows_per_cell = hot_key_rows(spark)
+    max_cells = _shuffle_partitions(spark) * _CELLS_PER_PARTITION
+    rows = [(key, *_slices(counts, rows_per_cell, max_cells)) for key, counts in hot.items()]
+    fields = [StructField("_hot_key", key_type), *(StructField(a, IntegerType()) for a in axes)]
+    return small_frame(spark, rows, StructType(fields))
 
-def _grid(counts: Sequence[int], rows_per_cell: int, max_cells: int) -> list[int]:
+
+def _slices(counts: Sequence[float], rows_per_cell: int, max_cells: int) -> list[int]:
     """Slices per input. The longest side of a cell is halved until the cell is small enough."""
     slices = [1] * len(counts)
     while math.prod(slices) < max_cells:
-        sides = [max(count, 1) / parts for count, parts in zip(counts, slices)]
+        sides = [count / parts for count, parts in zip(counts, slices)]
         if math.prod(sides) <= rows_per_cell:
             break
         slices[sides.index(max(sides))] *= 2
     return slices
 
 
-def _spread(rows: DataFrame, key: str, grids: DataFrame, axes: list[str], side: int) -> DataFrame:
-    """Put each row in its cells, which are numbered with one digit per axis.
+def _in_cells(rows: DataFrame, key: str, grids: DataFrame, axes: list[str], side: int) -> DataFrame:
+    """Put each row in its cells. Within a grid they are numbered with one digit per axis.
 
     The slice depends on the row's content and its partition, never on row order or chance. So
     identical rows still spread out, and a task that is run again assigns the same cells.
     """
-    salted = rows.withColumn("_salt", F.expr("hash(spark_partition_id(), *)"))
-    sized = salted.join(F.broadcast(grids), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    own = axes[side]
-    lower, upper = (" * ".join(["1", *part]) for part in (axes[:side], axes[side + 1 :]))
-    cell = f"((_copy DIV ({lower})) * {own} + pmod(_salt, {own})) * {lower} + _copy % ({lower})"
+    slices = F.col(axes[side])
+    lower = math.prod(map(F.col, axes[:side]), start=F.lit(1))
+    upper = math.prod(map(F.col, axes[side + 1 :]), start=F.lit(1))
+    salt = F.hash(F.spark_partition_id(), *rows.columns)
+    own_slice = F.when(slices > 1, F.pmod(salt, slices)).otherwise(0)
+    copy = F.col("_copy")
+    number = copy % lower + own_slice * lower + (copy - copy % lower) * slices
     return (
-        sized.fillna(1, axes)
-        .withColumn("_copy", F.expr(f"explode(sequence(0, {lower} * {upper} - 1))"))
-        .withColumn(_CELL, F.expr(f"int({cell})"))
-        .drop("_salt", "_hot_key", "_copy")
+        rows.join(F.broadcast(grids), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        .fillna(1, axes)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), lower * upper - 1)))
+        .withColumn(_CELL, _cell_id(rows, key, number))
+        .drop("_hot_key", "_copy")
     )
+
+
+def _cell_id(rows: DataFrame, key: str, number: Column) -> Column:
+    """A key and a cell's number as one value. For integer keys that is a long, which sorts fast."""
+    if rows.schema[key].dataType != IntegerType():
+        return F.struct(F.col(key).alias("key"), number.alias("number"))
+    return F.shiftleft(number.cast("bigint"), 33) + F.coalesce(key, F.lit(2**32))

@@ -8,22 +8,20 @@ from pyspark.sql import functions as F
 
 _BLOCK = "_block"
 _CARRY = "_carry"
+_RANK = "_rank"
 
 
-def _one_per_group(rows: DataFrame, group: Sequence[str], order: Sequence, pick: Callable):
-    payload = F.struct([name for name in rows.columns if name not in group])
-    chosen = rows.groupBy(*group).agg(pick(payload, F.struct(*order)).alias("chosen"))
-    return chosen.select(*group, "chosen.*")
+def first_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int = 1
+) -> DataFrame:
+    """Each group's first rows. Spark also applies the limit in every task before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(_RANK, rank).where(F.col(_RANK) <= count).drop(_RANK)
 
 
-def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:
-    """Each group's first row. As an aggregate, it ships one row per group from each task."""
-    return _one_per_group(rows, group, order, F.min_by)
-
-
-def last_per_group(rows: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:
-    """Each group's last row. As an aggregate, it ships one row per group from each task."""
-    return _one_per_group(rows, group, order, F.max_by)
+def last_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's last row."""
+    return first_per_group(rows, group, [F.desc(name) for name in order])
 
 
 @dataclass(frozen=True, eq=False)

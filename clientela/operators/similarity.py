@@ -15,7 +15,7 @@ from clientela.operators.joins import inner_join
 from clientela.sources.scratch import materialize
 
 MAX_EDITS = 2
-BUCKET_ROWS = 32
+BUCKET_ROWS = 64
 
 # By how much longer the other text is: each segment with the shifts at which it can reappear there.
 _PROBES = {
@@ -84,8 +84,9 @@ def _near_texts(texts: DataFrame, bucket_rows: int) -> DataFrame:
         smaller_side = F.least(F.count_if(is_shorter), F.count("gap"))
         # With fewer than three characters left to differ in, the shorter texts all match anyway.
         can_split = F.max(F.when(is_shorter, F.length("rest"))) >= len(_SEGMENTS)
-        sizes = rows.groupBy("bucket").agg(((smaller_side > bucket_rows) & can_split).alias("split"))
-        crowded = materialize(sizes.where("split").select("bucket"))
+        is_crowded = ((smaller_side > bucket_rows) & can_split).alias("is_crowded")
+        sizes = rows.groupBy("bucket").agg(is_crowded)
+        crowded = materialize(sizes.where("is_crowded").select("bucket"))
         settled.append(rows.join(crowded, "bucket", "left_anti"))
         if crowded.isEmpty():
             break
@@ -96,7 +97,9 @@ def _near_texts(texts: DataFrame, bucket_rows: int) -> DataFrame:
         members.where(role).select("bucket", "block", "text") for role in (is_shorter, ~is_shorter)
     )
     met = inner_join(
-        shorter.toDF("bucket", "block", "text_a"), longer.toDF("bucket", "other", "text_b"), "bucket"
+        shorter.toDF("bucket", "block", "text_a"),
+        longer.toDF("bucket", "other", "text_b"),
+        "bucket",
     )
     first, second = (F.struct(F.length(t), F.col(t).alias("text")) for t in ("text_a", "text_b"))
     candidates = met.where((F.col("block") == F.col("other")) & (first < second))
@@ -107,8 +110,8 @@ def _split_buckets(rows: DataFrame) -> DataFrame:
     """Send each row to one bucket per segment that it may share, and cut that segment out."""
 
     def cuts(pairs: tuple) -> Column:
-        listed = ", ".join(f"struct({segment} AS segment, {shift} AS shift)" for segment, shift in pairs)
-        return F.expr(f"array({listed})")
+        listed = F.array([F.struct(F.lit(segment), F.lit(shift)) for segment, shift in pairs])
+        return listed.cast("array<struct<segment: int, shift: int>>")
 
     gap, rest, segment = F.col("gap"), F.col("rest"), F.col("segment")
     own_cuts = F.coalesce(F.get(F.array([cuts(p) for p in _PROBES.values()]), gap), cuts(_SEGMENTS))
@@ -117,13 +120,14 @@ def _split_buckets(rows: DataFrame) -> DataFrame:
         F.floor((segment + edge) * length / len(_SEGMENTS)).cast("int") + F.col("shift")
         for edge in (0, 1)
     )
+    shared = rest.substr(start + 1, end - start)
     return (
         rows.select("*", F.inline(own_cuts))
         .where((length >= 0) & (start >= 0) & (end <= F.length(rest)))
         .select(
             "block",
             "text",
-            F.xxhash64("bucket", length, segment, rest.substr(start + 1, end - start)).alias("bucket"),
+            F.xxhash64("bucket", length, segment, shared).alias("bucket"),
             F.overlay(rest, F.lit(""), start + 1, end - start).alias("rest"),
             "gap",
         )

@@ -10,7 +10,7 @@ from clientela.feeds import FEEDS, Feed, PerFeed
 from clientela.operators.parallel import for_each
 from clientela.sources.lake import Lake, TableError
 from clientela.sources.scratch import scratch_scope
-from clientela.sources.text_files import has_lines
+from clientela.sources.text_files import find_lines
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +35,14 @@ def log_outcome(outcome: Outcome) -> None:
         log.info("%s: %s with %d rows", *outcome)
 
 
-def land_feed(lake: Lake, feed: Feed, raw_dir: str) -> DataFrame:
-    """Replace a feed's Bronze table with the records of its files, and return the table.
-
-    An overwrite that fails has already dropped the old table. So where there is one to lose, the
-    files are checked first.
-    """
-    table, files = lake.table("bronze", feed.name), feed.files(raw_dir)
+def land_feed(lake: Lake, feed: Feed, scanned: DataFrame) -> DataFrame:
+    """Replace a feed's Bronze table with the records of its scanned files; return the table."""
+    table = lake.table("bronze", feed.name)
     if table.exists():
-        feed.format.check(lake.spark, files)
+        # An overwrite that fails has already dropped the old table.
+        feed.format.check(scanned)
     with scratch_scope():
-        return table.publish(feed.format.read(lake.spark, files))
+        return table.publish(feed.format.parse_files(scanned))
 
 
 def ingest(
@@ -54,10 +51,11 @@ def ingest(
     """Land every feed of a delivery. A feed without a line is reported and skipped."""
 
     def land(feed: Feed) -> Outcome:
-        if has_lines(lake.spark, feed.files(raw_dir)):
-            outcome = Outcome(feed.name, "landed", land_feed(lake, feed, raw_dir).count())
-        else:
+        scanned = find_lines(lake.spark, feed.files(raw_dir))
+        if scanned is None:
             outcome = Outcome(feed.name, "missing")
+        else:
+            outcome = Outcome(feed.name, "landed", land_feed(lake, feed, scanned).count())
         listener(outcome)
         return outcome
 

@@ -25,7 +25,9 @@ coalesce({lowered("canal_registro")}, 'sin_dato') AS canal_registro,
 
 
 def joined(
-    customers: str = "clientes_sql", profiles: str = "clientes_info", signups: str = "clientes_extra"
+    customers: str = "clientes_sql",
+    profiles: str = "clientes_info",
+    signups: str = "clientes_extra",
 ) -> str:
     return f"""
     (SELECT *, {key("codigo")} AS s_key FROM {customers}) s

@@ -5,12 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientela.feeds import CUSTOMERS, KEY, filled, with_key
+from clientela.feeds import ARRIVAL, CUSTOMERS, KEY, filled, with_key
 from clientela.functions.dates import period_start
 from clientela.operators.frames import small_frame
-from clientela.operators.joins import hot_keys
 from clientela.operators.ordered import Ordering, last_per_group
-from clientela.plans.variants import ARRIVAL
+from clientela.operators.skew import hot_keys
 from clientela.sources.scratch import materialize
 
 
@@ -35,12 +34,12 @@ def customer_versions(records: DataFrame, stretch: timedelta = timedelta(minutes
     """One row per run of equal details in a customer's dump records, in order of arrival.
 
     Of records that arrive together only the last counts. An ordinary customer's records are
-    ordered in one window; those of a hot key are ordered one ``stretch`` of time at a time.
+    ordered in one window. A key with very many arrivals is ordered one ``stretch`` at a time.
     """
     cleaned = filled(with_key(CUSTOMERS.cleaned(records, keep=ARRIVAL)))
     states = last_per_group(cleaned, [KEY, "received_at"], ["line_id"]).drop("line_id")
     whole = Ordering([KEY], ["received_at"])
-    hot = hot_keys([CUSTOMERS.keys(records)], KEY)
+    hot = hot_keys([cleaned.select(KEY, "received_at").distinct()], KEY)
     if not hot:
         return _versions(_changes(states, whole), whole)
 

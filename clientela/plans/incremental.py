@@ -52,6 +52,11 @@ def _new_files(lines: PerFeed, ledger: DataFrame) -> DataFrame:
     return files.join(ledger, ["feed", "file_name"], "left_anti")
 
 
+def _lines_from(lines: DataFrame, first_id: int | None) -> DataFrame:
+    """The lines from an id on, or none. The scan skips the row groups of earlier files."""
+    return lines.limit(0) if first_id is None else lines.where(F.col("line_id") >= first_id)
+
+
 def land_new_files(lake: Lake, lines: PerFeed) -> int | None:
     """Append the records of the files that the ledger lacks to Bronze.
 
@@ -63,9 +68,9 @@ def land_new_files(lake: Lake, lines: PerFeed) -> int | None:
     run_no = len(_committed_runs(ledger)) + 1
 
     def land(feed: Feed) -> DataFrame:
-        # The bound on the id lets the scan skip the row groups of earlier files.
-        recent = lines[feed].where(F.col("line_id") >= first_ids.get(feed.name))
-        new = recent.join(files.where(F.col("feed") == feed.name), "file_name", "left_semi")
+        new = _lines_from(lines[feed], first_ids.get(feed.name)).join(
+            files.where(F.col("feed") == feed.name), "file_name", "left_semi"
+        )
         records = feed.format.parse(new, further_columns=True).drop("line_no")
         written = lake.table("bronze", feed.name, _RUN).partition(run_no).publish(records)
         return written.select(F.lit(feed.name).alias("feed"), "file_name")
@@ -104,11 +109,12 @@ def archive_new_files(lake: Lake, raw_dir: str, files_per_run: int = FILES_PER_R
         filesystem.make_folder(lake.spark, table.path)
         waiting = _unarchived_paths(table, feed.files(raw_dir))
         while paths := list(islice(waiting, files_per_run)):
-            feed.format.check(lake.spark, paths)
+            scanned = read_lines(lake.spark, paths)
+            feed.format.check(scanned)
             runs = _committed_runs(table)
             known = table.read_partitions(StructType.fromDDL(LINE_SCHEMA), runs)
             last_id = known.agg(F.max("line_id")).first()[0] or 0
-            _commit(table, len(runs) + 1, number_lines(read_lines(lake.spark, paths), last_id))
+            _commit(table, len(runs) + 1, number_lines(scanned, last_id))
 
     with scratch_scope():
         for_each(lake.spark, archive, FEEDS)

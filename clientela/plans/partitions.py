@@ -6,7 +6,7 @@ records tend to touch few ranges, where a hash of the code would touch them all.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.feeds import KEY
@@ -18,15 +18,20 @@ KEY_RANGE = "key_range"
 BATCH = "batch_id"
 # 2**18 codes per range, which makes 16,384 ranges of 32-bit codes, and one more for null.
 _RANGE_BITS = 18
-_KEYLESS_RANGE = 2 ** (31 - _RANGE_BITS)
+KEYLESS_RANGE = 2 ** (31 - _RANGE_BITS)
 
 
-def with_key_range(rows: DataFrame, key: Column | str = KEY) -> DataFrame:
+def with_key_range(rows: DataFrame) -> DataFrame:
     """Add the range that each row's key falls in."""
-    key_range = F.coalesce(F.shiftright(key, _RANGE_BITS), F.lit(_KEYLESS_RANGE))
+    key_range = F.coalesce(F.shiftright(KEY, _RANGE_BITS), F.lit(KEYLESS_RANGE))
     return rows.withColumn(KEY_RANGE, key_range)
 
 
+def with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add the batch that the rows come from."""
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+
+
 def touched(rows: DataFrame, column: str) -> set[int]:
     """The partitions that the rows fall in. Every partition column has a bounded range."""
     return set(rows.agg(F.collect_set(column)).first()[0])
@@ -43,7 +48,7 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> set[int]:
     A repeated batch overwrites its own folders, so nothing is added twice.
     """
     column = table.partition_by[0]
-    table.replace_partitions(balanced(rows, column).withColumn(BATCH, F.lit(batch_id)))
+    table.replace_partitions(with_batch(balanced(rows, column), batch_id))
     folders = filesystem.matches(table.spark, f"{table.path}/{column}=*/{BATCH}={batch_id}")
     return {int(folder.split("/")[-2].removeprefix(f"{column}=")) for folder in folders}
 

@@ -11,10 +11,16 @@ from clientela.operators.projection import preview
 from clientela.plans import variants
 from clientela.plans.history import customer_versions
 from clientela.plans.restore import restore_tables
-from clientela.plans.silver import consolidate, publish_silver, publish_silver_strictly
+from clientela.plans.silver import (
+    consolidate,
+    publish_silver,
+    publish_silver_strictly,
+    some_silver_rows,
+)
 from clientela.sources.lake import Lake
 from clientela.sources.sql_statements import recover_records, split_statements
 
+# For trying the export out. The command line never falls back on it.
 DEMO_SECRET = "demo-secret"
 
 
@@ -26,8 +32,8 @@ def silver_consolidate(
 
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show five Silver rows and the schema, without writing anything."""
-    return preview(consolidate(stored_tables(spark, data_dir)))
+    """Show five Silver rows and the schema, without building the table."""
+    return preview(some_silver_rows(stored_tables(spark, data_dir)))
 
 
 def silver_strict_check(
@@ -58,7 +64,7 @@ def silver_masked_export(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, secret: str = DEMO_SECRET
 ) -> DataFrame:
     """Write Silver for analysts, under pseudonyms and without personal details."""
-    rows = variants.masked(consolidate(stored_tables(spark, data_dir)), secret)
+    rows = variants.masked(stored_tables(spark, data_dir), secret)
     return Lake.at(spark, lake_root).table("export", "clientes_enmascarado").publish(rows)
 
 

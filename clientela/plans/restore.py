@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.operators.frames import small_frame
+from clientela.operators.frames import collect_at_most, small_frame
 from clientela.operators.ordered import last_per_group
 from clientela.operators.parallel import for_each
 from clientela.sources.lake import Lake
@@ -19,6 +19,7 @@ from clientela.sources.sql_statements import (
     split_statements,
 )
 
+# Schemas are fetched to plan the writes. A dump with more of them than this is refused.
 MAX_LAYOUTS = 10_000
 ORIGIN = ("file_name", "statement_no", "tuple_no")
 SUMMARY_SCHEMA = (
@@ -58,18 +59,11 @@ def _spark_type(sql_type: str) -> str:
     sql_type = sql_type.lower()
     if sized := re.match(r"(?:decimal|numeric)\s*\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\)", sql_type):
         precision, scale = int(sized[1]), int(sized[2] or 0)
-        return f"decimal({precision},{scale})" if scale <= precision <= 38 else "string"
+        return f"decimal({precision},{scale})" if max(scale, 1) <= precision <= 38 else "string"
     word = re.match(r"[a-z]*", sql_type)[0]
     return next((name for name, words in _SQL_TYPES.items() if word in words), "string")
 
 
-def _bounded(rows: DataFrame) -> list:
-    found = rows.take(MAX_LAYOUTS + 1)
-    if len(found) > MAX_LAYOUTS:
-        raise ValueError(f"The dump has more than {MAX_LAYOUTS} different table layouts.")
-    return found
-
-
 def _declared_layouts(statements: DataFrame) -> dict[str, Layout]:
     """The last CREATE TABLE of each table, in order of file name and statement."""
     text = F.col("statement_text")
@@ -88,18 +82,23 @@ def _declared_layouts(statements: DataFrame) -> dict[str, Layout]:
         "statement_no",
     )
     latest = last_per_group(creates, ["table_name"], ["file_name", "statement_no"])
+    declared = collect_at_most(latest.select("table_name", "columns"), MAX_LAYOUTS, "tables")
     return {
         name: Layout(name, True, {column.name: _spark_type(column.type) for column in columns})
-        for name, columns in _bounded(latest.select("table_name", "columns"))
+        for name, columns in declared
         if columns
     }
 
 
 def _inferred_layouts(tuples: DataFrame) -> dict[str, Layout]:
     """Text columns: the names that a table's statements list, else its usual number of values."""
-    shapes = tuples.groupBy("table_name", "column_names", F.size("literals").alias("width")).count()
+    shapes = (
+        tuples.groupBy("table_name", "column_names", F.size("literals").alias("width"))
+        .count()
+        .orderBy(F.desc("count"), F.desc("width"), "column_names")
+    )
     per_table = defaultdict(list)
-    for shape in _bounded(shapes.orderBy(F.desc("count"), F.desc("width"), "column_names")):
+    for shape in collect_at_most(shapes, MAX_LAYOUTS, "shapes of INSERT statements"):
         per_table[shape.table_name].append(shape)
     layouts = {}
     for table_name, found in per_table.items():

@@ -1,6 +1,7 @@
 """Consolidation: the three Bronze tables become one cleaned Silver customer table."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,29 +10,46 @@ from clientela.feeds import CUSTOMERS, FEEDS, KEY, SIGNUPS, SILVER_COLUMNS, Feed
 from clientela.functions.parsing import as_date
 from clientela.operators.frames import stack
 from clientela.operators.joins import keep_keys, left_join
+from clientela.operators.ordered import first_per_group
 from clientela.plans.bronze import require_columns
 from clientela.sources.lake import Lake
+from clientela.sources.scratch import materialize
 
 SILVER_TABLE = "clientes_consolidado"
 UNREADABLE_TABLE = "unreadable_values"
+ALL_COLUMNS = tuple(SILVER_COLUMNS)
 
 log = logging.getLogger(__name__)
 
 
-def consolidate(bronze: PerFeed) -> DataFrame:
+def consolidate(bronze: PerFeed, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
     """Silver's rows: every customer record with each of its profiles and each of its sign-ups.
 
     Values are cleaned before the joins, once per record rather than once per multiplied row, and
     unreadable keys and dates become null. Defaults follow the joins, which add nulls of their own.
     """
     require_columns(bronze)
-    customers, *others = (feed.cleaned(bronze[feed]) for feed in FEEDS)
-    return as_silver(left_join(customers, others, KEY))
+    customers, *others = (
+        feed.cleaned(bronze[feed], [name for name in feed.silver_columns if name in columns])
+        for feed in FEEDS
+    )
+    return as_silver(left_join(customers, others, KEY), columns)
 
 
-def as_silver(joined: DataFrame) -> DataFrame:
+def as_silver(joined: DataFrame, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
     """Give cleaned and joined records Silver's column order and defaults."""
-    return filled(joined.select(KEY, *SILVER_COLUMNS))
+    return filled(joined.select(KEY, *columns))
+
+
+def some_silver_rows(bronze: PerFeed, count: int = 5) -> DataFrame:
+    """Any ``count`` rows of Silver, or all if it has fewer, without shuffling whole tables."""
+    require_columns(bronze)
+    customers, *others = (feed.cleaned(bronze[feed]) for feed in FEEDS)
+    joined = chosen = materialize(customers.limit(count))
+    for records in others:
+        matches = records.join(F.broadcast(chosen), KEY, "left_semi")
+        joined = joined.join(first_per_group(matches, [KEY], matches.columns, count), KEY, "left")
+    return as_silver(joined).limit(count)
 
 
 def publish_silver(lake: Lake, bronze: PerFeed) -> DataFrame:

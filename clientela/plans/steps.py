@@ -7,14 +7,23 @@ line or record, mostly with its input beside its output.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.feeds import CUSTOMERS, FEEDS, KEY, PROFILES, SIGNUPS, SILVER_COLUMNS, Feed, filled
+from clientela.feeds import (
+    CUSTOMERS,
+    FEEDS,
+    KEY,
+    MEASURES,
+    PROFILES,
+    SIGNUPS,
+    SILVER_COLUMNS,
+    Feed,
+    filled,
+)
 from clientela.functions.parsing import as_date
 from clientela.functions.text import lower_cased, title_cased, trimmed
 from clientela.inputs import line_table, stored_table, stored_tables
 from clientela.operators.frames import stack
 from clientela.operators.joins import left_join
 from clientela.operators.projection import Rule, project
-from clientela.plans.variants import MEASURES
 from clientela.sources import sql_dump
 from clientela.sources.lake import Lake
 

@@ -7,19 +7,16 @@ flat, so the first merge after one rewrites them whole, and lays them out by ran
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientela.feeds import FEEDS, Feed, PerFeed
+from clientela.feeds import FEEDS, KEY, Feed, PerFeed, with_key
 from clientela.operators.frames import stack
 from clientela.operators.joins import drop_keys
 from clientela.operators.parallel import for_each
 from clientela.plans.bronze import read_bronze
-from clientela.plans.partitions import KEY_RANGE, balanced, touched, with_key_range
+from clientela.plans.partitions import KEY_RANGE, KEYLESS_RANGE, balanced, touched, with_key_range
 from clientela.plans.silver import SILVER_TABLE, consolidate
 from clientela.sources.lake import Lake
 from clientela.sources.scratch import materialize, scratch_scope
-
-_MERGE_KEY = "_merge_key"
-# Stands for the null key, which a merge treats as one more key. No 32-bit code can equal it.
-_KEYLESS = 2**32
+from clientela.sources.text_files import find_lines
 
 
 def _in_ranges(rows: DataFrame, ranges: set[int]) -> DataFrame:
@@ -27,23 +24,17 @@ def _in_ranges(rows: DataFrame, ranges: set[int]) -> DataFrame:
     return rows.where(F.col(KEY_RANGE).isin(ranges)) if KEY_RANGE in rows.columns else rows
 
 
-def _mergeable(feed: Feed, records: DataFrame) -> DataFrame:
-    key = feed.key(records)
-    merge_key = F.coalesce(key.cast("bigint"), F.lit(_KEYLESS))
-    return with_key_range(records, key).withColumn(_MERGE_KEY, merge_key)
-
-
 def _merge_feed(lake: Lake, feed: Feed, records: DataFrame) -> set[int]:
     """Let the records replace the stored rows with their keys, and return their code ranges."""
     table = lake.table("bronze", feed.name, KEY_RANGE)
-    delivered = _mergeable(feed, records)
-    keys = materialize(delivered.select(KEY_RANGE, _MERGE_KEY).distinct())
+    delivered = with_key_range(feed.keyed(records))
+    keys = materialize(delivered.select(KEY, KEY_RANGE))
     ranges = touched(keys, KEY_RANGE)
 
     def merged() -> DataFrame:
-        stored = _mergeable(feed, _in_ranges(table.read(merge_schemas=True), ranges))
-        kept = drop_keys(stored, keys, _MERGE_KEY)
-        return balanced(stack([kept, delivered]).drop(_MERGE_KEY), KEY_RANGE)
+        stored = with_key_range(feed.keyed(_in_ranges(table.read(merge_schemas=True), ranges)))
+        kept = drop_keys(with_key(stored) if KEYLESS_RANGE in ranges else stored, keys, KEY)
+        return balanced(stack([kept, delivered]).drop(KEY), KEY_RANGE)
 
     if ranges:
         table.update(merged)
@@ -53,7 +44,7 @@ def _merge_feed(lake: Lake, feed: Feed, records: DataFrame) -> set[int]:
 def _revise_silver(lake: Lake, ranges: set[int]) -> None:
     """Rebuild these ranges of Silver from Bronze, or all if Silver has no other ranges to keep."""
     silver, bronze = lake.table("silver", SILVER_TABLE, KEY_RANGE), read_bronze(lake)
-    if silver.is_complete():
+    if silver.is_complete() and silver.stored_layout() == silver.partition_by:
         affected = {feed: _in_ranges(bronze[feed], ranges) for feed in FEEDS}
         rows = _in_ranges(with_key_range(consolidate(affected)), ranges)
         silver.replace_partitions(balanced(rows, KEY_RANGE))
@@ -76,3 +67,15 @@ def upsert_delivery(lake: Lake, records: PerFeed) -> DataFrame:
         ranges = for_each(lake.spark, lambda feed: _merge_feed(lake, feed, records[feed]), records)
     _revise_silver(lake, set().union(*ranges))
     return lake.table("silver", SILVER_TABLE).read().drop(KEY_RANGE)
+
+
+def upsert_files(lake: Lake, raw_dir: str) -> DataFrame:
+    """Merge whichever feeds a raw folder holds, as ``upsert_delivery`` does."""
+    scans = {feed: find_lines(lake.spark, feed.files(raw_dir)) for feed in FEEDS}
+    with scratch_scope():
+        records = {
+            feed: feed.format.parse_files(scanned)
+            for feed, scanned in scans.items()
+            if scanned is not None
+        }
+        return upsert_delivery(lake, records)

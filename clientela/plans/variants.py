@@ -3,16 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.feeds import CUSTOMERS, KEY, NO_DATA, PROFILES, SIGNUPS, PerFeed, with_key
+from clientela.feeds import (
+    ARRIVAL,
+    FEEDS,
+    KEY,
+    MEASURES,
+    NO_DATA,
+    PROFILES,
+    SIGNUPS,
+    PerFeed,
+    with_key,
+)
 from clientela.functions.parsing import AMOUNT_TYPE, as_amount
 from clientela.functions.text import is_placeholder, trimmed
 from clientela.operators.ordered import first_per_group, last_per_group
 from clientela.operators.projection import apply_rules
-from clientela.plans.silver import as_silver
-
-MEASURES = ("promedio_compras", "tiempo_permanencia_min")
-# Later records sort higher.
-ARRIVAL = ("received_at", "line_id")
+from clientela.plans.silver import as_silver, consolidate
 
 
 def _text_or_default(text: Column) -> Column:
@@ -39,8 +45,7 @@ def one_row_per_customer(records: PerFeed) -> DataFrame:
     Each feed is reduced to one record per key before the joins, so no key can be hot in them.
     """
     customers, profiles, signups = (
-        with_key(feed.cleaned(records[feed], keep=ARRIVAL))
-        for feed in (CUSTOMERS, PROFILES, SIGNUPS)
+        with_key(feed.cleaned(records[feed], keep=ARRIVAL)) for feed in FEEDS
     )
     dated_first = (F.col("fecha_registro").isNull(), "fecha_registro", "line_id")
     return as_silver(
@@ -50,7 +55,7 @@ def one_row_per_customer(records: PerFeed) -> DataFrame:
     )
 
 
-def masked(silver: DataFrame, secret: str) -> DataFrame:
+def masked(bronze: PerFeed, secret: str) -> DataFrame:
     """Silver without names, national id, religion or full birth date, under a pseudonym.
 
     Codes are easy to enumerate, so the pseudonym is only as private as the secret. The secret is
@@ -59,10 +64,7 @@ def masked(silver: DataFrame, secret: str) -> DataFrame:
     if not secret:
         raise ValueError("A masked export needs a secret.")
     token = F.sha2(F.concat(F.lit(f"{secret}:"), F.col(KEY).cast("string")), 256)
-    return silver.select(
-        token.alias("customer_token"),
-        "comuna",
-        F.year("fecha_nacimiento").alias("birth_year"),
-        *PROFILES.silver_columns,
-        *SIGNUPS.silver_columns,
-    )
+    birth_year = F.year("fecha_nacimiento").alias("birth_year")
+    impersonal = [*PROFILES.silver_columns, *SIGNUPS.silver_columns]
+    silver = consolidate(bronze, ["comuna", "fecha_nacimiento", *impersonal])
+    return silver.select(token.alias("customer_token"), "comuna", birth_year, *impersonal)

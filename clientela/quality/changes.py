@@ -1,10 +1,13 @@
 """What a delivery would change, measured before it overwrites anything."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.feeds import CATEGORIES, KEY, PerFeed, filled, with_key
+from clientela.feeds import CATEGORIES, DEFAULTS, FEEDS, KEY, Feed, PerFeed, filled, with_key
 from clientela.operators.frames import small_frame, stack
+from clientela.operators.joins import left_join
+from clientela.operators.parallel import for_each
+from clientela.sources.scratch import materialize
 
 
 def _count_sides(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -15,11 +18,39 @@ def _count_sides(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The customers whose Silver rows differ between two tables, compared as multisets."""
+def _digest(values: list[Column]) -> Column:
+    """A 64-bit hash of the values, and of which of them are null."""
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
+def _record_digests(feed: Feed, records: DataFrame) -> DataFrame:
+    """Per record with a key, a stored digest of the values that it gives to Silver."""
+    digest = _digest([F.col(name) for name in feed.silver_columns]).alias(feed.name)
+    return with_key(materialize(filled(feed.cleaned(records)).select(KEY, digest)))
+
+
+def _silver_digests(bronze: PerFeed) -> DataFrame:
+    """Silver's rows that have a key, with one digest in place of each feed's columns."""
+    spark = bronze[FEEDS[0]].sparkSession
+    customers, *others = for_each(spark, lambda feed: _record_digests(feed, bronze[feed]), FEEDS)
+
+    def or_defaults(feed: Feed) -> Column:
+        unmatched = _digest([F.lit(DEFAULTS.get(name)) for name in feed.silver_columns])
+        return F.coalesce(feed.name, unmatched).alias(feed.name)
+
+    return left_join(customers, others, KEY).select(KEY, *map(or_defaults, FEEDS))
+
+
+def snapshot_diff(stored: PerFeed, delivered: PerFeed) -> DataFrame:
+    """The customers whose Silver rows would change, with the rows compared as multisets.
+
+    Only keys and digests are shuffled. Digests are compared within one customer only, so the
+    chance that a given change goes unseen is 2**-64, however large the tables are.
+    """
+    old, new = for_each(stored[FEEDS[0]].sparkSession, _silver_digests, (stored, delivered))
     surplus = F.col("new_rows") - F.col("old_rows")
     per_customer = (
-        _count_sides(with_key(old), with_key(new))
+        _count_sides(old, new)
         .groupBy(KEY)
         .agg(
             F.sum("old_rows").alias("old_rows"),
@@ -49,6 +80,7 @@ def _category_values(records: PerFeed) -> DataFrame:
 def category_drift(stored: PerFeed, delivered: PerFeed) -> DataFrame:
     """Per category column, the total variation distance between stored and delivered shares."""
     counts = _count_sides(_category_values(stored), _category_values(delivered))
+    # Both broadcasts below hold one row per category column.
     totals = counts.groupBy("column_name").agg(
         F.sum("old_rows").alias("old_total"), F.sum("new_rows").alias("new_total")
     )

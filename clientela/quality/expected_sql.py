@@ -1,6 +1,8 @@
 """What the audits return, as DuckDB SQL."""
 
-from clientela.functions.expected_sql import amount, key, lowered, titled
+from collections.abc import Callable
+
+from clientela.functions.expected_sql import amount, day, key, lowered, stripped, titled
 from clientela.plans.expected_sql import (
     CLEANED_CUSTOMERS,
     CODES_AND_KEYS,
@@ -76,7 +78,8 @@ UNION ALL SELECT 'clientes_extra', * FROM extra_lines
 
 RESENT_FILES = f"""
 SELECT feed, file_name,
-       first(file_name) OVER (PARTITION BY feed, content ORDER BY arrival, file_name) AS original_file,
+       first(file_name) OVER (PARTITION BY feed, content ORDER BY arrival, file_name)
+           AS original_file,
        line_count
 FROM (
     SELECT feed, file_name, min(received_at) AS arrival, count(*) AS line_count,
@@ -296,3 +299,44 @@ CATEGORY_DRIFT = " UNION ALL ".join(
         _drift("canal_registro", _filled("canal_registro"), "clientes_extra", EXTRA_RECORDS),
     ]
 )
+
+
+def _repairs(feed: str, name: str, read: Callable[[str], str], rewritten: str) -> str:
+    return f"""
+    SELECT '{feed}' AS feed, '{name}' AS column_name, raw_value, count(*) AS row_count,
+           ({read("rewritten")})::VARCHAR AS repaired_value
+    FROM (SELECT {name}::VARCHAR AS raw_value, {stripped("raw_value")} AS bare,
+                 {rewritten} AS rewritten FROM {feed})
+    WHERE raw_value IS NOT NULL AND {read("raw_value")} IS NULL GROUP BY raw_value, rewritten
+    """
+
+
+def _padded_date(pattern: str, year: int, month: int, day_of_month: int) -> str:
+    parts = [
+        f"lpad(nullif(regexp_extract(bare, '^{pattern}(?:[ T][0-9:]+)?$', {at}), ''), {width}, '0')"
+        for at, width in ((year, 4), (month, 2), (day_of_month, 2))
+    ]
+    return " || '-' || ".join(parts)
+
+
+_REWRITTEN_CODE = r"regexp_replace(bare, '\.0+$', '')"
+_REWRITTEN_DATE = "coalesce({}, {})".format(
+    _padded_date(r"(\d{4})[-/.](\d\d?)[-/.](\d\d?)", 1, 2, 3),
+    _padded_date(r"(\d\d?)[-/.](\d\d?)[-/.](\d{4})", 3, 2, 1),
+)
+_REWRITTEN_AMOUNT = r"""
+CASE WHEN regexp_full_match(bare, '-?\d\.\d+E\+?\d\d?')
+     THEN TRY_CAST(bare AS DECIMAL(14, 2))::VARCHAR
+     ELSE regexp_replace(regexp_replace(bare, '^\$ *| *min$', '', 'g'), ',(\d\d?)$', '.\1') END
+"""
+PROPOSED_REPAIRS = " UNION ALL ".join(
+    [
+        _repairs("clientes_sql", "codigo", key, _REWRITTEN_CODE),
+        _repairs("clientes_sql", "fecha_nacimiento", day, _REWRITTEN_DATE),
+        _repairs("clientes_info", "codigo_cliente", key, _REWRITTEN_CODE),
+        _repairs("clientes_info", "promedio_compras", amount, _REWRITTEN_AMOUNT),
+        _repairs("clientes_info", "tiempo_permanencia_min", amount, _REWRITTEN_AMOUNT),
+        _repairs("clientes_extra", "codigo_cliente", key, _REWRITTEN_CODE),
+        _repairs("clientes_extra", "fecha_registro", day, _REWRITTEN_DATE),
+    ]
+)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientela.feeds import CUSTOMERS, FEEDS, KEY, PROFILES, SIGNUPS, Feed, PerFeed
+from clientela.feeds import CUSTOMERS, KEY, PROFILES, SIGNUPS, Feed, PerFeed
 from clientela.operators.frames import stack
-from clientela.operators.joins import drop_keys, inner_join
+from clientela.operators.joins import drop_keys, look_up
 from clientela.operators.parallel import for_each
 from clientela.sources.lake import Lake
 from clientela.sources.scratch import materialize
@@ -17,11 +17,12 @@ def _short_name(feed: Feed) -> str:
 
 def rows_per_key(records: PerFeed) -> DataFrame:
     """Per key, its rows in each given feed: sql_rows, info_rows, extra_rows. One shuffle."""
-    tagged = stack(feed.keys(rows).withColumn("feed", F.lit(FEEDS.index(feed)))
-                   for feed, rows in records.items())
+    tagged = stack(
+        feed.keys(records[feed]).withColumn("tag", F.lit(tag)) for tag, feed in enumerate(records)
+    )
     counts = [
-        F.count_if(F.col("feed") == FEEDS.index(feed)).alias(f"{_short_name(feed)}_rows")
-        for feed in records
+        F.count_if(F.col("tag") == tag).alias(f"{_short_name(feed)}_rows")
+        for tag, feed in enumerate(records)
     ]
     return tagged.groupBy(KEY).agg(*counts)
 
@@ -83,7 +84,7 @@ def quarantine_orphans(lake: Lake, bronze: PerFeed) -> DataFrame:
 def _repeated_values(feed: Feed, records: DataFrame) -> DataFrame:
     """The cleaned values, one per row, of the keys that have several records."""
     sizes = feed.keys(records).groupBy(KEY).agg(F.count("*").alias("row_count"))
-    repeated = inner_join(feed.keyed(records), materialize(sizes.where("row_count > 1")), KEY)
+    repeated = look_up(feed.keyed(records), materialize(sizes.where("row_count > 1")), KEY, "inner")
     texts = [F.col(name).cast("string").alias(name) for name in feed.silver_columns]
     return (
         feed.cleaned(repeated, keep=["row_count"])

@@ -17,7 +17,7 @@ from clientela.inputs import (
     stored_tables,
 )
 from clientela.plans.silver import consolidate
-from clientela.quality import changes, keys, outliers, raw_lines, values
+from clientela.quality import changes, keys, outliers, raw_lines, repairs, values
 from clientela.sources.lake import Lake
 
 
@@ -93,6 +93,11 @@ def rut_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("codigo", "rut", "rut_normal", "status")
 
 
+def value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the unreadable codes, dates and amounts, with what each was probably meant to be."""
+    return repairs.proposed_repairs(stored_tables(spark, data_dir))
+
+
 def implausible_dates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Flag the customers whose dates parse but can't be true."""
     return values.implausible_dates(stored_tables(spark, data_dir), run_date)
@@ -105,8 +110,8 @@ def purchase_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which customers a full refresh would add, remove or change."""
-    old = consolidate(stored_tables(spark, data_dir))
-    return changes.snapshot_diff(old, consolidate(delivered_records(spark, data_dir)))
+    stored = stored_tables(spark, data_dir)
+    return changes.snapshot_diff(stored, delivered_records(spark, data_dir))
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def header_report(lines: DataFrame) -> DataFrame:
         F.greatest(F.count_if(is_filled) - 1, F.lit(0)).alias("records"),
     )
     required = list(PROFILES.format.columns)
-    names = delimited.split_line(F.coalesce("header", F.lit("")))
+    names = PROFILES.format.header_names(F.coalesce("header", F.lit("")))
     missing = F.array_except(F.lit(required), F.transform(names, lambda name: F.lower(name)))
     further = F.filter(names, lambda name: ~F.lower(name).isin("", *required))
     return files.select(

@@ -10,6 +10,7 @@ from clientela.feeds import (
     DEFAULTS,
     FEEDS,
     KEY,
+    MAX_AGE_YEARS,
     PROFILES,
     SIGNUPS,
     SILVER_COLUMNS,
@@ -17,12 +18,10 @@ from clientela.feeds import (
     PerFeed,
     with_key,
 )
-from clientela.functions.rut import compact_rut, normal_rut, rut_status
+from clientela.functions.rut import compact_rut, normal_rut, rut_body, rut_status
 from clientela.operators.frames import small_frame, stack
 from clientela.operators.projection import evaluate_once
 
-MAX_AGE_YEARS = 120
-
 
 def column_profile(silver: DataFrame) -> DataFrame:
     """Per column: rows, nulls, empty texts, defaults, exact distinct values and longest text.
@@ -109,7 +108,7 @@ def implausible_dates(bronze: PerFeed, run_date: date) -> DataFrame:
 
     day, born, signed = F.col("day"), F.col("births"), F.col("signups")
     earlier = Window.partitionBy(KEY).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    timeline = days.withColumn("signed_before", F.sum(F.when(day.isNotNull(), signed)).over(earlier))
+    signed_before = F.sum(F.when(day.isNotNull(), signed)).over(earlier)
     in_future = day > F.lit(run_date)
     too_old = day < F.add_months(F.lit(run_date), -12 * MAX_AGE_YEARS)
     per_birth = F.greatest(F.sum(signed), F.lit(1))
@@ -121,7 +120,8 @@ def implausible_dates(bronze: PerFeed, run_date: date) -> DataFrame:
     }
     per_pair = F.greatest(F.sum("profiles"), F.lit(1))
     return (
-        timeline.groupBy(KEY)
+        days.withColumn("signed_before", signed_before)
+        .groupBy(KEY)
         .agg(*[(count * per_pair).alias(problem) for problem, count in pairs.items()])
         .unpivot(KEY, list(pairs), "problem", "row_count")
         .where(F.col("row_count") > 0)
@@ -130,7 +130,9 @@ def implausible_dates(bronze: PerFeed, run_date: date) -> DataFrame:
 
 def with_checked_rut(customers: DataFrame) -> DataFrame:
     """Add the ``status`` of each row's national id and, if it is valid, ``rut_normal``."""
-    compact = F.col("compact_rut")
-    compacted = evaluate_once(customers, "compact_rut", compact_rut(F.col("rut")))
-    checked = evaluate_once(compacted, "status", rut_status(compact))
-    return checked.withColumn("rut_normal", normal_rut(compact, F.col("status"))).drop(compact)
+    compact, body = F.col("compact_rut"), F.col("rut_body")
+    parts = customers.withColumn("compact_rut", compact_rut(F.col("rut")))
+    parts = parts.withColumn("rut_body", rut_body(compact))
+    checked = evaluate_once(parts, "status", rut_status(compact, body))
+    normal = normal_rut(compact, F.col("status"))
+    return checked.withColumn("rut_normal", normal).drop(compact, body)

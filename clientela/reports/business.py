@@ -7,16 +7,25 @@ after the first, partial aggregation.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientela.feeds import CUSTOMERS, KEY, PROFILES, SIGNUPS, Feed, PerFeed, filled, with_key
+from clientela.feeds import (
+    CUSTOMERS,
+    KEY,
+    MAX_AGE_YEARS,
+    PROFILES,
+    SIGNUPS,
+    Feed,
+    PerFeed,
+    filled,
+    with_key,
+)
 from clientela.functions.dates import completed_years
 from clientela.functions.parsing import as_positive_amount
 from clientela.functions.text import lower_cased
 from clientela.operators.frames import small_frame, stack
 from clientela.operators.ordered import first_per_group
-from clientela.quality.values import MAX_AGE_YEARS
 
 
 def _silver_values(bronze: PerFeed, feed: Feed, *columns: str) -> DataFrame:
@@ -31,44 +40,68 @@ def _purchases(bronze: PerFeed) -> DataFrame:
     )
 
 
-def purchases_by_comuna_and_type(bronze: PerFeed) -> DataFrame:
-    """Customers and their mean purchases per municipality and type, with subtotals and a total."""
-    homes = _silver_values(bronze, CUSTOMERS, "comuna").distinct()
-    per_type = (
+def _is_customers_first(column: str) -> Column:
+    return F.row_number().over(Window.partitionBy(KEY).orderBy(column)) == 1
+
+
+def _purchase_cells(bronze: PerFeed) -> DataFrame:
+    """Per municipality and type: the amounts, and the customers that it adds to each level.
+
+    A customer counts towards a subtotal only under their first type, and towards the total only
+    in their first municipality too. Distinct counts then add up like any other figure.
+    """
+    homes = (
+        _silver_values(bronze, CUSTOMERS, "comuna")
+        .distinct()
+        .withColumn("is_first_home", _is_customers_first("comuna"))
+    )
+    types = (
         _purchases(bronze)
         .distinct()
         .groupBy(KEY, "customer_type")
         .agg(F.sum("amount").alias("total"), F.count("amount").alias("amounts"))
+        .withColumn("is_first_type", _is_customers_first("customer_type"))
     )
-    level = F.when(F.grouping_id() == 0, "type").when(F.grouping_id() == 1, "comuna").otherwise("all")
-    per_customer = (
-        homes.join(per_type, KEY, "left")
-        .groupingSets(
-            [(KEY, "comuna", "customer_type"), (KEY, "comuna"), (KEY,)],
-            KEY,
-            "comuna",
-            "customer_type",
-        )
+    is_first_type = F.coalesce("is_first_type", F.lit(True))
+    return (
+        homes.join(types, KEY, "left")
+        .groupBy("comuna", "customer_type")
         .agg(
-            level.alias("grouping_level"),
             F.sum("total").alias("total"),
             F.sum("amounts").alias("amounts"),
+            F.count("*").alias("type_customers"),
+            F.count_if(is_first_type).alias("comuna_customers"),
+            F.count_if(is_first_type & F.col("is_first_home")).alias("all_customers"),
         )
     )
-    # A row without a customer keeps the total in the report of an empty table.
-    nobody = small_frame(homes.sparkSession, [("all",)], "grouping_level string")
-    mean = F.try_divide(F.sum("total").cast("double"), F.sum("amounts"))
+
+
+def purchases_by_comuna_and_type(bronze: PerFeed) -> DataFrame:
+    """Customers and their mean purchases per municipality and type, with subtotals and a total."""
+    levels = ("type", "comuna", "all")
+    depth = F.bit_count(F.grouping_id())
+    customers = F.array([F.sum(f"{level}_customers") for level in levels])[depth]
+    cells = _purchase_cells(bronze)
+    # A cell without customers keeps the total in the report of an empty table.
+    nobody = small_frame(cells.sparkSession, [(0,)], "all_customers bigint")
     return (
-        stack([per_customer, nobody])
-        .groupBy("grouping_level", "comuna", "customer_type")
-        .agg(F.count(KEY).alias("customers"), mean.alias("mean_purchases"))
+        stack([cells, nobody])
+        .rollup("comuna", "customer_type")
+        .agg(
+            F.lit(list(levels))[depth].alias("grouping_level"),
+            customers.alias("customers"),
+            F.try_divide(F.sum("total").cast("double"), F.sum("amounts")).alias("mean_purchases"),
+        )
+        .where(F.col("customers").isNotNull())
+        .select("grouping_level", "comuna", "customer_type", "customers", "mean_purchases")
     )
 
 
 def monthly_signups(bronze: PerFeed) -> DataFrame:
     """New customers per channel and month of their first sign-up, with running totals."""
     signups = _silver_values(bronze, SIGNUPS, "fecha_registro", "canal_registro")
-    first = first_per_group(signups.dropna(), [KEY], ["fecha_registro", "canal_registro"])
+    earliest = [F.asc_nulls_last("fecha_registro"), "canal_registro"]
+    first = first_per_group(signups, [KEY], earliest).dropna()
     so_far = Window.partitionBy("canal_registro").orderBy("signup_month")
     return (
         first.join(CUSTOMERS.keys(bronze[CUSTOMERS]).distinct(), KEY, "left_semi")
@@ -102,7 +135,8 @@ def top_customers(bronze: PerFeed, per_comuna: int = 10) -> DataFrame:
     Spark applies the rank limit in every task before the shuffle, so a large municipality sends
     only its leaders.
     """
-    homes = _silver_values(bronze, CUSTOMERS, "comuna").dropna().distinct()
+    placed = bronze[CUSTOMERS].where(F.col("comuna").isNotNull())
+    homes = with_key(CUSTOMERS.cleaned(placed, ["comuna"])).distinct()
     best = _purchases(bronze).groupBy(KEY).agg(F.max("amount").alias("amount")).dropna()
     ranking = Window.partitionBy("comuna").orderBy(F.desc("amount"), KEY)
     return (

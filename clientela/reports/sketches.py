@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientela.feeds import KEY, SIGNUPS, Feed, PerFeed, filled
+from clientela.feeds import KEY, MEASURES, SIGNUPS, Feed, PerFeed, filled
 from clientela.functions.parsing import AMOUNT_TYPE, as_amount
 from clientela.functions.text import lower_cased
 from clientela.operators.frames import small_frame, stack
-from clientela.plans.variants import MEASURES
 
 PERCENTS = (25, 50, 75, 90, 99)
 # 2**14 HyperLogLog registers: a standard error of 0.8%.
@@ -28,8 +27,8 @@ def signup_sketches(signups: DataFrame) -> DataFrame:
 
 
 def distinct_customers(sketches: DataFrame) -> DataFrame:
-    """Distinct customers per channel and month, per channel and overall, from the sketches alone."""
-    level = F.when(F.grouping_id() == 0, "month").when(F.grouping_id() == 1, "channel").otherwise("all")
+    """Distinct customers per channel and month, per channel and overall, from sketches alone."""
+    level = F.lit(["month", "channel", "all"])[F.bit_count(F.grouping_id())]
     # A row without a sketch keeps the total in the report of an empty table.
     nobody = small_frame(sketches.sparkSession, [(None,)], "sketch binary")
     return (
@@ -66,7 +65,8 @@ def measure_quantiles(profiles: DataFrame) -> DataFrame:
 
 
 def _frequent_keys(feed: Feed, records: DataFrame, share: float) -> DataFrame:
-    top = F.call_function("approx_top_k", F.col(KEY), F.lit(int(1 / share) + 1), F.lit(_TRACKED_KEYS))
+    most_that_fit = int(1 / share) + 1
+    top = F.call_function("approx_top_k", F.col(KEY), F.lit(most_that_fit), F.lit(_TRACKED_KEYS))
     return (
         feed.keys(records)
         .agg(F.count("*").alias("rows"), top.alias("top"))

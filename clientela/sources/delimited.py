@@ -7,16 +7,19 @@ one expression, which files, line tables, streams and audits all share.
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
 
 from clientela.functions.parsing import as_integer
 from clientela.functions.text import ASCII_SPACE, empty_as_null
+from clientela.operators.frames import collect_at_most
 from clientela.operators.projection import evaluate_once, name_fields
 from clientela.sources.scratch import materialize
-from clientela.sources.text_files import LineFormat, Paths, read_lines
+from clientela.sources.text_files import LineFormat
 
 # More different names than this mean that files lack their header, and landing refuses them.
 MAX_HEADER_NAMES = 2_000
@@ -26,6 +29,7 @@ _RESERVED = (
     "batch_id fields file_name header header_no id_cliente key_range line_id line_no line_text "
     "places received_at run_no width"
 ).split()
+_QUOTED = r'"(?:[^"\\]++|\\"?+)*+"'
 
 
 def is_blank(line: Column) -> Column:
@@ -33,21 +37,26 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(ASCII_SPACE)) == ""
 
 
-def split_line(line: Column, separator: str = ",", skip_leading_space: bool = False) -> Column:
-    """Split at unquoted separators. Quoted fields lose their quotes, and ``\\"`` means one quote.
+def split_line(line: Column, separator: str = ",", padded: bool = False) -> Column:
+    """Split at unquoted separators. Fields keep their quotes.
 
-    Lines without a quote take a plain split. In the others each separator is first rewritten to
-    a line feed, which a line cannot contain.
+    In a ``padded`` line, fields lose their leading white space, though plain spaces may be left
+    for ``ltrim``. Only lines with a quote or with rarer padding need the slower pattern.
     """
-    mark, plain, padding = re.escape(separator), line, ""
-    if skip_leading_space:
-        space = ASCII_SPACE.replace(separator, "")
-        padding = f"[{space}]*+"
-        plain = F.regexp_replace(F.ltrim(line, F.lit(space)), f"{mark}[{space}]++", mark)
-    field = rf'{mark}{padding}(?:"((?:[^"\\]++|\\"?+)*+)"(?={mark}|\z)|([^{mark}]*+))'
-    marked = F.regexp_replace(F.concat(F.lit(separator), line), field, "\n$1$2")
-    quoted = F.split(F.regexp_replace(marked, r'^\n|\\(?=")', ""), "\n")
-    return F.when(line.contains('"'), quoted).otherwise(F.split(plain, mark))
+    mark = re.escape(separator)
+    padding = ASCII_SPACE.replace(separator, "") if padded else ""
+    opening = f"{mark}[{padding}]*+" if padded else mark
+    field = rf"{opening}({_QUOTED}(?={mark}|\z)|[^{mark}]*+)"
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
+    needs_pattern = reduce(or_, map(line.contains, '"' + padding.replace(" ", "")))
+    return F.when(needs_pattern, by_pattern).otherwise(F.split(line, mark))
+
+
+def unquote(field: Column) -> Column:
+    """Take off the double quotes around a field. Inside them, backslash-quote means one quote."""
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.like('"%"')
+    return F.when(is_quoted, F.replace(inside, F.lit('\\"'), F.lit('"'))).otherwise(field)
 
 
 def _filled_lines(lines: DataFrame) -> DataFrame:
@@ -63,8 +72,8 @@ class DelimitedText(LineFormat):
 
     def split(self, lines: DataFrame) -> DataFrame:
         """The lines that are records, with their ``fields``, expected ``width`` and values."""
-        fields = split_line(F.col("line_text"), self.separator, skip_leading_space=True)
-        values = name_fields(F.col("fields"), self.columns)
+        fields = split_line(F.col("line_text"), self.separator, padded=True)
+        values = name_fields(F.col("fields"), self.columns, lambda field: unquote(F.ltrim(field)))
         typed = {name: as_integer(values[name]) for name in self.integer_columns}
         return evaluate_once(_filled_lines(lines), "fields", fields).withColumns(
             {"width": F.lit(len(self.columns)), **values, **typed}
@@ -79,15 +88,16 @@ class DelimitedText(LineFormat):
 
 def _column_names(names: Column) -> Column:
     """A header's names, with the empty and repeated ones told apart by position."""
-    return F.transform(
-        names,
-        lambda name, place: F.when(
-            (name == "") | (F.array_position(names, name) <= place),
-            F.concat(name, F.lit("_c"), place.cast("string")),
+
+    def column_name(name: Column, place: Column) -> Column:
+        is_unusable = (name == "") | (F.array_position(names, name) <= place)
+        return (
+            F.when(is_unusable, F.concat(name, F.lit("_c"), place.cast("string")))
+            .when(name.isin(*_RESERVED), F.concat(name, F.lit("_in_file")))
+            .otherwise(name)
         )
-        .when(name.isin(*_RESERVED), F.concat(name, F.lit("_in_file")))
-        .otherwise(name),
-    )
+
+    return F.transform(names, column_name)
 
 
 def _header_copies(lines: DataFrame) -> DataFrame:
@@ -109,6 +119,10 @@ class HeadedCsv(LineFormat):
 
     separator: str = ","
 
+    def header_names(self, header: Column) -> Column:
+        """The names in a header line, as written."""
+        return F.transform(split_line(header, self.separator), unquote)
+
     def split(self, lines: DataFrame, further_columns: bool = False) -> DataFrame:
         """The lines that are records, with their ``fields``, expected ``width`` and values."""
         filled = _filled_lines(lines)
@@ -121,13 +135,13 @@ class HeadedCsv(LineFormat):
     def parse(self, lines: DataFrame, further_columns: bool = False) -> DataFrame:
         return self.split(lines, further_columns).drop("line_text", "fields", "width")
 
-    def read(self, spark: SparkSession, path: Paths) -> DataFrame:
+    def parse_files(self, scanned: DataFrame) -> DataFrame:
         """The records of CSV files, with the declared columns first and then all others.
 
         Two scans of text need not agree on line positions, so the header is recognised by its
         text, and its later copies, which count as records, are put back by number.
         """
-        filled = _filled_lines(read_lines(spark, path))
+        filled = _filled_lines(scanned)
         headers = self._headers(filled, F.struct("split_start", "scan_order"))
         columns = self._all_columns(headers)
         joined = filled.join(self._layouts(headers, columns), "file_name")
@@ -139,15 +153,12 @@ class HeadedCsv(LineFormat):
         """Each file's first line, stored so that its size decides how it is joined to the lines."""
         first = F.min(F.struct(position.alias("header_no"), F.col("line_text").alias("header")))
         headers = filled.groupBy("file_name").agg(first.alias("first"))
-        names = _column_names(split_line(F.lower("first.header"), self.separator))
+        names = _column_names(self.header_names(F.lower("first.header")))
         return materialize(headers.select("file_name", "first.*", names.alias("names")))
 
     def _all_columns(self, headers: DataFrame) -> tuple[str, ...]:
-        found = headers.select(F.explode("names")).distinct().take(MAX_HEADER_NAMES + 1)
-        if len(found) > MAX_HEADER_NAMES:
-            raise ValueError(
-                f"The headers name more than {MAX_HEADER_NAMES} columns. Do files lack a header?"
-            )
+        names = headers.select(F.explode("names")).distinct()
+        found = collect_at_most(names, MAX_HEADER_NAMES, "different names in the headers")
         return self.columns + tuple(sorted({name for (name,) in found} - set(self.columns)))
 
     @staticmethod
@@ -159,7 +170,9 @@ class HeadedCsv(LineFormat):
         return headers.withColumns({"places": places, "width": F.size("names")}).drop("names")
 
     def _with_values(self, records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        fields, places = F.col("fields"), F.col("places")
-        values = {name: empty_as_null(F.get(fields, places[at])) for at, name in enumerate(columns)}
-        split = split_line(F.col("line_text"), self.separator)
-        return evaluate_once(records, "fields", split).withColumns(values)
+        values = {
+            name: empty_as_null(unquote(F.get("fields", F.col("places")[at])))
+            for at, name in enumerate(columns)
+        }
+        fields = split_line(F.col("line_text"), self.separator)
+        return evaluate_once(records, "fields", fields).withColumns(values)

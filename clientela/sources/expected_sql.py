@@ -66,13 +66,15 @@ DUMP_STATEMENTS = f"""
 WITH marked AS (
     SELECT file_name, line_no, coalesce(array_to_string(list_transform(
         regexp_extract_all(line_text, '''[^'']*''?|--.*|[^'';-]+|.'),
-        lambda t: CASE WHEN t = ';' THEN chr(10) WHEN t LIKE '--%' THEN '' ELSE t END), ''), '') AS code
+        lambda t: CASE WHEN t = ';' THEN chr(10) WHEN t LIKE '--%' THEN '' ELSE t END
+    ), ''), '') AS code
     FROM dump_lines
 ), files AS (
     SELECT file_name, string_split(string_agg(code, ' ' ORDER BY line_no), chr(10)) AS pieces
     FROM marked GROUP BY file_name
 ), pieces AS (
-    SELECT file_name, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS n, len(pieces) AS last
+    SELECT file_name, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS n,
+           len(pieces) AS last
     FROM files
 )
 SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY n) AS statement_no,

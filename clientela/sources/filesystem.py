@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,26 +50,30 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
+def parquet_file_shape(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The rows and row groups of a Parquet file, from its footer; None if it is not a file."""
+    filesystem, target = _resolve(spark, path)
+    if not filesystem.isFile(target):
+        return None
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(filesystem.getConf(), target)) as reader:
+        return reader.getRecordCount(), len(reader.getRowGroups())
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a short text file, or empty text if there is no such file."""
     filesystem, target = _resolve(spark, path)
     if not filesystem.exists(target):
         return ""
-    stream = filesystem.open(target)
-    try:
+    with closing(filesystem.open(target)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a short text file."""
     filesystem, target = _resolve(spark, path)
-    stream = filesystem.create(target, True)
-    try:
+    with closing(filesystem.create(target, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 class OwnFolder:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clientela.operators.frames import empty_frame
-from clientela.operators.parallel import for_each
 from clientela.sources import filesystem, scratch
 
 _NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -31,9 +30,8 @@ class Table:
         return self.stored_layout() is not None
 
     def is_complete(self) -> bool:
-        """Whether the last ``replace`` ran to its end, and in this table's layout."""
-        finished = filesystem.exists(self.spark, f"{self.path}/_SUCCESS")
-        return finished and self.stored_layout() == self.partition_by
+        """Whether the last ``replace`` ran to its end."""
+        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def stored_layout(self) -> tuple[str, ...] | None:
         """The partition columns of the stored files; None if there are no files."""
@@ -55,14 +53,10 @@ class Table:
                 raise TableError(f"There is no table at {self.path}.") from error
             raise
 
-    def partitions(self, *values: Iterable[int]) -> str:
-        """A glob, within the table, for the given values of its leading partition columns."""
-        levels = zip(self.partition_by, values)
-        return "/".join(f"{column}={{{','.join(map(str, wanted))}}}" for column, wanted in levels)
-
-    def read_partitions(self, schema: StructType, *values: Iterable[int]) -> DataFrame:
-        """Scan some partitions, if they exist, without listing the files of the others."""
-        pattern = f"{self.path}/{self.partitions(*values)}"
+    def read_partitions(self, schema: StructType, values: Iterable[int]) -> DataFrame:
+        """Scan some top-level partitions, if they exist, without listing the others' files."""
+        alternatives = ",".join(map(str, values))
+        pattern = f"{self.path}/{self.partition_by[0]}={{{alternatives}}}"
         if not filesystem.count_matches(self.spark, pattern):
             return empty_frame(self.spark, schema)
         found = self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern)
@@ -89,11 +83,10 @@ class Table:
         self._require_own_layout()
         return Table(self.spark, f"{self.path}/{self.partition_by[0]}={value}")
 
-    def update(self, build: Callable[[], DataFrame], vacated: str | None = None) -> None:
+    def update(self, build: Callable[[], DataFrame]) -> None:
         """Overwrite partitions with rows that ``build`` derives from the table itself.
 
-        Partitions that match the glob ``vacated`` and get no row are left empty. A table that is
-        stored flat is overwritten whole, so ``build`` must then return all of its rows.
+        A table that is stored flat is overwritten whole, so ``build`` must then return all rows.
 
         The rows are staged in full, and a note says where, before the table is touched. If the
         job stops while overwriting, the next update first completes that write from the staged
@@ -113,8 +106,6 @@ class Table:
         if staged.exists():
             self._note_update(staged.path)
             self._adopt(copy)
-        if vacated:
-            self._vacate(self._folders(vacated) - staged._folders(vacated), rows.schema)
         folder.remove()
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
@@ -125,15 +116,6 @@ class Table:
         self._overwrite(staged, "dynamic" if self.stored_layout() else "static")
         self._note_update("")
 
-    def _vacate(self, folders: Iterable[str], schema: StructType) -> None:
-        nothing = empty_frame(self.spark, schema).drop(*self.partition_by)
-        partitions = [Table(self.spark, f"{self.path}/{folder}") for folder in folders]
-        for_each(self.spark, lambda partition: partition.replace(nothing), partitions)
-
-    def _folders(self, pattern: str) -> set[str]:
-        found = filesystem.matches(self.spark, f"{self.path}/{pattern}")
-        return {"/".join(path.split("/")[-len(self.partition_by) :]) for path in found}
-
     def _require_own_layout(self) -> None:
         """Spark would overlook some of the files of a table that mixed two layouts."""
         if self.stored_layout() not in (None, self.partition_by):

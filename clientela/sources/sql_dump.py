@@ -7,12 +7,12 @@ doubled quotes are not decoded and a bare NULL is text. ``sql_statements`` reads
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.text import UNICODE_SPACE
 from clientela.operators.projection import evaluate_once, name_fields
-from clientela.sources.text_files import LineFormat, Paths, read_lines
+from clientela.sources.text_files import LineFormat
 
 # What a dump counts as white space: Unicode's, and the separators U+001C to U+001F.
 _SPACE = UNICODE_SPACE + "\x1c\x1d\x1e\x1f"
@@ -83,14 +83,12 @@ class SqlDump(LineFormat):
         values = name_fields(fields, self.columns, unquote)
         return records.withColumns(values).drop("line_text", "fields")
 
-    def read(self, spark: SparkSession, path: Paths) -> DataFrame:
+    def parse_files(self, scanned: DataFrame) -> DataFrame:
         """The records of dump files. The scan fails on text that is not valid UTF-8."""
         checked = F.validate_utf8("line_text")
-        lines = evaluate_once(read_lines(spark, path).select("line_text"), "line_text", checked)
-        return self.parse(lines)
+        return self.parse(evaluate_once(scanned.select("line_text"), "line_text", checked))
 
-    def check(self, spark: SparkSession, path: Paths) -> None:
-        """Raise if ``read`` would fail part-way."""
-        invalid = read_lines(spark, path).where(~F.is_valid_utf8("line_text"))
+    def check(self, scanned: DataFrame) -> None:
+        invalid = scanned.where(~F.is_valid_utf8("line_text"))
         if file_name := invalid.agg(F.min("file_name")).first()[0]:
             raise UnicodeError(f"{file_name} is not valid UTF-8.")

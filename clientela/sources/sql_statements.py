@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientela.functions.text import SPACE_PATTERN, UNICODE_SPACE, empty_as_null
+from clientela.functions.text import SPACE_PATTERN, empty_as_null, strip_space
 from clientela.operators.projection import evaluate_once
 
 # Lines that are joined into one value at a time. Lower it for dumps with megabyte-long lines.
@@ -20,16 +20,11 @@ _BEFORE_COMMENT = r"^(?:[^'-]++|'[^']*+'?+|-(?!-))*+"
 _UP_TO_SEMICOLON = r"\G((?:[^';]++|'[^']*+'?+)*+);"
 _VALUE = rf"""(?:(?:'[^']*+')++|[^',(){SPACE_PATTERN}]++)"""
 _TUPLE = rf"\({_GAP}{_VALUE}(?:{_GAP},{_GAP}{_VALUE})*+{_GAP}\)"
-_INSERT_HEAD = (
+# Captures the table's name, the column list if there is one, and the tuples.
+_INSERT = (
     rf"(?i)^INSERT{SPACE_PATTERN}++INTO{SPACE_PATTERN}++([^',(){SPACE_PATTERN}]++)"
-    rf"{_GAP}(\([^()]*+\))?+{_GAP}VALUES{_GAP}"
+    rf"{_GAP}(?:\(([^()]++)\))?+{_GAP}VALUES{_GAP}(?-i)({_TUPLE}(?:{_GAP},{_GAP}{_TUPLE})*+)\z"
 )
-_WHOLE_INSERT = rf"{_INSERT_HEAD}({_TUPLE}(?:{_GAP},{_GAP}{_TUPLE})*+)\z"
-
-
-def strip_space(text: Column) -> Column:
-    """Remove outer Unicode white space."""
-    return F.btrim(text, F.lit(UNICODE_SPACE))
 
 
 def _has_content(text: Column) -> Column:
@@ -90,7 +85,7 @@ def split_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     """
     blocks = _blocks(lines, block_lines)
     pieces = (
-        blocks.join(_block_starts(blocks), ["file_name", "block"])
+        blocks.join(_block_starts(blocks).hint("shuffle_hash"), ["file_name", "block"])
         .withColumn("cuts", F.size("pieces") - 1)
         .select("*", F.posexplode("pieces").alias("at", "text"))
         .withColumns(
@@ -101,12 +96,16 @@ def split_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
         )
     )
     is_sequel = (F.col("at") == 0) & F.col("continues")
-    whole = pieces.where(F.col("is_terminated") & ~is_sequel)
+    has_content = _has_content(F.col("text"))
+    whole = pieces.where(F.col("is_terminated") & has_content & ~is_sequel)
     in_order = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
     assembled = (
-        pieces.where(is_sequel | (~F.col("is_terminated") & _has_content(F.col("text"))))
+        pieces.where(is_sequel | (~F.col("is_terminated") & has_content))
         .groupBy("file_name", "statement_no")
-        .agg(F.array_join(in_order, " ").alias("text"), F.max("is_terminated").alias("is_terminated"))
+        .agg(
+            F.array_join(in_order, " ").alias("text"),
+            F.max("is_terminated").alias("is_terminated"),
+        )
     )
     return assembled.unionByName(whole.select(assembled.columns)).select(
         "file_name",
@@ -122,16 +121,15 @@ def insert_tuples(statements: DataFrame) -> DataFrame:
     Gives file_name, statement_no, tuple_no, table_name, column_names (null without a list) and
     the still quoted ``literals``. Names are in lower case.
     """
-    text = F.col("statement_text")
-    inserts = evaluate_once(
-        statements.where("is_terminated"), "tuples", F.regexp_extract(text, _WHOLE_INSERT, 3)
-    ).where(F.col("tuples") != "")
-    column_list = F.lower(empty_as_null(F.regexp_extract(text, _INSERT_HEAD, 2)))
-    names = F.regexp_replace(column_list, rf"^\({_GAP}|{_GAP}\)\z|{_GAP}(,){_GAP}", "$1")
-    described = inserts.withColumns(
+    # A statement holds no line feed, so one pass of the pattern can mark all three parts.
+    parts = F.split(F.regexp_replace("statement_text", _INSERT, "$1\n$2\n$3"), "\n")
+    inserts = evaluate_once(statements.where("is_terminated"), "parts", parts)
+    column_list = strip_space(F.lower(empty_as_null(F.get("parts", 1))))
+    described = inserts.where(F.size("parts") == 3).withColumns(
         {
-            "table_name": F.lower(F.regexp_extract(text, _INSERT_HEAD, 1)),
-            "column_names": F.split(names, ","),
+            "table_name": F.lower(F.get("parts", 0)),
+            "column_names": F.split(F.regexp_replace(column_list, f"{_GAP},{_GAP}", ","), ","),
+            "tuples": F.get("parts", 2),
         }
     )
     each_tuple = F.regexp_extract_all("tuples", F.lit(r"\((?:[^')]++|'[^']*+')++\)"), 0)

@@ -27,17 +27,21 @@ class LineFormat(ABC):
 
     @abstractmethod
     def parse(self, lines: DataFrame, further_columns: bool = False) -> DataFrame:
-        """One row per record: the line's columns other than its text, then the record's values.
+        """One row per record of a line table: the line's other columns, then the record's values.
 
         With ``further_columns``, any columns that the files name beyond the declared ones follow.
         """
 
+    def parse_files(self, scanned: DataFrame) -> DataFrame:
+        """The records in the result of ``read_lines``, with every column that the files have."""
+        return self.parse(scanned.select("line_text"))
+
     def read(self, spark: SparkSession, path: Paths) -> DataFrame:
         """The records of the text files at a path or glob."""
-        return self.parse(read_lines(spark, path).select("line_text"))
+        return self.parse_files(read_lines(spark, path))
 
-    def check(self, spark: SparkSession, path: Paths) -> None:
-        """Raise if ``read`` would fail part-way through these files."""
+    def check(self, scanned: DataFrame) -> None:
+        """Raise if ``parse_files`` would fail part-way."""
 
     def type_of(self, column: str) -> DataType:
         """The type in which a column lands."""
@@ -68,9 +72,12 @@ def read_lines(spark: SparkSession, path: Paths) -> DataFrame:
     )
 
 
-def has_lines(spark: SparkSession, path: str) -> bool:
-    """Whether anything was delivered at the path: a matching file with at least one line."""
-    return filesystem.count_matches(spark, path) > 0 and not read_lines(spark, path).isEmpty()
+def find_lines(spark: SparkSession, pattern: str) -> DataFrame | None:
+    """The result of ``read_lines``, or None if no file that matches has a line."""
+    if not filesystem.count_matches(spark, pattern):
+        return None
+    scanned = read_lines(spark, pattern)
+    return None if scanned.isEmpty() else scanned
 
 
 def number_lines(lines: DataFrame, last_id: int = 0) -> DataFrame:

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clientela.feeds import CUSTOMERS, FEEDS, KEY, Feed, PerFeed, filled, with_key
+from clientela.feeds import ARRIVAL, CUSTOMERS, FEEDS, KEY, Feed, PerFeed, filled, with_key
 from clientela.operators.ordered import last_per_group
 from clientela.operators.parallel import for_each
-from clientela.plans.silver import SILVER_TABLE, consolidate
-from clientela.plans.variants import ARRIVAL
-from clientela.sources.lake import Lake, Table
 from clientela.plans.partitions import (
     BATCH,
     KEY_RANGE,
@@ -17,6 +14,8 @@ from clientela.plans.partitions import (
     merge_into,
     with_key_range,
 )
+from clientela.plans.silver import SILVER_TABLE, consolidate
+from clientela.sources.lake import Lake, Table
 from clientela.streaming.runtime import each_batch, lines_of, merge_streams, start
 
 
@@ -69,13 +68,14 @@ def keep_silver_current(lines: PerFeed, lake: Lake, every: str | None = None) ->
     """
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        def land(feed: Feed) -> list[int]:
+        def land(feed: Feed) -> set[int]:
             parsed = feed.format.parse(lines_of(batch, feed), further_columns=True)
             records = with_key_range(feed.keyed(parsed)).drop(KEY, "line_no")
             return append_batch(bronze_table(lake, feed), records, batch_id)
 
         if ranges := set().union(*for_each(lake.spark, land, FEEDS)):
             bronze = {f: bronze_table(lake, f).read_partitions(f.schema, ranges) for f in FEEDS}
-            silver_table(lake).replace_partitions(balanced(with_key_range(consolidate(bronze)), KEY_RANGE))
+            revised = with_key_range(consolidate(bronze))
+            silver_table(lake).replace_partitions(balanced(revised, KEY_RANGE))
 
     return start(each_batch(merge_streams(lines), revise), lake, "keep_silver_current", every)

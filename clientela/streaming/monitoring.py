@@ -9,9 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clientela.feeds import CUSTOMERS, KEY, SIGNUPS, Feed, PerFeed, with_key
 from clientela.functions.dates import microseconds, period_start
 from clientela.operators.frames import stack
-from clientela.operators.joins import left_join
-from clientela.sources.lake import Lake, Table
-from clientela.sources.scratch import materialize
+from clientela.operators.joins import look_up
 from clientela.plans.partitions import (
     BATCH,
     KEY_RANGE,
@@ -19,8 +17,11 @@ from clientela.plans.partitions import (
     balanced,
     merge_into,
     touched,
+    with_batch,
     with_key_range,
 )
+from clientela.sources.lake import Lake, Table
+from clientela.sources.scratch import materialize
 from clientela.streaming.runtime import each_batch, lines_of, merge_streams, start
 
 # How long before or after a customer's record their sign-up may arrive.
@@ -58,7 +59,9 @@ def hourly_health(lines: PerFeed) -> DataFrame:
 def _add_once(rows: DataFrame) -> DataFrame:
     """Add a batch's figures to an hour's, unless the stored row is already from that batch."""
     is_repeat = F.min(BATCH) == F.max(BATCH)
-    totals = [F.when(is_repeat, F.max(name)).otherwise(F.sum(name)).alias(name) for name in _FIGURES]
+    totals = [
+        F.when(is_repeat, F.max(name)).otherwise(F.sum(name)).alias(name) for name in _FIGURES
+    ]
     return rows.groupBy(*_HOUR, "period").agg(*totals, F.max(BATCH).alias(BATCH))
 
 
@@ -68,7 +71,7 @@ def watch_feed_health(lines: PerFeed, lake: Lake, every: str | None = None) -> S
     def update(batch: DataFrame, batch_id: int) -> None:
         period = F.shiftright(F.unix_seconds("window_start"), _PERIOD_BITS).cast("int")
         hours = hourly_health({feed: lines_of(batch, feed) for feed in lines})
-        changes = hours.withColumns({"period": period, BATCH: F.lit(batch_id).cast("bigint")})
+        changes = with_batch(hours.withColumn("period", period), batch_id)
         merge_into(health_table(lake), materialize(changes), _add_once)
 
     return start(each_batch(merge_streams(lines), update), lake, "watch_feed_health", every)
@@ -112,7 +115,7 @@ def _with_is_open(records: DataFrame, spans: DataFrame) -> DataFrame:
     )
     moment = F.unix_micros("received_at")
     is_covered = (moment <= F.col("covered_until")) | (moment >= F.col("covered_from"))
-    joined = left_join(records.withColumn("slot", _slot(F.col("received_at"))), [cover], "slot")
+    joined = look_up(records.withColumn("slot", _slot(F.col("received_at"))), cover, "slot")
     return joined.select(*records.columns, F.coalesce(~is_covered, F.lit(True)).alias("is_open"))
 
 
@@ -130,13 +133,13 @@ def watch_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> Strea
         spans = _signup_spans(lines_of(batch, SIGNUPS))
         all_spans = lake.table("monitoring", "signup_spans", KEY_RANGE, BATCH)
         append_batch(all_spans, spans, batch_id)
-        new, alerts = lines_of(batch, CUSTOMERS), alerts_table(lake)
+        new, alerts = with_batch(lines_of(batch, CUSTOMERS), batch_id), alerts_table(lake)
 
         def revised() -> DataFrame:
-            stored = alerts.read_partitions(new.schema, ranges).withColumn("was_alert", F.lit(True))
-            records = stack([stored, new]).groupBy(new.columns).agg(F.max("was_alert").alias("kept"))
+            is_earlier = F.col(BATCH) < batch_id
+            records = stack([alerts.read_partitions(new.schema, ranges).where(is_earlier), new])
             judged = _with_is_open(records, all_spans.read_partitions(spans.schema, ranges))
-            return balanced(judged.where(F.col("is_open") | F.col("kept")).drop("kept"), KEY_RANGE)
+            return balanced(judged.where(F.col("is_open") | is_earlier), KEY_RANGE)
 
         alerts.update(revised)
 
@@ -145,6 +148,6 @@ def watch_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> Strea
 
 
 def overdue_signups(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The open alerts whose grace has run out at ``as_of``; all of them once the feeds have ended."""
+    """The open alerts whose grace has run out at ``as_of``; without it, all open alerts."""
     is_due = F.col("received_at") < F.lit(as_of - SIGNUP_GRACE) if as_of else F.lit(True)
     return alerts.where(F.col("is_open") & is_due).select("line_id", KEY, "received_at")

@@ -1,6 +1,6 @@
 """Reading streams of lines, and starting queries that resume where they stopped."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,7 @@ from clientela.sources.lake import Lake
 from clientela.sources.scratch import scratch_scope
 from clientela.sources.text_files import LINE_SCHEMA
 
-# No watermark ever expires state here, so it belongs on disk rather than on the heap.
-_STATE_SETTINGS = {
+_DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -63,11 +62,11 @@ def each_batch(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of queries started in the block off the heap, unless the session chooses."""
+    unset = [name for name in _DISK_STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, _DISK_STATE_SETTINGS[name])
     try:
         yield
     finally:
@@ -82,5 +81,4 @@ def start(writer: DataStreamWriter, lake: Lake, job: str, every: str | None) ->
     and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(lake.spark, _STATE_SETTINGS):
-        return writer.trigger(**trigger).start(checkpointLocation=lake.path("checkpoints", job))
+    return writer.trigger(**trigger).start(checkpointLocation=lake.path("checkpoints", job))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clientela.feeds import CUSTOMERS, KEY, SIGNUPS, PerFeed, filled, with_key
 from clientela.operators.joins import left_join
 from clientela.operators.ordered import last_per_group
-from clientela.sources.lake import Lake, Table
-from clientela.sources.scratch import new_folder
 from clientela.plans.partitions import (
     BATCH,
     KEY_RANGE,
@@ -17,9 +16,16 @@ from clientela.plans.partitions import (
     touched,
     with_key_range,
 )
-from clientela.streaming.runtime import each_batch, start
+from clientela.sources.lake import Lake, Table, TableError
+from clientela.streaming.runtime import each_batch, start, state_on_disk
 
 _CUSTOMER_DETAILS = ("nombre", "apellido", "comuna")
+_DIRECTORY_SCHEMA = f"{KEY} int, nombre string, apellido string, comuna string, {KEY_RANGE} int"
+
+
+def directory_table(lake: Lake) -> Table:
+    """The different names and municipalities of each customer."""
+    return lake.table("silver", "clientes_directorio", KEY_RANGE)
 
 
 def enriched_table(lake: Lake) -> Table:
@@ -37,21 +43,21 @@ def daily_table(lake: Lake) -> Table:
     return lake.table("reports", "daily_signups", "year")
 
 
-def enrich_signups(
-    lines: PerFeed, lake: Lake, every: str | None = None, customers: DataFrame | None = None
-) -> StreamingQuery:
-    """Append each sign-up with every different name and municipality stored for its customer.
+def publish_directory(lake: Lake, customers: DataFrame) -> None:
+    """Lay the customer records out by code range, so that a batch reads only those it needs."""
+    known = with_key(CUSTOMERS.cleaned(customers, _CUSTOMER_DETAILS)).distinct()
+    directory_table(lake).replace(balanced(with_key_range(known), KEY_RANGE))
 
-    ``customers`` is read once, at the start, and is by default the lake's Bronze table. It is laid
-    out by code range then, so that a batch looks up only the ranges that it needs.
-    """
-    stored = lake.table("bronze", CUSTOMERS.name).read() if customers is None else customers
-    known = with_key_range(with_key(CUSTOMERS.cleaned(stored, _CUSTOMER_DETAILS)).distinct())
-    directory = Table(lake.spark, new_folder(lake.spark), (KEY_RANGE,))
-    directory.replace(balanced(known, KEY_RANGE))
+
+def enrich_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Append each sign-up with every name and municipality in the directory for its customer."""
+    directory = directory_table(lake)
+    if not directory.is_complete():
+        raise TableError(f"There is no directory at {directory.path}. Publish one first.")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        nearby = directory.read_partitions(known.schema, touched(with_key_range(batch), KEY_RANGE))
+        ranges = touched(with_key_range(batch), KEY_RANGE)
+        nearby = directory.read_partitions(StructType.fromDDL(_DIRECTORY_SCHEMA), ranges)
         rows = left_join(batch, [nearby], KEY).select(
             "line_id",
             KEY,
@@ -82,7 +88,8 @@ def land_distinct_signups(lines: PerFeed, lake: Lake, every: str | None = None)
         distinct_table(lake).partition(batch_id).replace(batch.where("is_new").drop("is_new"))
 
     writer = seen.writeStream.outputMode("update").foreachBatch(append)
-    return start(writer, lake, "land_distinct_signups", every)
+    with state_on_disk(lake.spark):
+        return start(writer, lake, "land_distinct_signups", every)
 
 
 def count_daily_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> StreamingQuery:
