@@ -1,62 +1,61 @@
 """Comparing Spark results with DuckDB's, and with rows written out in a test."""
 
-import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "dump_lines",
-    "info_lines",
-    "extra_lines",
-    "clientes_sql",
-    "clientes_info",
-    "clientes_extra",
-)
+from clientela.feeds import FEEDS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for feed in FEEDS:
+            for name in (feed.name, feed.lines_table):
+                path = Path(data_dir, f"{name}.parquet")
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
-def _sort_key(row: Sequence) -> tuple:
-    return tuple((value is not None, value) for value in row)
-
-
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
-    return left == right
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples."""
+    return list(zip(*(column.to_pylist() for column in _as_arrow(rows).columns)))
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """The same rows, each as often, in any order."""
-    found, wanted = (sorted(map(tuple, r), key=_sort_key) for r in (rows_of(result), expected))
-    for one, other in zip(found, wanted):
-        assert len(one) == len(other), f"found {one}, expected {other}"
-        assert one == other or all(map(_same, one, other)), f"found {one}, expected {other}"
-    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
+    found, wanted = Counter(rows_of(result)), Counter(map(tuple, expected))
+    surplus, lacking = list(found - wanted), list(wanted - found)
+    assert not surplus and not lacking, f"surplus {surplus[:3]}, lacking {lacking[:3]}"
+
+
+def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """The same column names, types and rows, in any order. Doubles agree to nine digits."""
+    found, wanted = _as_arrow(result), _as_arrow(expected)
+    assert found.schema.names == wanted.schema.names
+    assert found.schema.types == wanted.schema.types
+    doubles = [field.name for field in found.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in found.schema.names if name not in doubles]
+    order = [(name, "ascending") for name in exact + doubles]
+    found, wanted = found.sort_by(order), wanted.sort_by(order)
+    if not all(found[name].equals(wanted[name]) for name in exact):
+        assert_rows(found.select(exact), rows_of(wanted.select(exact)))
+    for name in doubles:
+        assert found[name].is_null().equals(wanted[name].is_null())
+        np.testing.assert_allclose(found[name], wanted[name], rtol=1e-9, atol=1e-12)
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL gives."""
-    found = result.toArrow() if isinstance(result, DataFrame) else result
-    wanted = run_sql(sql, data_dir)
-    columns = [[(field.name, field.type) for field in table.schema] for table in (found, wanted)]
-    assert columns[0] == columns[1], f"found {columns[0]}, expected {columns[1]}"
-    assert_rows(found, rows_of(wanted))
+    assert_same_table(result, run_sql(sql, data_dir))
