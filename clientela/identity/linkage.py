@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from clientela.feeds import KEY
 from clientela.identity.matching import TRAITS, identity_traits
 from clientela.operators.components import connected_components
+from clientela.operators.frames import stack
+from clientela.operators.joins import keep_keys
 from clientela.operators.ordered import last_per_group
 from clientela.sources.scratch import materialize
 
@@ -51,7 +53,7 @@ class LinkageModel:
 
 def hashed_traits(customers: DataFrame) -> DataFrame:
     """The stored distinct records, with each trait reduced to a 64-bit hash or null."""
-    hashes = [F.expr(f"nullif(xxhash64({trait}), xxhash64(NULL)) AS {trait}") for trait in TRAITS]
+    hashes = [F.when(F.isnotnull(trait), F.xxhash64(trait)).alias(trait) for trait in TRAITS]
     return materialize(identity_traits(customers).select(KEY, *hashes).distinct())
 
 
@@ -68,14 +70,16 @@ def _blocks(masks: Iterable[int]) -> Column:
 
 def pair_counts(records: DataFrame) -> np.ndarray:
     """Per mask, the pairs of different records that agree on exactly those traits."""
-    groups = (
-        records.select(*TRAITS)
-        .distinct()
-        .select(_blocks(_MASKS))
-        .dropna()
-        .groupBy("mask", "block")
-        .agg(F.count("*").cast("decimal(18,0)").alias("n"))
+    people = records.select(*TRAITS).distinct()
+    # Most ruts are unique, so half of the masks need only the few records that share theirs.
+    shared_ruts = records.groupBy("rut").count().where(F.col("count") > 1)
+    sharing = keep_keys(records, shared_ruts, "rut").select(*TRAITS).distinct()
+    with_rut = {mask for mask in _MASKS if "rut" in _traits_of(mask)}
+    members = stack(
+        [sharing.select(_blocks(with_rut)), people.select(_blocks(set(_MASKS) - with_rut))]
     )
+    size = F.count("*").cast("decimal(18,0)").alias("n")
+    groups = members.dropna().groupBy("mask", "block").agg(size)
     at_least = groups.groupBy("mask").agg(F.sum(F.col("n") * F.col("n") - F.col("n")))
     counts = [0] * len(_MASKS)
     for mask, ordered_pairs in at_least.take(len(_MASKS)):

@@ -1,36 +1,53 @@
 """Connected components by randomised contraction.
 
-In each step every node merges into its lowest-ranked neighbour under a fresh ranking. That shrinks
-any graph by a constant share, so the number of steps grows with the logarithm of the largest
-component and not with the length of its chains. See Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020.
+In each step the edges are dealt out in shares of bounded size, and every node merges into the
+lowest-ranked node that any one share connects it to. With fresh ranks each time, that shrinks any
+graph by a constant factor, so the number of steps grows with the logarithm of its size and not
+with the length of its chains. See Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.sources.scratch import materialize
 
+EDGES_PER_TASK = 100_000
+
 
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _representatives(edges: DataFrame, step: int) -> DataFrame:
-    """Per node, the lowest-ranked among itself and its neighbours.
+def _representatives(shares: DataFrame, step: int) -> DataFrame:
+    """Per node, the ``label`` of the node that it merges into. Ranks are repeatable hashes."""
 
-    The first step ranks by id, which at once folds every star around its lowest node. Later steps
-    rank by a repeatable hash.
-    """
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node).alias(f"rank_{node}")
 
-    def ranked(end: str) -> Column:
-        rank = F.xxhash64(F.lit(step), end) if step else F.col(end)
-        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+    def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (share := list(batches)):
+            return
+        edges = pa.Table.from_batches(share)
+        ranks = np.concatenate([edges["rank_a"], edges["rank_b"]])
+        _, by_rank, places = np.unique(ranks, return_index=True, return_inverse=True)
+        nodes = np.concatenate([edges["a"], edges["b"]])[by_rank]
+        lowest, ends = np.arange(len(nodes)), places.reshape(2, -1)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+            ends = lowest[ends]
+        yield pa.record_batch({"a": nodes, "b": nodes[lowest]})
 
-    best = F.least(ranked("a"), ranked("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
-    return offers.groupBy("node").agg(F.min_by("best.node", "best.rank").alias("label"))
+    offers = shares.select("*", rank("a"), rank("b")).mapInArrow(lowest_connected, shares.schema)
+    return offers.groupBy("a").agg(F.min_by("b", rank("b"))).toDF("node", "label")
 
 
 def _merge_nodes(edges: DataFrame, representatives: DataFrame) -> DataFrame:
@@ -40,23 +57,22 @@ def _merge_nodes(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     return _simple(edges)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges (a, b): every linked node with its component's lowest node and size.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For integer edges (a, b): every linked node with its component's lowest node and size.
 
     Each step is stored, which keeps plans short and survives lost executors. It also makes every
     join a lookup of many rows in a stored table, the shape that adaptive execution can split when
     a hub has most of the edges.
     """
     edges, steps = materialize(_simple(edges)), []
-    while not steps or not edges.isEmpty():
-        steps.append(materialize(_representatives(edges, len(steps))))
+    while tasks := math.ceil(edges.count() / edges_per_task):
+        steps.append(materialize(_representatives(edges.repartition(tasks, "a", "b"), len(steps))))
         edges = materialize(_merge_nodes(edges, steps[-1]))
 
-    labels = steps.pop()
+    labels = steps.pop() if steps else edges.toDF("node", "label")
     for earlier in reversed(steps):
         merged = earlier.join(labels.toDF("label", "final"), "label", "left")
-        labels = merged.select("node", F.coalesce("final", "label").alias("label"))
-    labels = materialize(labels)
+        labels = materialize(merged.select("node", F.coalesce("final", "label").alias("label")))
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

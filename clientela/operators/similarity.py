@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clientela.operators.frames import stack
 from clientela.operators.joins import inner_join
+from clientela.operators.projection import evaluate_once
 from clientela.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -65,46 +66,65 @@ def _pairs_in_crowded_blocks(entries: DataFrame, bucket_rows: int) -> DataFrame:
     return matches.where(F.col("id_a") != F.col("id_b"))
 
 
+def _letters(text: str) -> Column:
+    """Which characters a text has, folded into 64 bits. One edit sets at most one more bit."""
+
+    def add(bits: Column, character: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character) % 64)
+        return bits.bitwiseOR(bit)
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), add)
+
+
 def _near_texts(texts: DataFrame, bucket_rows: int) -> DataFrame:
-    """The pairs of different, near texts: block, text_a, text_b, distance.
+    """The pairs of different, near texts: block, text_a, text_b, distance."""
+
+    def lacking(side: str, other: str) -> Column:
+        return F.bit_count(F.col(f"letters_{side}").bitwiseAND(F.bitwise_not(f"letters_{other}")))
+
+    members = _bucket_members(texts, bucket_rows)
+    shorter, longer = (
+        members.where(role).select("bucket", "block", "text", "letters")
+        for role in ("gap IS NULL", "gap IS NOT NULL")
+    )
+    met = inner_join(
+        shorter.toDF("bucket", "block", "text_a", "letters_a"),
+        longer.toDF("bucket", "block_b", "text_b", "letters_b"),
+        "bucket",
+    )
+    alike = met.where(F.greatest(lacking("a", "b"), lacking("b", "a")) <= MAX_EDITS)
+    first, second = (F.struct(F.length(t), F.col(t).alias("text")) for t in ("text_a", "text_b"))
+    candidates = alike.where((F.col("block") == F.col("block_b")) & (first < second))
+    return _within_reach(candidates.select("block", "text_a", "text_b")).distinct()
+
+
+def _bucket_members(texts: DataFrame, bucket_rows: int) -> DataFrame:
+    """The texts in buckets that need no further split, such that near texts share a bucket.
 
     Every text takes part as the shorter one of a pair (null ``gap``) and as the one that is longer
     by each possible gap.
     """
-    rows = texts.select(
-        "block",
-        "text",
+    rows = evaluate_once(texts, "letters", _letters("text")).select(
+        "*",
         F.xxhash64("block").alias("bucket"),
         F.col("text").alias("rest"),
         F.explode(F.lit([None, *_PROBES])).alias("gap"),
     )
-    is_shorter, settled = F.col("gap").isNull(), []
+    is_shorter = F.col("gap").isNull()
+    smaller_side = F.least(F.count_if(is_shorter), F.count("gap"))
+    # With fewer than three characters left to differ in, the shorter texts all match anyway.
+    can_split = F.max(F.when(is_shorter, F.length("rest"))) >= len(_SEGMENTS)
+    is_crowded = ((smaller_side > bucket_rows) & can_split).alias("is_crowded")
+
+    settled = []
     while True:
         rows = materialize(_split_buckets(rows))
-        smaller_side = F.least(F.count_if(is_shorter), F.count("gap"))
-        # With fewer than three characters left to differ in, the shorter texts all match anyway.
-        can_split = F.max(F.when(is_shorter, F.length("rest"))) >= len(_SEGMENTS)
-        is_crowded = ((smaller_side > bucket_rows) & can_split).alias("is_crowded")
-        sizes = rows.groupBy("bucket").agg(is_crowded)
-        crowded = materialize(sizes.where("is_crowded").select("bucket"))
+        crowded = materialize(rows.groupBy("bucket").agg(is_crowded).where("is_crowded"))
         settled.append(rows.join(crowded, "bucket", "left_anti"))
         if crowded.isEmpty():
-            break
+            return stack(settled)
         rows = rows.join(crowded, "bucket", "left_semi")
 
-    members = stack(settled)
-    shorter, longer = (
-        members.where(role).select("bucket", "block", "text") for role in (is_shorter, ~is_shorter)
-    )
-    met = inner_join(
-        shorter.toDF("bucket", "block", "text_a"),
-        longer.toDF("bucket", "other", "text_b"),
-        "bucket",
-    )
-    first, second = (F.struct(F.length(t), F.col(t).alias("text")) for t in ("text_a", "text_b"))
-    candidates = met.where((F.col("block") == F.col("other")) & (first < second))
-    return _within_reach(candidates.select("block", "text_a", "text_b")).distinct()
-
 
 def _split_buckets(rows: DataFrame) -> DataFrame:
     """Send each row to one bucket per segment that it may share, and cut that segment out."""
@@ -127,6 +147,7 @@ def _split_buckets(rows: DataFrame) -> DataFrame:
         .select(
             "block",
             "text",
+            "letters",
             F.xxhash64("bucket", length, segment, shared).alias("bucket"),
             F.overlay(rest, F.lit(""), start + 1, end - start).alias("rest"),
             "gap",

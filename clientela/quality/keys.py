@@ -81,25 +81,23 @@ def quarantine_orphans(lake: Lake, bronze: PerFeed) -> DataFrame:
     return quarantined.groupBy("feed", KEY).agg(F.count("*").alias("row_count"))
 
 
-def _repeated_values(feed: Feed, records: DataFrame) -> DataFrame:
-    """The cleaned values, one per row, of the keys that have several records."""
+def _conflicts(feed: Feed, records: DataFrame) -> DataFrame:
+    """Only the records of keys that have several are cleaned and compared."""
     sizes = feed.keys(records).groupBy(KEY).agg(F.count("*").alias("row_count"))
     repeated = look_up(feed.keyed(records), materialize(sizes.where("row_count > 1")), KEY, "inner")
-    texts = [F.col(name).cast("string").alias(name) for name in feed.silver_columns]
+    texts = F.array([F.col(name).cast("string") for name in feed.silver_columns])
+    column_name = F.lit(feed.silver_columns)[F.col("at")].alias("column_name")
     return (
         feed.cleaned(repeated, keep=["row_count"])
-        .unpivot([KEY, "row_count"], texts, "column_name", "value")
-        .withColumn("feed", F.lit(feed.name))
+        .select(KEY, "row_count", F.posexplode(texts).alias("at", "value"))
+        .groupBy(KEY, "row_count", "at")
+        .agg(F.count_distinct("value").alias("distinct_values"))
+        .where(F.col("distinct_values") > 1)
+        .select(F.lit(feed.name).alias("feed"), KEY, column_name, "distinct_values", "row_count")
     )
 
 
 def conflicts(bronze: PerFeed) -> DataFrame:
     """Per feed and key, the columns in which its records still disagree after cleaning."""
     spark = next(iter(bronze.values())).sparkSession
-    return (
-        stack(for_each(spark, lambda feed: _repeated_values(feed, bronze[feed]), bronze))
-        .groupBy("feed", KEY, "column_name", "row_count")
-        .agg(F.count_distinct("value").alias("distinct_values"))
-        .where(F.col("distinct_values") > 1)
-        .select("feed", KEY, "column_name", "distinct_values", "row_count")
-    )
+    return stack(for_each(spark, lambda feed: _conflicts(feed, bronze[feed]), bronze))

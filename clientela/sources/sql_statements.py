@@ -39,10 +39,12 @@ def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
     """
     line = F.col("line_text")
     code = F.when(line.contains("--"), F.regexp_extract(line, _BEFORE_COMMENT, 0)).otherwise(line)
-    marked = lines.select(
+    block = F.floor(F.col("line_no") / block_lines)
+    # A join would add this filter to one of its sides only, and they could not share the shuffle.
+    marked = lines.where(F.col("file_name").isNotNull() & block.isNotNull()).select(
         "file_name",
         "line_no",
-        F.floor(F.col("line_no") / block_lines).alias("block"),
+        block.alias("block"),
         F.regexp_replace(code, _UP_TO_SEMICOLON, "$1\n").alias("code"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "code")))["code"]

@@ -62,7 +62,8 @@ def test_quantiles_are_exact(spark):
     assert_rows(exact_quantiles(frame, "g", "value", shares), expected)
 
 
-def test_components_follow_long_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("edges_per_task", [30, 1_000])
+def test_components_follow_long_chains_stars_and_cycles(spark, edges_per_task):
     nodes = random.Random(3).sample(range(-500, 500), 305)
     chain, star, cycle, pair = nodes[:200], nodes[200:300], nodes[300:303], nodes[303:]
     edges = [
@@ -72,7 +73,8 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
         *[pair, pair[::-1]],
     ]
     expected = [(n, min(part), len(part)) for part in (chain, star, cycle, pair) for n in part]
-    assert_rows(connected_components(small_frame(spark, edges, "a int, b int")), expected)
+    frame = small_frame(spark, edges, "a int, b int")
+    assert_rows(connected_components(frame, edges_per_task), expected)
 
 
 def edit_distance(one, other):
