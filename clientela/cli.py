@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from clientela.feeds import CUSTOMERS, FEEDS
+from clientela.feeds import CUSTOMERS, FEEDS, PROFILES, Feed
 from clientela.identity import queries as identity
-from clientela.inputs import line_tables
+from clientela.inputs import line_tables, locate, stored_table
 from clientela.models import queries as models
 from clientela.operators.projection import preview
 from clientela.plans import queries as plans
@@ -94,14 +94,16 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
-    """Follow the lake's line tables with a streaming job."""
-    job = STREAMS[args.job]
+    """Follow the line tables with a streaming job."""
+    spark, job, data_dir = lake.spark, STREAMS[args.job], args.data or lake.root
     if job is signups.enrich_signups:
-        signups.publish_directory(lake, lake.table("bronze", CUSTOMERS.name).read())
-    lines = {
-        feed: read_line_stream(lake.spark, lake.path("raw", feed.lines_table)) for feed in FEEDS
-    }
-    job(lines, lake, args.every).awaitTermination()
+        signups.publish_directory(lake, stored_table(spark, data_dir, CUSTOMERS))
+
+    def follow(feed: Feed) -> DataFrame:
+        max_files = None if feed == PROFILES else args.max_files
+        return read_line_stream(spark, locate(spark, data_dir, "raw", feed.lines_table), max_files)
+
+    job({feed: follow(feed) for feed in FEEDS}, lake, args.every).awaitTermination()
 
 
 def _catalogue(jobs: dict[str, Callable]) -> str:
@@ -124,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         if jobs:
             added.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
+            added.add_argument("--data", help="read from this folder or lake; write to --lake")
         added.add_argument("--lake", required=True, help="root folder of the lake")
         return added
 
@@ -134,12 +137,12 @@ def _parser() -> argparse.ArgumentParser:
         build.add_argument("--strict", action="store_true", help="fail on a bad code or date")
 
     run = command(_run, JOBS)
-    run.add_argument("--data", help="read the tables from this folder instead of the lake")
     run.add_argument("--save", action="store_true", help="keep the result in the reports layer")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="yyyy-MM-dd")
     run.add_argument("--secret-file", type=Path, help="local file with the masked export's secret")
     stream = command(_stream, STREAMS)
     stream.add_argument("--every", help="keep running, with a batch every '5 minutes' or the like")
+    stream.add_argument("--max-files", type=int, help="dump and sign-up Parquet files per batch")
     return parser
 
 

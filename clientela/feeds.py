@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from clientela.functions.parsing import as_date, as_key
 from clientela.functions.text import lower_cased, title_cased, trimmed, unchanged
-from clientela.operators.projection import Rule, apply_rules, fill_defaults
+from clientela.operators.projection import Rule, apply_rules, evaluate_once, fill_defaults
 from clientela.sources.delimited import DelimitedText, HeadedCsv
 from clientela.sources.sql_dump import SqlDump
 from clientela.sources.text_files import LineFormat
@@ -71,7 +71,7 @@ class Feed:
     ) -> DataFrame:
         """The key, this feed's Silver columns cleaned but not yet filled, and ``keep``."""
         names = self.silver_columns if columns is None else columns
-        picked = records.select(self.key(records), *names, *keep)
+        picked = evaluate_once(records, KEY, self.key(records)).select(KEY, *names, *keep)
         return apply_rules(picked, {name: SILVER_COLUMNS[name].clean for name in names})
 
 

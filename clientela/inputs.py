@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clientela.feeds import FEEDS, Feed, PerFeed
 from clientela.operators.parallel import for_each
 from clientela.sources import filesystem
-from clientela.sources.lake import Lake, Table
+from clientela.sources.lake import Lake, Table, TableError
 from clientela.sources.text_files import LINE_SCHEMA
 
 # The day that ages and 'the future' are measured from, unless the caller names another.
@@ -21,9 +21,13 @@ RUN_DATE = date(2026, 1, 1)
 _MIN_ROWS_PER_TASK = 100_000
 
 
-def _locate(spark: SparkSession, data_dir: str, layer: str, name: str) -> str:
+def locate(spark: SparkSession, data_dir: str, layer: str, name: str) -> str:
+    """The path of a table in a data folder. Raises ``TableError`` if it has none."""
     flat = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return flat if filesystem.exists(spark, flat) else Lake(spark, data_dir).path(layer, name)
+    for path in (flat, Lake(spark, data_dir).path(layer, name)):
+        if filesystem.exists(spark, path):
+            return path
+    raise TableError(f"There is no table {name} in {data_dir}.")
 
 
 def _shared_out(rows: DataFrame, path: str) -> DataFrame:
@@ -42,7 +46,7 @@ def _shared_out(rows: DataFrame, path: str) -> DataFrame:
 
 def stored_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's stored Bronze table."""
-    path = _locate(spark, data_dir, "bronze", feed.name)
+    path = locate(spark, data_dir, "bronze", feed.name)
     return _shared_out(Table(spark, path).read(), path)
 
 
@@ -53,7 +57,7 @@ def stored_tables(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FE
 
 def line_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's delivered lines."""
-    path = _locate(spark, data_dir, "raw", feed.lines_table)
+    path = locate(spark, data_dir, "raw", feed.lines_table)
     return _shared_out(spark.read.schema(LINE_SCHEMA).parquet(path, recursiveFileLookup=True), path)
 
 

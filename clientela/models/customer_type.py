@@ -1,7 +1,8 @@
 """Predicting a missing customer type with naive Bayes.
 
 Log purchases and log minutes are taken as normal within a type, and the diet as a category. An
-input that a row lacks simply drops out of its score. Fitting takes one aggregation.
+input that a row lacks simply drops out of its score. Fitting takes one pass, in which
+a repeated record counts once, so that a re-sent file cannot bend the model.
 """
 
 import math
@@ -88,7 +89,8 @@ def _likeliest_type(types: list[Row]) -> Column:
 def predict_types(profiles: DataFrame) -> DataFrame:
     """Per profile with a key: its known type, its role and the type learned from training rows."""
     rows = profile_features(profiles, "known_type")
-    predicted = _likeliest_type(_type_statistics(with_role(rows, "train")))
+    train = with_role(rows, "train").select(KEY, "known_type", "diet", *_MEASURES).distinct()
+    predicted = _likeliest_type(_type_statistics(train))
     return rows.select(KEY, "known_type", "row_role", predicted.alias("predicted_type"))
 
 

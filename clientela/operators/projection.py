@@ -14,7 +14,8 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters must not compute again.
 
     The optimizer copies a projected expression into every filter that it pushes down. It does not
-    do so with a generator's output, and a one-element ``explode`` stays in generated code.
+    do so with a generator's output. A one-element ``explode`` also starts a new method in the
+    generated code, which keeps long chains of steps small enough for the JVM to compile.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 

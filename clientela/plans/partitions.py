@@ -16,8 +16,8 @@ from clientela.sources.lake import Table
 
 KEY_RANGE = "key_range"
 BATCH = "batch_id"
-# 2**18 codes per range, which makes 16,384 ranges of 32-bit codes, and one more for null.
-_RANGE_BITS = 18
+# 2**17 codes per range, which makes 32,768 ranges of 32-bit codes, and one more for null.
+_RANGE_BITS = 17
 KEYLESS_RANGE = 2 ** (31 - _RANGE_BITS)
 
 

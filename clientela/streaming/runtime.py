@@ -18,6 +18,7 @@ _DISK_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,6 +52,8 @@ def each_batch(
     """Write a stream with a function of the batch and its id, which must be safe to repeat."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        # The batch has a session of its own. Trying to compress lines takes longer than the scan.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
         batch.persist()
         try:
             with scratch_scope():

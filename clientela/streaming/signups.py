@@ -16,6 +16,7 @@ from clientela.plans.partitions import (
     touched,
     with_key_range,
 )
+from clientela.sources import filesystem
 from clientela.sources.lake import Lake, Table, TableError
 from clientela.streaming.runtime import each_batch, start, state_on_disk
 
@@ -52,7 +53,7 @@ def publish_directory(lake: Lake, customers: DataFrame) -> None:
 def enrich_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each sign-up with every name and municipality in the directory for its customer."""
     directory = directory_table(lake)
-    if not directory.is_complete():
+    if not filesystem.exists(lake.spark, directory.path):
         raise TableError(f"There is no directory at {directory.path}. Publish one first.")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:

@@ -53,6 +53,13 @@ def test_types_beat_the_nearest_mean_of_purchases(spark, shoppers):
     assert_rows(predictions.select("predicted_type").distinct(), "abcd")
 
 
+def test_copies_of_an_unusual_record_do_not_bend_the_types(spark, shoppers):
+    unusual = shoppers.iloc[[1] * 1_500].assign(type="a", amount=90_000.0)
+    flooded = predict_types(profiles(spark, pd.concat([shoppers, unusual])))
+    usual = predict_types(profiles(spark, shoppers))
+    assert held_out_accuracy(flooded) == pytest.approx(held_out_accuracy(usual), abs=0.01)
+
+
 def test_amounts_are_as_close_as_the_median_of_the_type(spark, shoppers):
     train, test = train_and_test(shoppers)
     medians = test.type.map(train.groupby("type").amount.median())
