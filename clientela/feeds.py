@@ -20,6 +20,8 @@ NO_DATA = "sin_dato"
 # What the tills enter when a customer gives no birth date, and an age that nobody reaches.
 UNKNOWN_BIRTH = date(1900, 1, 1)
 MAX_AGE_YEARS = 120
+# The endings that a delivered file may have after its own, as a glob.
+_COMPRESSIONS = "{,.gz,.bz2}"
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Feed:
 
     def files(self, raw_dir: str) -> str:
         """The glob that finds this feed's files, or folders of files, in a delivery."""
-        return f"{raw_dir.rstrip('/')}/{self.file_pattern}"
+        return f"{raw_dir.rstrip('/')}/{self.file_pattern}{_COMPRESSIONS}"
 
     @property
     def schema(self) -> StructType:

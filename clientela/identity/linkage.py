@@ -21,6 +21,7 @@ from clientela.operators.ordered import last_per_group
 from clientela.sources.scratch import materialize
 
 _MASKS = range(2 ** len(TRAITS))
+_ALL_TRAITS = _MASKS[-1]
 _AGREES = np.array([[mask >> bit & 1 for bit in range(len(TRAITS))] for mask in _MASKS], dtype=bool)
 _FIT_STEPS = 500
 
@@ -107,6 +108,14 @@ def fit_model(counts: np.ndarray) -> LinkageModel:
     return model
 
 
+def _in_shared_blocks(records: DataFrame, masks: Iterable[int]) -> DataFrame:
+    """Each record, as ``own``, with each of its blocks that holds more than one key."""
+    members = records.select(F.struct(KEY, *TRAITS).alias("own"), _blocks(masks)).dropna()
+    is_shared = (F.min(f"own.{KEY}") < F.max(f"own.{KEY}")).alias("is_shared")
+    shared = materialize(members.groupBy("block").agg(is_shared).where("is_shared"))
+    return materialize(members.join(shared, "block", "left_semi"))
+
+
 def likely_links(records: DataFrame, model: LinkageModel, threshold: float) -> DataFrame:
     """Scored links that connect every pair of keys whose probability reaches the threshold.
 
@@ -114,13 +123,8 @@ def likely_links(records: DataFrame, model: LinkageModel, threshold: float) -> D
     set of traits, and both reach the threshold with that block's lowest key too. Linking each
     record to that key alone connects the same keys as scoring all pairs would.
     """
-    masks = model.sufficient_masks(threshold) or _MASKS[-1:]
-    members = records.select(F.struct(KEY, *TRAITS).alias("own"), _blocks(masks)).dropna()
-    anchors = (
-        members.groupBy("block")
-        .agg(F.min("own").alias("anchor"), F.max(f"own.{KEY}").alias("highest"))
-        .where(F.col(f"anchor.{KEY}") < F.col("highest"))
-    )
+    members = _in_shared_blocks(records, model.sufficient_masks(threshold) or [_ALL_TRAITS])
+    anchors = members.groupBy("block").agg(F.min("own").alias("anchor"))
     agreement = sum(
         F.when(F.col(f"own.{trait}") == F.col(f"anchor.{trait}"), 1 << bit).otherwise(0)
         for bit, trait in enumerate(TRAITS)

@@ -11,6 +11,7 @@ other key has a single cell. All inputs are then shuffled once, by cell.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def inner_join(base: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join the rows to a table that has at most one row per key, and so needs no weighing."""
     hot = {value: [*counts, 1] for value, counts in hot_keys([rows], key).items()}
-    return _join(rows, [table], key, how, hot)
+    return _join(rows, [table], key, how, hot, can_multiply=False)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -53,25 +54,24 @@ def drop_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def _join(
-    base: DataFrame, others: Sequence[DataFrame], key: str, how: str, hot: HotKeys
+    base: DataFrame,
+    others: Sequence[DataFrame],
+    key: str,
+    how: str,
+    hot: HotKeys,
+    can_multiply: bool = True,
 ) -> DataFrame:
     others = [other.where(F.col(key).isNotNull()) for other in others]
-    if hot:
-        return _join_by_cell(base, others, key, how, hot)
-    for other in others:
-        base = base.join(other, key, how)
-    return base
+    if not hot:
+        return reduce(lambda joined, other: joined.join(other, key, how), others, base)
 
-
-def _join_by_cell(
-    base: DataFrame, others: Sequence[DataFrame], key: str, how: str, hot: HotKeys
-) -> DataFrame:
     spark = base.sparkSession
     axes = [f"_slices_{side}" for side in range(1 + len(others))]
     grids = _grids(spark, hot, base.schema[key].dataType, axes)
-
-    # A fixed partition count keeps cells apart even when their input is small in bytes.
-    joined = _in_cells(base, key, grids, axes, 0).repartition(_shuffle_partitions(spark), _CELL)
+    joined = _in_cells(base, key, grids, axes, 0)
+    if can_multiply:
+        # A fixed partition count keeps cells apart even when their input is small in bytes.
+        joined = joined.repartition(_shuffle_partitions(spark), _CELL)
     for side, other in enumerate(others, start=1):
         cells = _in_cells(other, key, grids, axes, side).drop(key, *axes)
         partners = cells.withColumnRenamed(_CELL, "_partner")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clientela.operators import skew
 from clientela.operators.frames import small_frame
 from clientela.operators.joins import drop_keys, inner_join, keep_keys, left_join
-from tests.compare import assert_same_table
+from tests.compare import assert_rows, assert_same_table
 from tests.tables import session_settings
 
 # Per key, its rows in each of three inputs.
@@ -64,3 +64,13 @@ def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, hot_side, hot_
         assert list(skew.hot_keys(sides, "key")) == [hot_key]
         per_task = left_join(sides[0], sides[1:], "key").groupBy(F.spark_partition_id()).count()
         assert per_task.agg(F.max("count")).first()[0] < 25_000
+
+
+def test_losing_all_shuffle_output_halfway_loses_and_doubles_no_row(spark, inputs):
+    base, other, _ = inputs
+    context, tasks = spark.sparkContext, left_join(base, [other], "key").rdd
+    first_half = context.runJob(tasks, list, range(4))
+    runtime = context._jsc.sc().env()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    second_half = context.runJob(tasks, list, range(4, tasks.getNumPartitions()))
+    assert_rows(base.join(other, "key", "left"), first_half + second_half)

@@ -1,5 +1,7 @@
 """The whole job, from raw files to Silver. Every customer and corrupt file is made up."""
 
+import bz2
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from clientela.plans.refresh import RefreshFailed, rebuild_silver, refresh
 from clientela.plans.silver import SILVER_TABLE, UNREADABLE_TABLE
 from clientela.sources.lake import TableError
 from tests.compare import assert_rows
-from tests.tables import HEADER, insert, record_frame, write_delivery
+from tests.tables import HEADER, insert, record_frame, write_delivery, write_text
 
 VALUES = [
     "1, '  aNA maría ', 'MUÑOZ', 'ñuñoa', ' 11-K ', '1990-05-17', ' CATÓLICA '",
@@ -86,6 +88,16 @@ def test_raw_files_become_silver(lake, raw_dir, capsys):
     assert "fecha_registro: date" in capsys.readouterr().out
 
 
+def test_a_feed_is_all_its_files_folders_and_compressed_files(lake, tmp_path):
+    write_text(tmp_path / "clientes.sql", [insert(1)])
+    write_text(tmp_path / "clientes_2.sql" / "part", [insert(2)])
+    (tmp_path / "clientes_3.sql.gz").write_bytes(gzip.compress(insert(3).encode()))
+    (tmp_path / "clientes_4.sql.bz2").write_bytes(bz2.compress(insert(4).encode()))
+    write_text(tmp_path / "clientes.sql.bak", [insert(5)])
+    ingest(lake, str(tmp_path))
+    assert_rows(lake.table("bronze", CUSTOMERS.name).read().select("codigo"), ["1", "2", "3", "4"])
+
+
 def test_a_stopped_run_is_repaired_by_running_again(old_lake, raw_dir):
     def stop(outcome):
         raise InterruptedError(outcome.table_name)
