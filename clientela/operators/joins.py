@@ -80,7 +80,7 @@ def _join(
             # A key that is sliced has partners, so a cell without any must not yield a row.
             joined = joined.where(F.col("_partner").isNotNull() | (F.col(axes[side]) == 1))
         joined = joined.drop("_partner")
-    return joined.select(key, *joined.drop(key, _CELL, *axes).columns)
+    return joined.drop(_CELL, *axes)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -118,7 +118,7 @@ def _in_cells(rows: DataFrame, key: str, grids: DataFrame, axes: list[str], side
     slices = F.col(axes[side])
     lower = math.prod(map(F.col, axes[:side]), start=F.lit(1))
     upper = math.prod(map(F.col, axes[side + 1 :]), start=F.lit(1))
-    salt = F.hash(F.spark_partition_id(), *rows.columns)
+    salt = F.hash(F.spark_partition_id(), rows["*"])
     own_slice = F.when(slices > 1, F.pmod(salt, slices)).otherwise(0)
     copy = F.col("_copy")
     number = copy % lower + own_slice * lower + (copy - copy % lower) * slices

@@ -24,7 +24,8 @@ from clientela.sources.text_files import LineFormat
 # More different names than this mean that files lack their header, and landing refuses them.
 MAX_HEADER_NAMES = 2_000
 
-# Names that jobs add to records. A header column with such a name lands as ``<name>_in_file``.
+# Jobs add these names to records, and names that start with an underscore. A header column with
+# such a name lands as ``<name>_in_file``.
 _RESERVED = (
     "batch_id fields file_name header header_no id_cliente key_range line_id line_no line_text "
     "places received_at run_no width"
@@ -93,7 +94,7 @@ def _column_names(names: Column) -> Column:
         is_unusable = (name == "") | (F.array_position(names, name) <= place)
         return (
             F.when(is_unusable, F.concat(name, F.lit("_c"), place.cast("string")))
-            .when(name.isin(*_RESERVED), F.concat(name, F.lit("_in_file")))
+            .when(name.isin(*_RESERVED) | name.startswith("_"), F.concat(name, F.lit("_in_file")))
             .otherwise(name)
         )
 

@@ -7,6 +7,7 @@ import pytest
 from clientela.feeds import CUSTOMERS, FEEDS, KEY, PROFILES, SIGNUPS
 from clientela.inputs import line_table
 from clientela.plans import incremental, upsert
+from clientela.plans.bronze import ingest
 from clientela.plans.incremental import archive_new_files, land_new_files, read_ledger
 from clientela.plans.upsert import upsert_delivery, upsert_files
 from tests.compare import assert_rows, rows_of
@@ -99,3 +100,16 @@ def test_merging_replaces_by_key_and_rewrites_only_touched_ranges(
         ],
     )
     assert untouched and files_of_first_range() == untouched
+
+
+def test_merging_keeps_further_columns_whatever_their_names(lake, tmp_path, as_if_large):
+    hot_profiles = ["codigo_cliente,nota 1.5", *["7,kept"] * 9]
+    stored = {CUSTOMERS: [insert(7)], PROFILES: hot_profiles, SIGNUPS: ["7"]}
+    ingest(lake, write_delivery(tmp_path / "stored", stored))
+    delivered = {PROFILES: ["_cell,codigo_cliente", "x,8"]}
+    upsert_files(lake, write_delivery(tmp_path / "delivered", delivered))
+    merged = lake.table("bronze", PROFILES.name).read()
+    assert_rows(
+        merged.select("codigo_cliente", "`nota 1.5`", "_cell_in_file"),
+        [("7", "kept", None)] * 9 + [("8", None, "x")],
+    )
