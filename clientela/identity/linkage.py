@@ -16,7 +16,7 @@ from clientela.feeds import KEY
 from clientela.identity.matching import TRAITS, identity_traits
 from clientela.operators.components import connected_components
 from clientela.operators.frames import stack
-from clientela.operators.joins import keep_keys
+from clientela.operators.joins import keep_keys, look_up
 from clientela.operators.ordered import last_per_group
 from clientela.sources.scratch import materialize
 
@@ -113,7 +113,7 @@ def _in_shared_blocks(records: DataFrame, masks: Iterable[int]) -> DataFrame:
     members = records.select(F.struct(KEY, *TRAITS).alias("own"), _blocks(masks)).dropna()
     is_shared = (F.min(f"own.{KEY}") < F.max(f"own.{KEY}")).alias("is_shared")
     shared = materialize(members.groupBy("block").agg(is_shared).where("is_shared"))
-    return materialize(members.join(shared, "block", "left_semi"))
+    return materialize(look_up(members, shared, "block", "left_semi"))
 
 
 def likely_links(records: DataFrame, model: LinkageModel, threshold: float) -> DataFrame:
@@ -129,7 +129,7 @@ def likely_links(records: DataFrame, model: LinkageModel, threshold: float) -> D
         F.when(F.col(f"own.{trait}") == F.col(f"anchor.{trait}"), 1 << bit).otherwise(0)
         for bit, trait in enumerate(TRAITS)
     )
-    links = members.join(materialize(anchors), "block").select(
+    links = look_up(members, materialize(anchors), "block", "inner").select(
         F.col(f"anchor.{KEY}").alias("id_a"),
         F.col(f"own.{KEY}").alias("id_b"),
         F.lit(model.probabilities())[agreement].alias("match_probability"),
@@ -145,4 +145,4 @@ def propose_merges(customers: DataFrame, threshold: float = 0.9) -> DataFrame:
     links = materialize(likely_links(records, fit_model(pair_counts(records)), threshold))
     people = connected_components(links.select("id_a", "id_b").toDF("a", "b"))
     survivors = people.select(F.col("node").alias("id_b"), F.col("component").alias("merge_into"))
-    return links.join(survivors, "id_b").select(*links.columns, "merge_into")
+    return look_up(links, survivors, "id_b").select(*links.columns, "merge_into")

@@ -7,6 +7,7 @@ from clientela.feeds import CUSTOMERS, KEY, UNKNOWN_BIRTH, with_key
 from clientela.functions.parsing import as_date
 from clientela.functions.text import empty_as_null, lower_cased
 from clientela.operators.components import connected_components
+from clientela.operators.joins import look_up
 from clientela.operators.projection import evaluate_once
 from clientela.operators.similarity import BUCKET_ROWS, near_pairs
 from clientela.quality.values import with_checked_rut
@@ -46,12 +47,13 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         identity_traits(customers).select(KEY, F.explode(F.array("rut", person)).alias("mark"))
     )
     shared = (
-        marks.where(F.col("mark").isNotNull())
+        marks.dropna()
         .groupBy("mark")
         .agg(F.min(KEY).alias("a"), F.max(KEY).alias("highest"))
         .where(F.col("a") < F.col("highest"))
     )
-    links = marks.join(materialize(shared), "mark").select("a", F.col(KEY).alias("b"))
+    linked = look_up(marks.dropna(), materialize(shared), "mark", "inner")
+    links = linked.select("a", F.col(KEY).alias("b"))
     clusters = connected_components(links).withColumnRenamed("node", KEY)
     keys = marks.select(KEY).distinct()
     return keys.join(clusters, KEY, "left").select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clientela.feeds import PerFeed
 from clientela.functions.text import SPACE_PATTERN
 from clientela.operators.frames import stack
+from clientela.operators.joins import look_up
 from clientela.sources.scratch import materialize
 
 
@@ -34,5 +35,5 @@ def canonical_spellings(bronze: PerFeed) -> DataFrame:
     spellings = materialize(counted.withColumn("folded", folded(F.col("raw_value"))))
     most_common = F.min_by("raw_value", F.struct(-F.col("row_count"), "raw_value"))
     winners = spellings.groupBy("column_name", "folded").agg(most_common.alias("canonical"))
-    mapped = spellings.join(winners, ["column_name", "folded"])
+    mapped = look_up(spellings, winners, ["column_name", "folded"])
     return mapped.select(*spellings.columns, "canonical")

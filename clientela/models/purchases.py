@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clientela.feeds import KEY
 from clientela.models.features import exact_sum, profile_features, with_role
+from clientela.operators.joins import look_up
 from clientela.operators.quantiles import exact_quantiles
 from clientela.sources.scratch import materialize
 
@@ -55,8 +56,8 @@ def predict_purchases(profiles: DataFrame) -> DataFrame:
     )
     medians = materialize(_medians(with_role(rows, "train")))
     overall = medians.where(F.col("group") == _EVERYONE).first()
-    based = rows.join(medians, "group", "left")
-    corrected = based.join(materialize(_corrections(with_role(based, "train"))), _CELL, "left")
+    based = look_up(rows, medians, "group")
+    corrected = look_up(based, materialize(_corrections(with_role(based, "train"))), _CELL)
 
     median = F.coalesce("median", F.lit(overall and overall.median)).cast("double")
     by_minutes = F.col("slope") * (F.col("log_minutes") - F.col("centre"))

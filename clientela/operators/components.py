@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientela.operators.joins import look_up
 from clientela.sources.scratch import materialize
 
 EDGES_PER_TASK = 100_000
@@ -52,7 +53,7 @@ def _representatives(shares: DataFrame, step: int) -> DataFrame:
 
 def _merge_nodes(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     for end, other in ("ab", "ba"):
-        relabelled = edges.join(representatives.toDF(end, "label"), end)
+        relabelled = look_up(edges, representatives.toDF(end, "label"), end)
         edges = relabelled.select(F.col("label").alias(end), other)
     return _simple(edges)
 
@@ -60,9 +61,7 @@ def _merge_nodes(edges: DataFrame, representatives: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For integer edges (a, b): every linked node with its component's lowest node and size.
 
-    Each step is stored, which keeps plans short and survives lost executors. It also makes every
-    join a lookup of many rows in a stored table, the shape that adaptive execution can split when
-    a hub has most of the edges.
+    Each step is stored, which keeps plans short and survives lost executors.
     """
     edges, steps = materialize(_simple(edges)), []
     while tasks := math.ceil(edges.count() / edges_per_task):
@@ -71,9 +70,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     labels = steps.pop() if steps else edges.toDF("node", "label")
     for earlier in reversed(steps):
-        merged = earlier.join(labels.toDF("label", "final"), "label", "left")
+        merged = look_up(earlier, labels.toDF("label", "final"), "label")
         labels = materialize(merged.select("node", F.coalesce("final", "label").alias("label")))
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return labels.join(materialize(components), "label").drop("label")
+    return look_up(labels, materialize(components), "label").drop("label")

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from clientela.operators.frames import small_frame
-from clientela.operators.skew import HotKeys, hot_key_rows, hot_keys
+from clientela.operators.skew import HotKey, hot_key_rows, hot_keys
 
 _CELLS_PER_PARTITION = 4
 _CELL = "_cell"
+_KEY = "_key"
 
 
 def left_join(base: DataFrame, others: Sequence[DataFrame], key: str) -> DataFrame:
@@ -37,10 +38,20 @@ def inner_join(base: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return _join(base, [other], key, "inner", hot_keys([base, other], key))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join the rows to a table that has at most one row per key, and so needs no weighing."""
-    hot = {value: [*counts, 1] for value, counts in hot_keys([rows], key).items()}
-    return _join(rows, [table], key, how, hot, can_multiply=False)
+def look_up(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join the rows to a table that has at most one row per key.
+
+    A table within the session's broadcast threshold is broadcast; ``materialize`` it first to make
+    its size known. Otherwise both sides are shuffled, with the rows' hot keys spread out. A key of
+    several columns must have no nulls.
+    """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    if isinstance(on, list):
+        rows, table = (side.withColumn(_KEY, F.struct(on)) for side in (rows, table))
+        return look_up(rows, table.drop(*on), _KEY, how).drop(_KEY)
+    hot = [HotKey(value, [*counts, 1]) for value, counts in hot_keys([rows], on)]
+    return _join(rows, [table], on, how, hot, can_multiply=False)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -58,7 +69,7 @@ def _join(
     others: Sequence[DataFrame],
     key: str,
     how: str,
-    hot: HotKeys,
+    hot: Sequence[HotKey],
     can_multiply: bool = True,
 ) -> DataFrame:
     others = [other.where(F.col(key).isNotNull()) for other in others]
@@ -83,17 +94,24 @@ def _join(
     return joined.drop(_CELL, *axes)
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     before_coalescing = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     return int(spark.conf.get(before_coalescing, None) or usual)
 
 
-def _grids(spark: SparkSession, hot: HotKeys, key_type: DataType, axes: list[str]) -> DataFrame:
+def _grids(
+    spark: SparkSession, hot: Sequence[HotKey], key_type: DataType, axes: list[str]
+) -> DataFrame:
     """One row per hot key, with the number of slices on each axis."""
     rows_per_cell = hot_key_rows(spark)
     max_cells = _shuffle_partitions(spark) * _CELLS_PER_PARTITION
-    rows = [(key, *_slices(counts, rows_per_cell, max_cells)) for key, counts in hot.items()]
+    rows = [(key, *_slices(counts, rows_per_cell, max_cells)) for key, counts in hot]
     fields = [StructField("_hot_key", key_type), *(StructField(a, IntegerType()) for a in axes)]
     return small_frame(spark, rows, StructType(fields))
 

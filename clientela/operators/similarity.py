@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.operators.frames import stack
-from clientela.operators.joins import inner_join
+from clientela.operators.joins import inner_join, look_up
 from clientela.operators.projection import evaluate_once
 from clientela.sources.scratch import materialize
 
@@ -33,19 +33,29 @@ def near_pairs(entries: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     Returns id_a below id_b, and the fewest edits among their texts as ``distance``.
     """
     entries = materialize(entries.select("id", "block", "text").distinct())
-    sizes = entries.groupBy("block").count()
-    crowded = materialize(sizes.where(F.col("count") > bucket_rows).select("block"))
-
-    sparse = entries.join(crowded, "block", "left_anti").select(entries.columns)
-    left, right = (sparse.toDF(f"id_{side}", "block", f"text_{side}") for side in "ab")
+    sparse, dense = _part_crowded(entries, "block", F.count("*") > bucket_rows)
+    left, right = (
+        sparse.select(F.col("id").alias(f"id_{side}"), "block", F.col("text").alias(f"text_{side}"))
+        for side in "ab"
+    )
     pairs = _within_reach(left.join(right, "block").where(F.col("id_a") < F.col("id_b")))
-    if not crowded.isEmpty():
-        dense = materialize(entries.join(crowded, "block", "left_semi"))
-        pairs = stack([pairs, _pairs_in_crowded_blocks(dense, bucket_rows)])
+    if dense is not None:
+        pairs = stack([pairs, _pairs_in_crowded_blocks(materialize(dense), bucket_rows)])
     ids = F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")
     return pairs.groupBy(*ids).agg(F.min("distance").alias("distance"))
 
 
+def _part_crowded(
+    rows: DataFrame, group: str, is_crowded: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows outside the groups that an aggregate calls crowded, and those inside, if any."""
+    sizes = rows.groupBy(group).agg(is_crowded.alias("is_crowded"))
+    crowded = materialize(sizes.where("is_crowded"))
+    if crowded.isEmpty():
+        return rows, None
+    return look_up(rows, crowded, group, "left_anti"), look_up(rows, crowded, group, "left_semi")
+
+
 def _within_reach(pairs: DataFrame) -> DataFrame:
     distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
     return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
@@ -114,16 +124,13 @@ def _bucket_members(texts: DataFrame, bucket_rows: int) -> DataFrame:
     smaller_side = F.least(F.count_if(is_shorter), F.count("gap"))
     # With fewer than three characters left to differ in, the shorter texts all match anyway.
     can_split = F.max(F.when(is_shorter, F.length("rest"))) >= len(_SEGMENTS)
-    is_crowded = ((smaller_side > bucket_rows) & can_split).alias("is_crowded")
-
-    settled = []
-    while True:
-        rows = materialize(_split_buckets(rows))
-        crowded = materialize(rows.groupBy("bucket").agg(is_crowded).where("is_crowded"))
-        settled.append(rows.join(crowded, "bucket", "left_anti"))
-        if crowded.isEmpty():
-            return stack(settled)
-        rows = rows.join(crowded, "bucket", "left_semi")
+    is_crowded = (smaller_side > bucket_rows) & can_split
+
+    members = []
+    while rows is not None:
+        settled, rows = _part_crowded(materialize(_split_buckets(rows)), "bucket", is_crowded)
+        members.append(settled)
+    return stack(members)
 
 
 def _split_buckets(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ row is still processed, and a wrong estimate cannot change a result.
 """
 
 import math
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,12 @@ MAX_HOT_KEYS = 10_000
 # How often the sample is expected to meet a key that is just hot.
 _SIGHTINGS = 1_000
 
-# Per hot key, its estimated number of rows in each input.
-HotKeys = dict[Hashable, list[float]]
+
+class HotKey(NamedTuple):
+    """A key's value, and its estimated number of rows in each input."""
+
+    value: object
+    rows: list[float]
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -29,7 +34,7 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(inputs: Sequence[DataFrame], key: str) -> HotKeys:
+def hot_keys(inputs: Sequence[DataFrame], key: str) -> list[HotKey]:
     """The keys that give too many rows when the other inputs are left-joined to the first.
 
     An estimate above 1 proves that the input has the key. Null is a key of the first input only.
@@ -52,6 +57,6 @@ def hot_keys(inputs: Sequence[DataFrame], key: str) -> HotKeys:
         .agg(F.array(estimates).alias("rows"), math.prod(estimates).alias("joined"))
         .where(F.col("joined") > limit)
         .orderBy(F.desc("joined"))
-        .take(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS)
     )
-    return {found[key]: found.rows for found in heaviest}
+    return [HotKey(found[key], found["rows"]) for found in heaviest.toArrow().to_pylist()]

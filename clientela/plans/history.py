@@ -44,7 +44,8 @@ def customer_versions(records: DataFrame, stretch: timedelta = timedelta(minutes
         return _versions(_changes(states, whole), whole)
 
     states = materialize(states)
-    listed = F.broadcast(small_frame(records.sparkSession, [(key,) for key in hot], f"{KEY} int"))
+    keys = [(key.value,) for key in hot]
+    listed = F.broadcast(small_frame(records.sparkSession, keys, f"{KEY} int"))
     stretched = Ordering([KEY], ["received_at"], period_start(F.col("received_at"), stretch))
     calm = _changes(states.join(listed, KEY, "left_anti"), whole)
     busy = materialize(_changes(states.join(listed, KEY, "left_semi"), stretched))

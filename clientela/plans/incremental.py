@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from clientela.feeds import FEEDS, Feed, PerFeed
 from clientela.operators.frames import stack
+from clientela.operators.joins import look_up
 from clientela.operators.parallel import for_each
 from clientela.sources import filesystem
 from clientela.sources.lake import Lake, Table
@@ -68,9 +69,8 @@ def land_new_files(lake: Lake, lines: PerFeed) -> int | None:
     run_no = len(_committed_runs(ledger)) + 1
 
     def land(feed: Feed) -> DataFrame:
-        new = _lines_from(lines[feed], first_ids.get(feed.name)).join(
-            files.where(F.col("feed") == feed.name), "file_name", "left_semi"
-        )
+        recent = _lines_from(lines[feed], first_ids.get(feed.name))
+        new = look_up(recent, files.where(F.col("feed") == feed.name), "file_name", "left_semi")
         records = feed.format.parse(new, further_columns=True).drop("line_no")
         written = lake.table("bronze", feed.name, _RUN).partition(run_no).publish(records)
         return written.select(F.lit(feed.name).alias("feed"), "file_name")

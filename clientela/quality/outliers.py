@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.parsing import as_amount
 from clientela.functions.text import lower_cased
+from clientela.operators.joins import look_up
 from clientela.operators.projection import evaluate_once
 from clientela.operators.quantiles import exact_quantiles
 from clientela.sources.scratch import materialize
@@ -25,7 +26,7 @@ def purchase_outliers(profiles: DataFrame, reach: int = 3) -> DataFrame:
     quartiles = materialize(exact_quantiles(amounts, "group", "amount", shares))
     amount, q1, q3 = F.col("amount"), F.col("q1"), F.col("q3")
     return (
-        amounts.join(quartiles, "group")
+        look_up(amounts, quartiles, "group", "inner")
         .where(~amount.between(q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)))
         .select("codigo_cliente", "group.customer_type", "amount", "q1", "q3")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clientela.feeds import CUSTOMERS, KEY, PROFILES, SIGNUPS, Feed, PerFeed
 from clientela.operators.frames import stack
+from clientela.operators.joins import look_up
 from clientela.operators.ordered import Ordering
 from clientela.quality.keys import rows_per_key
 from clientela.sources import delimited, sql_dump
@@ -94,7 +95,7 @@ def resent_files(lines: PerFeed, block_lines: int = _BLOCK_LINES) -> DataFrame:
     are compared by a fingerprint of every line together with its place in the file.
     """
     tagged = stack(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in lines.items())
-    suspects = tagged.join(materialize(_suspect_files(tagged)), _FILE, "left_semi")
+    suspects = look_up(tagged, materialize(_suspect_files(tagged)), _FILE, "left_semi")
     in_file = Ordering(_FILE, ["line_no"], F.floor(F.col("line_no") / block_lines))
     placed = in_file.with_total_before(suspects, F.lit(1), "place")
     digests = placed.withColumn("digest", F.sha2(F.concat_ws(":", "place", "line_text"), 256))
@@ -110,7 +111,7 @@ def resent_files(lines: PerFeed, block_lines: int = _BLOCK_LINES) -> DataFrame:
         F.min_by("file_name", F.struct("received_at", "file_name")).alias("original_file")
     )
     return (
-        files.join(originals, content)
+        look_up(files, originals, content)
         .where(F.col("file_name") != F.col("original_file"))
         .select(*_FILE, "original_file", "line_count")
     )

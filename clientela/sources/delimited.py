@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType, IntegerType
 from clientela.functions.parsing import as_integer
 from clientela.functions.text import ASCII_SPACE, empty_as_null
 from clientela.operators.frames import collect_at_most
+from clientela.operators.joins import look_up
 from clientela.operators.projection import evaluate_once, name_fields
 from clientela.sources.scratch import materialize
 from clientela.sources.text_files import LineFormat
@@ -129,7 +130,7 @@ class HeadedCsv(LineFormat):
         filled = _filled_lines(lines)
         headers = self._headers(filled, F.col("line_no"))
         columns = self._all_columns(headers) if further_columns else self.columns
-        joined = filled.join(self._layouts(headers, columns), "file_name")
+        joined = look_up(filled, self._layouts(headers, columns), "file_name", "inner")
         records = joined.where(F.col("line_no") != F.col("header_no"))
         return self._with_values(records, columns).drop("header", "header_no", "places")
 
@@ -145,7 +146,7 @@ class HeadedCsv(LineFormat):
         filled = _filled_lines(scanned)
         headers = self._headers(filled, F.struct("split_start", "scan_order"))
         columns = self._all_columns(headers)
-        joined = filled.join(self._layouts(headers, columns), "file_name")
+        joined = look_up(filled, self._layouts(headers, columns), "file_name", "inner")
         body = joined.where(F.col("line_text") != F.col("header")).select("line_text", "places")
         records = self._with_values(body.unionByName(_header_copies(joined)), columns)
         return records.drop("line_text", "places", "fields")

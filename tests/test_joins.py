@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clientela.operators import skew
 from clientela.operators.frames import small_frame
-from clientela.operators.joins import drop_keys, inner_join, keep_keys, left_join
+from clientela.operators.joins import drop_keys, inner_join, keep_keys, left_join, look_up
 from tests.compare import assert_rows, assert_same_table
 from tests.tables import session_settings
 
@@ -32,11 +32,13 @@ def inputs(spark, as_if_large):
     return [side(at) for at in range(3)]
 
 
-@pytest.mark.parametrize("key_type", ["int", "string"])
-def test_left_join(inputs, key_type):
-    base, first, second = (rows.withColumn("key", rows.key.cast(key_type)) for rows in inputs)
+@pytest.mark.parametrize("key", ["key", "string(key)", "array(timestamp_seconds(key))"])
+def test_left_join(inputs, key):
+    base, first, second = (rows.withColumn("key", F.expr(key)) for rows in inputs)
     expected = base.join(first, "key", "left").join(second, "key", "left")
-    assert_same_table(left_join(base, [first, second], "key"), expected)
+    joined, as_text = left_join(base, [first, second], "key"), F.col("key").cast("string")
+    assert joined.dtypes == expected.dtypes
+    assert_same_table(joined.withColumn("key", as_text), expected.withColumn("key", as_text))
 
 
 @pytest.mark.parametrize(
@@ -47,10 +49,19 @@ def test_two_way_joins(inputs, join, how):
     assert_same_table(join(base, other, "key"), base.join(other, "key", how))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_lookup_by_several_columns_on_either_side_of_the_threshold(spark, inputs, broadcast_bytes):
+    rows = inputs[0].dropna()
+    table = rows.where("key < 3").groupBy("key", "value_0").count()
+    expected = rows.join(table, rows.columns, "left")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert_same_table(look_up(rows, table, rows.columns), expected)
+
+
 def test_hot_keys_beyond_the_list_are_still_joined(inputs, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     base, other, _ = inputs
-    assert skew.hot_keys([base, other], "key") == {1: [9, 7]}
+    assert skew.hot_keys([base, other], "key") == [(1, [9, 7])]
     assert_same_table(left_join(base, [other], "key"), base.join(other, "key", "left"))
 
 
@@ -61,7 +72,7 @@ def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, hot_side, hot_
     skewed = F.when(F.col("key") % 3 == 1, hot_key).otherwise(F.col("key"))
     sides[hot_side] = sides[hot_side].withColumn("key", skewed)
     with session_settings(spark, {skew.HOT_KEY_ROWS_SETTING: 1_500}):
-        assert list(skew.hot_keys(sides, "key")) == [hot_key]
+        assert [found.value for found in skew.hot_keys(sides, "key")] == [hot_key]
         per_task = left_join(sides[0], sides[1:], "key").groupBy(F.spark_partition_id()).count()
         assert per_task.agg(F.max("count")).first()[0] < 25_000
 
