@@ -24,6 +24,10 @@ _MASKS = range(2 ** len(TRAITS))
 _ALL_TRAITS = _MASKS[-1]
 _AGREES = np.array([[mask >> bit & 1 for bit in range(len(TRAITS))] for mask in _MASKS], dtype=bool)
 _FIT_STEPS = 500
+# In these traits, a value that one in so many records hold, and more than a few, names nobody.
+_IDENTIFYING = ("apellido", "rut", "fecha_nacimiento")
+_STAND_IN_ONE_IN = 100
+_STAND_IN_MIN_RECORDS = 50
 
 
 def _traits_of(mask: int) -> list[str]:
@@ -58,6 +62,23 @@ def hashed_traits(customers: DataFrame) -> DataFrame:
     return materialize(identity_traits(customers).select(KEY, *hashes).distinct())
 
 
+def without_stand_ins(records: DataFrame) -> DataFrame:
+    """Null the values that masses of records share, such as a till's default birth date.
+
+    Their pairs would far outnumber the true ones, and the model would learn to merge them all.
+    """
+    sketches = [
+        F.call_function("approx_top_k", F.col(trait), F.lit(_STAND_IN_ONE_IN))
+        for trait in _IDENTIFYING
+    ]
+    total, *most_frequent = records.agg(F.count("*"), *sketches).first()
+    limit = max(total / _STAND_IN_ONE_IN, _STAND_IN_MIN_RECORDS)
+    for trait, counted in zip(_IDENTIFYING, most_frequent):
+        stand_ins = [value for value, count in counted if count > limit and value is not None]
+        records = records.withColumn(trait, F.when(~F.col(trait).isin(stand_ins), F.col(trait)))
+    return records
+
+
 def _blocks(masks: Iterable[int]) -> Column:
     """Generate (mask, block) for each mask. Records that lack one of its traits get no block."""
     blocks = []
@@ -141,7 +162,7 @@ def likely_links(records: DataFrame, model: LinkageModel, threshold: float) -> D
 
 def propose_merges(customers: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Links between keys that are probably one person, each with the key to ``merge_into``."""
-    records = hashed_traits(customers)
+    records = without_stand_ins(hashed_traits(customers))
     links = materialize(likely_links(records, fit_model(pair_counts(records)), threshold))
     people = connected_components(links.select("id_a", "id_b").toDF("a", "b"))
     survivors = people.select(F.col("node").alias("id_b"), F.col("component").alias("merge_into"))

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations, cycle
 
+import pytest
+
 from clientela.feeds import CUSTOMERS
 from clientela.identity import queries
 from clientela.identity.linkage import hashed_traits, pair_counts, propose_merges
@@ -54,10 +56,22 @@ def test_agreement_is_counted_as_if_all_pairs_were_listed(spark):
     assert Counter(dict(enumerate(pair_counts(records)))) == expected
 
 
-def test_linkage_finds_second_enrolments_without_labels(spark):
+def walk_ins(count):
+    """Different people who were all entered with the same municipality and birth date."""
+    draw = random.Random(2)
+    people = (person(draw) for _ in range(count))
+    return [
+        (str(10**6 + code), given, family, "centro", rut, "1980-01-01", None)
+        for code, (given, family, _, rut, _) in enumerate(people)
+    ]
+
+
+@pytest.mark.parametrize("crowd", [0, 1_000])
+def test_linkage_finds_second_enrolments_without_labels(spark, crowd):
     size, twice = 2_000, 150
     blanks = [(str(-code), "null", "", None, "0-0", "1900-01-01", None) for code in range(1, 30)]
-    merges = propose_merges(record_frame(spark, CUSTOMERS, population(size, twice) + blanks))
+    customers = population(size, twice) + blanks + walk_ins(crowd)
+    merges = propose_merges(record_frame(spark, CUSTOMERS, customers))
     found = set(rows_of(merges.select("merge_into", "id_b")))
     true = {(code, code + size) for code in range(twice)}
     assert len(found & true) >= 0.97 * len(true)
