@@ -1,8 +1,8 @@
 """Predicting a missing customer type with naive Bayes.
 
-Log purchases and log minutes are taken as normal within a type, and the diet as a category. An
-input that a row lacks simply drops out of its score. Fitting takes one pass, in which
-a repeated record counts once, so that a re-sent file cannot bend the model.
+Each type gets a histogram of log purchases, one of log minutes and one of diets, so nothing is
+assumed about their shapes. An input that a row lacks drops out of its score. Fitting takes one
+pass, in which a repeated record counts once, so that a re-sent file cannot bend the model.
 """
 
 import math
@@ -12,85 +12,85 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clientela.feeds import KEY
-from clientela.models.features import exact_sum, profile_features, with_role
+from clientela.models.features import profile_features, with_role
 
-# The model's size: it chooses among the most common types, and hashes diets into slots.
+# The model's size: it chooses among the most common types, with histograms of a fixed length.
 MAX_TYPES = 32
-_DIET_SLOTS = 64
-# Each type's statistics start from this many imagined rows that look like all types together.
-_PRIOR_ROWS = 20
-_MIN_VARIANCE = 1e-4
-_MEASURES = ("log_amount", "log_minutes")
-
-
-def _diet_slot() -> Column:
-    return F.pmod(F.hash("diet"), F.lit(_DIET_SLOTS))
-
-
-def _type_statistics(train: DataFrame) -> list[Row]:
-    """Per type: its rows, the first moments of both measures and its rows per diet slot."""
-    moments = {
-        f"{measure}_{power}": F.when(F.col(measure).isNotNull(), F.col(measure) ** power)
-        for measure in _MEASURES
-        for power in range(3)
-    }
-    per_diet = train.groupBy("known_type", _diet_slot().alias("slot")).agg(
-        F.count("*").alias("rows"), *[exact_sum(term).alias(name) for name, term in moments.items()]
-    )
-    per_type = per_diet.groupBy("known_type").agg(
-        F.sum("rows").alias("rows"),
-        F.collect_list(F.struct("slot", "rows")).alias("diets"),
-        *[F.sum(F.col(name).cast("decimal(28,6)")).cast("double").alias(name) for name in moments],
+_BINS = 272
+# Logarithms from -5 to 29, which cover every amount, in bins of an eighth.
+_LOWEST_LOG = -5
+_BINS_PER_LOG = 8
+
+_DIET = "diet_bin"
+# Per input, how many imagined rows that look like all types together each type starts from.
+_PRIOR_ROWS = {"amount_bin": 2, "minutes_bin": 2, _DIET: 50}
+
+
+def _with_bins(rows: DataFrame) -> DataFrame:
+    def bin_of(logarithm: str) -> Column:
+        return F.floor((F.col(logarithm) - _LOWEST_LOG) * _BINS_PER_LOG).cast("int")
+
+    bins = (bin_of("log_amount"), bin_of("log_minutes"), F.pmod(F.hash("diet"), F.lit(_BINS)))
+    return rows.withColumns(dict(zip(_PRIOR_ROWS, bins)))
+
+
+def _histograms(train: DataFrame) -> list[Row]:
+    """Per type: its ``rows``, and its ``cells`` of input, bin and count."""
+    records = train.select(KEY, "known_type", *_PRIOR_ROWS).distinct()
+    binned = records.unpivot("known_type", list(_PRIOR_ROWS), "input", "bin").dropna()
+    return (
+        binned.groupBy(binned.columns)
+        .count()
+        .groupBy("known_type")
+        .agg(
+            F.sum(F.when(F.col("input") == _DIET, F.col("count"))).alias("rows"),
+            F.collect_list(F.struct("input", "bin", "count")).alias("cells"),
+        )
+        .orderBy(F.desc("rows"), "known_type")
+        .take(MAX_TYPES)
     )
-    return per_type.orderBy(F.desc("rows"), "known_type").take(MAX_TYPES)
 
 
-def _normal_scores(types: list[Row], measure: str) -> list[Column]:
-    """Per type, the log-density of the measure; zero where a row lacks it."""
-    count, total, squares = (
-        np.array([statistics[f"{measure}_{power}"] for statistics in types]) for power in range(3)
-    )
-    overall_mean = total.sum() / max(count.sum(), 1)
-    means = np.where(count > 0, total / count.clip(min=1), overall_mean)
-    scatter = (squares - count * means**2).clip(min=0)
-    pooled = scatter.sum() / max(count.sum(), 1) + _MIN_VARIANCE
-    variances = (scatter + _PRIOR_ROWS * pooled) / (count + _PRIOR_ROWS)
-    return [
-        F.zeroifnull(-((F.col(measure) - mean) ** 2 / variance + math.log(variance)) / 2)
-        for mean, variance in zip(means.tolist(), variances.tolist())
-    ]
+def _log_likelihoods(types: list[Row], name: str) -> list[Column]:
+    """Per type, the log-probability of a row's bin of one input; zero where the row has none."""
+    counts = np.zeros((len(types), _BINS))
+    for at, histograms in enumerate(types):
+        for cell_input, cell_bin, count in histograms.cells:
+            if cell_input == name:
+                counts[at, cell_bin] = count
+    if name != _DIET:
+        # A measure also speaks for the bins near its own, the less the further they are.
+        distances = abs(np.subtract.outer(range(_BINS), range(_BINS)))
+        counts = counts @ 0.4**distances
+    overall = counts.sum(axis=0) + 1e-9
+    counts += _PRIOR_ROWS[name] * overall / overall.sum()
+    logs = np.log(counts / counts.sum(axis=1, keepdims=True))
+    return [F.zeroifnull(_constants(per_bin)[F.col(name)]) for per_bin in logs]
 
 
-def _diet_scores(types: list[Row]) -> list[Column]:
-    """Per type, the log-probability of the diet."""
-    counts = np.zeros((len(types), _DIET_SLOTS))
-    for at, statistics in enumerate(types):
-        for slot, rows in statistics.diets:
-            counts[at, slot] = rows
-    overall = (counts.sum(axis=0) + 1) / (counts.sum() + _DIET_SLOTS)
-    shares = (counts + _DIET_SLOTS * overall) / (counts.sum(axis=1, keepdims=True) + _DIET_SLOTS)
-    return [F.lit(per_slot)[_diet_slot()] for per_slot in np.log(shares)]
+def _constants(values: np.ndarray) -> Column:
+    """An array literal, sent as one text rather than number by number."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<double>")
 
 
 def _likeliest_type(types: list[Row]) -> Column:
     if not types:
         return F.lit(None).cast("string")
-    evidence = zip(_diet_scores(types), *(_normal_scores(types, name) for name in _MEASURES))
+    evidence = zip(*(_log_likelihoods(types, name) for name in _PRIOR_ROWS))
     options = [
         F.struct(
-            sum(scores, math.log(statistics.rows)).alias("score"),
-            F.lit(statistics.known_type).alias("type"),
+            sum(scores, math.log(histograms.rows)).alias("score"),
+            F.lit(histograms.known_type).alias("type"),
         )
-        for statistics, scores in zip(types, evidence)
+        for histograms, scores in zip(types, evidence)
     ]
     return F.array_max(F.array(options))["type"]
 
 
 def predict_types(profiles: DataFrame) -> DataFrame:
     """Per profile with a key: its known type, its role and the type learned from training rows."""
-    rows = profile_features(profiles, "known_type")
-    train = with_role(rows, "train").select(KEY, "known_type", "diet", *_MEASURES).distinct()
-    predicted = _likeliest_type(_type_statistics(train))
+    rows = _with_bins(profile_features(profiles, "known_type"))
+    predicted = _likeliest_type(_histograms(with_role(rows, "train")))
     return rows.select(KEY, "known_type", "row_role", predicted.alias("predicted_type"))
 
 

@@ -7,11 +7,11 @@ corrections shrink towards zero where few rows support them.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.feeds import KEY
-from clientela.models.features import exact_sum, profile_features, with_role
+from clientela.models.features import profile_features, with_role
 from clientela.operators.joins import look_up
 from clientela.operators.quantiles import exact_quantiles
 from clientela.sources.scratch import materialize
@@ -30,17 +30,23 @@ def _medians(train: DataFrame) -> DataFrame:
     return exact_quantiles(twice, "group", "known_amount", {"median": Fraction(1, 2)})
 
 
+def _exact_sum(value: Column) -> Column:
+    """A sum in fixed point, so that the same rows give the same model in any order."""
+    millionths = F.floor(value * 1e6 + 0.5).cast("decimal(18,0)")
+    return F.coalesce(F.sum(millionths).cast("double"), F.lit(0.0)) / 1e6
+
+
 def _corrections(train: DataFrame) -> DataFrame:
     """Per type and diet, a ridge regression of the distance from the median on log minutes."""
     distance = F.col("log_amount") - F.log("median")
     residual = F.greatest(F.lit(-_MAX_PULL), F.least(F.lit(_MAX_PULL), distance))
     minutes, timed = F.col("log_minutes"), F.count("log_minutes")
-    centre = exact_sum(minutes) / F.greatest(timed, F.lit(1))
-    scatter = exact_sum(minutes * minutes) - timed * centre * centre
-    timed_residual = exact_sum(F.when(minutes.isNotNull(), residual))
-    covariation = exact_sum(minutes * residual) - centre * timed_residual
+    centre = _exact_sum(minutes) / F.greatest(timed, F.lit(1))
+    scatter = _exact_sum(minutes * minutes) - timed * centre * centre
+    timed_residual = _exact_sum(F.when(minutes.isNotNull(), residual))
+    covariation = _exact_sum(minutes * residual) - centre * timed_residual
     return train.groupBy(_CELL).agg(
-        (exact_sum(residual) / (F.count("*") + _PRIOR_ROWS)).alias("shift"),
+        (_exact_sum(residual) / (F.count("*") + _PRIOR_ROWS)).alias("shift"),
         (covariation / (scatter + _PRIOR_ROWS)).alias("slope"),
         centre.alias("centre"),
     )
