@@ -17,8 +17,6 @@ from clientela.sources.text_files import LINE_SCHEMA
 
 # The day that ages and 'the future' are measured from, unless the caller names another.
 RUN_DATE = date(2026, 1, 1)
-# Below this many rows per task, a shuffle costs more than the extra tasks save.
-_MIN_ROWS_PER_TASK = 100_000
 
 
 def locate(spark: SparkSession, data_dir: str, layer: str, name: str) -> str:
@@ -30,24 +28,9 @@ def locate(spark: SparkSession, data_dir: str, layer: str, name: str) -> str:
     raise TableError(f"There is no table {name} in {data_dir}.")
 
 
-def _shared_out(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a single file whose few row groups would leave most cores idle.
-
-    Spark cannot split a row group. Folders, and files with enough row groups, are not shuffled.
-    """
-    spark = rows.sparkSession
-    if shape := filesystem.parquet_file_shape(spark, path):
-        row_count, row_groups = shape
-        tasks = min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_TASK)
-        if tasks > 2 * row_groups:
-            return rows.repartition(tasks)
-    return rows
-
-
 def stored_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's stored Bronze table."""
-    path = locate(spark, data_dir, "bronze", feed.name)
-    return _shared_out(Table(spark, path).read(), path)
+    return Table(spark, locate(spark, data_dir, "bronze", feed.name)).read()
 
 
 def stored_tables(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> PerFeed:
@@ -58,7 +41,7 @@ def stored_tables(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FE
 def line_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's delivered lines."""
     path = locate(spark, data_dir, "raw", feed.lines_table)
-    return _shared_out(spark.read.schema(LINE_SCHEMA).parquet(path, recursiveFileLookup=True), path)
+    return spark.read.schema(LINE_SCHEMA).parquet(path, recursiveFileLookup=True)
 
 
 def line_tables(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> PerFeed:

@@ -16,6 +16,7 @@ from clientela.operators.projection import evaluate_once
 from clientela.sources.scratch import materialize
 
 MAX_EDITS = 2
+# Up to this many partners, comparing a text with each is cheaper than splitting their bucket.
 BUCKET_ROWS = 64
 
 # By how much longer the other text is: each segment with the shifts at which it can reappear there.

@@ -50,16 +50,6 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
-def parquet_file_shape(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """The rows and row groups of a Parquet file, from its footer; None if it is not a file."""
-    filesystem, target = _resolve(spark, path)
-    if not filesystem.isFile(target):
-        return None
-    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(readers.open(filesystem.getConf(), target)) as reader:
-        return reader.getRecordCount(), len(reader.getRowGroups())
-
-
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a short text file, or empty text if there is no such file."""
     filesystem, target = _resolve(spark, path)

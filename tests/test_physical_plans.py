@@ -2,7 +2,6 @@
 
 import pytest
 
-from clientela import inputs
 from clientela.feeds import CUSTOMERS, SIGNUPS
 from clientela.inputs import line_table, stored_tables
 from clientela.operators.skew import HOT_KEY_ROWS_SETTING
@@ -41,13 +40,6 @@ def test_silver_shuffles_each_table_once(spark, sample_dir, plan_of, hot_key_row
     assert "codigo_interno" not in plan
 
 
-def test_only_a_file_with_huge_row_groups_is_dealt_out(spark, sample_dir, plan_of, monkeypatch):
-    assert "Exchange" not in plan_of(line_table(spark, sample_dir, CUSTOMERS))
-    monkeypatch.setattr(inputs, "_MIN_ROWS_PER_TASK", 100)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
-    assert "RoundRobinPartitioning(4)" in plan_of(line_table(spark, sample_dir, CUSTOMERS))
-
-
 def test_fanout_is_counted_without_a_join(spark, sample_dir, plan_of):
     plan = plan_of(join_fanout_keys(spark, sample_dir))
     assert "Join" not in plan
