@@ -9,18 +9,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clientela.feeds import FEEDS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for feed in FEEDS:
-            for name in (feed.name, feed.lines_table):
-                path = Path(data_dir, f"{name}.parquet")
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
