@@ -87,7 +87,8 @@ def search_cells(
     cell = len(shards) * blocks, "shard", "block"
     in_range = candidates.where(F.col("shard").between(shards[0], shards[-1]))
     left = in_range.withColumn("block", each(range(blocks))).repartition(*cell)
-    right = queries.withColumn("shard", each(shards)).repartition(*cell)
+    # Both sides come from one table, and a cogroup needs them to have columns of their own.
+    right = queries.toDF(*queries.columns).withColumn("shard", each(shards)).repartition(*cell)
     return (
         left.groupBy("shard", "block")
         .cogroup(right.groupBy("shard", "block"))
