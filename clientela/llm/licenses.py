@@ -103,7 +103,7 @@ def align(template: Sequence[bytes], words: Sequence[bytes], low: int, high: int
     A diagonal is a word's place in the text minus that of its partner in the template.
     """
     band = high - low + 1
-    scores, best = [[0] * (band + 1)], (0, 0, 0)
+    scores, best = [[0] * (band + 1)], (0, -1, 0)
     for row, expected in enumerate(template):
         above, current = scores[-1], [0] * (band + 1)
         for cell in range(max(0, -row - low), min(band, len(words) - row - low)):
