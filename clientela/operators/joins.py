@@ -10,6 +10,7 @@ other key has a single cell. All inputs are then shuffled once, by cell.
 """
 
 import math
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from clientela.operators.frames import small_frame
-from clientela.operators.skew import HotKey, hot_key_rows, hot_keys
+from clientela.operators.skew import HotKey, hot_key_rows, hot_keys, shuffle_partitions
 
 _CELLS_PER_PARTITION = 4
 _CELL = "_cell"
@@ -82,7 +83,7 @@ def _join(
     joined = _in_cells(base, key, grids, axes, 0)
     if can_multiply:
         # A fixed partition count keeps cells apart even when their input is small in bytes.
-        joined = joined.repartition(_shuffle_partitions(spark), _CELL)
+        joined = joined.repartition(shuffle_partitions(spark), _CELL)
     for side, other in enumerate(others, start=1):
         cells = _in_cells(other, key, grids, axes, side).drop(key, *axes)
         partners = cells.withColumnRenamed(_CELL, "_partner")
@@ -94,15 +95,18 @@ def _join(
     return joined.drop(_CELL, *axes)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _bytes(size: str) -> float:
+    """The number of bytes in a size as Spark writes it, such as '256k', '1.5 GiB' or '-1'."""
+    number, unit = re.match(r"\s*(-?[\d.]+(?:e\+\d+)?)\s*([kmgtpe]?)", size.lower()).groups()
+    return float(number) * 1024 ** ("kmgtpe".index(unit) + 1 if unit else 0)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    before_coalescing = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(spark.conf.get(before_coalescing, None) or usual)
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the table's size is within the session's threshold."""
+    spark = table.sparkSession
+    [(plan,)] = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).collect()
+    size = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)[1]
+    return _bytes(size) <= _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def _grids(
@@ -110,7 +114,7 @@ def _grids(
 ) -> DataFrame:
     """One row per hot key, with the number of slices on each axis."""
     rows_per_cell = hot_key_rows(spark)
-    max_cells = _shuffle_partitions(spark) * _CELLS_PER_PARTITION
+    max_cells = shuffle_partitions(spark) * _CELLS_PER_PARTITION
     rows = [(key, *_slices(counts, rows_per_cell, max_cells)) for key, counts in hot]
     fields = [StructField("_hot_key", key_type), *(StructField(a, IntegerType()) for a in axes)]
     return small_frame(spark, rows, StructType(fields))

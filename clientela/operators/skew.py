@@ -1,14 +1,15 @@
 """Finding the keys that are too heavy for one task.
 
-Weights are estimated from a sample of the key column. They only decide how work is split: every
-row is still processed, and a wrong estimate cannot change a result.
+Where several inputs multiply, their keys are counted exactly: a few dozen rows in one input can
+make a key heavy, and no sample sees those. Where one input is looked up in a table, a hot key has
+so many rows that a sample finds it. Either way the counts only decide how work is split.
 """
 
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientela.operators.frames import stack
@@ -16,14 +17,16 @@ from clientela.operators.frames import stack
 # A key is hot when it gives more rows than this session setting allows for one piece of work.
 HOT_KEY_ROWS_SETTING = "spark.clientela.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-# Bounds the broadcast list of hot keys. A key that misses it gives under 1/10,000 of all rows.
+# The list of hot keys is broadcast. It has room for this many, or for ten per shuffle partition if
+# that is more. So a key that misses it gives under a tenth of an average task's rows.
 MAX_HOT_KEYS = 10_000
-# How often the sample is expected to meet a key that is just hot.
+HOT_KEYS_PER_PARTITION = 10
+# How often the sample of a single input is expected to meet a key that is just hot.
 _SIGHTINGS = 1_000
 
 
 class HotKey(NamedTuple):
-    """A key's value, and its estimated number of rows in each input."""
+    """A key's value, and its number of rows in each input, or 1 where it has none."""
 
     value: object
     rows: list[float]
@@ -34,29 +37,35 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle, before adaptive execution merges any."""
+    before_coalescing = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(before_coalescing, None) or usual)
+
+
 def hot_keys(inputs: Sequence[DataFrame], key: str) -> list[HotKey]:
     """The keys that give too many rows when the other inputs are left-joined to the first.
 
-    An estimate above 1 proves that the input has the key. Null is a key of the first input only.
+    A count above 1 proves that the input has the key. Null is a key of the first input only.
     """
-    limit = hot_key_rows(inputs[0].sparkSession)
-    share = min(1.0, _SIGHTINGS / limit)
+    spark = inputs[0].sparkSession
+    limit, keys, share = hot_key_rows(spark), [rows.select(key) for rows in inputs], 1.0
+    if len(keys) == 1 and limit > _SIGHTINGS:
+        share = _SIGHTINGS / limit
+        keys = [keys[0].sample(share, seed=0)]
 
-    def estimate(side: int) -> Column:
-        # One sighting is discounted, or every key that was met at all would look heavy.
-        return F.greatest(F.count_if(F.col("side") == side) - 1, F.lit(0)) / share + 1
-
-    sightings = stack(
-        rows.select(key).sample(share, seed=side).withColumn("side", F.lit(side))
-        for side, rows in enumerate(inputs)
-    )
-    estimates = [estimate(side) for side in range(len(inputs))]
+    sightings = stack(rows.withColumn("side", F.lit(side)) for side, rows in enumerate(keys))
+    counts = [
+        F.greatest(F.count_if(F.col("side") == side) / share, F.lit(1.0))
+        for side in range(len(keys))
+    ]
     heaviest = (
         sightings.where(F.col(key).isNotNull() | (F.col("side") == 0))
         .groupBy(key)
-        .agg(F.array(estimates).alias("rows"), math.prod(estimates).alias("joined"))
+        .agg(F.array(counts).alias("rows"), math.prod(counts).alias("joined"))
         .where(F.col("joined") > limit)
         .orderBy(F.desc("joined"))
-        .limit(MAX_HOT_KEYS)
+        .limit(max(MAX_HOT_KEYS, HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)))
     )
     return [HotKey(found[key], found["rows"]) for found in heaviest.toArrow().to_pylist()]

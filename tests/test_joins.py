@@ -60,6 +60,7 @@ def test_lookup_by_several_columns_on_either_side_of_the_threshold(spark, inputs
 
 def test_hot_keys_beyond_the_list_are_still_joined(inputs, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(skew, "HOT_KEYS_PER_PARTITION", 0)
     base, other, _ = inputs
     assert skew.hot_keys([base, other], "key") == [(1, [9, 7])]
     assert_same_table(left_join(base, [other], "key"), base.join(other, "key", "left"))
@@ -77,6 +78,34 @@ def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, hot_side, hot_
         assert per_task.agg(F.max("count")).first()[0] < 25_000
 
 
+def repeated_keys(spark, keys, counts):
+    key = (F.col("id") % keys).cast("int").alias("key")
+    return [
+        spark.range(keys * count).select(key, F.col("id").alias(f"value_{side}"))
+        for side, count in enumerate(counts)
+    ]
+
+
+def test_every_key_that_multiplies_is_found(spark):
+    found = skew.hot_keys(repeated_keys(spark, 100, (40, 40, 20_000)), "key")
+    assert sorted(found) == [(key, [40, 40, 20_000]) for key in range(100)]
+
+
+def test_no_task_gets_most_of_a_key_that_multiplies(spark):
+    base, *others = repeated_keys(spark, 1, (40, 40, 1_000))
+    per_task = left_join(base, others, "key").groupBy(F.spark_partition_id()).count()
+    total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert total == 1_600_000
+    assert most < total / 3
+
+
+@pytest.mark.parametrize(("threshold", "is_hinted"), [("7k", False), ("8KB", True), (-1, False)])
+def test_a_lookup_is_broadcast_only_within_the_threshold(spark, capsys, threshold, is_hinted):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        look_up(spark.range(9), spark.range(1_000), "id").explain(extended=True)
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_hinted
+
+
 def test_losing_all_shuffle_output_halfway_loses_and_doubles_no_row(spark, inputs):
     base, other, _ = inputs
     context, tasks = spark.sparkContext, left_join(base, [other], "key").rdd
