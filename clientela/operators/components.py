@@ -58,20 +58,30 @@ def _merge_nodes(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     return _simple(edges)
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For integer edges (a, b): every linked node with its component's lowest node and size.
+def component_labels(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For integer edges (a, b): every linked ``node``, with one of its component as ``label``.
 
-    Each step is stored, which keeps plans short and survives lost executors.
+    Each step is stored, which keeps plans short and survives lost executors. Once the remaining
+    edges make a single share, its components are final.
     """
     edges, steps = materialize(_simple(edges)), []
     while tasks := math.ceil(edges.count() / edges_per_task):
-        steps.append(materialize(_representatives(edges.repartition(tasks, "a", "b"), len(steps))))
+        shares = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+        steps.append(materialize(_representatives(shares, len(steps))))
+        if tasks == 1:
+            break
         edges = materialize(_merge_nodes(edges, steps[-1]))
 
     labels = steps.pop() if steps else edges.toDF("node", "label")
     for earlier in reversed(steps):
         merged = look_up(earlier, labels.toDF("label", "final"), "label")
         labels = materialize(merged.select("node", F.coalesce("final", "label").alias("label")))
+    return labels
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For integer edges (a, b): every linked node with its component's lowest node and size."""
+    labels = component_labels(edges, edges_per_task)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
