@@ -3,8 +3,11 @@
 Two edits can touch at most two of a text's three segments, so near texts share one (Li, Deng, Wang
 and Feng, "Pass-Join", VLDB 2011). A crowded block is therefore split into buckets by segment. The
 texts of a bucket stay near once the shared segment is cut out, so a bucket that is still crowded
-is split again by what remains. No pair is lost, and distances are only computed where one side of
-a bucket has at most ``BUCKET_ROWS`` rows.
+is split again by what remains. No pair is lost.
+
+Splitting multiplies rows, so it must pay. What all texts of a bucket begin and end with is cut off
+first, and a bucket that a split has not shrunk must be several times larger to be split again.
+Otherwise its texts are compared by a join that spreads them over tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,8 @@ from clientela.sources.scratch import materialize
 MAX_EDITS = 2
 # Up to this many partners, comparing a text with each is cheaper than splitting their bucket.
 BUCKET_ROWS = 64
+# A split that does not halve a bucket's pairs raises that number by what it multiplies rows by.
+_STALL_PENALTY = 4
 
 # By how much longer the other text is: each segment with the shifts at which it can reappear there.
 _PROBES = {
@@ -120,18 +125,42 @@ def _bucket_members(texts: DataFrame, bucket_rows: int) -> DataFrame:
         F.xxhash64("block").alias("bucket"),
         F.col("text").alias("rest"),
         F.explode(F.lit([None, *_PROBES])).alias("gap"),
+        F.lit(float(bucket_rows)).alias("limit"),
+        F.lit(None).cast("double").alias("pairs"),
     )
-    is_shorter = F.col("gap").isNull()
-    smaller_side = F.least(F.count_if(is_shorter), F.count("gap"))
-    # With fewer than three characters left to differ in, the shorter texts all match anyway.
-    can_split = F.max(F.when(is_shorter, F.length("rest"))) >= len(_SEGMENTS)
-    is_crowded = (smaller_side > bucket_rows) & can_split
-
     members = []
-    while rows is not None:
-        settled, rows = _part_crowded(materialize(_split_buckets(rows)), "bucket", is_crowded)
-        members.append(settled)
-    return stack(members)
+    while not (crowded := materialize(_crowded_buckets(rows := materialize(rows)))).isEmpty():
+        members.append(look_up(rows, crowded, "bucket", "left_anti"))
+        inside = look_up(rows.drop("limit", "pairs"), crowded, "bucket", "inner")
+        differing = F.length("rest") - F.col("prefix") - F.col("suffix")
+        trimmed = inside.withColumn("rest", F.substring("rest", F.col("prefix") + 1, differing))
+        rows = _split_buckets(trimmed)
+    return stack([*members, rows])
+
+
+def _shared_start(text: Column) -> Column:
+    """How many characters all texts of a group begin with: as many as its first and last share."""
+    alike = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), Column.eqNullSafe)
+    return (F.array_position(F.array_append(alike, False), False) - 1).cast("int")
+
+
+def _crowded_buckets(rows: DataFrame) -> DataFrame:
+    """The buckets worth splitting, with the ``prefix`` and ``suffix`` that all their rests share."""
+    rest, shorter, longer = F.col("rest"), F.count_if(F.isnull("gap")), F.count("gap")
+    pairs, shortest = shorter.cast("double") * longer, F.min(F.length(rest))
+    limit = F.max("limit") * F.when(pairs > F.max("pairs") / 2, _STALL_PENALTY).otherwise(1)
+    prefix = F.least(_shared_start(rest), shortest)
+    suffix = F.least(_shared_start(F.reverse(rest)), shortest - prefix)
+    # With fewer than three characters left to differ in, the shorter texts all match anyway.
+    can_split = F.max(F.when(F.isnull("gap"), F.length(rest))) - prefix - suffix >= len(_SEGMENTS)
+    measured = rows.groupBy("bucket").agg(
+        ((F.least(shorter, longer) > limit) & can_split).alias("is_crowded"),
+        limit.alias("limit"),
+        pairs.alias("pairs"),
+        prefix.alias("prefix"),
+        suffix.alias("suffix"),
+    )
+    return measured.where("is_crowded")
 
 
 def _split_buckets(rows: DataFrame) -> DataFrame:
@@ -159,5 +188,7 @@ def _split_buckets(rows: DataFrame) -> DataFrame:
             F.xxhash64("bucket", length, segment, shared).alias("bucket"),
             F.overlay(rest, F.lit(""), start + 1, end - start).alias("rest"),
             "gap",
+            "limit",
+            "pairs",
         )
     )

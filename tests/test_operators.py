@@ -8,13 +8,15 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from clientela.operators import similarity
 from clientela.operators.components import connected_components
 from clientela.operators.frames import small_frame
 from clientela.operators.ordered import Ordering, first_per_group, last_per_group
 from clientela.operators.parallel import for_each
 from clientela.operators.quantiles import exact_quantiles
 from clientela.operators.similarity import near_pairs
-from tests.compare import assert_rows
+from clientela.sources.scratch import materialize
+from tests.compare import assert_rows, rows_of
 
 
 def test_first_and_last_per_group(spark):
@@ -103,6 +105,25 @@ def test_near_pairs_are_complete_however_crowded_the_block(spark, bucket_rows):
     assert_rows(near_pairs(frame, bucket_rows), [(*ids, d) for ids, d in expected.items()])
 
 
+@pytest.mark.parametrize("shape", ["{varied}{0}{1}", "{same}{0}{1}", "{0}{same}{1}"])
+def test_texts_with_a_long_shared_part_do_not_multiply(spark, monkeypatch, shape):
+    draw, stored = random.Random(5), []
+    shared = {"varied": "".join(draw.choices("abcdefg ", k=210)), "same": "a" * 100}
+    ends = [["".join(draw.choices("abcd", k=3)) for _ in "ab"] for _ in range(200)]
+    entries = [(n, "x", shape.format(*own, **shared)) for n, own in enumerate(ends)]
+    frame = small_frame(spark, entries, "id int, block string, text string")
+
+    def counted(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(similarity, "materialize", counted)
+    everything = frame.join(frame.toDF("id_b", "block", "other"), "block").where("id < id_b")
+    expected = everything.selectExpr("id", "id_b", "levenshtein(text, other) AS d").where("d <= 2")
+    assert_rows(near_pairs(frame), rows_of(expected))
+    assert sum(rows.count() for rows in stored) < 25 * len(entries) + expected.count()
+
+
 def test_side_by_side_jobs_all_finish_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
