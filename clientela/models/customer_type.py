@@ -1,97 +1,117 @@
-"""Predicting a missing customer type with naive Bayes.
+"""Predicting a missing customer type, for any number of types.
 
-Each type gets a histogram of log purchases, one of log minutes and one of diets, so nothing is
-assumed about their shapes. An input that a row lacks drops out of its score. Fitting takes one
-pass, in which a repeated record counts once, so that a re-sent file cannot bend the model.
+The first guess is the type whose mean of log purchases is nearest. The rows with one guess are then
+cut into ever finer cells by minutes, purchases and diet, in steps that follow that type's own
+spread. A cell changes the guess to its most common type only if its training rows favour that type
+by more than chance would. So the model improves on the simple rule where the data show a way, and
+keeps it elsewhere. It is a few stored tables that are joined to the rows.
+
+A repeated record counts once, so that a re-sent file cannot bend the model.
 """
 
 import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.feeds import KEY
-from clientela.models.features import profile_features, with_role
-
-# The model's size: it chooses among the most common types, with histograms of a fixed length.
-MAX_TYPES = 32
-_BINS = 272
-# Logarithms from -5 to 29, which cover every amount, in bins of an eighth.
-_LOWEST_LOG = -5
-_BINS_PER_LOG = 8
-
-_DIET = "diet_bin"
-# Per input, how many imagined rows that look like all types together each type starts from.
-_PRIOR_ROWS = {"amount_bin": 2, "minutes_bin": 2, _DIET: 50}
-
-
-def _with_bins(rows: DataFrame) -> DataFrame:
-    def bin_of(logarithm: str) -> Column:
-        return F.floor((F.col(logarithm) - _LOWEST_LOG) * _BINS_PER_LOG).cast("int")
-
-    bins = (bin_of("log_amount"), bin_of("log_minutes"), F.pmod(F.hash("diet"), F.lit(_BINS)))
-    return rows.withColumns(dict(zip(_PRIOR_ROWS, bins)))
-
-
-def _histograms(train: DataFrame) -> list[Row]:
-    """Per type: its ``rows``, and its ``cells`` of input, bin and count."""
-    records = train.select(KEY, "known_type", *_PRIOR_ROWS).distinct()
-    binned = records.unpivot("known_type", list(_PRIOR_ROWS), "input", "bin").dropna()
-    return (
-        binned.groupBy(binned.columns)
-        .count()
-        .groupBy("known_type")
-        .agg(
-            F.sum(F.when(F.col("input") == _DIET, F.col("count"))).alias("rows"),
-            F.collect_list(F.struct("input", "bin", "count")).alias("cells"),
-        )
-        .orderBy(F.desc("rows"), "known_type")
-        .take(MAX_TYPES)
+from clientela.models.features import exact_sum, is_significant, profile_features, with_role
+from clientela.operators.frames import stack
+from clientela.operators.joins import look_up
+from clientela.operators.ordered import Ordering
+from clientela.sources.scratch import materialize
+
+_MEASURES = ("log_amount", "log_minutes")
+# Per level: cells per standard deviation of each measure, and whether diets are told apart.
+_LEVELS = ((0, 0, False), (0.5, 0.5, False), (1, 1, False), (4, 2, False), (1, 1, True))
+_BLOCKS_PER_LOG = 1_024
+
+
+def _type_statistics(records: DataFrame) -> DataFrame:
+    """Per type, as the struct ``guess``: the mean and spread of each measure, and its name."""
+
+    def moments(name: str) -> Column:
+        value = F.col(name)
+        mean, square = (F.try_divide(exact_sum(v), F.count(name)) for v in (value, value * value))
+        spread = F.sqrt(F.greatest(square - mean * mean, F.lit(1e-10)))
+        return F.struct(mean.alias("mean"), spread.alias("spread")).alias(name)
+
+    guess = F.struct(*map(moments, _MEASURES), "known_type").alias("guess")
+    return records.groupBy("known_type").agg(guess, F.count("*").alias("records"))
+
+
+def _along(column: str, *ties: str) -> Ordering:
+    return Ordering((), [column, *ties], F.floor(F.col(column) * _BLOCKS_PER_LOG))
+
+
+def _nearest_types(amounts: DataFrame, types: DataFrame) -> DataFrame:
+    """For each ``log_amount``, the ``guess`` with the nearest mean.
+
+    A type's reach begins halfway from the mean before its own. Amounts are sorted in among those
+    borders, and take the last type that they have passed.
+    """
+    means = types.groupBy(F.col("guess.log_amount.mean").alias("mean")).agg(
+        F.max_by("guess", F.struct("records", "known_type")).alias("guess")
+    )
+    spaced = _along("mean").with_previous(means.dropna(), F.col("mean"), "before")
+    border = F.coalesce((F.col("before") + F.col("mean")) / 2, F.lit(-math.inf))
+    borders = spaced.select(border.alias("log_amount"), "guess", F.lit(False).alias("asks"))
+    line = materialize(stack([borders, amounts.withColumn("asks", F.lit(True))]))
+    passed = _along("log_amount", "asks").with_highest_so_far(line, F.col("guess"), "nearest")
+    return passed.where("asks").select("log_amount", F.col("nearest").alias("guess"))
+
+
+def _cells() -> list[Column]:
+    """A row's cell on each level. A missing measure has a cell of its own."""
+
+    def step(name: str, per_deviation: float) -> Column:
+        distance = F.col(name) - F.zeroifnull(f"guess.{name}.mean")
+        return F.floor(distance / F.col(f"guess.{name}.spread") * per_deviation)
+
+    cells = []
+    for level, (*resolutions, by_diet) in enumerate(_LEVELS):
+        steps = list(map(step, _MEASURES, resolutions))
+        parts = ["guess.known_type", *steps, *map(F.isnull, steps), *["diet"] * by_diet]
+        cells.append(F.xxhash64(*parts).alias(f"cell_{level}"))
+    return cells
+
+
+def _changes(counts: DataFrame, cell: str) -> DataFrame:
+    """The cells whose most common type is significantly more often right than the present guess."""
+    is_right = F.col("known_type") == F.col("predicted_type")
+    votes = counts.groupBy(cell, "known_type").agg(
+        F.sum("count").alias("votes"), F.sum(F.col("count") * is_right.cast("int")).alias("right")
+    )
+    cells = votes.groupBy(cell).agg(
+        F.max(F.struct("votes", "right", "known_type")).alias("best"), F.sum("right").alias("right")
     )
+    won, lost = F.col("best.votes") - F.col("best.right"), F.col("right") - F.col("best.right")
+    better = cells.where(is_significant(won - lost, won + lost))
+    return better.select(cell, F.col("best.known_type").alias("changed_type"))
 
 
-def _log_likelihoods(types: list[Row], name: str) -> list[Column]:
-    """Per type, the log-probability of a row's bin of one input; zero where the row has none."""
-    counts = np.zeros((len(types), _BINS))
-    for at, histograms in enumerate(types):
-        for cell_input, cell_bin, count in histograms.cells:
-            if cell_input == name:
-                counts[at, cell_bin] = count
-    if name != _DIET:
-        # A measure also speaks for the bins near its own, the less the further they are.
-        distances = abs(np.subtract.outer(range(_BINS), range(_BINS)))
-        counts = counts @ 0.4**distances
-    overall = counts.sum(axis=0) + 1e-9
-    counts += _PRIOR_ROWS[name] * overall / overall.sum()
-    logs = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return [F.zeroifnull(_constants(per_bin)[F.col(name)]) for per_bin in logs]
-
-
-def _constants(values: np.ndarray) -> Column:
-    """An array literal, sent as one text rather than number by number."""
-    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<double>")
-
-
-def _likeliest_type(types: list[Row]) -> Column:
-    if not types:
-        return F.lit(None).cast("string")
-    evidence = zip(*(_log_likelihoods(types, name) for name in _PRIOR_ROWS))
-    options = [
-        F.struct(
-            sum(scores, math.log(histograms.rows)).alias("score"),
-            F.lit(histograms.known_type).alias("type"),
-        )
-        for histograms, scores in zip(types, evidence)
-    ]
-    return F.array_max(F.array(options))["type"]
+def _changed(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    joined = look_up(rows, changes, changes.columns[0])
+    revised = joined.withColumn("predicted_type", F.coalesce("changed_type", "predicted_type"))
+    return revised.drop("changed_type")
 
 
 def predict_types(profiles: DataFrame) -> DataFrame:
     """Per profile with a key: its known type, its role and the type learned from training rows."""
-    rows = _with_bins(profile_features(profiles, "known_type"))
-    predicted = _likeliest_type(_histograms(with_role(rows, "train")))
-    return rows.select(KEY, "known_type", "row_role", predicted.alias("predicted_type"))
+    rows, shown = materialize(profile_features(profiles, "known_type")), [KEY, "known_type", "row_role"]
+    types = materialize(_type_statistics(with_role(rows, "train").distinct()))
+    commonest = types.agg(F.max_by("known_type", F.struct("records", "known_type"))).first()[0]
+    nearest = materialize(_nearest_types(rows.select("log_amount").dropna().distinct(), types))
+    first_guess = F.coalesce("guess.known_type", F.lit(commonest)).alias("predicted_type")
+    rows = look_up(rows, nearest, "log_amount").select(*rows.columns, first_guess, *_cells())
+
+    cells = rows.columns[-len(_LEVELS) :]
+    records = with_role(rows, "train").distinct()
+    counts = materialize(records.groupBy("known_type", "predicted_type", *cells).count())
+    for cell in cells:
+        changes = materialize(_changes(counts, cell))
+        counts, rows = _changed(counts, changes), _changed(rows, changes)
+    return rows.select(*shown, "predicted_type")
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

@@ -1,6 +1,6 @@
 """The inputs that both imputation models share, and their split into training and test rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.feeds import KEY, PROFILES, with_key
@@ -9,6 +9,8 @@ from clientela.functions.text import empty_as_null, lower_cased
 
 # One key in this many is held out. Splitting by key keeps a customer's repeats on one side.
 _HOLD_OUT_EVERY = 5
+# A gain on the training rows is believed if it exceeds this many standard errors.
+_STANDARD_ERRORS = 1.7
 
 
 def profile_features(profiles: DataFrame, target: str) -> DataFrame:
@@ -34,3 +36,14 @@ def profile_features(profiles: DataFrame, target: str) -> DataFrame:
 def with_role(rows: DataFrame, role: str) -> DataFrame:
     """The rows that play one role."""
     return rows.where(F.col("row_role") == role)
+
+
+def exact_sum(value: Column) -> Column:
+    """A sum in fixed point, so that the same rows give the same model in any order."""
+    units = F.floor(value * 1e12 + 0.5).cast("decimal(18,0)")
+    return F.coalesce(F.sum(units).cast("double"), F.lit(0.0)) / 1e12
+
+
+def is_significant(gain: Column, squared_gains: Column) -> Column:
+    """Whether the rows' summed gain, given the sum of their squares, is more than chance."""
+    return gain > _STANDARD_ERRORS * F.sqrt(squared_gains)

@@ -1,8 +1,9 @@
 """Predicting missing average purchases from the rest of the profile.
 
 The prediction starts from the median of the customer's type, which outliers cannot move. On the
-logarithmic scale it is then corrected for the diet, and by a slope for the time in the shop. Both
-corrections shrink towards zero where few rows support them.
+logarithmic scale it is then corrected per type and diet: by a slope for the time in the shop, and by
+the median of what is left. A correction is kept only where it lowers the absolute error of the
+distinct training records by more than chance would.
 """
 
 from fractions import Fraction
@@ -11,16 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.feeds import KEY
-from clientela.models.features import profile_features, with_role
+from clientela.models.features import exact_sum, is_significant, profile_features, with_role
 from clientela.operators.joins import look_up
 from clientela.operators.quantiles import exact_quantiles
 from clientela.sources.scratch import materialize
 
-# A correction starts from this many imagined rows that need none.
+# A slope starts from this many imagined rows that need none.
 _PRIOR_ROWS = 50
-# No single row pulls a correction further than this, in logarithms.
+# No single row pulls a slope further than this, in logarithms.
 _MAX_PULL = 1.5
-_CELL = ["group", "diet"]
 _EVERYONE = "*"
 
 
@@ -30,25 +30,38 @@ def _medians(train: DataFrame) -> DataFrame:
     return exact_quantiles(twice, "group", "known_amount", {"median": Fraction(1, 2)})
 
 
-def _exact_sum(value: Column) -> Column:
-    """A sum in fixed point, so that the same rows give the same model in any order."""
-    millionths = F.floor(value * 1e6 + 0.5).cast("decimal(18,0)")
-    return F.coalesce(F.sum(millionths).cast("double"), F.lit(0.0)) / 1e6
+def _residual() -> Column:
+    return F.col("log_amount") - F.log("median")
 
 
-def _corrections(train: DataFrame) -> DataFrame:
-    """Per type and diet, a ridge regression of the distance from the median on log minutes."""
-    distance = F.col("log_amount") - F.log("median")
-    residual = F.greatest(F.lit(-_MAX_PULL), F.least(F.lit(_MAX_PULL), distance))
+def _by_minutes() -> Column:
+    return F.zeroifnull(F.col("slope") * (F.col("log_minutes") - F.col("centre")))
+
+
+def _slopes(train: DataFrame) -> DataFrame:
+    """Per cell, a ridge regression of the distance from the median on log minutes."""
+    residual = F.greatest(F.lit(-_MAX_PULL), F.least(F.lit(_MAX_PULL), _residual()))
     minutes, timed = F.col("log_minutes"), F.count("log_minutes")
-    centre = _exact_sum(minutes) / F.greatest(timed, F.lit(1))
-    scatter = _exact_sum(minutes * minutes) - timed * centre * centre
-    timed_residual = _exact_sum(F.when(minutes.isNotNull(), residual))
-    covariation = _exact_sum(minutes * residual) - centre * timed_residual
-    return train.groupBy(_CELL).agg(
-        (_exact_sum(residual) / (F.count("*") + _PRIOR_ROWS)).alias("shift"),
-        (covariation / (scatter + _PRIOR_ROWS)).alias("slope"),
-        centre.alias("centre"),
+    centre = exact_sum(minutes) / F.greatest(timed, F.lit(1))
+    scatter = exact_sum(minutes * minutes) - timed * centre * centre
+    timed_residual = exact_sum(F.when(minutes.isNotNull(), residual))
+    covariation = exact_sum(minutes * residual) - centre * timed_residual
+    return train.groupBy("cell").agg(
+        (covariation / (scatter + _PRIOR_ROWS)).alias("slope"), centre.alias("centre")
+    )
+
+
+def _corrections(train: DataFrame) -> DataFrame:
+    """``slope``, ``centre`` and ``shift`` of the cells that they help."""
+    sloped = materialize(look_up(train, materialize(_slopes(train)), "cell"))
+    left_over = sloped.withColumn("left_over", _residual() - _by_minutes())
+    shifts = materialize(exact_quantiles(left_over, "cell", "left_over", {"shift": Fraction(1, 2)}))
+    gain = F.abs(_residual()) - F.abs(F.col("left_over") - F.col("shift"))
+    return (
+        look_up(left_over, shifts, "cell")
+        .groupBy("cell", "slope", "centre", "shift")
+        .agg(is_significant(exact_sum(gain), exact_sum(gain * gain)).alias("helps"))
+        .where("helps")
     )
 
 
@@ -57,18 +70,19 @@ def predict_purchases(profiles: DataFrame) -> DataFrame:
 
     The model is two stored tables that are joined to the rows, so it may have any number of types.
     """
-    rows = profile_features(profiles, "known_amount").withColumn(
-        "group", F.concat_ws(":", F.lit("type"), "known_type")
+    rows = (
+        profile_features(profiles, "known_amount")
+        .withColumn("group", F.concat_ws(":", F.lit("type"), "known_type"))
+        .withColumn("cell", F.struct("group", "diet"))
     )
     medians = materialize(_medians(with_role(rows, "train")))
     overall = medians.where(F.col("group") == _EVERYONE).first()
     based = look_up(rows, medians, "group")
-    corrected = look_up(based, materialize(_corrections(with_role(based, "train"))), _CELL)
+    corrections = materialize(_corrections(with_role(based, "train").distinct()))
 
     median = F.coalesce("median", F.lit(overall and overall.median)).cast("double")
-    by_minutes = F.col("slope") * (F.col("log_minutes") - F.col("centre"))
-    factor = F.exp(F.zeroifnull("shift") + F.zeroifnull(by_minutes))
-    return corrected.select(
+    factor = F.exp(F.zeroifnull("shift") + _by_minutes())
+    return look_up(based, corrections, "cell").select(
         KEY, "known_amount", "row_role", (median * factor).alias("predicted_amount")
     )
 

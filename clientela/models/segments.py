@@ -18,7 +18,6 @@ _FEATURES = {"mean_purchases": "promedio_compras", "mean_minutes": "tiempo_perma
 _CELLS_PER_DEVIATION = 16
 _BORDER_CELL = 8 * _CELLS_PER_DEVIATION
 _STARTS = 8
-_MAX_STEPS = 100
 # Refinement ends when a step lowers the squared distances by less than this share.
 _TOLERANCE = 1e-4
 
@@ -53,16 +52,16 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _settle(
     points: np.ndarray, weights: np.ndarray, labels: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """Weighted k-means from a first assignment: its cost and centres."""
-    for _ in range(_MAX_STEPS):
+    """Weighted k-means from a first assignment until its cost stops falling: cost and centres."""
+    cost = np.inf
+    while True:
         mass = np.bincount(labels, weights)
         sums = np.column_stack([np.bincount(labels, weights * axis) for axis in points.T])
         centres = sums[mass > 0] / mass[mass > 0, None]
         distances = _squared_distances(points, centres)
-        labels, before = distances.argmin(axis=1), labels
-        if np.array_equal(labels, before):
-            break
-    return round(weights @ distances.min(axis=1), 6), centres
+        labels, before, cost = distances.argmin(axis=1), cost, weights @ distances.min(axis=1)
+        if cost >= before:
+            return round(cost, 6), centres
 
 
 def _grid_centres(grid: np.ndarray, count: int) -> np.ndarray:
@@ -91,8 +90,11 @@ def _nearest(centres: list[tuple[float, float]]) -> Column:
 
 
 def _refine(points: DataFrame, centres: list, count: int) -> list[tuple[float, float]]:
-    """K-means steps on all customers. While a segment is lacking, the farthest one founds it."""
-    for _ in range(_MAX_STEPS):
+    """K-means steps on all customers. While a segment is lacking, the farthest one founds it.
+
+    Every step lowers the cost, so the loop ends, and it ends only at converged centres.
+    """
+    while True:
         cost = F.col("nearest.cost")
         segments = (
             points.withColumn("nearest", _nearest(centres))
@@ -114,7 +116,6 @@ def _refine(points: DataFrame, centres: list, count: int) -> list[tuple[float, f
             centres = sorted(tuple(segment.mean) for segment in segments)
         else:
             return [centres[s.segment] for s in sorted(segments, key=lambda s: tuple(s.mean))]
-    return centres
 
 
 def segment_customers(profiles: DataFrame, count: int = 5) -> DataFrame:

@@ -55,6 +55,14 @@ class Ordering:
         first = F.min_by(value, F.struct(*self.order))
         return self._scan(rows, name, value, lambda c, w: F.lead(c).over(w), first, F.coalesce)
 
+    def with_highest_so_far(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the highest non-null ``value`` among the group's earlier rows."""
+
+        def before(column: Column, window: WindowSpec) -> Column:
+            return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        return self._scan(rows, name, value, before, F.max(value), F.greatest)
+
     def _scan(
         self,
         rows: DataFrame,

@@ -44,15 +44,57 @@ def train_and_test(shoppers):
     return shoppers[shoppers.code % 5 != 0], shoppers[shoppers.code % 5 == 0]
 
 
-def test_types_beat_the_nearest_mean_of_purchases(spark, shoppers):
+def shoppers_of(types, amounts):
+    """Made-up profiles in which minutes and diet say nothing."""
+    draw, size = np.random.default_rng(2), len(types)
+    columns = {"code": range(size), "type": types, "amount": np.round(amounts, 2)}
+    return pd.DataFrame(columns | {"diet": draw.choice(3, size), "minutes": draw.integers(5, 90, size)})
+
+
+def accuracy_of_the_nearest_mean(shoppers):
     train, test = train_and_test(shoppers)
     means = np.log(train.amount).groupby(train.type).mean()
     nearest = np.log(test.amount).map(lambda amount: (means - amount).abs().idxmin())
+    return (nearest == test.type).mean()
+
+
+def error_of_the_median(shoppers):
+    train, test = train_and_test(shoppers)
+    return np.log(test.type.map(train.groupby("type").amount.median()) / test.amount).abs().mean()
+
+
+def test_types_beat_the_nearest_mean_of_purchases(spark, shoppers):
     predictions = predict_types(profiles(spark, shoppers))
-    assert held_out_accuracy(predictions) > (nearest == test.type).mean()
+    assert held_out_accuracy(predictions) > accuracy_of_the_nearest_mean(shoppers)
     assert_rows(predictions.select("predicted_type").distinct(), "abcd")
 
 
+@pytest.mark.parametrize(
+    ("count", "step", "noise"), [(2, 0.049, 0.001), (40, 0.3, 0.03), (500, 0.03, 0.01)]
+)
+def test_close_and_numerous_types_are_told_apart_as_well_as_by_their_means(spark, count, step, noise):
+    draw = np.random.default_rng(count)
+    types = draw.integers(count, size=6_000)
+    shoppers = shoppers_of(types, 1_000 * np.exp(draw.normal(types * step, noise)))
+    accuracy = held_out_accuracy(predict_types(profiles(spark, shoppers)))
+    assert accuracy >= accuracy_of_the_nearest_mean(shoppers) - 0.01
+
+
+@pytest.mark.parametrize(("high_share", "noise"), [(0.2, 0), (0.45, 0.1)])
+def test_skewed_and_two_peaked_amounts_are_as_close_as_the_median(spark, high_share, noise):
+    draw = np.random.default_rng(3)
+    amounts = np.where(draw.random(4_000) < high_share, 400, 100) * draw.lognormal(0, noise, 4_000)
+    shoppers = shoppers_of(draw.integers(3, size=4_000), amounts)
+    error = held_out_error(predict_purchases(profiles(spark, shoppers)))
+    assert error <= 1.02 * error_of_the_median(shoppers)
+
+
+def test_minutes_improve_the_amount_where_they_tell_it(spark):
+    shoppers = shoppers_of([0] * 3_000, [0] * 3_000).eval("amount = 10 * minutes")
+    error = held_out_error(predict_purchases(profiles(spark, shoppers)))
+    assert error < 0.2 * error_of_the_median(shoppers)
+
+
 def test_copies_of_an_unusual_record_do_not_bend_the_types(spark, shoppers):
     unusual = shoppers.iloc[[1] * 1_500].assign(type="a", amount=90_000.0)
     flooded = predict_types(profiles(spark, pd.concat([shoppers, unusual])))
@@ -61,10 +103,8 @@ def test_copies_of_an_unusual_record_do_not_bend_the_types(spark, shoppers):
 
 
 def test_amounts_are_as_close_as_the_median_of_the_type(spark, shoppers):
-    train, test = train_and_test(shoppers)
-    medians = test.type.map(train.groupby("type").amount.median())
     predictions = predict_purchases(profiles(spark, shoppers))
-    assert held_out_error(predictions) < 1.02 * np.log(medians / test.amount).abs().mean()
+    assert held_out_error(predictions) < 1.02 * error_of_the_median(shoppers)
 
 
 @pytest.mark.parametrize(
