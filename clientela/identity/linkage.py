@@ -1,11 +1,16 @@
 """Record linkage that learns, without labels, what each kind of agreement is worth.
 
-The model is that of Fellegi and Sunter, "A Theory for Record Linkage", JASA 1969. It is fitted to
-all pairs of records, yet no pair is listed: the number of pairs that agree on a set of traits
-follows from the sizes of the groups that share them. A set of traits is written as a bit mask.
+The model is that of Fellegi and Sunter, "A Theory for Record Linkage", JASA 1969, with weights by
+frequency: sharing a rare surname says much, a common one little, and a till's default birth date
+next to nothing. For that, each value belongs to a *band* of values about as frequent as itself.
+
+The model is fitted to all pairs of records, yet no pair is listed: the number of pairs that agree
+on a set of traits follows from the sizes of the groups that share them. A set of traits is written
+as a bit mask. A pair's *pattern* has, per trait, the band of the shared value, or 0 for none.
 """
 
-from collections.abc import Iterable
+import logging
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,123 +20,128 @@ from pyspark.sql import functions as F
 from clientela.feeds import KEY
 from clientela.identity.matching import TRAITS, identity_traits
 from clientela.operators.components import connected_components
-from clientela.operators.frames import stack
-from clientela.operators.joins import keep_keys, look_up
+from clientela.operators.joins import look_up
 from clientela.operators.ordered import last_per_group
 from clientela.sources.scratch import materialize
 
-_MASKS = range(2 ** len(TRAITS))
-_ALL_TRAITS = _MASKS[-1]
-_AGREES = np.array([[mask >> bit & 1 for bit in range(len(TRAITS))] for mask in _MASKS], dtype=bool)
-_FIT_STEPS = 500
-# In these traits, a value that one in so many records hold, and more than a few, names nobody.
-_IDENTIFYING = ("apellido", "rut", "fecha_nacimiento")
-_STAND_IN_ONE_IN = 100
-_STAND_IN_MIN_RECORDS = 50
-
+# Band b holds the values of 4**(b - 1) up to 4**b records, so these cover any table.
+_BANDS = 24
+_TRAIT_NUMBERS = np.arange(len(TRAITS))
+_MAX_STEPS = 10_000
+_TOLERANCE = 1e-7
 
-def _traits_of(mask: int) -> list[str]:
-    return [trait for trait, agrees in zip(TRAITS, _AGREES[mask]) if agrees]
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """How often each trait agrees within a person and by chance, and how rare true pairs are."""
+    """The log-odds that two records are one person, and what each trait's band adds to them."""
 
-    same_person: np.ndarray
-    by_chance: np.ndarray
     prior: float
+    weights: np.ndarray
 
-    def probabilities(self) -> np.ndarray:
-        """Per mask, the probability that two records agreeing on just that are one person."""
-        match, other = (
-            np.where(_AGREES, rate, 1 - rate).prod(axis=1)
-            for rate in (self.same_person, self.by_chance)
-        )
-        return self.prior * match / (self.prior * match + (1 - self.prior) * other)
+    def log_odds(self, patterns: np.ndarray) -> np.ndarray:
+        """The log-odds of each row of bands."""
+        return self.prior + self.weights[_TRAIT_NUMBERS, patterns].sum(axis=1)
 
-    def sufficient_masks(self, threshold: float) -> list[int]:
-        """The smallest sets of traits whose agreement reaches the threshold."""
-        enough = [mask for mask in _MASKS[1:] if self.probabilities()[mask] >= threshold]
-        return [mask for mask in enough if not any(m != mask and m & mask == m for m in enough)]
 
+def banded_traits(customers: DataFrame) -> DataFrame:
+    """The stored distinct records: the key, each trait as a 64-bit hash or null, and ``bands``.
 
-def hashed_traits(customers: DataFrame) -> DataFrame:
-    """The stored distinct records, with each trait reduced to a 64-bit hash or null."""
+    ``shared`` is the mask of the traits whose value some different record has too.
+    """
     hashes = [F.when(F.isnotnull(trait), F.xxhash64(trait)).alias(trait) for trait in TRAITS]
-    return materialize(identity_traits(customers).select(KEY, *hashes).distinct())
+    records = materialize(identity_traits(customers).select(KEY, *hashes).distinct())
+    values = records.select(*TRAITS).distinct().unpivot([], list(TRAITS), "trait", "value").dropna()
+    repeated = materialize(values.groupBy("trait", "value").count().where(F.col("count") > 1))
+    for trait in TRAITS:
+        own = repeated.where(F.col("trait") == trait).select("value", "count")
+        records = look_up(records, own.toDF(trait, f"{trait}_count"), trait)
+    bands = [
+        F.when(F.isnull(trait), 0).otherwise(F.floor(F.zeroifnull(F.log2(f"{trait}_count")) / 2) + 1)
+        for trait in TRAITS
+    ]
+    shared = _mask([F.isnotnull(f"{trait}_count") for trait in TRAITS]).alias("shared")
+    return materialize(records.select(KEY, *TRAITS, F.array(bands).alias("bands"), shared))
 
 
-def without_stand_ins(records: DataFrame) -> DataFrame:
-    """Null the values that masses of records share, such as a till's default birth date.
+def _mask(conditions: list[Column]) -> Column:
+    return sum(F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions))
 
-    Their pairs would far outnumber the true ones, and the model would learn to merge them all.
-    """
-    sketches = [
-        F.call_function("approx_top_k", F.col(trait), F.lit(_STAND_IN_ONE_IN))
-        for trait in _IDENTIFYING
-    ]
-    total, *most_frequent = records.agg(F.count("*"), *sketches).first()
-    limit = max(total / _STAND_IN_ONE_IN, _STAND_IN_MIN_RECORDS)
-    for trait, counted in zip(_IDENTIFYING, most_frequent):
-        stand_ins = [value for value, count in counted if count > limit and value is not None]
-        records = records.withColumn(trait, F.when(~F.col(trait).isin(stand_ins), F.col(trait)))
-    return records
-
-
-def _blocks(masks: Iterable[int]) -> Column:
-    """Generate (mask, block) for each mask. Records that lack one of its traits get no block."""
-    blocks = []
-    for mask in masks:
-        traits = _traits_of(mask)
-        known = " AND ".join(["true", *(f"{trait} IS NOT NULL" for trait in traits)])
-        block = f"if({known}, xxhash64({', '.join([str(mask), *traits])}), NULL)"
-        blocks.append(f"struct({mask} AS mask, {block} AS block)")
-    return F.inline(F.expr(f"array({', '.join(blocks)})"))
-
-
-def pair_counts(records: DataFrame) -> np.ndarray:
-    """Per mask, the pairs of different records that agree on exactly those traits."""
-    people = records.select(*TRAITS).distinct()
-    # Most ruts are unique, so half of the masks need only the few records that share theirs.
-    shared_ruts = records.groupBy("rut").count().where(F.col("count") > 1)
-    sharing = keep_keys(records, shared_ruts, "rut").select(*TRAITS).distinct()
-    with_rut = {mask for mask in _MASKS if "rut" in _traits_of(mask)}
-    members = stack(
-        [sharing.select(_blocks(with_rut)), people.select(_blocks(set(_MASKS) - with_rut))]
+
+def _within_mask(values: list[Column]) -> list[Column]:
+    """Each trait's value, or null if the trait is not in the row's ``mask``."""
+    return [F.when(F.bit_get("mask", F.lit(bit)) == 1, value) for bit, value in enumerate(values)]
+
+
+def _with_blocks(records: DataFrame, usable: Column) -> DataFrame:
+    """Each record with each ``mask`` of its usable traits, and its ``block`` for that mask."""
+    masks = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(TRAITS) - 1)))
+    return (
+        records.withColumn("mask", masks)
+        .where(F.col("mask").bitwiseAND(usable) == F.col("mask"))
+        .withColumn("block", F.xxhash64("mask", *_within_mask(list(map(F.col, TRAITS)))))
     )
-    size = F.count("*").cast("decimal(18,0)").alias("n")
-    groups = members.dropna().groupBy("mask", "block").agg(size)
-    at_least = groups.groupBy("mask").agg(F.sum(F.col("n") * F.col("n") - F.col("n")))
-    counts = [0] * len(_MASKS)
-    for mask, ordered_pairs in at_least.take(len(_MASKS)):
-        counts[mask] = int(ordered_pairs) // 2
+
+
+def _bands() -> list[Column]:
+    return [F.col("bands")[place] for place in range(len(TRAITS))]
+
+
+def pair_counts(records: DataFrame) -> Counter[tuple[int, ...]]:
+    """Per pattern, the pairs of different records that show just that one."""
+    members = _with_blocks(records.drop(KEY).distinct(), F.col("shared"))
+    pattern = [F.zeroifnull(band).alias(t) for t, band in zip(TRAITS, _within_mask(_bands()))]
+    groups = members.groupBy("block", *pattern).agg(F.count("*").cast("decimal(18,0)").alias("n"))
+    at_least = groups.groupBy(*TRAITS).agg(F.sum(F.col("n") * F.col("n") - F.col("n")))
+    counts = Counter({row[:-1]: int(row[-1]) // 2 for row in at_least.collect()})
     # Inclusion-exclusion turns "at least these traits" into "exactly these".
-    for bit in (1 << place for place in range(len(TRAITS))):
-        for mask in _MASKS:
-            if not mask & bit:
-                counts[mask] -= counts[mask | bit]
-    return np.array(counts, dtype=float).clip(min=0)
-
-
-def fit_model(counts: np.ndarray) -> LinkageModel:
-    """Expectation-maximisation on the pair counts, smoothed so that no rate becomes 0 or 1."""
-    pairs = counts.sum() + 2
-    by_chance = (counts @ _AGREES + 0.5) / pairs
-    model = LinkageModel(np.maximum(by_chance, 0.9), by_chance, 0.01 / np.sqrt(pairs))
-    for _ in range(_FIT_STEPS):
-        matches = counts * model.probabilities()
-        others = counts - matches
-        by_chance = (others @ _AGREES + 0.5) / (others.sum() + 1)
-        same_person = (matches @ _AGREES + 0.9) / (matches.sum() + 1)
-        prior = (matches.sum() + 0.01) / pairs
-        model = LinkageModel(np.maximum(same_person, by_chance), by_chance, prior)
+    for place in range(len(TRAITS)):
+        for bands, pairs in list(counts.items()):
+            if bands[place]:
+                counts[(*bands[:place], 0, *bands[place + 1 :])] -= pairs
+    return +counts
+
+
+def band_shares(records: DataFrame) -> np.ndarray:
+    """Per trait, the share of its known values that lies in each band."""
+    shares = np.full((len(TRAITS), _BANDS), 1e-9)
+    banded = records.select(F.posexplode("bands").alias("trait", "band")).where(F.col("band") > 0)
+    for trait, band, count in banded.groupBy("trait", "band").count().collect():
+        shares[trait, band] = count
+    return shares / shares.sum(axis=1, keepdims=True)
+
+
+def fit_model(counts: Counter[tuple[int, ...]], shares: np.ndarray) -> LinkageModel:
+    """Expectation-maximisation on the pair counts, smoothed so that no rate becomes 0 or 1.
+
+    One person's records agree on a band as often as records have that band at all. This keeps the
+    model from taking a crowd with one default value for the true pairs.
+    """
+    patterns = np.array(list(counts), int).reshape(-1, len(TRAITS))
+    pairs = np.array(list(counts.values()), float)
+
+    def model_for(matches: np.ndarray, agreeing: np.ndarray, prior: float) -> LinkageModel:
+        others = np.stack([np.bincount(bands, pairs - matches, _BANDS) for bands in patterns.T])
+        by_chance = (others + 0.5) / (others.sum(axis=1, keepdims=True) + 1)
+        weights = np.log(agreeing[:, None] * shares / by_chance).clip(min=0)
+        weights[:, 0] = np.log((1 - agreeing) / by_chance[:, 0]).clip(max=0)
+        return LinkageModel(np.log(prior / (1 - prior)), weights)
+
+    matches, total = np.zeros_like(pairs), pairs.sum() + 2
+    model = model_for(matches, np.full(len(TRAITS), 0.9), 0.01 / np.sqrt(total))
+    for _ in range(_MAX_STEPS):
+        before, matches = matches, pairs / (1 + np.exp(-model.log_odds(patterns)))
+        if abs(matches - before).sum() <= _TOLERANCE * (matches.sum() + 1):
+            return model
+        agreeing = (matches @ (patterns > 0) + 0.9) / (matches.sum() + 1)
+        model = model_for(matches, agreeing, (matches.sum() + 0.01) / total)
+    log.warning("The linkage model did not converge in %d steps.", _MAX_STEPS)
     return model
 
 
-def _in_shared_blocks(records: DataFrame, masks: Iterable[int]) -> DataFrame:
-    """Each record, as ``own``, with each of its blocks that holds more than one key."""
-    members = records.select(F.struct(KEY, *TRAITS).alias("own"), _blocks(masks)).dropna()
+def _in_shared_blocks(members: DataFrame) -> DataFrame:
+    """The members of those blocks that hold more than one key."""
     is_shared = (F.min(f"own.{KEY}") < F.max(f"own.{KEY}")).alias("is_shared")
     shared = materialize(members.groupBy("block").agg(is_shared).where("is_shared"))
     return materialize(look_up(members, shared, "block", "left_semi"))
@@ -140,30 +150,40 @@ def _in_shared_blocks(records: DataFrame, masks: Iterable[int]) -> DataFrame:
 def likely_links(records: DataFrame, model: LinkageModel, threshold: float) -> DataFrame:
     """Scored links that connect every pair of keys whose probability reaches the threshold.
 
-    More agreement never lowers the probability. So such a pair shares a block of some sufficient
-    set of traits, and both reach the threshold with that block's lowest key too. Linking each
-    record to that key alone connects the same keys as scoring all pairs would.
+    More agreement never lowers the probability. So such a pair shares the block of some least set
+    of traits that suffices for their values, and both reach the threshold with that block's lowest
+    key too. Linking each record to that key alone connects the same keys as scoring all pairs would.
     """
-    members = _in_shared_blocks(records, model.sufficient_masks(threshold) or [_ALL_TRAITS])
+    strangers = float(model.log_odds(np.zeros((1, len(TRAITS)), int))[0])
+    needed = float(np.log(threshold / (1 - threshold))) - strangers
+    gains = [F.lit(weights - weights[0])[band] for weights, band in zip(model.weights, _bands())]
+    counted = _within_mask([F.col("gains")[place] for place in range(len(TRAITS))])
+    gain = sum(map(F.zeroifnull, counted))
+
+    known = _mask([F.isnotnull(trait) for trait in TRAITS])
+    blocks = _with_blocks(records.withColumn("gains", F.array(gains)), known)
+    least = blocks.where((gain >= needed) & (gain - F.least(*counted) < max(needed, 1e-9)))
+    members = _in_shared_blocks(least.select("block", "gains", F.struct(KEY, *TRAITS).alias("own")))
     anchors = members.groupBy("block").agg(F.min("own").alias("anchor"))
-    agreement = sum(
-        F.when(F.col(f"own.{trait}") == F.col(f"anchor.{trait}"), 1 << bit).otherwise(0)
-        for bit, trait in enumerate(TRAITS)
-    )
-    links = look_up(members, materialize(anchors), "block", "inner").select(
-        F.col(f"anchor.{KEY}").alias("id_a"),
-        F.col(f"own.{KEY}").alias("id_b"),
-        F.lit(model.probabilities())[agreement].alias("match_probability"),
-        F.lit([",".join(_traits_of(mask)) for mask in _MASKS])[agreement].alias("agree_on"),
+    agreement = _mask([F.col(f"own.{trait}") == F.col(f"anchor.{trait}") for trait in TRAITS])
+    links = (
+        look_up(members, materialize(anchors), "block", "inner")
+        .withColumn("mask", agreement)
+        .select(
+            F.col(f"anchor.{KEY}").alias("id_a"),
+            F.col(f"own.{KEY}").alias("id_b"),
+            (1 / (1 + F.exp(-strangers - gain))).alias("match_probability"),
+            F.concat_ws(",", *_within_mask(list(map(F.lit, TRAITS)))).alias("agree_on"),
+        )
     )
-    likely = links.where("id_a < id_b").where(F.col("match_probability") >= threshold)
-    return last_per_group(likely, ["id_a", "id_b"], ["match_probability", "agree_on"])
+    return last_per_group(links.where("id_a < id_b"), ["id_a", "id_b"], links.columns[2:])
 
 
 def propose_merges(customers: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Links between keys that are probably one person, each with the key to ``merge_into``."""
-    records = without_stand_ins(hashed_traits(customers))
-    links = materialize(likely_links(records, fit_model(pair_counts(records)), threshold))
+    records = banded_traits(customers)
+    model = fit_model(pair_counts(records), band_shares(records))
+    links = materialize(likely_links(records, model, threshold))
     people = connected_components(links.select("id_a", "id_b").toDF("a", "b"))
     survivors = people.select(F.col("node").alias("id_b"), F.col("component").alias("merge_into"))
     return look_up(links, survivors, "id_b").select(*links.columns, "merge_into")

@@ -8,7 +8,7 @@ import pytest
 
 from clientela.feeds import CUSTOMERS
 from clientela.identity import queries
-from clientela.identity.linkage import hashed_traits, pair_counts, propose_merges
+from clientela.identity.linkage import banded_traits, pair_counts, propose_merges
 from clientela.identity.matching import TRAITS
 from tests.compare import assert_rows, rows_of
 from tests.tables import record_frame
@@ -48,12 +48,29 @@ def test_an_empty_table_has_no_matches(spark, empty_dir):
 
 
 def test_agreement_is_counted_as_if_all_pairs_were_listed(spark):
-    records = hashed_traits(record_frame(spark, CUSTOMERS, population(150, 40)))
-    expected = Counter(
-        sum(1 << bit for bit, (a, b) in enumerate(zip(one, other)) if a is not None and a == b)
-        for one, other in combinations(set(rows_of(records.select(*TRAITS))), 2)
-    )
-    assert Counter(dict(enumerate(pair_counts(records)))) == expected
+    records = banded_traits(record_frame(spark, CUSTOMERS, population(150, 40)))
+    people = set(rows_of(records.select(*TRAITS)))
+    frequency = [Counter(values) for values in zip(*people)]
+
+    def band(value, other, counts):
+        return (counts[value].bit_length() + 1) // 2 if value == other and value is not None else 0
+
+    expected = Counter(tuple(map(band, *pair, frequency)) for pair in combinations(people, 2))
+    assert pair_counts(records) == expected
+
+
+def test_a_common_surname_still_counts_but_less_than_a_rare_one(spark):
+    people = [list(row) for row in population(4_000, 300)]
+    for row in people[1_000:1_106]:
+        row[2] = "common"
+    surnames = {-2: ("rare", "rare"), -4: ("common", "common"), -6: ("common", "other")}
+    for code, pair in surnames.items():
+        born = f"1930-01-0{-code}"
+        people += [[str(code + n), f"name {code}", pair[n], "town 1", None, born, None] for n in (0, 1)]
+    merges = propose_merges(record_frame(spark, CUSTOMERS, people), threshold=0.5)
+    links = {row.id_a: row for row in merges.where("id_a < 0").collect()}
+    assert "apellido" in links[-4].agree_on
+    assert links[-2].match_probability > links[-4].match_probability > links[-6].match_probability
 
 
 def walk_ins(count):
