@@ -5,9 +5,11 @@ under the wrong names, and it cannot say how many fields a line had. Lines are t
 one expression, which files, line tables, streams and audits all share.
 """
 
+import math
 import re
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,20 +18,19 @@ from pyspark.sql.types import DataType, IntegerType
 
 from clientela.functions.parsing import as_integer
 from clientela.functions.text import ASCII_SPACE, empty_as_null
-from clientela.operators.frames import collect_at_most
-from clientela.operators.joins import look_up
+from clientela.operators.frames import stack
 from clientela.operators.projection import evaluate_once, name_fields
 from clientela.sources.scratch import materialize
 from clientela.sources.text_files import LineFormat
 
-# More different names than this mean that files lack their header, and landing refuses them.
-MAX_HEADER_NAMES = 2_000
+# The column that keeps, as a JSON object, the values that have no column of their own.
+OTHER_VALUES = "other_values"
 
 # Jobs add these names to records, and names that start with an underscore. A header column with
 # such a name lands as ``<name>_in_file``.
 _RESERVED = (
     "batch_id fields file_name header header_no id_cliente key_range line_id line_no line_text "
-    "places received_at run_no width"
+    "other_names other_values places received_at run_no width"
 ).split()
 _QUOTED = r'"(?:[^"\\]++|\\"?+)*+"'
 
@@ -106,20 +107,45 @@ def _header_copies(lines: DataFrame) -> DataFrame:
     """All lines that equal their file's header, except one per file: the header itself."""
     per_split = (
         lines.where(F.col("line_text") == F.col("header"))
-        .groupBy("file_name", "split_start", "line_text", "places")
+        .groupBy("file_name", "split_start", "header", "places", "other_names")
         .count()
     )
     opens_file = F.row_number().over(Window.partitionBy("file_name").orderBy("split_start")) == 1
     counted = per_split.withColumn("copies", (F.col("count") - opens_file.cast("int")).cast("int"))
-    copies = F.explode(F.array_repeat("line_text", F.col("copies")))
-    return counted.select(copies.alias("line_text"), "places")
+    copies = F.explode(F.array_repeat("header", F.col("copies")))
+    return counted.select(copies.alias("line_text"), "places", "other_names")
+
+
+def _with_layouts(lines: DataFrame, layouts: DataFrame, groups: int) -> DataFrame:
+    """Give every line its file's layout by a broadcast, so that no line is shuffled.
+
+    If the layouts are too many for one, files are taken in ``groups`` of consecutive names. A scan
+    skips the files outside its group, so each is still read once.
+    """
+    if groups <= 1:
+        return lines.join(F.broadcast(layouts), "file_name")
+    name, parts = F.col("file_name"), []
+    by_name = layouts.select(name).repartitionByRange(groups, name)
+    firsts = by_name.groupBy(F.spark_partition_id()).agg(F.min(name).alias("name")).collect()
+    for low, high in pairwise([*sorted(first.name for first in firsts), None]):
+        inside = name >= low if high is None else (name >= low) & (name < high)
+        parts.append(lines.where(inside).join(F.broadcast(layouts.where(inside)), "file_name"))
+    return stack(parts)
 
 
 @dataclass(frozen=True)
 class HeadedCsv(LineFormat):
-    """CSV files that each name their columns in their first non-blank line. Values stay text."""
+    """CSV files that each name their columns in their first non-blank line. Values stay text.
+
+    Stray data never becomes schema. A first line that names no declared column gives no column at
+    all, and of other names only the ``max_further`` that most files have get one. All remaining
+    values are kept in ``other_values``, under their name, or their position if they have none.
+    No broadcast of headers is larger than about ``lookup_bytes``.
+    """
 
     separator: str = ","
+    max_further: int = 256
+    lookup_bytes: int = 32 << 20
 
     def header_names(self, header: Column) -> Column:
         """The names in a header line, as written."""
@@ -127,12 +153,9 @@ class HeadedCsv(LineFormat):
 
     def split(self, lines: DataFrame, further_columns: bool = False) -> DataFrame:
         """The lines that are records, with their ``fields``, expected ``width`` and values."""
-        filled = _filled_lines(lines)
-        headers = self._headers(filled, F.col("line_no"))
-        columns = self._all_columns(headers) if further_columns else self.columns
-        joined = look_up(filled, self._layouts(headers, columns), "file_name", "inner")
-        records = joined.where(F.col("line_no") != F.col("header_no"))
-        return self._with_values(records, columns).drop("header", "header_no", "places")
+        joined, columns = self._laid_out(lines, F.col("line_no"), further_columns)
+        records = self._with_values(joined.where(F.col("line_no") != F.col("header_no")), columns)
+        return records.drop("header", "header_no", "places", "other_names")
 
     def parse(self, lines: DataFrame, further_columns: bool = False) -> DataFrame:
         return self.split(lines, further_columns).drop("line_text", "fields", "width")
@@ -143,38 +166,68 @@ class HeadedCsv(LineFormat):
         Two scans of text need not agree on line positions, so the header is recognised by its
         text, and its later copies, which count as records, are put back by number.
         """
-        filled = _filled_lines(scanned)
-        headers = self._headers(filled, F.struct("split_start", "scan_order"))
-        columns = self._all_columns(headers)
-        joined = look_up(filled, self._layouts(headers, columns), "file_name", "inner")
-        body = joined.where(F.col("line_text") != F.col("header")).select("line_text", "places")
-        records = self._with_values(body.unionByName(_header_copies(joined)), columns)
-        return records.drop("line_text", "places", "fields")
+        joined, columns = self._laid_out(scanned, F.struct("split_start", "scan_order"), True)
+        copies = _header_copies(joined)
+        body = joined.where(F.col("line_text") != F.col("header")).select(copies.columns)
+        return self._with_values(body.union(copies), columns).drop("fields", *copies.columns)
+
+    def _laid_out(
+        self, lines: DataFrame, position: Column, further_columns: bool
+    ) -> tuple[DataFrame, tuple[str, ...]]:
+        """The non-blank lines with their file's header and layout, and the columns to land."""
+        filled = _filled_lines(lines)
+        headers = self._headers(filled, position)
+        further, size = self._survey(headers)
+        columns = self.columns + further if further_columns else self.columns
+        known = F.lit(list(columns))
+        places = F.transform(known, lambda name: (F.array_position("names", name) - 1).cast("int"))
+        unknown = F.transform("names", lambda name: F.when(~F.array_contains(known, name), name))
+        layouts = headers.withColumns({"places": places, "other_names": unknown}).drop("names")
+        return _with_layouts(filled, layouts, math.ceil(size / self.lookup_bytes)), columns
 
     def _headers(self, filled: DataFrame, position: Column) -> DataFrame:
-        """Each file's first line, stored so that its size decides how it is joined to the lines."""
+        """Each file's first line and its ``names``, which are null if none of them is declared."""
         first = F.min(F.struct(position.alias("header_no"), F.col("line_text").alias("header")))
-        headers = filled.groupBy("file_name").agg(first.alias("first"))
-        names = _column_names(self.header_names(F.lower("first.header")))
-        return materialize(headers.select("file_name", "first.*", names.alias("names")))
-
-    def _all_columns(self, headers: DataFrame) -> tuple[str, ...]:
-        names = headers.select(F.explode("names")).distinct()
-        found = collect_at_most(names, MAX_HEADER_NAMES, "different names in the headers")
-        return self.columns + tuple(sorted({name for (name,) in found} - set(self.columns)))
-
-    @staticmethod
-    def _layouts(headers: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        """Per file, the place of each column among a line's fields; -1 where it has none."""
-        places = F.transform(
-            F.lit(list(columns)), lambda name: (F.array_position("names", name) - 1).cast("int")
+        names = _column_names(self.header_names(F.lower("header")))
+        is_header = F.arrays_overlap("names", F.lit(list(self.columns)))
+        return materialize(
+            filled.groupBy("file_name")
+            .agg(first.alias("first"))
+            .select("file_name", "first.*")
+            .withColumn("names", names)
+            .withColumns({"width": F.size("names"), "names": F.when(is_header, F.col("names"))})
+        )
+
+    def _survey(self, headers: DataFrame) -> tuple[tuple[str, ...], int]:
+        """The columns beyond the declared ones, and a bound on the bytes of all layouts."""
+        undeclared = F.array_except("names", F.lit(list(self.columns)))
+        # Every file also counts under a null name, which so comes first and has the totals.
+        listed = F.array_append(F.coalesce(undeclared, F.lit([OTHER_VALUES])), F.lit(None))
+        size = F.octet_length("file_name") + 2 * F.octet_length("header") + 32 * F.col("width")
+        counted = (
+            headers.select(F.explode(listed).alias("name"), size.alias("size"))
+            .groupBy("name")
+            .agg(F.count("*").alias("files"), F.sum("size").alias("size"))
+            .orderBy(F.desc("files"), "name")
+            .take(self.max_further + 2)
         )
-        return headers.withColumns({"places": places, "width": F.size("names")}).drop("names")
+        named = [row.name for row in counted[1:] if row.name != OTHER_VALUES][: self.max_further]
+        further = (*sorted(named), *[OTHER_VALUES] * (len(named) < len(counted[1:])))
+        per_file = 64 + 4 * len(self.columns + further)
+        return further, sum(row.size + row.files * per_file for row in counted[:1])
 
     def _with_values(self, records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        values = {
-            name: empty_as_null(unquote(F.get("fields", F.col("places")[at])))
-            for at, name in enumerate(columns)
-        }
+        def value(field: Column) -> Column:
+            return empty_as_null(unquote(field))
+
+        def other_value(field: Column, place: Column) -> Column:
+            by_place = F.when(F.isnull("other_names"), F.concat(F.lit("_c"), place.cast("string")))
+            name = F.coalesce(F.get("other_names", place), by_place)
+            return F.when(name.isNotNull() & value(field).isNotNull(), F.struct(name, value(field)))
+
+        values = {name: value(F.get("fields", F.col("places")[at])) for at, name in enumerate(columns)}
+        if OTHER_VALUES in columns:
+            others = F.map_from_entries(F.array_compact(F.transform("fields", other_value)))
+            values[OTHER_VALUES] = F.nullif(F.to_json(others), F.lit("{}"))
         fields = split_line(F.col("line_text"), self.separator)
         return evaluate_once(records, "fields", fields).withColumns(values)

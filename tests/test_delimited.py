@@ -2,12 +2,11 @@
 
 import gzip
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from clientela.feeds import SIGNUPS
-from clientela.sources.delimited import MAX_HEADER_NAMES, DelimitedText, HeadedCsv
+from clientela.sources.delimited import DelimitedText, HeadedCsv
 from tests.compare import assert_rows
 from tests.tables import File, line_frame, session_settings, write_text
 
@@ -18,6 +17,7 @@ def test_headerless_lines(spark, tmp_path):
         " -7,\t Web ,,   ": (-7, "Web ", None, None),
         '7.0, " a, \\"b\\"", "", x, surplus': (None, ' a, "b"', None, "x"),
         "7 , NULL": (None, "NULL", None, None),
+        '8, "  ",  ': (8, "  ", None, None),
         "2147483648;a;b;c": (None, None, None, None),
     }
     path = write_text(tmp_path / "extra.txt", [*expected, "", " \t"])
@@ -57,10 +57,36 @@ def test_a_file_of_many_splits_loses_only_its_first_header(spark, tmp_path):
         assert_rows(HeadedCsv(("a", "b")).read(spark, path), rows)
 
 
-def test_an_absurd_number_of_columns_is_refused(spark, tmp_path):
-    path = write_text(tmp_path / "wide.csv", [",".join(map(str, range(MAX_HEADER_NAMES + 1)))])
-    with pytest.raises(ValueError, match="names in the headers"):
-        HeadedCsv(("a",)).read(spark, path)
+def test_a_thousand_files_without_a_header_land_beside_good_ones(spark, tmp_path):
+    write_text(tmp_path / "good.csv", ["b,a", "1,2"])
+    for n in range(1_100):
+        write_text(tmp_path / f"{n}.csv", [f"{n},x{n}", f'{n},,"y,z"'])
+    records = HeadedCsv(("a", "b")).read(spark, str(tmp_path))
+    assert records.columns == ["a", "b", "other_values"]
+    strays = [(None, None, f'{{"_c0":"{n}","_c2":"y,z"}}') for n in range(1_100)]
+    assert_rows(records, [("2", "1", None), *strays])
+
+
+def test_values_under_the_rarest_names_are_kept_without_a_column(spark, tmp_path):
+    for n in range(3):
+        write_text(tmp_path / f"{n}.csv", [f"a,rare {n},usual", f"{n},r,u,surplus"])
+    records = HeadedCsv(("a",), max_further=1).read(spark, str(tmp_path))
+    assert records.columns == ["a", "usual", "other_values"]
+    assert_rows(records, [(f"{n}", "u", f'{{"rare {n}":"r"}}') for n in range(3)])
+
+
+def test_no_line_is_shuffled_however_large_the_table_of_headers(spark, tmp_path, capsys):
+    for n in range(30):
+        header = ("a,b", "b,a")[n % 2]
+        write_text(tmp_path / f"file {n}.csv", [header, header.replace("a", f"{n}"), header])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        records = HeadedCsv(("a", "b"), lookup_bytes=3_000).read(spark, str(tmp_path))
+        records.explain("formatted")
+        assert_rows(records, [(f"{n}", "b") for n in range(30)] + [("a", "b")] * 30)
+    nodes = capsys.readouterr().out.split("\n\n")[1:]
+    assert sum(") BroadcastHashJoin" in node for node in nodes) >= 6
+    shuffles = [node for node in nodes if ") Exchange" in node]
+    assert not any("line_text" in node or "value#" in node for node in shuffles)
 
 
 @given(st.lists(st.tuples(st.text('", \tañ'), st.text('", \tañ')), min_size=30, max_size=40))
