@@ -1,13 +1,15 @@
 """Landing every table of a SQL dump as its own typed Bronze table, without executing the dump."""
 
 import re
-from collections import defaultdict
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.operators.frames import collect_at_most, small_frame
+from clientela.operators.frames import small_frame, stack
+from clientela.operators.joins import drop_keys
 from clientela.operators.ordered import last_per_group
 from clientela.operators.parallel import for_each
 from clientela.sources.lake import Lake
@@ -15,14 +17,14 @@ from clientela.sources.scratch import materialize, new_folder, scratch_scope
 from clientela.sources.sql_statements import (
     fits_columns,
     insert_tuples,
+    is_plain_insert,
     named_values,
     split_statements,
 )
 
-# Schemas are fetched to plan the writes. A dump with more of them than this is refused.
-MAX_LAYOUTS = 10_000
+UNREAD_TABLE = "unread_inserts"
 ORIGIN = ("file_name", "statement_no", "tuple_no")
-SUMMARY_SCHEMA = (
+_RESTORED_SCHEMA = (
     "table_name string, has_ddl boolean, columns string, "
     "row_count bigint, misfit_rows bigint, rows_with_uncast_values bigint"
 )
@@ -36,7 +38,19 @@ _SQL_TYPES = {
     "date": ("date",),
     "timestamp_ntz": ("datetime", "timestamp"),
 }
-_CONSTRAINT_WORDS = ("check", "constraint", "foreign", "index", "key", "primary", "unique")
+# A key lists columns in parentheses, where the type of a column named 'key' has sizes or strings.
+_CONSTRAINT = (
+    r"(?isU)^\s*(?:CONSTRAINT\s+(?:\"[^\"]*\"|`[^`]*`|\S+)\s+)?"
+    r"(?:(?:PRIMARY|FOREIGN)\s+KEY\b|CHECK\s*\(|(?:UNIQUE|FULLTEXT|SPATIAL)\s+(?:KEY|INDEX)\b"
+    r"|(?:KEY|INDEX|UNIQUE|FULLTEXT)\b\s*(?:`[^`]*`|[^\s(]*)(?:\s+USING\s+\w+)?"
+    r"\s*\(\s*+(?![\d']|MAX\s*\)))"
+)
+# Words that only tell a database how to carry an INSERT out.
+_MODIFIERS = r"(?:\s+(?:IGNORE|LOW_PRIORITY|HIGH_PRIORITY|DELAYED|OR\s+(?:IGNORE|REPLACE)))*"
+# Each INSERT in a text, with its table if it gets as far as naming one.
+_INSERT_START = rf"(?iU)(?:\bINSERT{_MODIFIERS}\s+INTO\s+([^\s',()]+)|^INSERT\b)"
+# Schemas are fetched this many at a time, until every table is written.
+_TABLES_AT_ONCE = 1_000
 _CREATE_TABLE = r"(?isU)^CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?([^\s(]+)\s*\((.+)\)[^)]*\z"
 _DEFINITION = r"(?:[^,(']++|'[^']*+'|\((?:[^()]++|\([^()]*+\))*+\))++"
 
@@ -64,48 +78,65 @@ def _spark_type(sql_type: str) -> str:
     return next((name for name, words in _SQL_TYPES.items() if word in words), "string")
 
 
-def _declared_layouts(statements: DataFrame) -> dict[str, Layout]:
-    """The last CREATE TABLE of each table, in order of file name and statement."""
+def _declared_columns(statements: DataFrame) -> DataFrame:
+    """Per table, the ``columns`` of its last CREATE TABLE in order of file name and statement."""
+
+    def column(item: Column) -> Column:
+        name = F.regexp_extract(item, r'(?U)"[^"]*"|`[^`]*`|\S+', 0)
+        sql_type = F.regexp_extract(item, r'(?U)(?:"[^"]*"|`[^`]*`|\S+)\s*(.*)', 1)
+        return F.struct(_plain_name(name).alias("name"), sql_type.alias("type"))
+
     text = F.col("statement_text")
-    definitions = F.transform(
-        F.regexp_extract_all(F.regexp_extract(text, _CREATE_TABLE, 2), F.lit(_DEFINITION), 0),
-        lambda item: F.struct(
-            F.lower(F.regexp_extract(item, r"(?U)^\s*(\w*)", 1)).alias("word"),
-            _plain_name(F.regexp_extract(item, r'(?U)"[^"]*"|`[^`]*`|\S+', 0)).alias("name"),
-            F.regexp_extract(item, r'(?U)(?:"[^"]*"|`[^`]*`|\S+)\s*(.*)', 1).alias("type"),
-        ),
-    )
+    items = F.regexp_extract_all(F.regexp_extract(text, _CREATE_TABLE, 2), F.lit(_DEFINITION), 0)
     creates = statements.where(F.col("is_terminated") & text.rlike(_CREATE_TABLE)).select(
         _plain_name(F.regexp_extract(text, _CREATE_TABLE, 1)).alias("table_name"),
-        F.filter(definitions, lambda item: ~item.word.isin(*_CONSTRAINT_WORDS)).alias("columns"),
+        F.transform(F.filter(items, lambda item: ~item.rlike(_CONSTRAINT)), column).alias("columns"),
         "file_name",
         "statement_no",
     )
     latest = last_per_group(creates, ["table_name"], ["file_name", "statement_no"])
-    declared = collect_at_most(latest.select("table_name", "columns"), MAX_LAYOUTS, "tables")
-    return {
-        name: Layout(name, True, {column.name: _spark_type(column.type) for column in columns})
-        for name, columns in declared
-        if columns
-    }
-
-
-def _inferred_layouts(tuples: DataFrame) -> dict[str, Layout]:
-    """Text columns: the names that a table's statements list, else its usual number of values."""
-    shapes = (
-        tuples.groupBy("table_name", "column_names", F.size("literals").alias("width"))
-        .count()
-        .orderBy(F.desc("count"), F.desc("width"), "column_names")
+    return latest.where(F.size("columns") > 0).select("table_name", "columns")
+
+
+def _inferred_columns(tuples: DataFrame) -> DataFrame:
+    """Per table, the ``names`` that its statements list and its usual number of values."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "name")))["name"]
+    listed = (
+        tuples.select("table_name", F.posexplode("column_names").alias("place", "name"))
+        .groupBy("table_name", "name")
+        .agg(F.avg("place").alias("place"))
+        .groupBy("table_name")
+        .agg(in_order.alias("names"))
+    )
+    usual_width = F.mode(F.size("literals"), deterministic=True).alias("width")
+    return tuples.groupBy("table_name").agg(usual_width).join(listed, "table_name", "left")
+
+
+def _layouts(statements: DataFrame, tuples: DataFrame) -> Iterator[Layout]:
+    """Each table's layout: from its DDL, or else as text columns. Spark works them out."""
+    declared = materialize(_declared_columns(statements))
+    inferred = _inferred_columns(drop_keys(tuples, declared, "table_name"))
+    for table in materialize(stack([declared, inferred])).toLocalIterator():
+        if table.columns:
+            types = {name: _spark_type(sql_type) for name, sql_type in table.columns}
+        else:
+            names = table.names or [f"column_{place + 1}" for place in range(table.width)]
+            types = dict.fromkeys(names, "string")
+        yield Layout(table.table_name, bool(table.columns), types)
+
+
+def _without_modifiers() -> Column:
+    return F.regexp_replace("statement_text", rf"(?iU)^INSERT{_MODIFIERS}", "INSERT")
+
+
+def _unread_inserts(statements: DataFrame) -> DataFrame:
+    """The statements with an INSERT but no readable tuple, and the table of each INSERT in them."""
+    names = F.regexp_extract_all("statement_text", F.lit(_INSERT_START), 1)
+    return (
+        statements.where(~(F.col("is_terminated") & is_plain_insert(_without_modifiers())))
+        .withColumn("table_names", F.transform(names, _plain_name))
+        .where(F.size("table_names") > 0)
     )
-    per_table = defaultdict(list)
-    for shape in collect_at_most(shapes, MAX_LAYOUTS, "shapes of INSERT statements"):
-        per_table[shape.table_name].append(shape)
-    layouts = {}
-    for table_name, found in per_table.items():
-        listed = [name for shape in found for name in shape.column_names or ()]
-        names = listed or [f"column_{place + 1}" for place in range(found[0].width)]
-        layouts[table_name] = Layout(table_name, False, dict.fromkeys(names, "string"))
-    return layouts
 
 
 def _typed_rows(tuples: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -125,8 +156,10 @@ def _typed_rows(tuples: DataFrame, types: dict[str, str]) -> DataFrame:
 def restore_tables(lake: Lake, lines: DataFrame) -> DataFrame:
     """Write each table of a dump to ``bronze/<domain>/dump_<table>``; return a summary per table.
 
-    Tuples that don't fit their table's columns go to a quarantine table of the same name. The
-    dump is parsed once and stored by table, so each write reads only its own tuples.
+    Every INSERT is accounted for. Tuples that don't fit their table's columns go to a quarantine
+    table of the same name. A statement that is cut off, lacks its semicolon or computes its values
+    goes to the quarantine table ``unread_inserts``. The summary counts both. The dump is parsed
+    once and stored by table, so each write reads only its own tuples.
     """
 
     def restore(layout: Layout) -> tuple:
@@ -140,7 +173,9 @@ def restore_tables(lake: Lake, lines: DataFrame) -> DataFrame:
 
     with scratch_scope():
         statements = materialize(split_statements(lines))
-        parsed = insert_tuples(statements).withColumns(
+        unread = lake.table("quarantine", UNREAD_TABLE).publish(_unread_inserts(statements))
+        plain = statements.withColumn("statement_text", _without_modifiers())
+        parsed = insert_tuples(plain).withColumns(
             {
                 "table_name": _plain_name(F.col("table_name")),
                 "column_names": F.transform("column_names", _plain_name),
@@ -149,6 +184,13 @@ def restore_tables(lake: Lake, lines: DataFrame) -> DataFrame:
         by_table = new_folder(lake.spark)
         parsed.write.partitionBy("table_name").parquet(by_table)
         tuples = lake.spark.read.schema(parsed.schema).parquet(by_table)
-        layouts = _inferred_layouts(tuples) | _declared_layouts(statements)
-        summary = for_each(lake.spark, restore, sorted(layouts.values()))
-    return small_frame(lake.spark, summary, SUMMARY_SCHEMA)
+        layouts, restored = _layouts(statements, tuples), []
+        while some := list(islice(layouts, _TABLES_AT_ONCE)):
+            restored += for_each(lake.spark, restore, some)
+    unread_counts = (
+        unread.select(F.explode("table_names").alias("table_name"))
+        .groupBy("table_name")
+        .agg(F.count("*").alias("unread_inserts"))
+    )
+    summary = small_frame(lake.spark, restored, _RESTORED_SCHEMA)
+    return summary.join(unread_counts, "table_name", "full").fillna(0).fillna(False)

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from clientela.functions.text import SPACE_PATTERN, empty_as_null, strip_space
 from clientela.operators.projection import evaluate_once
 
-# Lines that are joined into one value at a time. Lower it for dumps with megabyte-long lines.
-BLOCK_LINES = 4_096
+# A file is shuffled in stretches of so many lines, and about so many bytes of a stretch are joined
+# into one value, a block, at a time.
+STRETCH_LINES = 4_096
+BLOCK_BYTES = 8 << 20
 
+_STRETCH = ["file_name", "stretch"]
 _GAP = SPACE_PATTERN + "*+"
 _BEFORE_COMMENT = r"^(?:[^'-]++|'[^']*+'?+|-(?!-))*+"
 _UP_TO_SEMICOLON = r"\G((?:[^';]++|'[^']*+'?+)*+);"
@@ -31,27 +34,30 @@ def _has_content(text: Column) -> Column:
     return text.rlike(f"[^{SPACE_PATTERN}]")
 
 
-def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Per stretch of a file, its text without comments, cut at semicolons into ``pieces``.
+def _blocks(lines: DataFrame, stretch_lines: int, block_bytes: int) -> DataFrame:
+    """Per block of a file, its text without comments, cut at semicolons into ``pieces``.
 
     The first piece may continue an earlier statement and the last one is still open. Blank pieces
-    between those two are dropped.
+    between those two are dropped. A block is numbered by its first line.
     """
     line = F.col("line_text")
     code = F.when(line.contains("--"), F.regexp_extract(line, _BEFORE_COMMENT, 0)).otherwise(line)
-    block = F.floor(F.col("line_no") / block_lines)
+    stretch = F.floor(F.col("line_no") / stretch_lines)
     # A join would add this filter to one of its sides only, and they could not share the shuffle.
-    marked = lines.where(F.col("file_name").isNotNull() & block.isNotNull()).select(
+    marked = lines.where(F.col("file_name").isNotNull() & stretch.isNotNull()).select(
         "file_name",
         "line_no",
-        block.alias("block"),
+        stretch.alias("stretch"),
         F.regexp_replace(code, _UP_TO_SEMICOLON, "$1\n").alias("code"),
     )
+    size = F.sum(F.octet_length("code")).over(Window.partitionBy(_STRETCH).orderBy("line_no"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "code")))["code"]
+    pieces = F.split(F.array_join(in_order, " "), "\n")
     blocks = (
-        marked.repartition("file_name", "block")
-        .groupBy("file_name", "block")
-        .agg(F.split(F.array_join(in_order, " "), "\n").alias("pieces"))
+        marked.repartition(*_STRETCH)
+        .withColumn("part", F.floor(size / block_bytes))
+        .groupBy(*_STRETCH, "part")
+        .agg(F.min("line_no").alias("block"), pieces.alias("pieces"))
     )
     last = F.size("pieces") - 1
     kept = F.filter("pieces", lambda piece, at: (at == 0) | (at == last) | _has_content(piece))
@@ -59,9 +65,9 @@ def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
 
 
 def _block_starts(blocks: DataFrame) -> DataFrame:
-    """Per block: whether it ``continues`` a statement, and the number of its first piece."""
+    """Per stretch and block: whether it ``continues`` a statement, and its first piece's number."""
     shapes = blocks.select(
-        "file_name",
+        *_STRETCH,
         "block",
         (F.size("pieces") - 1).alias("cuts"),
         _has_content(F.col("pieces")[0]).alias("has_head"),
@@ -74,20 +80,28 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
     continues = F.coalesce(F.last(leaves_open, ignorenulls=True).over(earlier), F.lit(False))
     ends_nothing = ((F.col("cuts") > 0) & ~F.col("continues") & ~F.col("has_head")).cast("int")
     ended_before = F.coalesce(F.sum(F.col("cuts") - ends_nothing).over(earlier), F.lit(0))
-    return shapes.withColumn("continues", continues).select(
-        "file_name", "block", "continues", (ended_before + 1 - ends_nothing).alias("first_no")
+    start = F.struct("continues", (ended_before + 1 - ends_nothing).alias("first_no"))
+    return (
+        shapes.withColumn("continues", continues)
+        .withColumn("start", start)
+        .groupBy(_STRETCH)
+        .agg(F.map_from_entries(F.collect_list(F.struct("block", "start"))).alias("starts"))
     )
 
 
-def split_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def split_statements(
+    lines: DataFrame, stretch_lines: int = STRETCH_LINES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Cut dump files into statements: file_name, statement_no, statement_text, is_terminated.
 
     Lines are shuffled once, into blocks, however long a file is. Only a few numbers per block are
     ordered along a file, and only the pieces at block borders are put together afterwards.
     """
-    blocks = _blocks(lines, block_lines)
+    blocks = _blocks(lines, stretch_lines, block_bytes)
     pieces = (
-        blocks.join(_block_starts(blocks).hint("shuffle_hash"), ["file_name", "block"])
+        blocks.join(_block_starts(blocks).hint("shuffle_hash"), _STRETCH)
+        .withColumn("start", F.col("starts")[F.col("block")])
+        .select("file_name", "block", "pieces", "start.*")
         .withColumn("cuts", F.size("pieces") - 1)
         .select("*", F.posexplode("pieces").alias("at", "text"))
         .withColumns(
@@ -117,6 +131,11 @@ def split_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     )
 
 
+def is_plain_insert(statement: Column) -> Column:
+    """Whether a statement is wholly ``INSERT INTO ... VALUES`` with literal values."""
+    return statement.rlike(_INSERT)
+
+
 def insert_tuples(statements: DataFrame) -> DataFrame:
     """One row per tuple of the terminated statements that are wholly ``INSERT INTO ... VALUES``.
 

@@ -52,7 +52,7 @@ def test_rank_limits_apply_before_the_shuffle(spark, sample_dir, plan_of, report
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
 
 
-def test_dump_text_is_shuffled_by_block_rather_than_by_file(spark, sample_dir, plan_of):
+def test_dump_text_is_shuffled_by_stretch_rather_than_by_file(spark, sample_dir, plan_of):
     lines = plan_of(dump_split_statements(spark, sample_dir)).splitlines()
     text_shuffles = [line for line in lines if "REPARTITION_BY_COL" in line]
-    assert text_shuffles and all("block#" in line for line in text_shuffles)
+    assert text_shuffles and all("stretch#" in line for line in text_shuffles)

@@ -2,9 +2,11 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import islice, permutations
 
-from clientela.plans.queries import dump_restore_all_tables
-from clientela.plans.restore import restore_tables
+from clientela.operators.frames import stack
+from clientela.plans.queries import dump_restore_all_tables, dump_split_statements
+from clientela.plans.restore import UNREAD_TABLE, restore_tables
 from clientela.sources.expected_sql import RECOVERED_RECORDS
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.tables import File, line_frame
@@ -23,9 +25,9 @@ def test_tables_get_the_names_and_types_of_their_ddl(spark, lake):
     assert_rows(
         restore_tables(lake, line_frame(spark, File("dump.sql", 0, DUMP))),
         [
-            ("ventas", True, "id int, monto decimal(8,2), dia date, nota string", 3, 1, 1),
-            ("vacia", True, "activa boolean", 0, 0, 0),
-            ("fuera", False, "column_1 string, column_2 string", 1, 0, 0),
+            ("ventas", True, "id int, monto decimal(8,2), dia date, nota string", 3, 1, 1, 0),
+            ("vacia", True, "activa boolean", 0, 0, 0, 0),
+            ("fuera", False, "column_1 string, column_2 string", 1, 0, 0, 0),
         ],
     )
     sales = lake.table("bronze", "dump_ventas").read().drop("_origin").orderBy("id")
@@ -37,6 +39,46 @@ def test_tables_get_the_names_and_types_of_their_ddl(spark, lake):
     assert rows_of(lake.table("quarantine", "dump_ventas").read().select("literals")) == [(["3"],)]
 
 
+def test_every_insert_is_landed_or_quarantined_and_counted(spark, lake):
+    dump = [
+        "CREATE TABLE t (key VARCHAR(9), index INT, unique_id ENUM('a'), KEY k (key), UNIQUE (index),",
+        "CONSTRAINT c FOREIGN KEY (index) REFERENCES u (id), CHECK (index > 0));",
+        "INSERT INTO t VALUES ('a', 1, 'a'); INSERT IGNORE INTO t VALUES ('b', 2, 'a');",
+        "INSERT INTO t VALUES (NOW(), 3, 'a');",
+        "INSERT INTO t VALUES ('d', 4, 'a')",
+        "INSERT INTO t VALUES ('e', 5, 'a');",
+        "INSERT INTO u VALUES (6",
+    ]
+    assert_rows(
+        restore_tables(lake, line_frame(spark, File("dump.sql", 0, dump))),
+        [
+            ("t", True, "key string, index int, unique_id string", 2, 0, 0, 3),
+            ("u", False, None, 0, 0, 0, 1),
+        ],
+    )
+    unread = lake.table("quarantine", UNREAD_TABLE).read()
+    assert_rows(unread.select("statement_no"), [(4,), (5,), (6,)])
+
+
+def test_any_number_of_insert_shapes_restores(spark, lake):
+    shapes = list(islice(permutations("abcdefgh"), 10_500))
+    inserts = [f"INSERT INTO t ({','.join(shape)}) VALUES {shape};" for shape in shapes]
+    summary = restore_tables(lake, line_frame(spark, File("dump.sql", 0, inserts)))
+    assert_rows(summary.select("row_count", "misfit_rows"), [(len(shapes), 0)])
+    assert_rows(lake.table("bronze", "dump_t").read().select(*"abcdefgh").distinct(), ["abcdefgh"])
+
+
+def test_no_insert_of_the_sample_goes_unreported(spark, lake, sample_dir):
+    restored = dump_restore_all_tables(spark, sample_dir, lake.root).dropna().select("table_name")
+    places = ["file_name", "statement_no"]
+    reported = [lake.table("quarantine", UNREAD_TABLE).read()]
+    for (name,) in rows_of(restored):
+        reported.append(lake.table("bronze", f"dump_{name}").read().select("_origin.*"))
+        reported.append(lake.table("quarantine", f"dump_{name}").read())
+    inserts = dump_split_statements(spark, sample_dir).where("statement_text ILIKE '%insert%'")
+    assert_rows(stack(reported).select(places).distinct(), rows_of(inserts.select(places)))
+
+
 def test_the_customer_table_holds_every_recoverable_record(spark, lake, sample_dir):
     dump_restore_all_tables(spark, sample_dir, lake.root)
     restored = lake.table("bronze", "dump_clientes").read().select("_origin.*", "nombre")
