@@ -1,5 +1,7 @@
 """What a delivery would change, measured before it overwrites anything."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from clientela.sources.scratch import materialize
 
 
 def _count_sides(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each distinct row with how often it occurs on either side: old_rows and new_rows."""
+    """Each distinct row with the sum of its ``copies`` on either side: old_rows and new_rows."""
     sides = stack([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
-    return sides.groupBy(old.columns).agg(
-        F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
+    return sides.groupBy(old.drop("copies").columns).agg(
+        F.sum(F.when(F.col("is_new"), 0).otherwise(F.col("copies"))).alias("old_rows"),
+        F.sum(F.when(F.col("is_new"), F.col("copies")).otherwise(0)).alias("new_rows"),
     )
 
 
@@ -24,13 +27,14 @@ def _digest(values: list[Column]) -> Column:
 
 
 def _record_digests(feed: Feed, records: DataFrame) -> DataFrame:
-    """Per record with a key, a stored digest of the values that it gives to Silver."""
+    """Per key, each stored digest of the values that its records give to Silver, and how many do."""
     digest = _digest([F.col(name) for name in feed.silver_columns]).alias(feed.name)
-    return with_key(materialize(filled(feed.cleaned(records)).select(KEY, digest)))
+    by_digest = with_key(filled(feed.cleaned(records))).groupBy(KEY, digest)
+    return materialize(by_digest.agg(F.count("*").alias(f"{feed.name}_copies")))
 
 
 def _silver_digests(bronze: PerFeed) -> DataFrame:
-    """Silver's rows that have a key, with one digest in place of each feed's columns."""
+    """Silver's distinct rows that have a key, as one digest per feed, with their ``copies``."""
     spark = bronze[FEEDS[0]].sparkSession
     customers, *others = for_each(spark, lambda feed: _record_digests(feed, bronze[feed]), FEEDS)
 
@@ -38,7 +42,8 @@ def _silver_digests(bronze: PerFeed) -> DataFrame:
         unmatched = _digest([F.lit(DEFAULTS.get(name)) for name in feed.silver_columns])
         return F.coalesce(feed.name, unmatched).alias(feed.name)
 
-    return left_join(customers, others, KEY).select(KEY, *map(or_defaults, FEEDS))
+    copies = math.prod(F.coalesce(f"{feed.name}_copies", F.lit(1)) for feed in FEEDS).alias("copies")
+    return left_join(customers, others, KEY).select(KEY, *map(or_defaults, FEEDS), copies)
 
 
 def snapshot_diff(stored: PerFeed, delivered: PerFeed) -> DataFrame:
@@ -74,7 +79,7 @@ def _category_values(records: PerFeed) -> DataFrame:
     for feed, rows in records.items():
         cleaned = filled(feed.cleaned(rows, feed.categories))
         values.append(cleaned.unpivot([], feed.categories, "column_name", "value"))
-    return stack(values)
+    return stack(values).withColumn("copies", F.lit(1))
 
 
 def category_drift(stored: PerFeed, delivered: PerFeed) -> DataFrame:

@@ -16,7 +16,6 @@ from clientela.inputs import (
     stored_table,
     stored_tables,
 )
-from clientela.plans.silver import consolidate
 from clientela.quality import changes, keys, outliers, raw_lines, repairs, values
 from clientela.sources.lake import Lake
 
@@ -79,7 +78,7 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every Silver column for completeness, defaults, variety and length."""
-    return values.column_profile(consolidate(stored_tables(spark, data_dir)))
+    return values.column_profile(stored_tables(spark, data_dir))
 
 
 def default_fill_causes(spark: SparkSession, data_dir: str) -> DataFrame:

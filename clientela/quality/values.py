@@ -1,5 +1,6 @@
 """Audits of the values that end up in Silver."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,29 +17,56 @@ from clientela.feeds import (
     SILVER_COLUMNS,
     Feed,
     PerFeed,
+    filled,
     with_key,
 )
 from clientela.functions.rut import compact_rut, normal_rut, rut_body, rut_status
 from clientela.operators.frames import small_frame, stack
+from clientela.operators.joins import look_up
 from clientela.operators.projection import evaluate_once
+from clientela.sources.scratch import materialize
 
+_PLACES = {name: at for at, name in enumerate([KEY, *SILVER_COLUMNS])}
 
-def column_profile(silver: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, empty texts, defaults, exact distinct values and longest text.
 
-    The table is read once. Each task counts its own values before the shuffle, so a value that
-    fills most of a column costs no more than a rare one.
+def _value_counts(bronze: PerFeed) -> DataFrame:
+    """How many Silver rows have each ``value`` in the column ``at``, without building those rows.
+
+    A record is repeated once per combination of the other feeds' records for its key, and a feed
+    without a record gives its defaults just as often.
+    """
+    cleaned = {feed: filled(feed.cleaned(bronze[feed])) for feed in FEEDS}
+    usable = {feed: rows if feed == CUSTOMERS else with_key(rows) for feed, rows in cleaned.items()}
+    marks = stack(rows.select(KEY, F.lit(True).alias(feed.name)) for feed, rows in usable.items())
+    sizes = marks.groupBy(KEY).agg(*[F.count(f.name).alias(f.name) for f in FEEDS])
+    # Most keys have one record in each feed, and so need no weight.
+    unusual = materialize(sizes.where(F.array([f.name for f in FEEDS]) != F.lit([1] * len(FEEDS))))
+
+    def weighted(feed: Feed) -> DataFrame:
+        unmatched = unusual.where(F.col(feed.name) == 0)
+        rows = filled(stack([look_up(usable[feed], unusual, KEY), unmatched]))
+        weight = math.prod(F.greatest(other.name, F.lit(1)) for other in FEEDS if other != feed)
+        names = [*[KEY] * (feed == CUSTOMERS), *feed.silver_columns]
+        values = F.array([F.struct(F.lit(_PLACES[n]), F.col(n).cast("string")) for n in names])
+        in_silver = rows.where(~F.col(CUSTOMERS.name).eqNullSafe(0))
+        return in_silver.select(F.inline(values).alias("at", "value"), weight.alias("count"))
+
+    return stack(map(weighted, FEEDS)).groupBy("at", "value").agg(F.sum("count").alias("count"))
+
+
+def column_profile(bronze: PerFeed) -> DataFrame:
+    """Per Silver column: rows, nulls, empty texts, defaults, distinct values and longest text.
+
+    Each task counts its own values before the shuffle, so a value that fills most of a column costs
+    no more than a rare one.
     """
+    types = {name: kind for feed in FEEDS for name, kind in feed.cleaned(bronze[feed]).dtypes}
+    counted = _value_counts(bronze)
     described = small_frame(
-        silver.sparkSession,
-        [
-            (at, name, data_type == "string", DEFAULTS.get(name))
-            for at, (name, data_type) in enumerate(silver.dtypes)
-        ],
+        counted.sparkSession,
+        [(at, name, types[name] == "string", DEFAULTS.get(name)) for name, at in _PLACES.items()],
         "at int, column_name string, is_text boolean, default_value string",
     )
-    texts = F.array([F.col(name).cast("string") for name in silver.columns])
-    counted = silver.select(F.posexplode(texts).alias("at", "value")).groupBy("at", "value").count()
     # A row without weight per column keeps the columns of an empty table in the result.
     values = stack([counted, described.select("at")]).join(F.broadcast(described), "at")
     value, count = F.col("value"), F.col("count")
