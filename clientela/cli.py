@@ -17,6 +17,8 @@ from clientela.operators.projection import preview
 from clientela.plans import queries as plans
 from clientela.plans import steps
 from clientela.plans.bronze import ingest
+from clientela.plans.compaction import compact_bronze
+from clientela.plans.erasure import erase_customers
 from clientela.plans.incremental import archive_new_files, land_new_files
 from clientela.plans.refresh import RefreshFailed, rebuild_silver, refresh
 from clientela.plans.upsert import upsert_files
@@ -81,6 +83,16 @@ def _append(lake: Lake, args: argparse.Namespace) -> None:
     land_new_files(lake, line_tables(lake.spark, lake.root))
 
 
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
+    """Rewrite the small files of the Bronze tables as few large ones."""
+    compact_bronze(lake, args.target_mb << 20).show()
+
+
+def _erase(lake: Lake, args: argparse.Namespace) -> None:
+    """Remove customers from the Bronze tables and Silver, and keep a receipt."""
+    erase_customers(lake, lake.spark.read.parquet(args.keys)).show()
+
+
 def _run(lake: Lake, args: argparse.Namespace) -> None:
     """Run an audit, report, model or single step, and show its result."""
     job = JOBS[args.job]
@@ -113,6 +125,7 @@ def _catalogue(jobs: dict[str, Callable]) -> str:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("clientela", description="Consolidate customer feeds.")
+    parser.set_defaults(by_range=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(handler: Callable, jobs: dict | None = None) -> argparse.ArgumentParser:
@@ -133,8 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     landings = [command(handler) for handler in (_refresh, _ingest, _upsert, _archive, _append)]
     for landing in landings:
         landing.add_argument("--raw", required=True, help="folder of the delivered files")
-    for build in (landings[0], command(_silver)):
+    builds = landings[0], command(_silver)
+    for build in builds:
         build.add_argument("--strict", action="store_true", help="fail on a bad code or date")
+    for writer in (*builds, landings[1]):
+        writer.add_argument("--by-range", action="store_true", help="lay tables out for merges")
+    command(_compact).add_argument("--target-mb", type=int, default=128, help="MiB per file")
+    command(_erase).add_argument("--keys", required=True, help="Parquet table with id_cliente")
 
     run = command(_run, JOBS)
     run.add_argument("--save", action="store_true", help="keep the result in the reports layer")
@@ -154,7 +172,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("clientela").getOrCreate()
     try:
         with scratch_scope():
-            args.handler(Lake(spark, args.lake), args)
+            args.handler(Lake(spark, args.lake, by_range=args.by_range), args)
     except (RefreshFailed, TableError, ValueError) as error:
         log.error("%s", error)
         return 1

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from clientela.feeds import FEEDS, Feed, PerFeed
 from clientela.operators.parallel import for_each
+from clientela.plans.partitions import publish_keyed
 from clientela.sources.lake import Lake, TableError
 from clientela.sources.scratch import scratch_scope
-from clientela.sources.text_files import find_lines
+from clientela.sources.text_files import encoding_errors, find_lines
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +38,9 @@ def log_outcome(outcome: Outcome) -> None:
 
 def land_feed(lake: Lake, feed: Feed, scanned: DataFrame) -> DataFrame:
     """Replace a feed's Bronze table with the records of its scanned files; return the table."""
-    table = lake.table("bronze", feed.name)
-    if table.exists():
-        # An overwrite that fails has already dropped the old table.
-        feed.format.check(scanned)
-    with scratch_scope():
-        return table.publish(feed.format.parse_files(scanned))
+    with scratch_scope(), encoding_errors():
+        records = feed.format.parse_files(scanned)
+        return publish_keyed(lake, "bronze", feed.name, records, feed.key(records))
 
 
 def ingest(

@@ -1,31 +1,33 @@
 """Taking in only the files that are new, so that reruns are harmless.
 
-A run writes to a ``run_no=N`` folder of each table and then marks itself as committed. After a
-stop, the next run takes the same number and overwrites whatever the stopped one left, so no file
-is lost or taken twice.
+A run stages its rows, and then commits by adding its files to a ledger. After a stop before that,
+the next run takes the same number and overwrites whatever the stopped one left. After a stop later
+on, the next run finishes moving the staged rows in. So no file is lost or taken twice.
 """
 
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientela.feeds import FEEDS, Feed, PerFeed
-from clientela.operators.frames import stack
+from clientela.operators.frames import small_frame, stack
 from clientela.operators.joins import look_up
 from clientela.operators.parallel import for_each
 from clientela.sources import filesystem
 from clientela.sources.lake import Lake, Table
 from clientela.sources.scratch import materialize, scratch_scope
-from clientela.sources.text_files import LINE_SCHEMA, list_files, number_lines, read_lines
+from clientela.sources.text_files import encoding_errors, list_files, number_lines, read_lines
 
 LEDGER_TABLE = "landed_files"
 LEDGER_SCHEMA = "feed string, file_name string, run_no int, line_count bigint, records bigint"
 # Raw files are archived this many at a time, until none is left.
 FILES_PER_RUN = 50_000
 _RUN = "run_no"
+# Per archived file, the highest line id of the run that archived it.
+_ARCHIVED_SCHEMA = "file_name string, last_line_id bigint"
 
 
 def _committed_runs(table: Table) -> range:
@@ -34,7 +36,7 @@ def _committed_runs(table: Table) -> range:
 
 def _commit(table: Table, run_no: int, rows: DataFrame) -> None:
     folder = table.partition(run_no)
-    folder.replace(rows)
+    folder.overwrite(rows)
     filesystem.write_note(table.spark, f"{folder.path}/_committed", "")
 
 
@@ -58,6 +60,11 @@ def _lines_from(lines: DataFrame, first_id: int | None) -> DataFrame:
     return lines.limit(0) if first_id is None else lines.where(F.col("line_id") >= first_id)
 
 
+def _admit(lake: Lake, run_no: int) -> None:
+    for feed in FEEDS:
+        lake.table("bronze", feed.name).admit(run_no)
+
+
 def land_new_files(lake: Lake, lines: PerFeed) -> int | None:
     """Append the records of the files that the ledger lacks to Bronze.
 
@@ -72,9 +79,11 @@ def land_new_files(lake: Lake, lines: PerFeed) -> int | None:
         recent = _lines_from(lines[feed], first_ids.get(feed.name))
         new = look_up(recent, files.where(F.col("feed") == feed.name), "file_name", "left_semi")
         records = feed.format.parse(new, further_columns=True).drop("line_no")
-        written = lake.table("bronze", feed.name, _RUN).partition(run_no).publish(records)
-        return written.select(F.lit(feed.name).alias("feed"), "file_name")
+        records = records.withColumn(_RUN, F.lit(run_no))
+        staged = lake.table("bronze", feed.name).stage_append(records, run_no)
+        return staged.select(F.lit(feed.name).alias("feed"), "file_name")
 
+    _admit(lake, run_no - 1)
     with scratch_scope():
         files = materialize(_new_files(lines, read_ledger(lake)))
         first_ids = dict(files.groupBy("feed").agg(F.min("first_id")).take(len(FEEDS)))
@@ -84,37 +93,44 @@ def land_new_files(lake: Lake, lines: PerFeed) -> int | None:
         counts = landed.groupBy("feed", "file_name").agg(F.count("*").alias("records"))
         entries = files.join(counts, ["feed", "file_name"], "left").drop("first_id").fillna(0)
         _commit(ledger, run_no, entries)
+    _admit(lake, run_no)
     return run_no
 
 
-def _unarchived_paths(table: Table, pattern: str) -> Iterator[str]:
-    """The raw files that a line table lacks, found from the listing alone."""
-    if filesystem.count_matches(table.spark, pattern):
-        known = table.read_partitions(StructType.fromDDL(LINE_SCHEMA), _committed_runs(table))
-        listed = list_files(table.spark, pattern)
-        new = listed.join(known.select("file_name").distinct(), "file_name", "left_anti")
-        for row in new.orderBy("received_at", "file_name").toLocalIterator():
-            yield filesystem.as_literal(row.path)
+def _archived(ledger: Table, runs: range) -> DataFrame:
+    return ledger.read_partitions(StructType.fromDDL(_ARCHIVED_SCHEMA), runs)
+
+
+def _unarchived_files(ledger: Table, pattern: str) -> Iterator[Row]:
+    """The raw files that the archive's ledger lacks, found from the listing alone."""
+    if filesystem.count_matches(ledger.spark, pattern):
+        known = _archived(ledger, _committed_runs(ledger))
+        new = list_files(ledger.spark, pattern).join(known, "file_name", "left_anti")
+        yield from new.orderBy("received_at", "file_name").toLocalIterator()
 
 
 def archive_new_files(lake: Lake, raw_dir: str, files_per_run: int = FILES_PER_RUN) -> None:
     """Append the raw files that are not there yet to the lake's line tables.
 
     The line tables feed the audits, the incremental landing and the streams. A file is known by
-    its full path, and its modification time is taken as its arrival. Known files are not opened.
+    its full path, and its modification time is taken as its arrival. A ledger lists the known
+    files, so neither they nor their archived lines are opened again.
     """
 
     def archive(feed: Feed) -> None:
         table = lake.table("raw", feed.lines_table, _RUN)
+        ledger = lake.table("raw", f"{feed.lines_table}_ledger", _RUN)
         filesystem.make_folder(lake.spark, table.path)
-        waiting = _unarchived_paths(table, feed.files(raw_dir))
-        while paths := list(islice(waiting, files_per_run)):
-            scanned = read_lines(lake.spark, paths)
-            feed.format.check(scanned)
-            runs = _committed_runs(table)
-            known = table.read_partitions(StructType.fromDDL(LINE_SCHEMA), runs)
-            last_id = known.agg(F.max("line_id")).first()[0] or 0
-            _commit(table, len(runs) + 1, number_lines(scanned, last_id))
-
-    with scratch_scope():
+        waiting = _unarchived_files(ledger, feed.files(raw_dir))
+        while files := list(islice(waiting, files_per_run)):
+            runs = _committed_runs(ledger)
+            last_id = _archived(ledger, runs[-1:]).agg(F.max("last_line_id")).first()[0] or 0
+            scanned = read_lines(lake.spark, [filesystem.as_literal(file.path) for file in files])
+            folder = table.partition(len(runs) + 1)
+            folder.overwrite(number_lines(feed.format.checked(scanned), last_id))
+            last_id += folder.read().count()
+            entries = [(file.file_name, last_id) for file in files]
+            _commit(ledger, len(runs) + 1, small_frame(lake.spark, entries, _ARCHIVED_SCHEMA))
+
+    with scratch_scope(), encoding_errors():
         for_each(lake.spark, archive, FEEDS)

@@ -4,29 +4,35 @@ Tables of customers are partitioned by ranges of the code. Codes are handed out
 records tend to touch few ranges, where a hash of the code would touch them all.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.feeds import KEY
 from clientela.operators.frames import stack
-from clientela.sources import filesystem
-from clientela.sources.lake import Table
+from clientela.sources.lake import Lake, Partition, Table
 
 KEY_RANGE = "key_range"
 BATCH = "batch_id"
+# The column by which ``delete_rows`` is told which rows go.
+GOES = "_goes"
 # 2**17 codes per range, which makes 32,768 ranges of 32-bit codes, and one more for null.
 _RANGE_BITS = 17
 KEYLESS_RANGE = 2 ** (31 - _RANGE_BITS)
 
 
-def with_key_range(rows: DataFrame) -> DataFrame:
+def with_key_range(rows: DataFrame, key: Column | str = KEY) -> DataFrame:
     """Add the range that each row's key falls in."""
-    key_range = F.coalesce(F.shiftright(KEY, _RANGE_BITS), F.lit(KEYLESS_RANGE))
+    key_range = F.coalesce(F.shiftright(key, _RANGE_BITS), F.lit(KEYLESS_RANGE))
     return rows.withColumn(KEY_RANGE, key_range)
 
 
+def in_ranges(rows: DataFrame, ranges: set[int]) -> DataFrame:
+    """A table's rows in these code ranges; all its rows if it is not laid out by range."""
+    return rows.where(F.col(KEY_RANGE).isin(ranges)) if KEY_RANGE in rows.columns else rows
+
+
 def with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     """Add the batch that the rows come from."""
     return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
@@ -37,20 +43,23 @@ def touched(rows: DataFrame, column: str) -> set[int]:
     return set(rows.agg(F.collect_set(column)).first()[0])
 
 
+def in_partitions(table: Table, partitions: Iterable[Partition]) -> Column:
+    """Whether a row lies in one of these partitions. A scan then skips all other folders."""
+    names = ["/".join(map(str, values)) for values in partitions]
+    return F.concat_ws("/", *(F.col(name).cast("string") for name in table.partition_by)).isin(names)
+
+
 def balanced(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather small partitions into few files, while a large one is still split among tasks."""
-    return rows.hint("rebalance", *columns)
+    return rows.hint("rebalance", *columns) if columns else rows
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> set[int]:
-    """Add rows to a table partitioned by a column and the batch; return that column's values.
-
-    A repeated batch overwrites its own folders, so nothing is added twice.
-    """
-    column = table.partition_by[0]
-    table.replace_partitions(with_batch(balanced(rows, column), batch_id))
-    folders = filesystem.matches(table.spark, f"{table.path}/{column}=*/{BATCH}={batch_id}")
-    return {int(folder.split("/")[-2].removeprefix(f"{column}=")) for folder in folders}
+def publish_keyed(lake: Lake, layer: str, name: str, rows: DataFrame, key: Column) -> DataFrame:
+    """Replace a table of customers, by code range if the lake or the former table says so."""
+    table = lake.table(layer, name, KEY_RANGE)
+    if not lake.by_range and table.stored_layout() != table.partition_by:
+        return lake.table(layer, name).publish(rows)
+    return table.publish(balanced(with_key_range(rows, key), KEY_RANGE)).drop(KEY_RANGE)
 
 
 def merge_into(table: Table, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
@@ -68,3 +77,14 @@ def merge_into(table: Table, changes: DataFrame, resolve: Callable[[DataFrame],
 
     if partitions:
         table.update(merged)
+
+
+def delete_rows(table: Table, marked: DataFrame) -> None:
+    """Remove the rows where ``GOES`` is true, rewriting only the partitions that have one.
+
+    ``marked`` holds whole partitions of a table that needs no recovery, with that column added.
+    """
+    losing = marked.where(F.col(GOES)).select(*table.partition_by).distinct()
+    if partitions := [tuple(values) for values in losing.collect()]:
+        kept = marked.where(in_partitions(table, partitions) & ~F.col(GOES).eqNullSafe(True))
+        table.update(lambda: balanced(kept.drop(GOES), *table.partition_by), partitions)

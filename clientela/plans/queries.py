@@ -20,9 +20,6 @@ from clientela.plans.silver import (
 from clientela.sources.lake import Lake
 from clientela.sources.sql_statements import recover_records, split_statements
 
-# For trying the export out. The command line never falls back on it.
-DEMO_SECRET = "demo-secret"
-
 
 def silver_consolidate(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
@@ -61,13 +58,18 @@ def silver_one_row_per_customer(
 
 
 def silver_masked_export(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, secret: str = DEMO_SECRET
+    spark: SparkSession, data_dir: str, secret: str, lake_root: str | None = None
 ) -> DataFrame:
     """Write Silver for analysts, under pseudonyms and without personal details."""
     rows = variants.masked(stored_tables(spark, data_dir), secret)
     return Lake.at(spark, lake_root).table("export", "clientes_enmascarado").publish(rows)
 
 
+def masked_export_demo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the masked export out under a public secret. It is written to scratch space only."""
+    return silver_masked_export(spark, data_dir, "demo-secret")
+
+
 def customer_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Write every version of each customer's details with its period of validity."""
     rows = customer_versions(CUSTOMERS.format.parse(line_table(spark, data_dir, CUSTOMERS)))

@@ -12,6 +12,7 @@ from clientela.operators.frames import stack
 from clientela.operators.joins import keep_keys, left_join
 from clientela.operators.ordered import first_per_group
 from clientela.plans.bronze import require_columns
+from clientela.plans.partitions import publish_keyed
 from clientela.sources.lake import Lake
 from clientela.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ def some_silver_rows(bronze: PerFeed, count: int = 5) -> DataFrame:
 
 def publish_silver(lake: Lake, bronze: PerFeed) -> DataFrame:
     """Replace the Silver table and return it."""
-    return lake.table("silver", SILVER_TABLE).publish(consolidate(bronze))
+    return publish_keyed(lake, "silver", SILVER_TABLE, consolidate(bronze), F.col(KEY))
 
 
 def _offences(feed: Feed, column: str, rows: DataFrame) -> DataFrame:

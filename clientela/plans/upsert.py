@@ -1,59 +1,59 @@
 """Merging a partial delivery into the lake by customer code.
 
-A merge rewrites only the code ranges that the delivery touches. A full refresh writes its tables
-flat, so the first merge after one rewrites them whole, and lays them out by range as it does.
+A merge rewrites only the code ranges that the delivery touches. That needs tables that are laid out
+by range, as a refresh of a ``Lake`` with ``by_range`` writes them. A flat table is converted by its
+first merge, and all later refreshes keep the layout.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clientela.feeds import FEEDS, KEY, Feed, PerFeed, with_key
 from clientela.operators.frames import stack
 from clientela.operators.joins import drop_keys
 from clientela.operators.parallel import for_each
 from clientela.plans.bronze import read_bronze
-from clientela.plans.partitions import KEY_RANGE, KEYLESS_RANGE, balanced, touched, with_key_range
+from clientela.plans.partitions import (
+    KEY_RANGE,
+    KEYLESS_RANGE,
+    balanced,
+    in_ranges,
+    touched,
+    with_key_range,
+)
 from clientela.plans.silver import SILVER_TABLE, consolidate
 from clientela.sources.lake import Lake
 from clientela.sources.scratch import materialize, scratch_scope
 from clientela.sources.text_files import find_lines
 
 
-def _in_ranges(rows: DataFrame, ranges: set[int]) -> DataFrame:
-    """A table's rows in these code ranges; all its rows if it is not laid out by range."""
-    return rows.where(F.col(KEY_RANGE).isin(ranges)) if KEY_RANGE in rows.columns else rows
-
-
 def _merge_feed(lake: Lake, feed: Feed, records: DataFrame) -> set[int]:
     """Let the records replace the stored rows with their keys, and return their code ranges."""
     table = lake.table("bronze", feed.name, KEY_RANGE)
     delivered = with_key_range(feed.keyed(records))
     keys = materialize(delivered.select(KEY, KEY_RANGE))
-    ranges = touched(keys, KEY_RANGE)
-
-    def merged() -> DataFrame:
-        stored = with_key_range(feed.keyed(_in_ranges(table.read(merge_schemas=True), ranges)))
-        kept = drop_keys(with_key(stored) if KEYLESS_RANGE in ranges else stored, keys, KEY)
-        return balanced(stack([kept, delivered]).drop(KEY), KEY_RANGE)
-
-    if ranges:
-        table.update(merged)
+    if not (ranges := touched(keys, KEY_RANGE)):
+        return ranges
+
+    table.recover()
+    stored = with_key_range(feed.keyed(in_ranges(table.read(merge_schemas=True), ranges)))
+    kept = drop_keys(with_key(stored) if KEYLESS_RANGE in ranges else stored, keys, KEY)
+    merged = balanced(stack([kept, delivered]).drop(KEY), KEY_RANGE)
+    if table.stored_layout() == table.partition_by:
+        table.update(lambda: merged)
+    else:
+        table.replace(merged)
     return ranges
 
 
 def _revise_silver(lake: Lake, ranges: set[int]) -> None:
     """Rebuild these ranges of Silver from Bronze, or all if Silver has no other ranges to keep."""
     silver, bronze = lake.table("silver", SILVER_TABLE, KEY_RANGE), read_bronze(lake)
-    if silver.is_complete() and silver.stored_layout() == silver.partition_by:
-        affected = {feed: _in_ranges(bronze[feed], ranges) for feed in FEEDS}
-        rows = _in_ranges(with_key_range(consolidate(affected)), ranges)
-        silver.replace_partitions(balanced(rows, KEY_RANGE))
-        return
-    rows = consolidate(bronze)
-    silver.replace(balanced(with_key_range(rows), KEY_RANGE))
-    if not silver.exists():
-        # Without a row there is no partition either, and so no file to hold the schema.
-        lake.table("silver", SILVER_TABLE).replace(rows)
+    if silver.stored_layout() == silver.partition_by:
+        affected = {feed: in_ranges(bronze[feed], ranges) for feed in FEEDS}
+        rows = in_ranges(with_key_range(consolidate(affected)), ranges)
+        silver.update(lambda: balanced(rows, KEY_RANGE))
+    else:
+        silver.replace(balanced(with_key_range(consolidate(bronze)), KEY_RANGE))
 
 
 def upsert_delivery(lake: Lake, records: PerFeed) -> DataFrame:

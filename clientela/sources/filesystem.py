@@ -45,9 +45,15 @@ def first_match(spark: SparkSession, pattern: str) -> str | None:
     return found[0].getPath().toString() if found else None
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    return [status.getPath().toString() for status in _glob(spark, pattern)]
+def move_files(spark: SparkSession, source: str, target: str, pattern: str) -> None:
+    """Move the files that match a glob below ``source`` to the same places below ``target``."""
+    filesystem, folder = _resolve(spark, source)
+    prefix = filesystem.makeQualified(folder).toString()
+    for status in _glob(spark, f"{as_literal(source)}/{pattern}"):
+        _, moved = _resolve(spark, target + status.getPath().toString().removeprefix(prefix))
+        filesystem.mkdirs(moved.getParent())
+        if not filesystem.rename(status.getPath(), moved):
+            raise OSError(f"Could not move a file to {moved.toString()}.")
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -67,11 +73,11 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OwnFolder:
-    """A new folder with a random name, which only the run that made it can remove."""
+    """A folder that this run writes and so may remove. Without a ``purpose`` its name is random."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, purpose: str | None = None):
         self._spark = spark
-        self._path = f"{parent.rstrip('/')}/clientela-{uuid4().hex}"
+        self._path = f"{parent.rstrip('/')}/clientela-{purpose or uuid4().hex}"
 
     @property
     def path(self) -> str:

@@ -1,6 +1,12 @@
-"""Plain Parquet tables under ``<root>/<layer>/<domain>/<table>``, one writer at a time."""
+"""Plain Parquet tables under ``<root>/<layer>/<domain>/<table>``, one writer at a time.
 
-from collections.abc import Callable, Iterable
+New rows are staged beside a table, in ``_staging/<table>``, and a note says that they are whole
+before the table is touched. So a job that fails early leaves the table as it was, and one that
+stops late is completed from the staged rows. Only Spark's own overwrite ever drops a table's files.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -12,6 +18,9 @@ from clientela.sources import filesystem, scratch
 
 _NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
+# The integer values of a partition's columns. A flat table is the one partition ``()``.
+Partition = tuple[int, ...]
+
 
 class TableError(RuntimeError):
     """A table is absent, incomplete or not laid out as the job needs it."""
@@ -29,12 +38,10 @@ class Table:
         """Whether any data has been written, even an empty table."""
         return self.stored_layout() is not None
 
-    def is_complete(self) -> bool:
-        """Whether the last ``replace`` ran to its end."""
-        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS")
-
     def stored_layout(self) -> tuple[str, ...] | None:
         """The partition columns of the stored files; None if there are no files."""
+        if pending := self._pending():
+            return tuple(pending["partition_by"])
         folder, columns = self.path, []
         while subfolder := filesystem.first_match(self.spark, f"{folder}/*=*"):
             columns.append(subfolder.rpartition("/")[2].partition("=")[0])
@@ -42,12 +49,23 @@ class Table:
         is_flat = filesystem.count_matches(self.spark, f"{self.path}/*.parquet") > 0
         return tuple(columns) if columns or is_flat else None
 
+    def as_stored(self) -> "Table":
+        """This table with whatever layout its files have."""
+        return Table(self.spark, self.path, self.stored_layout() or ())
+
+    def partition(self, *values: int) -> "Table":
+        """One partition's folder. Overwriting a batch's own is an append that is safe to repeat."""
+        folders = (f"{column}={value}" for column, value in zip(self.partition_by, values))
+        return Table(self.spark, "/".join([self.path, *folders]))
+
     def read(self, merge_schemas: bool = False) -> DataFrame:
         """Scan the table. An absent table is an error, never an empty result."""
-        if self._interrupted_update():
+        pending = self._pending()
+        if pending and not pending["is_whole"]:
             raise TableError(f"An update of {self.path} was interrupted. Run that job again.")
         try:
-            return self.spark.read.parquet(self.path, mergeSchema=merge_schemas)
+            path = self._staged_rows.path if pending else self.path
+            return self.spark.read.parquet(path, mergeSchema=merge_schemas)
         except AnalysisException as error:
             if error.getCondition() in _NO_TABLE:
                 raise TableError(f"There is no table at {self.path}.") from error
@@ -62,89 +80,161 @@ class Table:
         found = self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern)
         return found.select(schema.names)
 
+    def overwrite(self, rows: DataFrame, is_whole: bool = True) -> None:
+        """Write over the table, or over the partitions that the rows fill, with no way back."""
+        writer = rows.write.option("partitionOverwriteMode", "static" if is_whole else "dynamic")
+        writer.parquet(self.path, "overwrite", list(self.partition_by) or None)
+
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the whole table, whatever its layout was. Repeating it is harmless."""
-        self._overwrite(rows, "static")
-        if self._interrupted_update():
-            self._note_update("")
+        self.recover()
+        if self.exists() or self.partition_by:
+            self._stage_and_adopt(rows, is_whole=True)
+        else:
+            self.overwrite(rows)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Overwrite the whole table and return a scan of what was written."""
         self.replace(rows)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that the rows fill, and keep all others."""
-        self._require_own_layout()
-        self._overwrite(rows, "dynamic")
-
-    def partition(self, value: int) -> "Table":
-        """One run's or batch's own folder. Replacing it is an append that is safe to repeat."""
+    def update(
+        self,
+        build: Callable[[], DataFrame],
+        partitions: Iterable[Partition] = (),
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Overwrite partitions with rows that ``build`` may derive from the table itself.
+
+        Those that the rows fill are replaced, and any others among ``partitions`` are emptied.
+        ``arrange`` deals the staged rows out to files. An update that stopped is completed first,
+        so ``build`` may see its own change already applied.
+        """
+        self.recover()
         self._require_own_layout()
-        return Table(self.spark, f"{self.path}/{self.partition_by[0]}={value}")
-
-    def update(self, build: Callable[[], DataFrame]) -> None:
-        """Overwrite partitions with rows that ``build`` derives from the table itself.
-
-        A table that is stored flat is overwritten whole, so ``build`` must then return all rows.
+        self._stage_and_adopt(build(), not self.partition_by, partitions, arrange)
 
-        The rows are staged in full, and a note says where, before the table is touched. If the
-        job stops while overwriting, the next update first completes that write from the staged
-        rows. Nothing is lost, but ``build`` may then see its own change already applied.
-        """
-        if interrupted := self._interrupted_update():
-            self._adopt(self.spark.read.parquet(interrupted))
-        rows = build()
-        if not self.exists():
-            self.replace_partitions(rows)
-            return
-        if self.stored_layout():
-            self._require_own_layout()
-        folder = filesystem.OwnFolder(self.spark, self._staging)
-        staged = Table(self.spark, folder.path, self.partition_by)
-        copy = staged.publish(rows)
-        if staged.exists():
-            self._note_update(staged.path)
-            self._adopt(copy)
-        folder.remove()
-
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", mode)
-        writer.parquet(self.path, "overwrite", list(self.partition_by) or None)
+    def recover(self) -> None:
+        """Complete an overwrite that stopped after its rows were staged, if there is one."""
+        if pending := self._pending():
+            self._adopt(**pending)
 
-    def _adopt(self, staged: DataFrame) -> None:
-        self._overwrite(staged, "dynamic" if self.stored_layout() else "static")
-        self._note_update("")
+    def stage_append(self, rows: DataFrame, number: int) -> DataFrame:
+        """Write the rows of a numbered run or batch for ``admit``, and return a scan of them."""
+        self.recover()
+        self._require_own_layout()
+        self._note("appending", "")
+        self._waiting.overwrite(rows)
+        self._note("appending", str(number))
+        return self.spark.read.schema(rows.schema).parquet(self._waiting.path)
+
+    def waiting(self) -> DataFrame | None:
+        """The staged rows that have not been admitted yet."""
+        is_staged = self._read_note("appending") and filesystem.count_matches(
+            self.spark, f"{self._waiting.path}/{self._data_files}"
+        )
+        return self._waiting.read() if is_staged else None
+
+    def admit(self, number: int) -> None:
+        """Move the files that were staged under this number into the table, if any are left."""
+        if self._read_note("appending") == str(number):
+            filesystem.move_files(self.spark, self._waiting.path, self.path, self._data_files)
+
+    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows to the existing folders. Repeating the latest batch adds nothing."""
+        self.recover()
+        if self._read_note("appending") != str(batch_id):
+            self.stage_append(rows, batch_id)
+        self.admit(batch_id)
 
     def _require_own_layout(self) -> None:
         """Spark would overlook some of the files of a table that mixed two layouts."""
         if self.stored_layout() not in (None, self.partition_by):
             raise TableError(f"{self.path} was laid out by another job. Use a separate lake.")
 
+    def _stage_and_adopt(
+        self,
+        rows: DataFrame,
+        is_whole: bool,
+        partitions: Iterable[Partition] = (),
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        staged = Table(self.spark, self._staged_rows.path, self.partition_by)
+        staged.overwrite(rows)
+        pending = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "is_whole": is_whole,
+            "emptied": [values for values in partitions if not staged.partition(*values).exists()],
+        }
+        if is_whole and not staged.exists():
+            # Without a row there is no partition either, so one is made to hold the schema.
+            pending["emptied"] = [[0] * len(self.partition_by)]
+        self._note("pending", json.dumps(pending) + "\n")
+        self._adopt(**pending, arrange=arrange)
+        self._staged_rows.remove()
+
+    def _adopt(
+        self,
+        schema: dict,
+        partition_by: Sequence[str],
+        is_whole: bool,
+        emptied: Iterable[Partition],
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        target = Table(self.spark, self.path, tuple(partition_by))
+        rows = self.spark.read.schema(StructType.fromJson(schema)).parquet(self._staged_rows.path)
+        target.overwrite(arrange(rows) if arrange else rows, is_whole)
+        for values in emptied:
+            target.partition(*values).overwrite(rows.drop(*partition_by).limit(0))
+        self._note("pending", "")
+
+    @property
+    def _data_files(self) -> str:
+        return "*=*/" * len(self.partition_by) + "*.parquet"
+
     @property
     def _staging(self) -> str:
         folder, _, name = self.path.rpartition("/")
         return f"{folder}/_staging/{name}"
 
-    def _interrupted_update(self) -> str:
-        return filesystem.read_note(self.spark, f"{self._staging}/pending")
+    @property
+    def _staged_rows(self) -> filesystem.OwnFolder:
+        return filesystem.OwnFolder(self.spark, self._staging, "rows")
+
+    @property
+    def _waiting(self) -> "Table":
+        return Table(self.spark, f"{self._staging}/waiting", self.partition_by)
 
-    def _note_update(self, staged_path: str) -> None:
-        filesystem.write_note(self.spark, f"{self._staging}/pending", staged_path)
+    def _pending(self) -> dict | None:
+        """What a stopped overwrite was about to do. A note that lacks its end does not count."""
+        note = self._read_note("pending")
+        return json.loads(note) if note.endswith("\n") else None
+
+    def _read_note(self, name: str) -> str:
+        return filesystem.read_note(self.spark, f"{self._staging}/{name}")
+
+    def _note(self, name: str, text: str) -> None:
+        filesystem.write_note(self.spark, f"{self._staging}/{name}", text)
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The folder that holds every layer of one business domain."""
+    """The folder that holds every layer of one business domain.
+
+    With ``by_range``, a refresh lays its tables out by ranges of the customer code, ready for
+    merges. Tables that are laid out so keep that layout in any case.
+    """
 
     spark: SparkSession
     root: str
     domain: str = "ventas"
+    by_range: bool = False
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> "Lake":
+    def at(cls, spark: SparkSession, root: str | None, by_range: bool = False) -> "Lake":
         """The lake at ``root``; without one, an empty lake in the shared scratch folder."""
-        return cls(spark, root or scratch.new_folder(spark))
+        return cls(spark, root or scratch.new_folder(spark), by_range=by_range)
 
     def path(self, layer: str, name: str) -> str:
         """Where a table of this domain lies."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.text import UNICODE_SPACE
 from clientela.operators.projection import evaluate_once, name_fields
-from clientela.sources.text_files import LineFormat
+from clientela.sources.text_files import LineFormat, strictly_utf8
 
 # What a dump counts as white space: Unicode's, and the separators U+001C to U+001F.
 _SPACE = UNICODE_SPACE + "\x1c\x1d\x1e\x1f"
@@ -83,12 +83,5 @@ class SqlDump(LineFormat):
         values = name_fields(fields, self.columns, unquote)
         return records.withColumns(values).drop("line_text", "fields")
 
-    def parse_files(self, scanned: DataFrame) -> DataFrame:
-        """The records of dump files. The scan fails on text that is not valid UTF-8."""
-        checked = F.validate_utf8("line_text")
-        return self.parse(evaluate_once(scanned.select("line_text"), "line_text", checked))
-
-    def check(self, scanned: DataFrame) -> None:
-        invalid = scanned.where(~F.is_valid_utf8("line_text"))
-        if file_name := invalid.agg(F.min("file_name")).first()[0]:
-            raise UnicodeError(f"{file_name} is not valid UTF-8.")
+    def checked(self, scanned: DataFrame) -> DataFrame:
+        return strictly_utf8(scanned)

@@ -1,13 +1,19 @@
 """Raw text files as rows of lines."""
 
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from clientela.operators.ordered import Ordering
+from clientela.operators.projection import evaluate_once
 from clientela.sources import filesystem
 from clientela.sources.scratch import materialize
 
@@ -18,6 +24,8 @@ LINE_SCHEMA = (
 # A file, folder or glob, or a list of them.
 Paths = str | list[str]
 
+_NOT_UTF8 = " is not valid UTF-8."
+
 
 @dataclass(frozen=True)
 class LineFormat(ABC):
@@ -34,20 +42,39 @@ class LineFormat(ABC):
 
     def parse_files(self, scanned: DataFrame) -> DataFrame:
         """The records in the result of ``read_lines``, with every column that the files have."""
-        return self.parse(scanned.select("line_text"))
+        return self.parse(self.checked(scanned).select("line_text"))
 
     def read(self, spark: SparkSession, path: Paths) -> DataFrame:
         """The records of the text files at a path or glob."""
         return self.parse_files(read_lines(spark, path))
 
-    def check(self, scanned: DataFrame) -> None:
-        """Raise if ``parse_files`` would fail part-way."""
+    def checked(self, scanned: DataFrame) -> DataFrame:
+        """The result of ``read_lines``, made to fail on a line that this format refuses."""
+        return scanned
 
     def type_of(self, column: str) -> DataType:
         """The type in which a column lands."""
         return StringType()
 
 
+def strictly_utf8(scanned: DataFrame) -> DataFrame:
+    """The result of ``read_lines``, made to fail on a line that is not valid UTF-8."""
+    failure = F.raise_error(F.concat("file_name", F.lit(_NOT_UTF8)))
+    checked = F.when(F.is_valid_utf8("line_text"), F.col("line_text")).otherwise(failure)
+    return evaluate_once(scanned, "line_text", checked)
+
+
+@contextmanager
+def encoding_errors() -> Iterator[None]:
+    """Raise the failure of a ``strictly_utf8`` scan as a ``UnicodeError`` that names the file."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if found := re.search(rf"\S+{_NOT_UTF8}", str(error)):
+            raise UnicodeError(found[0]) from error
+        raise
+
+
 def list_files(spark: SparkSession, path: Paths) -> DataFrame:
     """The ``path`` of each file, with its name and arrival as in ``read_lines``. Opens none."""
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(

@@ -6,17 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from clientela.feeds import ARRIVAL, CUSTOMERS, FEEDS, KEY, Feed, PerFeed, filled, with_key
 from clientela.operators.ordered import last_per_group
 from clientela.operators.parallel import for_each
-from clientela.plans.partitions import (
-    BATCH,
-    KEY_RANGE,
-    append_batch,
-    balanced,
-    merge_into,
-    with_key_range,
-)
-from clientela.plans.silver import SILVER_TABLE, consolidate
+from clientela.plans.partitions import KEY_RANGE, merge_into, with_batch, with_key_range
+from clientela.plans.silver import SILVER_TABLE
 from clientela.sources.lake import Lake, Table
-from clientela.streaming.runtime import each_batch, lines_of, merge_streams, start
+from clientela.sources.scratch import materialize
+from clientela.streaming.revision import AWAITS, revise_silver
+from clientela.streaming.runtime import append_batch, each_batch, lines_of, merge_streams, start
 
 
 def traced_dump_table(lake: Lake) -> Table:
@@ -31,12 +26,12 @@ def latest_details_table(lake: Lake) -> Table:
 
 def bronze_table(lake: Lake, feed: Feed) -> Table:
     """A Bronze table as the stream writes it."""
-    return lake.table("bronze", feed.name, KEY_RANGE, BATCH)
+    return lake.table("bronze", feed.name, KEY_RANGE)
 
 
 def silver_table(lake: Lake) -> Table:
     """The Silver table as the stream writes it."""
-    return lake.table("silver", SILVER_TABLE, KEY_RANGE)
+    return lake.table("silver", SILVER_TABLE, KEY_RANGE, AWAITS)
 
 
 def land_dump(lines: PerFeed, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -61,21 +56,21 @@ def upsert_details(lines: PerFeed, lake: Lake, every: str | None = None) -> Stre
 
 
 def keep_silver_current(lines: PerFeed, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append all three feeds to Bronze, and rebuild Silver for the code ranges that they touch.
+    """Append all three feeds to Bronze, and revise Silver by just the rows that they change.
 
     A stream-to-stream join could not take back the default rows of a customer whose profile comes
-    later. Here Bronze is the join's memory, and a repeated batch overwrites only its own output.
+    later. Here Bronze is the join's memory, and every step of a batch is safe to repeat.
     """
+    bronze = {feed: bronze_table(lake, feed) for feed in FEEDS}
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        def land(feed: Feed) -> set[int]:
+        def land(feed: Feed) -> DataFrame:
             parsed = feed.format.parse(lines_of(batch, feed), further_columns=True)
-            records = with_key_range(feed.keyed(parsed)).drop(KEY, "line_no")
-            return append_batch(bronze_table(lake, feed), records, batch_id)
+            records = materialize(with_key_range(feed.keyed(parsed)).drop("line_no"))
+            append_batch(bronze[feed], with_batch(records.drop(KEY), batch_id), batch_id)
+            return records
 
-        if ranges := set().union(*for_each(lake.spark, land, FEEDS)):
-            bronze = {f: bronze_table(lake, f).read_partitions(f.schema, ranges) for f in FEEDS}
-            revised = with_key_range(consolidate(bronze))
-            silver_table(lake).replace_partitions(balanced(revised, KEY_RANGE))
+        arrived = dict(zip(FEEDS, for_each(lake.spark, land, FEEDS)))
+        revise_silver(silver_table(lake), bronze, arrived, batch_id)
 
     return start(each_batch(merge_streams(lines), revise), lake, "keep_silver_current", every)

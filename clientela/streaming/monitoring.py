@@ -12,9 +12,9 @@ from clientela.operators.frames import stack
 from clientela.operators.joins import look_up
 from clientela.plans.partitions import (
     BATCH,
+    GOES,
     KEY_RANGE,
-    append_batch,
-    balanced,
+    delete_rows,
     merge_into,
     touched,
     with_batch,
@@ -22,7 +22,7 @@ from clientela.plans.partitions import (
 )
 from clientela.sources.lake import Lake, Table
 from clientela.sources.scratch import materialize
-from clientela.streaming.runtime import each_batch, lines_of, merge_streams, start
+from clientela.streaming.runtime import append_batch, each_batch, lines_of, merge_streams, start
 
 # How long before or after a customer's record their sign-up may arrive.
 SIGNUP_GRACE = timedelta(hours=48)
@@ -39,7 +39,7 @@ def health_table(lake: Lake) -> Table:
 
 
 def alerts_table(lake: Lake) -> Table:
-    """Customer records that came without a sign-up. One that follows in time closes the alert."""
+    """Customer records that came without a sign-up. One that follows in time removes its row."""
     return lake.table("monitoring", "signup_alerts", KEY_RANGE)
 
 
@@ -98,8 +98,8 @@ def _signup_spans(signups: DataFrame) -> DataFrame:
     )
 
 
-def _with_is_open(records: DataFrame, spans: DataFrame) -> DataFrame:
-    """Mark the records that have no sign-up within the grace, without pairing them with any.
+def _marked_if_covered(records: DataFrame, spans: DataFrame) -> DataFrame:
+    """Set ``GOES`` for the records with a sign-up within the grace, without pairing them with any.
 
     A sign-up in a record's own slot is always close enough. Of the slot before only the last one
     can be, and of the slot after only the first.
@@ -116,14 +116,15 @@ def _with_is_open(records: DataFrame, spans: DataFrame) -> DataFrame:
     moment = F.unix_micros("received_at")
     is_covered = (moment <= F.col("covered_until")) | (moment >= F.col("covered_from"))
     joined = look_up(records.withColumn("slot", _slot(F.col("received_at"))), cover, "slot")
-    return joined.select(*records.columns, F.coalesce(~is_covered, F.lit(True)).alias("is_open"))
+    return joined.select(*records.columns, F.coalesce(is_covered, F.lit(False)).alias(GOES))
 
 
 def watch_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Open an alert for each customer record that has no sign-up near it in time.
 
     A watermark would have to give up on late lines. Instead a matching sign-up closes the alert
-    whenever it is read, and ``overdue_signups`` tells which alerts are due.
+    whenever it is read, and ``overdue_signups`` tells which alerts are due. New alerts are
+    appended, and only a range in which one closes is rewritten.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -131,17 +132,13 @@ def watch_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> Strea
         if not ranges:
             return
         spans = _signup_spans(lines_of(batch, SIGNUPS))
-        all_spans = lake.table("monitoring", "signup_spans", KEY_RANGE, BATCH)
+        all_spans, alerts = lake.table("monitoring", "signup_spans", KEY_RANGE), alerts_table(lake)
         append_batch(all_spans, spans, batch_id)
-        new, alerts = with_batch(lines_of(batch, CUSTOMERS), batch_id), alerts_table(lake)
-
-        def revised() -> DataFrame:
-            is_earlier = F.col(BATCH) < batch_id
-            records = stack([alerts.read_partitions(new.schema, ranges).where(is_earlier), new])
-            judged = _with_is_open(records, all_spans.read_partitions(spans.schema, ranges))
-            return balanced(judged.where(F.col("is_open") | is_earlier), KEY_RANGE)
-
-        alerts.update(revised)
+        records = lines_of(batch, CUSTOMERS)
+        judged = _marked_if_covered(records, all_spans.read_partitions(spans.schema, ranges))
+        append_batch(alerts, judged.where(~F.col(GOES)).drop(GOES), batch_id)
+        still_open = alerts.read_partitions(records.schema, ranges)
+        delete_rows(alerts, _marked_if_covered(still_open, spans))
 
     arrivals = {feed: _arrivals(feed, lines[feed]) for feed in (CUSTOMERS, SIGNUPS)}
     return start(each_batch(merge_streams(arrivals), update), lake, "watch_signups", every)
@@ -150,4 +147,4 @@ def watch_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> Strea
 def overdue_signups(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The open alerts whose grace has run out at ``as_of``; without it, all open alerts."""
     is_due = F.col("received_at") < F.lit(as_of - SIGNUP_GRACE) if as_of else F.lit(True)
-    return alerts.where(F.col("is_open") & is_due).select("line_id", KEY, "received_at")
+    return alerts.where(is_due).select("line_id", KEY, "received_at")

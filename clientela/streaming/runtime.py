@@ -9,10 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clientela.feeds import Feed, PerFeed
 from clientela.operators.frames import stack
-from clientela.sources.lake import Lake
+from clientela.plans.compaction import compact
+from clientela.plans.partitions import balanced
+from clientela.sources.lake import Lake, Table
 from clientela.sources.scratch import scratch_scope
 from clientela.sources.text_files import LINE_SCHEMA
 
+COMPACT_EVERY = 32
+
 _DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,6 +68,17 @@ def each_batch(
     return stream.writeStream.outputMode(mode).foreachBatch(run)
 
 
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a table exactly once, and now and then merge its small files.
+
+    A folder is rewritten only when its files far outnumber what its size needs. So the larger it
+    grows the more rarely that happens, and the cost per batch stays bounded.
+    """
+    table.append_once(balanced(rows, *table.partition_by), batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        compact(table, spare_files=COMPACT_EVERY)
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of queries started in the block off the heap, unless the session chooses."""

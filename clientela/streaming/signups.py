@@ -66,7 +66,7 @@ def enrich_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> Stre
             *_CUSTOMER_DETAILS,
             F.col(KEY_RANGE).isNotNull().alias("is_known"),
         )
-        enriched_table(lake).partition(batch_id).replace(rows)
+        enriched_table(lake).partition(batch_id).overwrite(rows)
 
     signups = filled(SIGNUPS.cleaned(SIGNUPS.format.parse(lines[SIGNUPS]), keep=["line_id"]))
     return start(each_batch(signups, enrich), lake, "enrich_signups", every)
@@ -86,7 +86,7 @@ def land_distinct_signups(lines: PerFeed, lake: Lake, every: str | None = None)
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        distinct_table(lake).partition(batch_id).replace(batch.where("is_new").drop("is_new"))
+        distinct_table(lake).partition(batch_id).overwrite(batch.where("is_new").drop("is_new"))
 
     writer = seen.writeStream.outputMode("update").foreachBatch(append)
     with state_on_disk(lake.spark):

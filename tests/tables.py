@@ -98,6 +98,11 @@ def write_delivery(folder: Path, lines: Mapping[Feed, Iterable[str]]) -> str:
     return str(folder)
 
 
+def data_files(folder: str | Path, pattern: str = "**") -> set[Path]:
+    """The Parquet files in the subfolders that match."""
+    return set(Path(folder).glob(f"{pattern}/*.parquet"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

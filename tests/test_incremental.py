@@ -1,5 +1,6 @@
 """Archiving, appending and merging deliveries. Every customer is made up for the tests."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,13 @@ from clientela.inputs import line_table
 from clientela.plans import incremental, upsert
 from clientela.plans.bronze import ingest
 from clientela.plans.incremental import archive_new_files, land_new_files, read_ledger
+from clientela.plans.refresh import refresh
 from clientela.plans.upsert import upsert_delivery, upsert_files
 from tests.compare import assert_rows, rows_of
 from tests.tables import (
     HEADER,
     File,
+    data_files,
     insert,
     line_frame,
     record_frame,
@@ -45,6 +48,40 @@ def test_archiving_numbers_every_line_once(spark, lake, tmp_path):
     assert_rows(archived.drop("line_id"), numbered)
 
 
+def test_archiving_reads_a_ledger_instead_of_the_archive(spark, lake, tmp_path):
+    raw_dir = write_delivery(tmp_path / "raw", {CUSTOMERS: ["one", "two"]})
+    archive_new_files(lake, raw_dir)
+    archive = lake.table("raw", CUSTOMERS.lines_table, "run_no")
+    for file in data_files(archive.path):
+        # Corrupted on purpose, so that any scan of the archive would fail.
+        file.write_bytes(b"not Parquet")
+    write_text(tmp_path / "raw" / "clientes_2.sql", ["three"])
+    archive_new_files(lake, raw_dir)
+    assert_rows(archive.partition(2).read().select("line_id", "line_text"), [(3, "three")])
+
+
+def test_a_landing_that_stopped_after_its_commit_is_completed(spark, lake, monkeypatch):
+    lines = {feed: line_frame(spark) for feed in FEEDS}
+    lines[CUSTOMERS] = line_frame(spark, File("1.sql", 0, [insert(1)]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental.filesystem, "move_files", stop)
+        land_new_files(lake, lines)
+    assert land_new_files(lake, lines) is None
+    assert_rows(lake.table("bronze", CUSTOMERS.name).read().select("codigo"), ["1"])
+
+
+def test_a_one_row_merge_after_a_refresh_leaves_the_other_ranges_alone(lake, tmp_path):
+    stored = {CUSTOMERS: [insert(1), insert(900_000)], PROFILES: [HEADER, "1,A"], SIGNUPS: ["1"]}
+    raw_dir = write_delivery(tmp_path / "stored", stored)
+    for refreshed in (replace(lake, by_range=True), lake):
+        refresh(refreshed, raw_dir)
+        untouched = data_files(lake.root, "*/ventas/*/key_range=0")
+        silver = upsert_files(lake, write_delivery(tmp_path / "raw", {SIGNUPS: ["900000, App"]}))
+        assert_rows(silver.select(KEY, "canal_registro"), [(1, "sin_dato"), (900_000, "app")])
+        assert len(untouched) == 4
+        assert data_files(lake.root, "*/ventas/*/key_range=0") == untouched
+
+
 def test_a_stopped_landing_neither_loses_nor_doubles_a_file(spark, lake, monkeypatch):
     def delivered(dumps):
         return {

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientela.operators.frames import small_frame
+from clientela.sources import filesystem
+from clientela.sources.filesystem import move_files
 from clientela.sources.lake import Table, TableError
 from clientela.sources.scratch import materialize, scratch_scope, shared_root
 from tests.compare import assert_rows
@@ -35,23 +37,61 @@ def test_an_update_reads_its_own_table_and_spares_other_partitions(table):
     assert sorted(Path(table.path, "part=2").iterdir()) == untouched
 
 
-def test_an_update_that_stopped_while_overwriting_is_completed(table, monkeypatch):
-    def lose_partition(self, staged):
-        self.partition(1).replace(staged.drop("part").limit(0))
+def stop_while_overwriting(monkeypatch, write):
+    def lose_partition(self, *_, **__):
+        self.partition(1).overwrite(self.spark.range(0))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_adopt", lose_partition)
-        table.update(lambda: tenfold(table))
+        write()
+
+
+def test_an_update_that_stopped_while_overwriting_is_completed(table, monkeypatch):
+    stop_while_overwriting(monkeypatch, lambda: table.update(lambda: tenfold(table)))
     with pytest.raises(TableError, match="interrupted"):
         table.read()
     table.update(lambda: table.read().where("part = 2"))
     assert_rows(table.read(), [(10, 1), (2, 2)])
 
 
+def test_a_write_that_fails_midway_leaves_the_old_table(spark, lake):
+    table = lake.table("bronze", "flat")
+    table.replace(spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace(spark.range(100).select(1 / (F.col("id") - 99)))
+    assert_rows(spark.read.parquet(table.path), [(0,), (1,)])
+
+
+def test_a_replacement_that_stopped_after_staging_is_readable(table, monkeypatch):
+    stop_while_overwriting(monkeypatch, lambda: table.replace(tenfold(table)))
+    assert_rows(table.read(), [(10, 1)])
+    table.recover()
+    assert_rows(table.spark.read.parquet(table.path), [(10, 1)])
+
+
+def test_a_table_without_rows_keeps_its_columns(table):
+    table.replace(table.read().limit(0))
+    assert (table.read().columns, table.read().count()) == (["value", "part"], 0)
+
+
+def test_an_append_that_stopped_while_moving_files_adds_each_row_once(spark, table, monkeypatch):
+    def move_one_partition(*arguments):
+        move_files(*arguments[:-1], "part=1/*.parquet")
+        raise InterruptedError
+
+    rows = small_frame(spark, [(3, 1), (4, 5)], "value int, part int")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "move_files", move_one_partition)
+        table.append_once(rows, 7)
+    for _ in range(2):
+        table.append_once(rows, 7)
+    assert_rows(table.read(), [(1, 1), (2, 2), (3, 1), (4, 5)])
+
+
 def test_two_layouts_are_never_mixed(lake, table):
     with pytest.raises(TableError, match="another job"):
-        lake.table("silver", "numbers", "value").replace_partitions(table.read())
+        lake.table("silver", "numbers", "value").update(table.read)
 
 
 def test_a_scope_removes_only_its_own_scratch_tables(spark):

@@ -19,7 +19,7 @@ QUERIES = {
     plans.silver_strict_check: plans_sql.UNREADABLE_VALUES,
     plans.silver_typed_and_filled: plans_sql.TYPED_SILVER,
     plans.silver_one_row_per_customer: plans_sql.ONE_ROW_PER_CUSTOMER,
-    plans.silver_masked_export: plans_sql.MASKED_SILVER,
+    plans.masked_export_demo: plans_sql.MASKED_SILVER,
     plans.customer_history: plans_sql.CUSTOMER_HISTORY,
     plans.dump_split_statements: sources_sql.DUMP_STATEMENTS,
     plans.dump_recover_records: sources_sql.RECOVERED_RECORDS,

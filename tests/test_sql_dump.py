@@ -51,7 +51,7 @@ def test_byte_order_mark_and_carriage_returns_are_not_text(spark, tmp_path):
 def test_invalid_utf8_fails_even_on_a_line_that_would_be_skipped(spark, tmp_path):
     path = tmp_path / "clientes.sql"
     path.write_bytes(f"{insert(1)}\n-- año\n".encode("latin-1"))
-    with pytest.raises(Exception, match="INVALID_UTF8_STRING"):
+    with pytest.raises(Exception, match="clientes.sql is not valid UTF-8"):
         CUSTOMERS.format.read(spark, str(path)).collect()
 
 
@@ -79,8 +79,8 @@ def statements_by_character(lines):
     return [statement for statement in ended if statement[0]]
 
 
-@pytest.mark.parametrize("block_lines", [1, 3, 4_096])
-def test_statements_do_not_depend_on_block_borders(spark, block_lines):
+@pytest.mark.parametrize("limits", [(1,), (3,), (4_096,), (4_096, 10), (3, 1)])
+def test_statements_do_not_depend_on_block_borders(spark, limits):
     draw = random.Random(2)
 
     def line():
@@ -92,7 +92,7 @@ def test_statements_do_not_depend_on_block_borders(spark, block_lines):
         for file in files
         for number, statement in enumerate(statements_by_character(file.lines), start=1)
     ]
-    assert_rows(split_statements(line_frame(spark, *files), block_lines), expected)
+    assert_rows(split_statements(line_frame(spark, *files), *limits), expected)
 
 
 def test_recovery_goes_by_name_and_refuses_what_does_not_fit(spark):

@@ -1,5 +1,7 @@
 """Streams take late lines and repeat a stopped batch without harm. All lines are made up."""
 
+import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -9,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from clientela.feeds import CUSTOMERS, FEEDS, KEY, PROFILES, SIGNUPS
+from clientela.plans.bronze import read_bronze
+from clientela.plans.silver import consolidate
 from clientela.sources.lake import TableError
-from clientela.streaming import customers, monitoring, signups
+from clientela.streaming import customers, monitoring, runtime, signups
 from clientela.streaming.runtime import read_line_stream
-from tests.compare import assert_rows
-from tests.tables import HEADER, File, arrow_lines, at_hour, insert, record_frame
+from tests.compare import assert_rows, assert_same_table
+from tests.tables import HEADER, File, arrow_lines, at_hour, data_files, insert, record_frame
 
 
 class Inbox:
@@ -91,6 +95,36 @@ def test_default_rows_give_way_when_a_match_arrives(lake, inbox):
     assert_rows(silver(), [(1, "A", "sin_dato"), (1, "B", "sin_dato"), (900_000, None, "early")])
 
 
+def test_a_new_signup_rewrites_no_earlier_row_of_its_customer(lake, inbox):
+    inbox.add(CUSTOMERS, 0, insert(999), insert(1))
+    inbox.add(PROFILES, 0, HEADER, "999,A")
+    inbox.add(SIGNUPS, 0, "999, App", "999, Web")
+    inbox.run(customers.keep_silver_current)
+    silver = customers.silver_table(lake)
+    complete = data_files(silver.path, "*/awaits=0")
+    inbox.add(SIGNUPS, 1, "999, Till", "1, Till")
+    inbox.run(customers.keep_silver_current)
+    assert complete and complete < data_files(silver.path, "*/awaits=0")
+    channels = [(999, "app"), (999, "web"), (999, "till"), (1, "till")]
+    assert_rows(silver.read().select(KEY, "canal_registro"), channels)
+
+
+def test_many_batches_give_the_batch_result_in_few_files(lake, inbox, monkeypatch):
+    monkeypatch.setattr(runtime, "COMPACT_EVERY", 2)
+    draw = random.Random(0)
+    for batch in range(4):
+        codes = [draw.choices([*range(9), "x"], k=4) for _ in FEEDS]
+        inbox.add(CUSTOMERS, 0, *(insert(code, f"name {batch}") for code in codes[0]))
+        inbox.add(PROFILES, 0, HEADER, *(f"{code},{batch}" for code in codes[1]))
+        inbox.add(SIGNUPS, 0, *(f"{code}, {batch}" for code in codes[2]))
+        inbox.run(customers.keep_silver_current)
+    silver = customers.silver_table(lake)
+    assert_same_table(silver.read().drop(*silver.partition_by), consolidate(read_bronze(lake)))
+    files_per_folder = Counter(file.parent for file in data_files(lake.root, "*/ventas/c*/**"))
+    assert len(files_per_folder) <= 2 * len(FEEDS) + 5
+    assert max(files_per_folder.values()) <= 2
+
+
 def test_signups_get_each_different_name_of_their_customer(spark, lake, inbox):
     with pytest.raises(TableError, match="directory"):
         inbox.run(signups.enrich_signups)
@@ -146,5 +180,6 @@ def test_a_signup_within_the_grace_closes_the_alert_whenever_it_is_read(lake, in
     inbox.add(CUSTOMERS, 190, insert(5))
     inbox.run_with_a_stop(monitoring.watch_signups)
     alerts = monitoring.alerts_table(lake).read()
+    assert alerts.count() == 3
     assert_rows(monitoring.overdue_signups(alerts).select(KEY), [(3,), (4,), (5,)])
     assert_rows(monitoring.overdue_signups(alerts, at_hour(200)).select(KEY), [(3,), (4,)])
