@@ -19,7 +19,7 @@ from clientela.llm.arrays import MEGABYTE, Batches, binary_array, by_bytes, list
 from clientela.llm.corpus import ROW_KEY, id_and_text, row_key, stored_phase, with_findings
 from clientela.llm.linking import spanning_links
 from clientela.llm.minhash import Similarity, shingle_sets
-from clientela.operators.components import connected_components
+from clientela.operators.components import component_labels
 from clientela.operators.joins import look_up
 from clientela.operators.ordered import first_per_group
 from clientela.sources.scratch import materialize
@@ -60,7 +60,7 @@ def _families(sets: DataFrame, similarity: Similarity, block_rows: int) -> DataF
     buckets = sets.select(F.explode("bands").alias("group"), "node", weight)
     signatures = sets.select("node", "signature")
     links = spanning_links(buckets, signatures, similarity.plausible, block_rows)
-    return connected_components(links).select("node", F.col("component").alias("group"))
+    return component_labels(links).toDF("node", "group")
 
 
 def _components(
@@ -72,7 +72,7 @@ def _components(
     payloads = materialize(fetched.dropDuplicates(["node"]))
     members = relatives.select("group", "node", weight)
     links = spanning_links(members, payloads, similarity.confirmed, block_rows)
-    return connected_components(links).select("node", "component")
+    return component_labels(links).toDF("node", "component")
 
 
 def _groups(documents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
