@@ -9,7 +9,8 @@ by side in some encoding, and the agreeing tokens tie the window to each side in
 """
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 
 from clientela.llm.arrays import MEGABYTE, Batches, by_bytes, whole_groups
 from clientela.llm.corpus import id_and_text
-from clientela.llm.tokens import Encoder, load_tokenizer, read_definition
+from clientela.llm.tokens import Encoder, SharedTokenizer
 
 _FIRST_REACH = 128
 # Agreement must outlast what a pre-tokenizer looks ahead, such as a contraction or an added token.
 _AGREEING_TOKENS = 8
 _ENCODED_AT_ONCE = 8 * MEGABYTE
 _ROWS_DECODED_AT_ONCE = 256
+_SUBTREE = ["doc_id", "digest", "parent"]
 _NODES = "doc_id long, digest binary, copies long, place long, text string, ids array<int>"
 
 
@@ -121,90 +123,87 @@ def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
     )
 
 
-def _encode_leaves(leaves: DataFrame, definition: str, keep: list[str]) -> DataFrame:
-    def encode(batches: Batches) -> Batches:
-        encoder = None
-        for batch in by_bytes(batches, "text", _ENCODED_AT_ONCE):
-            encoder = encoder or Encoder(definition)
-            yield batch.select(keep).append_column("ids", encoder.encode_all(batch["text"]))
-
-    schema = leaves.select(*keep, F.lit(None).cast("array<int>").alias("ids")).schema
-    return leaves.mapInArrow(encode, schema)
-
-
-def _join_subtrees(nodes: DataFrame, definition: str, fan_in: int) -> DataFrame:
-    """Make one node of every ``fan_in`` consecutive nodes of a text."""
-    subtree = ["doc_id", "digest", "parent"]
-
-    def join_all(batches: Batches) -> Batches:
-        encoder = None
-        for batch, borders in whole_groups(by_bytes(batches, "text", MEGABYTE), subtree):
-            encoder = encoder or Encoder(definition)
-            ids = (ids.values.to_numpy() for ids in batch["ids"])
-            parts = list(map(Node, batch["text"].to_pylist(), ids))
-            roots = [concatenate(parts[first:stop], encoder) for first, stop in pairwise(borders)]
-            yield (
-                batch.select(["doc_id", "digest", "copies", "parent"])
-                .take(borders[:-1])
-                .rename_columns({"parent": "place"})
-                .append_column("text", pa.array([root.text for root in roots]))
-                .append_column("ids", pa.array([root.ids for root in roots], pa.list_(pa.int32())))
-            )
+def _encoded(leaves: Batches, tokenizer: SharedTokenizer) -> Batches:
+    for batch in by_bytes(leaves, "text", _ENCODED_AT_ONCE):
+        yield batch.append_column("ids", tokenizer.encoder.encode_all(batch["text"]))
+
+
+def _by_subtree(nodes: DataFrame, fan_in: int) -> DataFrame:
+    """Bring every ``fan_in`` consecutive nodes of a text together, in order."""
+    siblings = nodes.withColumn("parent", F.floor(F.col("place") / fan_in)).repartition(*_SUBTREE)
+    return siblings.sortWithinPartitions("digest", "doc_id", "place")
+
+
+def _joined(subtrees: Batches, tokenizer: SharedTokenizer) -> Batches:
+    for batch, borders in whole_groups(by_bytes(subtrees, "text", MEGABYTE), _SUBTREE):
+        ids = (ids.values.to_numpy() for ids in batch["ids"])
+        nodes = list(map(Node, batch["text"].to_pylist(), ids))
+        roots = [concatenate(nodes[a:b], tokenizer.encoder) for a, b in pairwise(borders)]
+        yield (
+            batch.select(["doc_id", "digest", "copies", "parent"])
+            .take(borders[:-1])
+            .rename_columns({"parent": "place"})
+            .append_column("text", pa.array([root.text for root in roots]))
+            .append_column("ids", pa.array([root.ids for root in roots], pa.list_(pa.int32())))
+        )
 
-    return (
-        nodes.withColumn("parent", F.floor(F.col("place") / fan_in))
-        .repartition(*subtree)
-        .sortWithinPartitions("digest", "doc_id", "place")
-        .mapInArrow(join_all, _NODES)
-    )
+
+def _decoded(batches: Batches, tokenizer: SharedTokenizer) -> Batches:
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_DECODED_AT_ONCE):
+            rows = batch[first : first + _ROWS_DECODED_AT_ONCE]
+            yield rows.append_column("decoded", tokenizer.encoder.decode_all(rows["ids"]))
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer_file: str, leaf_chars: int = 16_384, fan_in: int = 64
+    documents: DataFrame,
+    tokenizer_file: str,
+    decode: bool = False,
+    leaf_chars: int = 16_384,
+    fan_in: int = 64,
 ) -> DataFrame:
     """Per row, ``doc_id`` and the ``ids`` of its whole text, without added special tokens.
 
     A text of up to ``leaf_chars`` characters is a single leaf and is encoded where it is read. The
-    leaves of longer ones are shuffled, and each further shuffle joins ``fan_in`` nodes.
+    leaves of longer ones are shuffled, and each further shuffle joins ``fan_in`` nodes. With
+    ``decode``, the task that finishes a text also adds the column of ``decode_documents``.
 
     A null or empty text has no ids. Each row gives one row, also if its id is null or repeated.
     Other columns are ignored, and an empty table gives an empty one.
     """
     if leaf_chars < 1 or fan_in < 2:
         raise ValueError("A leaf needs a character, and a join needs two nodes.")
-    definition, texts = read_definition(tokenizer_file), id_and_text(documents)
-    is_long = F.length("text") > leaf_chars
-    encoded = _encode_leaves(texts.where(~is_long), definition, ["doc_id"])
+    tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file)
+
+    def roots(rows: DataFrame, last_step: Callable[[Batches, SharedTokenizer], Batches]) -> DataFrame:
+        def finish(batches: Batches) -> Batches:
+            ids = (batch.select(["doc_id", "copies", "ids"]) for batch in last_step(batches, tokenizer))
+            return _decoded(ids, tokenizer) if decode else ids
+
+        schema = "doc_id long, copies long, ids array<int>" + ", decoded string" * decode
+        each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+        return rows.mapInArrow(finish, schema).withColumn("copies", each_copy).drop("copies")
+
+    texts, is_long = id_and_text(documents), F.length("text") > leaf_chars
+    short = roots(texts.where(~is_long).withColumn("copies", F.lit(1).cast("bigint")), _encoded)
     longest = documents.agg(F.max(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     if longest <= leaf_chars:
-        return encoded
+        return short
 
-    leaves = _leaves(texts.where(is_long), leaf_chars)
-    nodes = _encode_leaves(leaves, definition, leaves.columns)
-    joined = 1
+    rows, step, joined = _leaves(texts.where(is_long), leaf_chars), _encoded, 1
     while joined < _leaf_count(longest, leaf_chars):
-        nodes, joined = _join_subtrees(nodes, definition, fan_in), joined * fan_in
-    copies = F.explode(F.sequence(F.lit(1), "copies"))
-    return encoded.union(nodes.select("doc_id", "ids", copies).select("doc_id", "ids"))
+        nodes = rows.mapInArrow(partial(step, tokenizer=tokenizer), _NODES)
+        rows, step, joined = _by_subtree(nodes, fan_in), _joined, joined * fan_in
+    return short.union(roots(rows, step))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Per row, ``doc_id``, ``ids`` and their ``text``, with special tokens spelled out.
+    """Per row, ``doc_id``, ``ids`` and their text as ``decoded``, with special tokens spelled out.
 
     Null or empty ids give an empty text; null elements and ids outside the vocabulary are skipped.
     """
-    definition = read_definition(tokenizer_file)
-
-    def decode(batches: Batches) -> Batches:
-        tokenizer = None
-        for batch in batches:
-            tokenizer = tokenizer or load_tokenizer(definition)
-            for first in range(0, len(batch), _ROWS_DECODED_AT_ONCE):
-                rows = batch[first : first + _ROWS_DECODED_AT_ONCE]
-                lists = (ids.values.drop_null().to_numpy() for ids in rows["ids"])
-                texts = [tokenizer.decode(ids[ids >= 0].tolist(), False) for ids in lists]
-                yield rows.append_column("text", pa.array(texts, pa.string()))
-
+    tokenizer = SharedTokenizer(encoded.sparkSession, tokenizer_file)
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
-    rows = encoded.select(F.col("doc_id").cast("bigint"), ids)
-    return rows.mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return encoded.select(F.col("doc_id").cast("bigint"), ids).mapInArrow(
+        partial(_decoded, tokenizer=tokenizer), "doc_id long, ids array<int>, decoded string"
+    )

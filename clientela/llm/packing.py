@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clientela.llm.arrays import MEGABYTE, Batches, binary_array, by_bytes, list_view, offsets_of
 from clientela.llm.corpus import id_and_text
-from clientela.llm.tokens import Encoder, read_definition
+from clientela.llm.tokens import SharedTokenizer
 
 TIERS = (512, 1024, 2048)
 
@@ -160,10 +160,10 @@ def pack_documents(
     """
     if not tiers or min(*tiers, devices) < 1:
         raise ValueError("Tiers and devices must be positive.")
-    definition, tiers = read_definition(tokenizer_file), sorted(set(tiers))
+    tokenizer, tiers = SharedTokenizer(documents.sparkSession, tokenizer_file), sorted(set(tiers))
 
-    def pack_pool(pool: pa.RecordBatch, encoder: Encoder, *numbering: Iterator[int]) -> Batches:
-        ids, offsets = list_view(encoder.encode_all(pool["text"]))
+    def pack_pool(pool: pa.RecordBatch, *numbering: Iterator[int]) -> Batches:
+        ids, offsets = list_view(tokenizer.encoder.encode_all(pool["text"]))
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         firsts = offsets_of(sizes)
         placed = list(_placements(plan_steps(sizes.tolist(), tiers, devices), *numbering))
@@ -175,12 +175,11 @@ def pack_documents(
             yield pa.record_batch(columns, [field.split()[0] for field in _PIECES.split(",")])
 
     def pack(batches: Batches) -> Batches:
-        encoder = None
+        numbering = []
         for pool in by_bytes(batches, "text", pool_bytes):
-            if encoder is None:
-                encoder, first_id = Encoder(definition), pool["task"][0].as_py() << 32
-                step_ids, sequence_ids = count(first_id), count(first_id)
-            yield from pack_pool(pool, encoder, step_ids, sequence_ids)
+            first_id = pool["task"][0].as_py() << 32
+            numbering = numbering or [count(first_id), count(first_id)]
+            yield from pack_pool(pool, *numbering)
 
     ordered = id_and_text(documents).sortWithinPartitions(F.xxhash64("doc_id", "text"))
     return ordered.withColumn("task", F.spark_partition_id()).mapInArrow(pack, _PIECES)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientela.llm.ball_tree import exact_neighbours
-from clientela.llm.bpe import decode_documents, encode_documents
+from clientela.llm.bpe import encode_documents
 from clientela.llm.class_model import score_documents
 from clientela.llm.language_id import identify_languages, train_language_model
 from clientela.llm.licenses import scan_licenses
@@ -92,11 +92,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    documents = read_table(spark, data_dir, "documents")
+    return encode_documents(documents, tokenizer_path(WORD_TOKENIZER), decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word of a batch encoded only once."""
+"""Token ids from a ``tokenizers`` file. A worker encodes a word once and then remembers it."""
 
 import os
 from itertools import product
@@ -6,16 +6,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clientela.llm.arrays import (
-    MEGABYTE,
-    binary_array,
-    by_bytes,
-    byte_view,
-    list_array,
-    offsets_of,
-)
+from clientela.llm.arrays import MEGABYTE, binary_array, by_bytes, byte_view, list_array
+
+REMEMBERED_WORDS = 600_000
 
 _WORDS_PER_CALL = 2_000
 # One sample of each kind of character that pre-tokenizers treat differently.
@@ -27,19 +24,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def read_definition(path: str) -> str:
-    """A tokenizer file's content. It is sent along with the job, so executors need no copy."""
-    return Path(path).read_text(encoding="utf-8")
-
-
-def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer, with truncation and padding switched off."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words with the white space before them, and the offsets between the texts' words.
 
@@ -67,7 +51,11 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = load_tokenizer(definition)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.int32)
         self.added_tokens = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         around_added = (f"a {token} a{token}.\n" for token in self.added_tokens)
         probe = "".join([*map("".join, product(_PROBES, repeat=3)), *around_added])
@@ -83,17 +71,37 @@ class Encoder:
             return self._encode_by_words(texts)
         return pa.array(map(self.encode, texts.to_pylist()), pa.list_(pa.int32()))
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The text of each non-null list of ids, with special tokens and without unusable ids."""
+        numbers = (ids.values.drop_null().to_numpy() for ids in lists)
+        texts = (self._tokenizer.decode(ids[ids >= 0].tolist(), False) for ids in numbers)
+        return pa.array(texts, pa.string(), size=len(lists))
+
     def _encode_by_words(self, texts: pa.Array) -> pa.Array:
         parts = by_bytes([pa.record_batch({"text": texts})], "text", MEGABYTE)
         words, borders = zip(*(_cut_into_words(part["text"]) for part in parts))
         coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        word_ids = self._encode_words(coded.dictionary.cast(pa.string()))
-        encoded = []
-        for first, offsets in zip(offsets_of([len(part) for part in words]), borders):
+        word_ids, encoded, first = self._recall(coded.dictionary), [], 0
+        for offsets in borders:
             ids = word_ids.take(coded.indices[first : first + offsets[-1]])
             encoded.append(list_array(ids.values, ids.offsets.to_numpy()[offsets]))
+            first += offsets[-1]
         return pa.concat_arrays(encoded)
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those that the most batches have used stay in memory."""
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        known = pa.concat_arrays([self._words, new])
+        ids = pa.concat_arrays([self._word_ids, self._encode_words(new.cast(pa.string()))])
+        uses = np.concatenate([self._uses + (asked >= 0), np.ones(len(new), np.int32)])
+        kept = np.argsort(uses, stable=True)[-REMEMBERED_WORDS:]
+        self._words, self._word_ids, self._uses = known.take(kept), ids.take(kept), uses[kept]
+        return ids.take(entries)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoded = [pa.array([], pa.list_(pa.int32()))]
         for first in range(0, len(words), _WORDS_PER_CALL):
@@ -102,3 +110,18 @@ class Encoder:
             offsets = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
             encoded.append(list_array(np.array(found.ids, np.int32), offsets))
         return pa.concat_arrays(encoded)
+
+
+class SharedTokenizer:
+    """A tokenizer file that is sent to the executors once, and loaded once by each worker."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
+
+    @property
+    def encoder(self) -> Encoder:
+        """This worker's encoder. It is kept with the broadcast, which outlasts a task."""
+        held = self._shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"])
+        return held["encoder"]

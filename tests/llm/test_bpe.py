@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clientela.llm import bpe
+from clientela.llm import bpe, tokens
 from clientela.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, read_table, token_round_trip
-from clientela.llm.tokens import Encoder, read_definition, tokenizer_path
+from clientela.llm.tokens import Encoder, tokenizer_path
 from clientela.operators.frames import small_frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.made_up import ODD_DOCUMENTS, documents, prose
@@ -29,7 +30,7 @@ TEXTS = st.lists(RUNS, max_size=60).map(lambda runs: "".join(text * n for text,
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
 def encoder(request):
-    return Encoder(read_definition(tokenizer_path(request.param)))
+    return Encoder(Path(tokenizer_path(request.param)).read_text())
 
 
 def through_the_tree(text, leaf_chars, encoder):
@@ -51,8 +52,14 @@ def test_encoding_distinct_words_once_changes_no_id(encoder, texts):
     assert encoder.encode_all(pa.array(texts)).to_pylist() == list(map(encoder.encode, texts))
 
 
+def test_forgetting_words_changes_no_id(encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    for text in (prose(200, seed) for seed in range(5)):
+        assert encoder.encode_all(pa.array([text])).to_pylist() == [encoder.encode(text)]
+
+
 def test_a_tokenizer_whose_words_depend_on_each_other_gets_whole_texts():
-    definition = json.loads(read_definition(tokenizer_path(BYTE_TOKENIZER)))
+    definition = json.loads(Path(tokenizer_path(BYTE_TOKENIZER)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
     encoder = Encoder(json.dumps(definition))
     assert encoder.encode_all(pa.array(["a, b"])).to_pylist() == [encoder.encode("a, b")]
