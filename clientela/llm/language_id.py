@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.llm.arrays import (
@@ -25,6 +25,8 @@ from clientela.llm.arrays import (
 )
 from clientela.llm.corpus import whole_text
 from clientela.llm.crf import WordTagger
+from clientela.operators.joins import look_up
+from clientela.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -58,18 +60,20 @@ def _words_with_letters(texts: pa.Array) -> Words:
 def _excerpts(
     labelled: DataFrame, per_language: int, max_documents: int, excerpt_chars: int
 ) -> pa.Table:
-    """An excerpt of each sampled text. Languages take turns, so that rare ones are all in."""
+    """An excerpt of each distinct sampled text. Languages take turns, so that rare ones are all in.
+
+    A text's turn is its hash, scaled to the size of its language, so no language is sorted.
+    """
+    rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     spare_chars = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    start = F.pmod("draw", spare_chars + 1).cast("int") + 1
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    excerpt = F.substring("text", (draw % (spare_chars + 1)).cast("int") + 1, F.lit(excerpt_chars))
     return (
-        labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-        .where(F.col("lang").isNotNull())
-        .withColumn("draw", F.xxhash64("text"))
-        .withColumn("text", F.substring("text", start, F.lit(excerpt_chars)))
-        .withColumn("turn", turn)
+        look_up(rows, materialize(rows.groupBy("lang").count()), "lang", "inner")
+        .select("lang", excerpt.alias("text"), (draw / 2.0**63 * F.col("count")).alias("turn"))
         .where(F.col("turn") <= per_language)
-        .orderBy("turn", "lang")
+        .distinct()
+        .orderBy("turn", "lang", "text")
         .limit(max_documents)
         .toArrow()
     )
@@ -95,9 +99,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang`` of a bounded sample.
 
-    The sample is one excerpt of ``excerpt_chars`` from each of at most ``per_language`` rows of a
-    language and ``max_documents`` in all, chosen by a hash of the text. Without any labelled word
-    the model knows only ``und``.
+    The sample is one excerpt of ``excerpt_chars`` from each of about ``per_language`` texts of a
+    language, and never more than ``max_documents`` in all. They are chosen by a hash of the text.
+    Without any labelled word the model knows only ``und``.
     """
     sample = _excerpts(labelled, per_language, max_documents, excerpt_chars)
     words = _words_with_letters(sample["text"].combine_chunks())
@@ -107,8 +111,8 @@ def train_language_model(
     languages, labels = np.unique(sample["lang"].to_numpy()[counts > 0], return_inverse=True)
     labels = labels.repeat(counts[counts > 0])
 
-    pairs, sightings = np.unique(words.codes * np.int64(len(languages)) + labels, return_counts=True)
-    code, label = np.divmod(pairs[sightings >= _LEXICON_COUNT], len(languages))
+    pairs, seen = np.unique(words.codes * np.int64(len(languages)) + labels, return_counts=True)
+    code, label = np.divmod(pairs[seen >= _LEXICON_COUNT], len(languages))
     codes, entry = np.unique(code, return_inverse=True)
     listed = np.zeros((len(codes), len(languages)), bool)
     listed[entry, label] = True
