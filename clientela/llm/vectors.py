@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.llm.arrays import list_view, owners, ranges
+from clientela.operators.skew import shuffle_partitions
 from clientela.sources.scratch import materialize
 
+_TASKS_PER_PARTITION = 4
+
 
 class Collection(NamedTuple):
-    """A stored table of ``row`` (unique), ``vec_id``, ``vector`` and ``is_query``, with its sizes."""
+    """A stored table of ``row`` (unique), ``vec_id``, ``vector`` and ``is_query``, and sizes."""
 
     rows: DataFrame
     size: int
@@ -84,7 +87,8 @@ def search_cells(
         return search(shard, block) if len(shard) and len(block) else pa.table({})
 
     # A cell is small in bytes but heavy in work, so adaptive execution must not merge partitions.
-    cell = len(shards) * blocks, "shard", "block"
+    most_tasks = _TASKS_PER_PARTITION * shuffle_partitions(candidates.sparkSession)
+    cell = min(len(shards) * blocks, most_tasks), "shard", "block"
     in_range = candidates.where(F.col("shard").between(shards[0], shards[-1]))
     left = in_range.withColumn("block", each(range(blocks))).repartition(*cell)
     # Both sides come from one table, and a cogroup needs them to have columns of their own.
@@ -102,7 +106,9 @@ def best_per_query(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def neighbour_table(block: pa.Table, query: np.ndarray, ids: np.ndarray, scores: np.ndarray):
+def neighbour_table(
+    block: pa.Table, query: np.ndarray, ids: np.ndarray, scores: np.ndarray
+) -> pa.Table:
     """What a search returns for the queries at the places ``query`` of its block."""
     asked = {"query": block["row"].take(query), "query_id": block["vec_id"].take(query)}
     return pa.table(asked | {"vec_id": ids, "score": scores})
