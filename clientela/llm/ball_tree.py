@@ -49,7 +49,7 @@ class Search:
     """The best ``k`` of one shard for each query of a block, which walk the tree together."""
 
     def __init__(self, shard: pa.Table, block: pa.Table, width: int, k: int):
-        self.vectors, self.queries = as_matrix(shard["vector"], width), as_matrix(block["vector"], width)
+        self.vectors, self.queries = (as_matrix(rows["vector"], width) for rows in (shard, block))
         self.vec_ids, self.rows = shard["vec_id"].to_numpy(), shard["row"].to_numpy()
         self.own_rows, self.norms = block["row"].to_numpy(), np.linalg.norm(self.queries, axis=1)
         self.floors = block["floor"].fill_null(_NO_SCORE + 1).to_numpy().copy()

@@ -82,17 +82,18 @@ def join(left: Node, right: Node, encoder: Encoder) -> Node:
         tail = left.text[_past_marks(left.text, len(left.text) - reach, -1) :]
         head = right.text[: _past_marks(right.text, reach, 1)]
         window = np.array(encoder.encode(tail + head), np.int32)
-        more_left, more_right = len(tail) < len(left.text), len(head) < len(right.text)
-        if not more_left and not more_right:
+        # A side that lies wholly in the window has nothing left to agree with.
+        on_left, on_right = agreeing * (tail != left.text), agreeing * (head != right.text)
+        if not on_left and not on_right:
             return Node(tail + head, window)
         tail_ids, head_ids = (np.array(encoder.encode(text), np.int32) for text in (tail, head))
-        lost_left = _disturbed(left.ids, tail_ids, window, agreeing * more_left)
-        lost_right = _disturbed(right.ids[::-1], head_ids[::-1], window[::-1], agreeing * more_right)
+        lost_left = _disturbed(left.ids, tail_ids, window, on_left)
+        lost_right = _disturbed(right.ids[::-1], head_ids[::-1], window[::-1], on_right)
         if lost_left is not None and lost_right is not None:
             first, stop = len(tail_ids) - lost_left, len(window) - len(head_ids) + lost_right
             if first <= stop:
-                kept_left, kept_right = left.ids[: len(left.ids) - lost_left], right.ids[lost_right:]
-                ids = np.concatenate([kept_left, window[first:stop], kept_right])
+                kept_left = left.ids[: len(left.ids) - lost_left]
+                ids = np.concatenate([kept_left, window[first:stop], right.ids[lost_right:]])
                 return Node(left.text + right.text, ids)
         reach *= 2
 
@@ -175,9 +176,10 @@ def encode_documents(
         raise ValueError("A leaf needs a character, and a join needs two nodes.")
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file)
 
-    def roots(rows: DataFrame, last_step: Callable[[Batches, SharedTokenizer], Batches]) -> DataFrame:
+    def roots(rows: DataFrame, last_step: Callable[..., Batches]) -> DataFrame:
         def finish(batches: Batches) -> Batches:
-            ids = (batch.select(["doc_id", "copies", "ids"]) for batch in last_step(batches, tokenizer))
+            nodes = last_step(batches, tokenizer)
+            ids = (batch.select(["doc_id", "copies", "ids"]) for batch in nodes)
             return _decoded(ids, tokenizer) if decode else ids
 
         schema = "doc_id long, copies long, ids array<int>" + ", decoded string" * decode

@@ -125,9 +125,10 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     order. ``formatted_chars`` is the length of all examples.
     """
     masked = F.substring("text", F.col("loss_start") + 1, F.col("loss_length"))
+    mask = F.struct("n_turns", unescape(masked).alias("text"))
     gathered = examples.groupBy("conv_id").agg(
         parse_turns(F.max_by("text", "n_turns")).alias("turns"),
-        F.sort_array(F.collect_list(F.struct("n_turns", unescape(masked).alias("text")))).alias("masks"),
+        F.sort_array(F.collect_list(mask)).alias("masks"),
         F.sum(F.length("text")).alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))

@@ -5,6 +5,8 @@ including that of one unknown word. Transitions are interpolated with the classe
 Witten and Bell's rule. So every text has a probability, and the next token's sum to one.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -87,7 +89,8 @@ def _classify(
     partly = _classify_frequent(texts, _frequent_words(vocabulary, broadcast_words))
     partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
     rare = partly.select("row", F.posexplode("rare").alias("place", "word"))
-    placed_class = F.col("place").cast("bigint") * 256 + F.coalesce("word_class", F.lit(unknown_class))
+    word_class = F.coalesce("word_class", F.lit(unknown_class))
+    placed_class = F.col("place").cast("bigint") * 256 + word_class
     answers = (
         look_up(rare, vocabulary, "word")
         .groupBy("row")
@@ -97,16 +100,13 @@ def _classify(
             F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
         )
     )
-    answered = (
-        partly.join(answers, "row", "left")
-        .select(
-            "doc_id",
-            "in_training",
-            (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-            (F.col("log_counts") + F.zeroifnull("rare_log_counts")).alias("log_counts"),
-            "classes",
-            F.coalesce("answers", F.array()).alias("answers"),
-        )
+    answered = partly.join(answers, "row", "left").select(
+        "doc_id",
+        "in_training",
+        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        (F.col("log_counts") + F.zeroifnull("rare_log_counts")).alias("log_counts"),
+        "classes",
+        F.coalesce("answers", F.array()).alias("answers"),
     )
 
     def fill_in(batches: Batches) -> Batches:
@@ -120,7 +120,7 @@ def _classify(
     return answered.mapInArrow(fill_in, answered.drop("answers").schema)
 
 
-def _class_sequences(batches: Batches):
+def _class_sequences(batches: Batches) -> Iterator[np.ndarray]:
     return (byte_view(batch["classes"])[0] for batch in by_bytes(batches, "classes", MEGABYTE))
 
 
@@ -174,7 +174,8 @@ def score_documents(
 
     classified = stored_phase(_classify, texts, vocabulary, unknown_class, broadcast_words)
     trained_on = classified.where("in_training").select("classes")
-    transitions = smoothed_transitions(count_pairs(trained_on, _class_sequences, len(masses)), masses)
+    pairs = count_pairs(trained_on, _class_sequences, len(masses))
+    transitions = smoothed_transitions(pairs, masses)
     steps = np.log10(np.divide(transitions, masses, np.ones_like(transitions), where=masses > 0))
 
     scored = classified.withColumn("n_tokens", F.length("classes").cast("bigint"))

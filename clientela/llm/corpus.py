@@ -36,7 +36,8 @@ def with_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFr
 
     Both sides are plain scans, so adaptive execution can split a mass of identical rows.
     """
-    return documents.select(F.struct("*").alias("document"), *row_key()).join(findings, ROW_KEY, how)
+    keyed = documents.select(F.struct("*").alias("document"), *row_key())
+    return keyed.join(findings, ROW_KEY, how)
 
 
 def stored_phase(phase: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:

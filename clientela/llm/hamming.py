@@ -61,7 +61,8 @@ class _SubstringTable:
         self.sizes = np.bincount(keys, minlength=self.values)
         self.starts, self.occupied = offsets_of(self.sizes), self.sizes > 0
         weights = np.bitwise_count(np.arange(self.values))
-        self.flips, self.flips_below = np.argsort(weights, stable=True), offsets_of(np.bincount(weights))
+        self.flips = np.argsort(weights, stable=True)
+        self.flips_below = offsets_of(np.bincount(weights))
 
     def probe(self, code: int, radius: int) -> np.ndarray:
         """The rows whose substring differs from the code's in at most ``radius`` bits."""

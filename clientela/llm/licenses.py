@@ -43,9 +43,7 @@ MAX_TEMPLATE_BYTES = 8 * MEGABYTE
 _CANDIDATE_SHARE = 0.3
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _FILTER_SLOTS = 1 << 20
-_MATCHES = (
-    "array<struct<license:string, coverage:double, identity:double, start:long, stop:long>>"
-)
+_MATCHES = "array<struct<license:string, coverage:double, identity:double, start:long, stop:long>>"
 
 
 class Reduced:
@@ -53,7 +51,8 @@ class Reduced:
 
     def __init__(self, texts: pa.Array):
         self.data, self.offsets = data, offsets = byte_view(pc.ascii_lower(texts))
-        in_word = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
+        is_letter = (data >= ord("a")) & (data <= ord("z")) | (data >= 0x80)
+        in_word = is_letter | (data >= ord("0")) & (data <= ord("9"))
         # In UTF-8, these first bytes lead the spaces, quotes and signs from U+0080 and from U+2000.
         for first_byte, size in ((0xC2, 2), (0xE2, 3)):
             in_word[np.flatnonzero(data == first_byte)[:, None] + np.arange(size)] = False
@@ -135,7 +134,8 @@ class Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         reduced = Reduced(pa.array([template.text for template in templates], pa.string()))
         required = Reduced(pa.array([template.required for template in templates], pa.string()))
-        self.licenses, self.min_coverage = [template.license for template in templates], min_coverage
+        self.min_coverage = min_coverage
+        self.licenses = [template.license for template in templates]
         self.words = [reduced.words(*span) for span in pairwise(reduced.first_words)]
         self.required = [set(required.words(*span)) for span in pairwise(required.first_words)]
         self.lengths = np.diff(reduced.first_words)
@@ -159,7 +159,7 @@ class Scanner:
         diagonal, template, text = hits[:, np.lexsort(hits)]
         opens_group = changes(text, template)
         opens_group[1:] |= np.diff(diagonal) > self.slack[template[1:]]
-        # Notices that follow each other closely lie a template's length apart, and are parted there.
+        # Notices in a row lie a template's length apart, and are parted there.
         drift = diagonal - diagonal[opens_group][np.cumsum(opens_group) - 1]
         starts = np.flatnonzero(opens_group | changes(drift // self.lengths[template]))
         sizes = np.diff(starts, append=len(text))
@@ -228,7 +228,8 @@ def scan_licenses(
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("The least coverage must be above 0 and at most 1.")
-    scanner, match_lists = Scanner(templates, min_coverage), to_arrow_type(DataType.fromDDL(_MATCHES))
+    scanner = Scanner(templates, min_coverage)
+    match_lists = to_arrow_type(DataType.fromDDL(_MATCHES))
 
     def scan(batches: Batches) -> Batches:
         for batch in by_bytes(batches, "text", MEGABYTE // 4):

@@ -46,7 +46,8 @@ def _connect_tiles(rows: pa.RecordBatch, borders: np.ndarray, test: LinkTest) ->
     for distance in count(1):
         if not len(left := left[left + distance < tile_end[left]]):
             return roots
-        apart = left[(roots[left] != roots[left + distance]) & (side[left] != side[left + distance])]
+        right = left + distance
+        apart = left[(roots[left] != roots[right]) & (side[left] != side[right])]
         if len(found := apart[linked(apart, apart + distance)]):
             roots = _merge(roots, np.stack([found, found + distance]))
             undecided = np.maximum.reduceat(roots, borders[:-1]) > borders[:-1]
@@ -107,7 +108,8 @@ def _tiles_for_strays(labelled: DataFrame, block_weight: int) -> DataFrame | Non
     if plans.isEmpty():
         return None
     is_stray, strays = F.col("label") != F.col("main"), F.col("stray_blocks")
-    block = F.when(is_stray, _one_of("stray_blocks", 2)).otherwise(strays + _one_of("main_blocks", 2))
+    main_block = strays + _one_of("main_blocks", 2)
+    block = F.when(is_stray, _one_of("stray_blocks", 2)).otherwise(main_block)
     partners = strays + F.when(is_stray, F.col("main_blocks")).otherwise(0)
     own, partner = F.col("block"), F.col("partner")
     return (

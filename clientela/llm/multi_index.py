@@ -115,7 +115,8 @@ def approximate_neighbours(
     if not collection.queries or collection.size < 2:
         return small_frame(embeddings.sparkSession, (), _NEIGHBOURS)
     reach = math.sqrt(collection.rows.agg(F.max("square")).first()[0])
-    coder = Coder(as_matrix(_sample(collection.rows, sample_rows)["vector"], collection.width), reach)
+    sample = _sample(collection.rows, sample_rows)
+    coder = Coder(as_matrix(sample["vector"], collection.width), reach)
     radius = measure_radius(collection, coder, k, recall, trial_queries)
     shard_of, shards = part_of(collection.size, shard_rows)
 

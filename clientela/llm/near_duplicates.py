@@ -43,11 +43,12 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sets = shingle_sets(batch["text"], similarity.width)
             signatures, bands = similarity.sketch(sets)
             rows = np.arange(len(sets) + 1)
+            signatures = binary_array(signatures.ravel(), rows * len(signatures.T))
             yield (
                 batch.drop_columns("text")
                 .append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
                 .append_column("digest", pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()))
-                .append_column("signature", binary_array(signatures.ravel(), rows * len(signatures.T)))
+                .append_column("signature", signatures)
                 .append_column("bands", list_array(bands.ravel(), rows * len(bands.T)))
             )
 

@@ -32,7 +32,8 @@ def held_out(folds: int) -> Column:
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """The documents' pieces in sequences of up to 2,048 tokens, with a checksum of their ids."""
     pieces = pack_documents(documents, tokenizer_path(BYTE_TOKENIZER), END_OF_DOCUMENT)
-    return pieces.select(*pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:])
+    place = "doc_id", "start", "length"
+    return pieces.select(*place, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*place).columns)
 
 
 def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,8 +67,8 @@ def cut_stretches(
     """Cut the runs of ``counts`` windows from ``firsts`` on wherever the anchor changes."""
     parts = -(-counts // _WINDOWS_AT_ONCE)
     source, skipped = owners(parts), ranges(0, parts) * _WINDOWS_AT_ONCE
-    firsts, counts = firsts[source] + skipped, np.minimum(counts[source] - skipped, _WINDOWS_AT_ONCE)
-    lengths = counts + size - 1
+    counts = np.minimum(counts[source] - skipped, _WINDOWS_AT_ONCE)
+    firsts, lengths = firsts[source] + skipped, counts + size - 1
     blocks = np.flatnonzero(changes(np.cumsum(lengths) // _WINDOWS_AT_ONCE))
     for block in np.split(np.arange(len(counts)), blocks)[1:]:
         text = np.concatenate([data[a : a + n] for a, n in zip(firsts[block], lengths[block])])
@@ -143,14 +143,15 @@ def _lone_stretches(texts: DataFrame, size: int) -> DataFrame:
     whole = texts.withColumn("spans", _windows_outside(F.lit(None), F.col("bytes"), size))
     sightings = F.sum(F.col("periodic").cast("int") + 1).alias("sightings")
     place = [F.min(name).alias(name) for name in (*ROW_KEY, "start", "stop")]
-    counted = _anchored(whole, size, _GRAM_SHARES[0], False).groupBy("anchor").agg(sightings, *place)
+    stretches = _anchored(whole, size, _GRAM_SHARES[0], with_bytes=False)
+    counted = stretches.groupBy("anchor").agg(sightings, *place)
     return _per_text(counted.where(F.col("sightings") == 1))
 
 
 def _distinct_stretches(rows: DataFrame, size: int, gram_share: float) -> DataFrame:
     """Each stretch once. Its place means something only if it has a single copy."""
     place = [F.min(name).alias(name) for name in (*ROW_KEY, "start")]
-    stretches = _anchored(rows, size, gram_share, True)
+    stretches = _anchored(rows, size, gram_share, with_bytes=True)
     return stretches.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"), *place)
 
 
@@ -216,7 +217,7 @@ def _text(name: str = "text") -> Column:
 
 
 def _with_spans(documents: DataFrame, size: int, shard_bytes: int) -> DataFrame:
-    """Each ``document`` with the spans of bytes that are ``kept`` and those that are ``removed``."""
+    """Each ``document`` with its ``kept`` and its ``removed`` spans of bytes."""
     if size < 1:
         raise ValueError("A repeat must have at least one byte.")
     unique = stored_phase(_unique_spans, documents, size, shard_bytes)
@@ -237,7 +238,9 @@ def _kept_bytes(whole_characters: bool) -> Column:
 
     def excerpt(content: bytes, spans: list[dict]) -> bytes:
         parts = (content[span["start"] : span["stop"]] for span in spans)
-        return b"".join(p.decode(errors="ignore").encode() if whole_characters else p for p in parts)
+        if whole_characters:
+            parts = (part.decode(errors="ignore").encode() for part in parts)
+        return b"".join(parts)
 
     @F.arrow_udf("binary")
     def excerpts(contents: pa.Array, spans: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ REMEMBERED_WORDS = 600_000
 
 _WORDS_PER_CALL = 2_000
 # One sample of each kind of character that pre-tokenizers treat differently.
-_PROBES = ("a", "The", "é", "7", "'s", ".", ",", "!", " ", "  ", "\n", "\t", "́", " ")
+_PROBES = ("a", "The", "é", "7", "'s", ".", ",", "!", " ", "  ", "\n", "\t", "\u0301", "\u00a0")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

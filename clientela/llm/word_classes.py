@@ -6,7 +6,7 @@ move, in parallel, with the core's classes held fixed. All counts cover the whol
 Martin, Liermann and Ney, "Algorithms for bigram and trigram word clustering", 1998.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +119,9 @@ def _core_numbers(tokens: Words, core: pa.Array) -> np.ndarray:
     return pc.index_in(tokens.distinct, core).fill_null(len(core)).to_numpy()[tokens.codes]
 
 
-def count_pairs(rows: DataFrame, sequences, size: int) -> np.ndarray:
+def count_pairs(
+    rows: DataFrame, sequences: Callable[[Batches], Iterator[np.ndarray]], size: int
+) -> np.ndarray:
     """How often each number below ``size`` follows each in ``sequences(batches)``, cyclically."""
 
     def count(batches: Batches) -> Batches:
@@ -204,7 +206,7 @@ def _classified_words(
 def cluster_words(
     documents: DataFrame, classes: int = CLASSES, core_words: int = CORE_WORDS
 ) -> DataFrame:
-    """Every token of ``text`` as ``word``, with its ``count`` and ``word_class``, as a stored table.
+    """A stored table of each token of ``text``: ``word``, ``count`` and ``word_class``.
 
     Words end at ASCII white space, and A to Z count as lower case. They get classes from 1 to
     ``classes``. Only the core's pair counts, ``core_words`` squared, leave the executors.

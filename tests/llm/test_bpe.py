@@ -15,14 +15,13 @@ from tokenizers import Tokenizer
 from clientela.llm import bpe, tokens
 from clientela.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, read_table, token_round_trip
 from clientela.llm.tokens import Encoder, tokenizer_path
-from clientela.operators.frames import small_frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.made_up import ODD_DOCUMENTS, documents, prose
 
 # Made-up fragments that pre-tokenizers, normalisers and merges treat specially.
 FRAGMENTS = [
-    *"ab 7.,!'\n\té̖́  Σİ漢🙂",
-    *("'s", "'re", "the", "ing", "ᄒ", "ᅡ", "ᆫ", "<|endoftext|>", "<|endof", "\r\n"),
+    *"ab 7.,!'\n\té\u0316\u0301  Σİ漢🙂",
+    *("'s", "'re", "the", "ing", "\u1112", "\u1161", "\u11ab", "<|endoftext|>", "<|endof", "\r\n"),
 ]
 RUNS = st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 1, 2, 3, 40, 300]))
 TEXTS = st.lists(RUNS, max_size=60).map(lambda runs: "".join(text * n for text, n in runs))
@@ -78,7 +77,8 @@ def test_odd_rows_through_several_levels_of_shuffles(spark, name):
     path = tokenizer_path(name)
     tokenizer = Tokenizer.from_file(path)
     encoded = bpe.encode_documents(documents(spark, ODD_DOCUMENTS), path, leaf_chars=300, fan_in=32)
-    found = Counter((d, tuple(ids), text) for d, ids, text in rows_of(bpe.decode_documents(encoded, path)))
+    decoded = rows_of(bpe.decode_documents(encoded, path))
+    found = Counter((doc_id, tuple(ids), text) for doc_id, ids, text in decoded)
     expected = Counter()
     for doc_id, text in ODD_DOCUMENTS:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
@@ -89,7 +89,7 @@ def test_odd_rows_through_several_levels_of_shuffles(spark, name):
 
 
 def test_unusable_ids_decode_to_nothing(spark):
-    rows = small_frame(spark, [(1, None), (2, [None, -1, 10**6, 64])], "doc_id long, ids array<int>")
+    rows = documents(spark, [(1, None), (2, [None, -1, 10**6, 64])], "doc_id long, ids array<int>")
     decoded = bpe.decode_documents(rows, tokenizer_path(BYTE_TOKENIZER))
     assert_rows(decoded.drop("ids"), [(1, ""), (2, "a")])
 

@@ -50,7 +50,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     parts = ["<", "[", "\\", "/", "s>", "INST]", "$1"]
     texts = small_frame(spark, [("".join(p),) for p in product(parts, repeat=5)], "text string")
     escaped = escape(F.col("text"))
-    assert texts.where(escaped.rlike(r"</?s>|\[/?INST\]") | (unescape(escaped) != texts.text)).isEmpty()
+    assert texts.where(escaped.rlike(r"</?s>|\[/?INST\]")).isEmpty()
+    assert texts.where(unescape(escaped) != texts.text).isEmpty()
     assert_rows(spark.range(1).select(escape(F.lit("a[0] < b\\n"))), [("a[0] < b\\n",)])
 
 

@@ -26,7 +26,7 @@ def sentences(count):
 
 def assert_unigram_figures(found, rows, is_training):
     tokens = [[*(text or "").encode().lower().split(), b""] for _, text in rows]
-    counts = Counter(t for (doc_id, _), own in zip(rows, tokens) if is_training(doc_id) for t in own)
+    counts = Counter(t for row, own in zip(rows, tokens) if is_training(row[0]) for t in own)
     norm = counts.total() + len(counts) + 1
     expected = [
         (doc_id, len(own), sum(t in counts for t in own), counts.total(), round(base, 4))
@@ -48,7 +48,7 @@ def test_no_single_move_improves_on_the_exchange():
         return (pairs * np.log(pairs.clip(1))).sum() - 2 * (sizes * np.log(sizes.clip(1))).sum()
 
     found = exchange(bigrams, 3)
-    moves = [np.where(np.arange(12) == word, to, found) for word in range(1, 11) for to in (1, 2, 3)]
+    moves = [np.where(word, to, found) for word in np.eye(12, dtype=bool)[1:-1] for to in (1, 2, 3)]
     assert max(map(likelihood, moves)) == pytest.approx(likelihood(found), abs=1e-6)
 
 

@@ -56,7 +56,8 @@ def test_the_end_of_a_long_text_counts(spark, model):
 
 def test_odd_rows(spark, model):
     found = identify_languages(documents(spark, ODD_DOCUMENTS), model)
-    assert_rows(found.where(F.col("score").between(0, 1)).select("doc_id"), [r[:1] for r in ODD_DOCUMENTS])
+    scored = found.where(F.col("score").between(0, 1))
+    assert_rows(scored.select("doc_id"), [(doc_id,) for doc_id, _ in ODD_DOCUMENTS])
     undetermined = found.where("lang_pred = 'und'").select("doc_id", "score")
     assert_rows(undetermined, [(doc_id, 0.0) for doc_id in (-1, -2, -3, -4, None)])
 

@@ -88,7 +88,8 @@ def test_no_rows_give_no_pieces(spark):
 
 
 def test_the_sample_is_packed_gaplessly_with_little_padding(spark, sample_dir, encode):
-    ids = {row.doc_id: encode(row.text) for row in read_table(spark, sample_dir, "documents").collect()}
+    rows = read_table(spark, sample_dir, "documents").collect()
+    ids = {row.doc_id: encode(row.text) for row in rows}
     filled = defaultdict(int)
     for piece in packing_manifest(spark, sample_dir).orderBy("offset").collect():
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")

@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         14: f"kalo.{passage}!{prose(50, 14)}",
         16: f"turo,{passage}?{prose(50, 16)}",
     }
-    rows = [(n, text, ("aa", "bb")[n % 2] if n < 10 else None, None, 0) for n, text in texts.items()]
+    labels = dict(enumerate(["aa", "bb"] * 5))
+    rows = [(n, text, labels.get(n), None, 0) for n, text in texts.items()]
     identified, distinct, cut, packed = after_each_stage(spark, rows)
     assert_rows(identified.select("doc_id"), [(n,) for n in texts if n != 10])
     assert_rows(distinct.select("doc_id"), [(n,) for n in texts if n not in (10, 11, 12)])

@@ -74,7 +74,9 @@ def test_probing_finds_every_code_within_the_radius(size):
 def test_recall_on_clustered_and_on_shapeless_vectors(spark, width, spread):
     rows = list(enumerate(clustered_vectors(1_500, width, 2, spread).tolist()))
     table = embeddings(spark, [*rows, *unusable_vectors(width), (-100, [0.0] * width)])
-    found = approximate_neighbours(table, every(5), trial_queries=100, shard_rows=600, block_rows=200)
+    found = approximate_neighbours(
+        table, every(5), trial_queries=100, shard_rows=600, block_rows=200
+    )
     assert recall(rows_of(found), brute_force(rows, 5, 20)) >= 0.9
 
 
