@@ -57,10 +57,8 @@ def banded_traits(customers: DataFrame) -> DataFrame:
     for trait in TRAITS:
         own = repeated.where(F.col("trait") == trait).select("value", "count")
         records = look_up(records, own.toDF(trait, f"{trait}_count"), trait)
-    bands = [
-        F.when(F.isnull(trait), 0).otherwise(F.floor(F.zeroifnull(F.log2(f"{trait}_count")) / 2) + 1)
-        for trait in TRAITS
-    ]
+    doublings = {trait: F.zeroifnull(F.log2(f"{trait}_count")) for trait in TRAITS}
+    bands = [F.when(F.isnull(t), 0).otherwise(F.floor(doublings[t] / 2) + 1) for t in TRAITS]
     shared = _mask([F.isnotnull(f"{trait}_count") for trait in TRAITS]).alias("shared")
     return materialize(records.select(KEY, *TRAITS, F.array(bands).alias("bands"), shared))
 
@@ -152,7 +150,7 @@ def likely_links(records: DataFrame, model: LinkageModel, threshold: float) -> D
 
     More agreement never lowers the probability. So such a pair shares the block of some least set
     of traits that suffices for their values, and both reach the threshold with that block's lowest
-    key too. Linking each record to that key alone connects the same keys as scoring all pairs would.
+    key too. Linking each record to just that key connects the same keys as scoring all pairs.
     """
     strangers = float(model.log_odds(np.zeros((1, len(TRAITS)), int))[0])
     needed = float(np.log(threshold / (1 - threshold))) - strangers

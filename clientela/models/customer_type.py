@@ -98,7 +98,7 @@ def _changed(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 def predict_types(profiles: DataFrame) -> DataFrame:
     """Per profile with a key: its known type, its role and the type learned from training rows."""
-    rows, shown = materialize(profile_features(profiles, "known_type")), [KEY, "known_type", "row_role"]
+    rows = materialize(profile_features(profiles, "known_type"))
     types = materialize(_type_statistics(with_role(rows, "train").distinct()))
     commonest = types.agg(F.max_by("known_type", F.struct("records", "known_type"))).first()[0]
     nearest = materialize(_nearest_types(rows.select("log_amount").dropna().distinct(), types))
@@ -111,7 +111,7 @@ def predict_types(profiles: DataFrame) -> DataFrame:
     for cell in cells:
         changes = materialize(_changes(counts, cell))
         counts, rows = _changed(counts, changes), _changed(rows, changes)
-    return rows.select(*shown, "predicted_type")
+    return rows.select(KEY, "known_type", "row_role", "predicted_type")
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

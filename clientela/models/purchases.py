@@ -1,8 +1,8 @@
 """Predicting missing average purchases from the rest of the profile.
 
 The prediction starts from the median of the customer's type, which outliers cannot move. On the
-logarithmic scale it is then corrected per type and diet: by a slope for the time in the shop, and by
-the median of what is left. A correction is kept only where it lowers the absolute error of the
+logarithmic scale it is then corrected per type and diet: by a slope for the time in the shop, and
+by the median of what is left. A correction is kept only where it lowers the absolute error of the
 distinct training records by more than chance would.
 """
 

@@ -145,7 +145,7 @@ def _shared_start(text: Column) -> Column:
 
 
 def _crowded_buckets(rows: DataFrame) -> DataFrame:
-    """The buckets worth splitting, with the ``prefix`` and ``suffix`` that all their rests share."""
+    """The buckets worth splitting, with the ``prefix`` and ``suffix`` that their rests share."""
     rest, shorter, longer = F.col("rest"), F.count_if(F.isnull("gap")), F.count("gap")
     pairs, shortest = shorter.cast("double") * longer, F.min(F.length(rest))
     limit = F.max("limit") * F.when(pairs > F.max("pairs") / 2, _STALL_PENALTY).otherwise(1)

@@ -45,8 +45,8 @@ def touched(rows: DataFrame, column: str) -> set[int]:
 
 def in_partitions(table: Table, partitions: Iterable[Partition]) -> Column:
     """Whether a row lies in one of these partitions. A scan then skips all other folders."""
-    names = ["/".join(map(str, values)) for values in partitions]
-    return F.concat_ws("/", *(F.col(name).cast("string") for name in table.partition_by)).isin(names)
+    own = F.concat_ws("/", *(F.col(name).cast("string") for name in table.partition_by))
+    return own.isin(["/".join(map(str, values)) for values in partitions])
 
 
 def balanced(rows: DataFrame, *columns: str) -> DataFrame:

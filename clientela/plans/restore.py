@@ -88,9 +88,10 @@ def _declared_columns(statements: DataFrame) -> DataFrame:
 
     text = F.col("statement_text")
     items = F.regexp_extract_all(F.regexp_extract(text, _CREATE_TABLE, 2), F.lit(_DEFINITION), 0)
+    columns = F.transform(F.filter(items, lambda item: ~item.rlike(_CONSTRAINT)), column)
     creates = statements.where(F.col("is_terminated") & text.rlike(_CREATE_TABLE)).select(
         _plain_name(F.regexp_extract(text, _CREATE_TABLE, 1)).alias("table_name"),
-        F.transform(F.filter(items, lambda item: ~item.rlike(_CONSTRAINT)), column).alias("columns"),
+        columns.alias("columns"),
         "file_name",
         "statement_no",
     )

@@ -27,7 +27,7 @@ def _digest(values: list[Column]) -> Column:
 
 
 def _record_digests(feed: Feed, records: DataFrame) -> DataFrame:
-    """Per key, each stored digest of the values that its records give to Silver, and how many do."""
+    """Per key, stored: each digest of the values that its records give to Silver, counted."""
     digest = _digest([F.col(name) for name in feed.silver_columns]).alias(feed.name)
     by_digest = with_key(filled(feed.cleaned(records))).groupBy(KEY, digest)
     return materialize(by_digest.agg(F.count("*").alias(f"{feed.name}_copies")))
@@ -42,8 +42,9 @@ def _silver_digests(bronze: PerFeed) -> DataFrame:
         unmatched = _digest([F.lit(DEFAULTS.get(name)) for name in feed.silver_columns])
         return F.coalesce(feed.name, unmatched).alias(feed.name)
 
-    copies = math.prod(F.coalesce(f"{feed.name}_copies", F.lit(1)) for feed in FEEDS).alias("copies")
-    return left_join(customers, others, KEY).select(KEY, *map(or_defaults, FEEDS), copies)
+    copies = math.prod(F.coalesce(f"{feed.name}_copies", F.lit(1)) for feed in FEEDS)
+    joined = left_join(customers, others, KEY)
+    return joined.select(KEY, *map(or_defaults, FEEDS), copies.alias("copies"))
 
 
 def snapshot_diff(stored: PerFeed, delivered: PerFeed) -> DataFrame:

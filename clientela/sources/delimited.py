@@ -225,7 +225,8 @@ class HeadedCsv(LineFormat):
             name = F.coalesce(F.get("other_names", place), by_place)
             return F.when(name.isNotNull() & value(field).isNotNull(), F.struct(name, value(field)))
 
-        values = {name: value(F.get("fields", F.col("places")[at])) for at, name in enumerate(columns)}
+        places = F.col("places")
+        values = {name: value(F.get("fields", places[at])) for at, name in enumerate(columns)}
         if OTHER_VALUES in columns:
             others = F.map_from_entries(F.array_compact(F.transform("fields", other_value)))
             values[OTHER_VALUES] = F.nullif(F.to_json(others), F.lit("{}"))

@@ -10,7 +10,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.feeds import CUSTOMERS, FEEDS, KEY, PROFILES, SIGNUPS, SILVER_COLUMNS, Feed, PerFeed, filled
+from clientela.feeds import (
+    CUSTOMERS,
+    FEEDS,
+    KEY,
+    PROFILES,
+    SIGNUPS,
+    SILVER_COLUMNS,
+    Feed,
+    PerFeed,
+    filled,
+)
 from clientela.operators.frames import stack
 from clientela.operators.joins import left_join, look_up
 from clientela.plans.partitions import BATCH, GOES, KEY_RANGE, delete_rows, touched, with_key_range

@@ -65,8 +65,8 @@ def test_a_common_surname_still_counts_but_less_than_a_rare_one(spark):
         row[2] = "common"
     surnames = {-2: ("rare", "rare"), -4: ("common", "common"), -6: ("common", "other")}
     for code, pair in surnames.items():
-        born = f"1930-01-0{-code}"
-        people += [[str(code + n), f"name {code}", pair[n], "town 1", None, born, None] for n in (0, 1)]
+        rest = "town 1", None, f"1930-01-0{-code}", None
+        people += [[str(code + n), f"name {code}", pair[n], *rest] for n in (0, 1)]
     merges = propose_merges(record_frame(spark, CUSTOMERS, people), threshold=0.5)
     links = {row.id_a: row for row in merges.where("id_a < 0").collect()}
     assert "apellido" in links[-4].agree_on

@@ -48,7 +48,8 @@ def shoppers_of(types, amounts):
     """Made-up profiles in which minutes and diet say nothing."""
     draw, size = np.random.default_rng(2), len(types)
     columns = {"code": range(size), "type": types, "amount": np.round(amounts, 2)}
-    return pd.DataFrame(columns | {"diet": draw.choice(3, size), "minutes": draw.integers(5, 90, size)})
+    noise = {"diet": draw.choice(3, size), "minutes": draw.integers(5, 90, size)}
+    return pd.DataFrame(columns | noise)
 
 
 def accuracy_of_the_nearest_mean(shoppers):
@@ -72,7 +73,7 @@ def test_types_beat_the_nearest_mean_of_purchases(spark, shoppers):
 @pytest.mark.parametrize(
     ("count", "step", "noise"), [(2, 0.049, 0.001), (40, 0.3, 0.03), (500, 0.03, 0.01)]
 )
-def test_close_and_numerous_types_are_told_apart_as_well_as_by_their_means(spark, count, step, noise):
+def test_close_and_numerous_types_are_told_apart_like_their_means(spark, count, step, noise):
     draw = np.random.default_rng(count)
     types = draw.integers(count, size=6_000)
     shoppers = shoppers_of(types, 1_000 * np.exp(draw.normal(types * step, noise)))

@@ -41,8 +41,8 @@ def test_tables_get_the_names_and_types_of_their_ddl(spark, lake):
 
 def test_every_insert_is_landed_or_quarantined_and_counted(spark, lake):
     dump = [
-        "CREATE TABLE t (key VARCHAR(9), index INT, unique_id ENUM('a'), KEY k (key), UNIQUE (index),",
-        "CONSTRAINT c FOREIGN KEY (index) REFERENCES u (id), CHECK (index > 0));",
+        "CREATE TABLE t (key VARCHAR(9), index INT, unique_id ENUM('a'), KEY k (key),",
+        "UNIQUE (index), CONSTRAINT c FOREIGN KEY (index) REFERENCES u (id), CHECK (index > 0));",
         "INSERT INTO t VALUES ('a', 1, 'a'); INSERT IGNORE INTO t VALUES ('b', 2, 'a');",
         "INSERT INTO t VALUES (NOW(), 3, 'a');",
         "INSERT INTO t VALUES ('d', 4, 'a')",
