@@ -26,7 +26,7 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _representatives(shares: DataFrame, step: int) -> DataFrame:
+def _representatives(edges: DataFrame, tasks: int, step: int) -> DataFrame:
     """Per node, the ``label`` of the node that it merges into. Ranks are repeatable hashes."""
 
     def rank(node: str) -> Column:
@@ -35,10 +35,10 @@ def _representatives(shares: DataFrame, step: int) -> DataFrame:
     def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (share := list(batches)):
             return
-        edges = pa.Table.from_batches(share)
-        ranks = np.concatenate([edges["rank_a"], edges["rank_b"]])
+        links = pa.Table.from_batches(share)
+        ranks = np.concatenate([links["rank_a"], links["rank_b"]])
         _, by_rank, places = np.unique(ranks, return_index=True, return_inverse=True)
-        nodes = np.concatenate([edges["a"], edges["b"]])[by_rank]
+        nodes = np.concatenate([links["a"], links["b"]])[by_rank]
         lowest, ends = np.arange(len(nodes)), places.reshape(2, -1)
         while (ends[0] != ends[1]).any():
             np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
@@ -47,8 +47,11 @@ def _representatives(shares: DataFrame, step: int) -> DataFrame:
             ends = lowest[ends]
         yield pa.record_batch({"a": nodes, "b": nodes[lowest]})
 
+    shares = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.repartition(1)
     offers = shares.select("*", rank("a"), rank("b")).mapInArrow(lowest_connected, shares.schema)
-    return offers.groupBy("a").agg(F.min_by("b", rank("b"))).toDF("node", "label")
+    if tasks > 1:
+        offers = offers.groupBy("a").agg(F.min_by("b", rank("b")))
+    return offers.toDF("node", "label")
 
 
 def _merge_nodes(edges: DataFrame, representatives: DataFrame) -> DataFrame:
@@ -66,8 +69,7 @@ def component_labels(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
     """
     edges, steps = materialize(_simple(edges)), []
     while tasks := math.ceil(edges.count() / edges_per_task):
-        shares = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
-        steps.append(materialize(_representatives(shares, len(steps))))
+        steps.append(materialize(_representatives(edges, tasks, len(steps))))
         if tasks == 1:
             break
         edges = materialize(_merge_nodes(edges, steps[-1]))
