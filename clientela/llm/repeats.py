@@ -45,7 +45,7 @@ from clientela.sources.scratch import materialize
 MIN_BYTES = 200
 SHARD_BYTES = MEGABYTE // 2
 
-# The gram's share of the window in each round of anchoring. The last tells all windows apart.
+# The gram's share of the window in each pass of anchoring. The last tells all windows apart.
 _GRAM_SHARES = (0.25, 0.64, 0.88, 0.97, 1.0)
 _WINDOWS_AT_ONCE = 1 << 15
 _SPAN = "id_key long, text_key long, start long, stop long"

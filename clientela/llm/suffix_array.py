@@ -7,6 +7,7 @@ A text is an array of integers that ends with its only 0.
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from clientela.llm.arrays import changes, offsets_of, owners, ranges
 
@@ -19,12 +20,12 @@ def _scan_singly(order: np.ndarray, buckets: np.ndarray, heads: np.ndarray) -> n
 
     ``buckets`` has the predecessor's bucket for each suffix, or -1 if this scan leaves it alone.
     """
-    order, buckets, heads = order.tolist(), memoryview(buckets), heads.tolist()
+    order, buckets, heads = map(memoryview, (order.copy(), buckets, heads.astype(np.int32)))
     for suffix in order:
         if (bucket := buckets[suffix]) >= 0:
-            order[heads[bucket]] = suffix - 1
-            heads[bucket] += 1
-    return np.array(order, np.int32)
+            order[head := heads[bucket]] = suffix - 1
+            heads[bucket] = head + 1
+    return np.asarray(order)
 
 
 def _scan_in_blocks(order: np.ndarray, buckets: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -34,10 +35,10 @@ def _scan_in_blocks(order: np.ndarray, buckets: np.ndarray, heads: np.ndarray) -
     read = 0
     while len(open_slots := heads[heads < ends]):
         block, read = order[read : open_slots[0]], open_slots[0]
-        targets = buckets[block]
+        targets = buckets.take(block)
         counts = np.bincount(targets + 1, minlength=len(heads) + 1)
         by_bucket = np.argsort(targets, kind="stable")[counts[0] :]
-        order[ranges(heads, counts[1:])] = block[by_bucket] - 1
+        order[ranges(heads, counts[1:])] = block.take(by_bucket) - 1
         heads += counts[1:]
     return order
 
@@ -104,9 +105,12 @@ def _first_differences(text: np.ndarray, own: np.ndarray, other: np.ndarray) ->
         agree = np.flatnonzero(text[own] == text[other])
         pairs, own, other = pairs[agree], own[agree] + 1, other[agree] + 1
         ends[pairs] = own
-    for pair, first, second in zip(pairs, own, other):
-        size = len(text) - max(first, second)
-        ends[pair] += (text[first : first + size] != text[second : second + size]).argmax()
+    # The few pairs that agree furthest are compared a block of symbols at a time.
+    blocks = sliding_window_view(np.pad(text, (0, _BLOCK_COST)), _BLOCK_COST)
+    while len(pairs):
+        differs = blocks[own] != blocks[other]
+        ends[pairs], agree = own + differs.argmax(axis=1), ~differs.any(axis=1)
+        pairs, own, other = pairs[agree], own[agree] + _BLOCK_COST, other[agree] + _BLOCK_COST
     return ends
 
 
