@@ -41,12 +41,17 @@ def with_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFr
 
 
 def stored_phase(phase: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
-    """Store ``phase(rows, *arguments)``, then free the tables and shuffles that it needed."""
+    """Store ``phase(rows, *arguments)``, and free the tables that it needed.
+
+    Spark deletes a finished shuffle only when the JVM has collected its handle. A collection before
+    and after the write keeps the shuffles of successive phases from piling up on disk.
+    """
     spark = rows.sparkSession
-    path = new_folder(spark)
+    path, collect_garbage = new_folder(spark), spark._jvm.System.gc
     with scratch_scope():
         result = phase(rows, *arguments)
+        collect_garbage()
         result.write.parquet(path, compression="zstd")
-    # Spark deletes a finished shuffle only when the JVM has collected its handle.
-    spark._jvm.System.gc()
-    return spark.read.schema(result.schema).parquet(path)
+    stored = spark.read.schema(result.schema).parquet(path)
+    collect_garbage()
+    return stored

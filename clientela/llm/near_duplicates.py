@@ -85,7 +85,7 @@ def _groups(documents: DataFrame, similarity: Similarity, block_rows: int) -> Da
     sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     families = _families(sets, similarity, block_rows)
-    relatives = stored_phase(DataFrame.join, sets.drop("bands"), families, "node")
+    relatives = materialize(sets.drop("bands").join(families, "node"))
     components = _components(relatives, texts, similarity, block_rows)
     linked = materialize(relatives.join(components, "node").select("digest", "component", "own"))
     firsts = materialize(linked.groupBy("component").agg(F.min("own").alias("first")))
