@@ -31,6 +31,8 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) ->
         size = ends[-1]
     if held:
         yield pa.concat_batches(held)
+    # A worker outlives its task, and Arrow would keep the task's peak memory for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
