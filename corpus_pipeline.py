@@ -8,6 +8,7 @@ gives an empty one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientela.llm.corpus import stored_phase
 from clientela.llm.language_id import keep_identified, train_language_model
 from clientela.llm.near_duplicates import drop_near_duplicates
 from clientela.llm.queries import packed_pieces, read_table
@@ -57,9 +58,15 @@ STAGES = [
 ]
 
 
+def _all_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    for _, stage in STAGES[:-1]:
+        docs = materialize(stage(docs.sparkSession, docs, sf_dir))
+    return STAGES[-1][1](docs.sparkSession, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again. Only the last one stays.
+    """
+    return stored_phase(_all_stages, read_table(spark, sf_dir, "documents"), sf_dir)
