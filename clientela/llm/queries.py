@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clientela.llm.ball_tree import exact_neighbours
 from clientela.llm.bpe import encode_documents
+from clientela.llm.chat import expand_conversations
 from clientela.llm.class_model import score_documents
 from clientela.llm.language_id import identify_languages, train_language_model
 from clientela.llm.licenses import scan_licenses
@@ -78,6 +79,11 @@ def approximate_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_neighbours(embeddings, F.col("vec_id") % 20 == 0)
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example for each assistant turn, with the span that is trained on."""
+    return expand_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of the rest."""
     nothing = F.lit(0).cast("bigint")
