@@ -177,7 +177,7 @@ class HeadedCsv(LineFormat):
         """The non-blank lines with their file's header and layout, and the columns to land."""
         filled = _filled_lines(lines)
         headers = self._headers(filled, position)
-        further, size = self._survey(headers)
+        further, size = self._measure(headers)
         columns = self.columns + further if further_columns else self.columns
         known = F.lit(list(columns))
         places = F.transform(known, lambda name: (F.array_position("names", name) - 1).cast("int"))
@@ -198,7 +198,7 @@ class HeadedCsv(LineFormat):
             .withColumns({"width": F.size("names"), "names": F.when(is_header, F.col("names"))})
         )
 
-    def _survey(self, headers: DataFrame) -> tuple[tuple[str, ...], int]:
+    def _measure(self, headers: DataFrame) -> tuple[tuple[str, ...], int]:
         """The columns beyond the declared ones, and a bound on the bytes of all layouts."""
         undeclared = F.array_except("names", F.lit(list(self.columns)))
         # Every file also counts under a null name, which so comes first and has the totals.
