@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from clientela.llm import bpe, tokens
 from clientela.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, read_table, token_round_trip
 from clientela.llm.tokens import Encoder, tokenizer_path
+from clientela.operators.frames import small_frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.made_up import ODD_DOCUMENTS, documents, prose
 
@@ -89,7 +90,8 @@ def test_odd_rows_through_several_levels_of_shuffles(spark, name):
 
 
 def test_unusable_ids_decode_to_nothing(spark):
-    rows = documents(spark, [(1, None), (2, [None, -1, 10**6, 64])], "doc_id long, ids array<int>")
+    unusable = [(1, None), (2, [None, -1, 10**6, 64])]
+    rows = small_frame(spark, unusable, "doc_id long, ids array<int>")
     decoded = bpe.decode_documents(rows, tokenizer_path(BYTE_TOKENIZER))
     assert_rows(decoded.drop("ids"), [(1, ""), (2, "a")])
 
