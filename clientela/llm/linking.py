@@ -4,9 +4,10 @@ A task tests the pairs of one bounded *tile*, skips those that it has already co
 one edge per member. A small group is a single tile. A large one is first dealt into blocks that all
 share a few pivots, which connects a mass of near copies in linear work. The members that this
 leaves outside the group's main component then meet every other member, block by block. So every
-pair is either tested or known to be connected.
+pair is tested, known to be connected, or ruled out by its members' remoteness.
 """
 
+import math
 from collections.abc import Callable
 from itertools import count
 
@@ -40,18 +41,18 @@ def _merge(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 def _connect_tiles(rows: pa.RecordBatch, borders: np.ndarray, test: LinkTest) -> np.ndarray:
     """Each row's first connected row in its tile. Rows of one ``side`` meet in another tile."""
     linked, side, sizes = test(rows), rows["side"].to_numpy(), np.diff(borders)
-    tile_start, tile_end = np.repeat(borders[:-1], sizes), np.repeat(borders[1:], sizes)
-    left = np.arange(len(rows))
-    roots = np.maximum.accumulate(left * changes(tile_start, rows["label"].to_numpy()))
-    for distance in count(1):
-        if not len(left := left[left + distance < tile_end[left]]):
+    tile_start, right = np.repeat(borders[:-1], sizes), np.arange(len(rows))
+    roots = np.maximum.accumulate(right * changes(tile_start, rows["label"].to_numpy()))
+    for place in count():
+        if not len(right := right[tile_start[right] + place < right]):
             return roots
-        right = left + distance
-        apart = left[(roots[left] != roots[right]) & (side[left] != side[right])]
-        if len(found := apart[linked(apart, apart + distance)]):
-            roots = _merge(roots, np.stack([found, found + distance]))
+        left = tile_start[right] + place
+        apart = (roots[left] != roots[right]) & (side[left] != side[right])
+        pairs = np.stack([left[apart], right[apart]])
+        if (found := pairs[:, linked(*pairs)]).size:
+            roots = _merge(roots, found)
             undecided = np.maximum.reduceat(roots, borders[:-1]) > borders[:-1]
-            left = left[np.repeat(undecided, sizes)[left]]
+            right = right[np.repeat(undecided, sizes)[right]]
 
 
 def _relabel(tiles: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
@@ -79,14 +80,18 @@ def _all_of(blocks: Column) -> Column:
     return F.sequence(F.lit(0), blocks - 1)
 
 
-def _tiles_around_pivots(members: DataFrame, block_weight: int) -> DataFrame:
+def _tiles_around_pivots(members: DataFrame, block_weight: int, reach: float) -> DataFrame:
     sizes = members.groupBy("group").agg(
-        F.count("*").alias("size"), F.ceil(F.sum("weight") / block_weight).alias("blocks")
+        F.count("*").alias("size"),
+        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+        F.min(F.struct("remoteness", "node")).alias("hub"),
     )
+    is_pivot = (_one_of("size", 0) < _PIVOTS) | (F.col("node") == F.col("hub.node"))
     tiles = F.when(F.col("is_pivot"), _all_of(F.col("blocks")))
     return (
-        look_up(members, materialize(sizes.where(F.col("size") > 1)), "group", "inner")
-        .withColumn("is_pivot", _one_of("size", 0) < _PIVOTS)
+        look_up(members, materialize(sizes), "group")
+        .where(F.col("remoteness") + F.col("hub.remoteness") <= reach)
+        .withColumn("is_pivot", is_pivot)
         .withColumn("tile", F.explode(tiles.otherwise(F.array(_one_of("blocks", 1)))))
         .withColumns({"label": F.col("node"), "side": F.col("node")})
     )
@@ -126,14 +131,21 @@ def _tiles_for_strays(labelled: DataFrame, block_weight: int) -> DataFrame | Non
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, test: LinkTest, block_weight: int
+    members: DataFrame,
+    payloads: DataFrame,
+    test: LinkTest,
+    block_weight: int,
+    reach: float = math.inf,
 ) -> DataFrame:
     """Edges (a, b) that connect just what the pairs within a group that pass ``test`` connect.
 
     ``members`` has distinct rows of the longs ``group``, ``node`` and ``weight``; a block holds
-    about ``block_weight``. ``payloads`` has one row per ``node``, with its bulkiest column last.
+    about ``block_weight``. Their ``remoteness`` must add up to at most ``reach`` in any pair that
+    passes, and a group's least remote member is always a pivot. ``payloads`` has one row per
+    ``node``, with its bulkiest column last.
     """
-    labelled = materialize(_relabel(_tiles_around_pivots(members, block_weight), payloads, test))
+    tiles = _tiles_around_pivots(members, block_weight, reach)
+    labelled = materialize(_relabel(tiles, payloads, test))
     strays = _tiles_for_strays(labelled.where(F.col("blocks") > 1).distinct(), block_weight)
     if strays is not None:
         labelled = labelled.union(_relabel(strays, payloads, test))

@@ -1,12 +1,14 @@
 """Grouping near copies by MinHash with sequential Bayesian verification.
 
 1. Every text is sketched, and texts with one shingle set become one node.
-2. Nodes that share a band are candidates. The Bayesian test prunes them on their signatures, and
-   the survivors connect into *families*.
-3. Only the texts in a family are fetched. Its surviving pairs are verified on their full sets, and
-   the confirmed links connect into groups.
-
-Neither step lists the pairs of a bucket or family; see ``linking``.
+2. Nodes that share a band are candidates, and only their texts are fetched.
+3. The Bayesian test prunes the candidate pairs on their signatures, and the survivors connect into
+   *families*.
+4. A family's surviving pairs are verified on their full sets, and those links connect into groups.
+
+No step lists the pairs of a bucket or family; see ``linking``. A passage that many texts share
+crowds buckets with texts that are otherwise different. Those are ruled out one by one, by counting
+the shingles that nobody else in such a bucket has.
 """
 
 import numpy as np
@@ -15,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientela.llm.arrays import MEGABYTE, Batches, binary_array, by_bytes, list_array
+from clientela.llm.arrays import MEGABYTE, Batches, binary_array, by_bytes, list_array, owners
 from clientela.llm.corpus import ROW_KEY, id_and_text, row_key, stored_phase, with_findings
 from clientela.llm.linking import spanning_links
 from clientela.llm.minhash import Similarity, shingle_sets
@@ -55,25 +57,64 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, _SKETCHES)
 
 
-def _families(sets: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """The nodes that plausible candidate pairs connect, with their family as ``group``."""
-    weight = F.lit(1).cast("bigint").alias("weight")
-    buckets = sets.select(F.explode("bands").alias("group"), "node", weight)
-    signatures = sets.select("node", "signature")
-    links = spanning_links(buckets, signatures, similarity.plausible, block_rows)
-    return component_labels(links).toDF("node", "group")
+def _shared_buckets(sets: DataFrame, block_rows: int) -> DataFrame:
+    """Each ``node`` with each bucket, as ``group``, that it is not alone in."""
+    buckets = sets.select(F.explode("bands").alias("group"), "node")
+    shared = buckets.groupBy("group").count().where(F.col("count") > 1)
+    sizes = materialize(shared.select("group", (F.col("count") > block_rows).alias("is_crowded")))
+    return materialize(look_up(buckets, sizes, "group", "inner"))
+
+
+def _candidates(sets: DataFrame, buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, each with its text and whether any of those is crowded."""
+    nodes = buckets.groupBy("node").agg(F.max("is_crowded").alias("is_crowded"))
+    wanted = sets.drop("doc_id", "bands").join(nodes, "node")
+    return materialize(texts.join(wanted, ROW_KEY).dropDuplicates(["node"]))
+
+
+def _remoteness(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per node with shingles that no other in the crowd has, their number per remaining shingle.
+
+    For two texts of the crowd, union / intersection is at least 1 plus the remoteness of both.
+    """
+
+    def shingles(batches: Batches) -> Batches:
+        for batch in by_bytes(batches, "text", MEGABYTE):
+            sets = shingle_sets(batch["text"], similarity.width)
+            rows = batch.drop_columns("text").take(owners(np.array(list(map(len, sets)))))
+            yield rows.append_column("shingle", np.concatenate(sets).view(np.int64))
+
+    remaining = F.greatest(F.col("n_shingles") - F.col("count"), F.lit(1))
+    return materialize(
+        crowd.select("node", "n_shingles", "text")
+        .mapInArrow(shingles, "node long, n_shingles long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), *(F.min(c).alias(c) for c in ("node", "n_shingles")))
+        .where(F.col("texts") == 1)
+        .groupBy("node", "n_shingles")
+        .count()
+        .select("node", (F.col("count") / remaining).alias("remoteness"))
+    )
 
 
 def _components(
-    relatives: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int
+    buckets: DataFrame, candidates: DataFrame, similarity: Similarity, block_rows: int
 ) -> DataFrame:
-    """The nodes that confirmed links connect, with their ``component``."""
+    """The nodes that confirmed links connect, with one ``label`` per component."""
+    remote = _remoteness(candidates.where("is_crowded"), similarity)
+    in_crowd = F.zeroifnull(F.when(F.col("is_crowded"), F.col("remoteness")))
+    members = buckets.join(remote, "node", "left").select(
+        "group", "node", F.lit(1).cast("bigint").alias("weight"), in_crowd.alias("remoteness")
+    )
+    signatures, reach = candidates.select("node", "signature"), 1 / similarity.threshold - 1 + 1e-9
+    plausible = spanning_links(members, signatures, similarity.plausible, block_rows, reach)
+
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("weight")
-    fetched = texts.join(relatives, ROW_KEY).select("node", "signature", "text")
-    payloads = materialize(fetched.dropDuplicates(["node"]))
-    members = relatives.select("group", "node", weight)
-    links = spanning_links(members, payloads, similarity.confirmed, block_rows)
-    return component_labels(links).toDF("node", "component")
+    families = component_labels(plausible).toDF("node", "group")
+    weighed = families.join(candidates.select("node", weight), "node")
+    relatives = materialize(weighed.join(remote, "node", "left").fillna(0.0, "remoteness"))
+    texts = candidates.select("node", "signature", "text")
+    return component_labels(spanning_links(relatives, texts, similarity.confirmed, block_rows))
 
 
 def _groups(documents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
@@ -84,15 +125,12 @@ def _groups(documents: DataFrame, similarity: Similarity, block_rows: int) -> Da
     distinct = first_per_group(sketches.where(F.col("n_shingles") > 0), ["digest"], ["own"])
     sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    families = _families(sets, similarity, block_rows)
-    relatives = materialize(sets.drop("bands").join(families, "node"))
-    components = _components(relatives, texts, similarity, block_rows)
-    linked = materialize(relatives.join(components, "node").select("digest", "component", "own"))
-    firsts = materialize(linked.groupBy("component").agg(F.min("own").alias("first")))
-    by_set = (
-        sets.select("digest", "own")
-        .join(look_up(linked.drop("own"), firsts, "component"), "digest", "left")
-        .select("digest", F.coalesce("first", "own").alias("first"))
+    buckets = _shared_buckets(sets, block_rows)
+    components = _components(buckets, _candidates(sets, buckets, texts), similarity, block_rows)
+    linked = sets.select("node", "own").join(components, "node")
+    firsts = materialize(linked.groupBy("label").agg(F.min("own").alias("first")))
+    by_set = sets.join(look_up(components, firsts, "label"), "node", "left").select(
+        "digest", F.coalesce("first", "own").alias("first")
     )
     return look_up(sketches.drop("signature", "bands"), materialize(by_set), "digest").select(
         "doc_id", *ROW_KEY, "n_shingles", F.coalesce("first", "own").alias("first")

@@ -67,12 +67,29 @@ def test_a_mass_of_linked_members_takes_linear_work(spark):
 
         return test
 
-    members = spark.range(size).selectExpr("7L AS group", "id AS node", "1L AS weight")
+    members = spark.range(size).selectExpr("7L group", "id node", "1L weight", "0D remoteness")
     links = spanning_links(members, members.selectExpr("node", "'' AS text"), link_all_but_one, 200)
     assert_rows(connected_components(links).select("component", "size").distinct(), [(1, size - 1)])
     assert tested.value < 5 * size
 
 
+def test_texts_around_one_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    passage, plausible = prose(104, "passage"), Similarity.plausible
+    tested = spark.sparkContext.accumulator(0)
+
+    def counting(similarity, rows):
+        test = plausible(similarity, rows)
+        return lambda left, right: tested.add(len(left)) or test(left, right)
+
+    monkeypatch.setattr(Similarity, "plausible", counting)
+    # The first half is near the bare passage but not each other, and the second half near nothing.
+    rows = [(n, f"{passage} {n} {prose(19 if n < 1_000 else 29, n)}") for n in range(2_000)]
+    found = group_near_duplicates(documents(spark, [*rows, (2_000, passage)]), block_rows=100)
+    expected = [(n, n if 1_000 <= n < 2_000 else 0) for n in range(2_001)]
+    assert_rows(found.drop("n_shingles"), expected)
+    assert 0 < tested.value < 600 * len(rows)
+
+
 @pytest.mark.parametrize(("shared", "surviving"), [(80, 1.0), (40, 0.0)])
 def test_the_bayesian_test_keeps_pairs_at_the_threshold_and_prunes_far_ones(shared, surviving):
     similarity, pairs = Similarity(0.8, 1, 1e-6), np.arange(0, 1_000, 2)
