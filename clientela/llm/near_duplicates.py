@@ -22,6 +22,7 @@ from clientela.llm.corpus import ROW_KEY, id_and_text, row_key, stored_phase, wi
 from clientela.llm.linking import spanning_links
 from clientela.llm.minhash import Similarity, shingle_sets
 from clientela.operators.components import component_labels
+from clientela.operators.frames import stack
 from clientela.operators.joins import look_up
 from clientela.operators.ordered import first_per_group
 from clientela.sources.scratch import materialize
@@ -102,9 +103,11 @@ def _components(
 ) -> DataFrame:
     """The nodes that confirmed links connect, with one ``label`` per component."""
     remote = _remoteness(candidates.where("is_crowded"), similarity)
-    in_crowd = F.zeroifnull(F.when(F.col("is_crowded"), F.col("remoteness")))
-    members = buckets.join(remote, "node", "left").select(
-        "group", "node", F.lit(1).cast("bigint").alias("weight"), in_crowd.alias("remoteness")
+    crowded = materialize(buckets.where("is_crowded").join(remote, "node", "left"))
+    members = (
+        stack([buckets.where(~F.col("is_crowded")), crowded])
+        .fillna(0.0, "remoteness")
+        .withColumn("weight", F.lit(1).cast("bigint"))
     )
     signatures, reach = candidates.select("node", "signature"), 1 / similarity.threshold - 1 + 1e-9
     plausible = spanning_links(members, signatures, similarity.plausible, block_rows, reach)
