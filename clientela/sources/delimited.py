@@ -229,6 +229,7 @@ class HeadedCsv(LineFormat):
         values = {name: value(F.get("fields", places[at])) for at, name in enumerate(columns)}
         if OTHER_VALUES in columns:
             others = F.map_from_entries(F.array_compact(F.transform("fields", other_value)))
-            values[OTHER_VALUES] = F.nullif(F.to_json(others), F.lit("{}"))
+            has_others = F.isnull("other_names") | F.isnotnull(F.array_max("other_names"))
+            values[OTHER_VALUES] = F.when(has_others, F.nullif(F.to_json(others), F.lit("{}")))
         fields = split_line(F.col("line_text"), self.separator)
         return evaluate_once(records, "fields", fields).withColumns(values)

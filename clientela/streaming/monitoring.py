@@ -135,8 +135,8 @@ def watch_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> Strea
         all_spans, alerts = lake.table("monitoring", "signup_spans", KEY_RANGE), alerts_table(lake)
         append_batch(all_spans, spans, batch_id)
         records = lines_of(batch, CUSTOMERS)
-        judged = _marked_if_covered(records, all_spans.read_partitions(spans.schema, ranges))
-        append_batch(alerts, judged.where(~F.col(GOES)).drop(GOES), batch_id)
+        marked = _marked_if_covered(records, all_spans.read_partitions(spans.schema, ranges))
+        append_batch(alerts, marked.where(~F.col(GOES)).drop(GOES), batch_id)
         still_open = alerts.read_partitions(records.schema, ranges)
         delete_rows(alerts, _marked_if_covered(still_open, spans))
 
