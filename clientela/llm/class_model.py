@@ -26,7 +26,6 @@ from clientela.llm.corpus import id_and_text, stored_phase
 from clientela.llm.word_classes import (
     CLASSES,
     CORE_WORDS,
-    COUNTED_AT_ONCE,
     END,
     cluster_words,
     count_pairs,
@@ -62,7 +61,7 @@ def _classify_frequent(texts: DataFrame, frequent: pa.Table) -> DataFrame:
     """Per text, one byte of ``classes`` per token. Those of its ``rare`` words are pending."""
 
     def classify(batches: Batches) -> Batches:
-        for batch in by_bytes(batches, "text", COUNTED_AT_ONCE):
+        for batch in by_bytes(batches, "text", 2 * MEGABYTE):
             distinct, codes, offsets = tokens_of(batch["text"])
             entries = pc.index_in(distinct, frequent["word"])
             counts = frequent["count"].take(entries).fill_null(0).to_numpy()

@@ -32,8 +32,8 @@ from clientela.llm.corpus import stored_phase, whole_text
 END = ""
 CLASSES = 64
 CORE_WORDS = 1_024
-COUNTED_AT_ONCE = 8 * MEGABYTE
 
+_COUNTED_AT_ONCE = 4 * MEGABYTE
 _LEAST_GAIN = 1e-12
 _WORDS_AT_ONCE = 2_048
 # A context's count in one batch is packed into 32 bits, above this many for the context.
@@ -49,7 +49,7 @@ def tokens_of(texts: pa.Array) -> Words:
 
 
 def _token_batches(batches: Batches) -> Iterator[Words]:
-    return (tokens_of(batch["text"]) for batch in by_bytes(batches, "text", COUNTED_AT_ONCE))
+    return (tokens_of(batch["text"]) for batch in by_bytes(batches, "text", _COUNTED_AT_ONCE))
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
