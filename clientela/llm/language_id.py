@@ -62,14 +62,16 @@ def _excerpts(
 ) -> pa.Table:
     """An excerpt of each distinct sampled text. Languages take turns, so that rare ones are all in.
 
-    A text's turn is its hash, scaled to the size of its language, so no language is sorted.
+    A text's turn is its hash, scaled to the size of its language, so no language is sorted. Copies
+    share one turn, so they count once towards that size too.
     """
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    sizes = materialize(rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     spare_chars = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
     excerpt = F.substring("text", (draw % (spare_chars + 1)).cast("int") + 1, F.lit(excerpt_chars))
     return (
-        look_up(rows, materialize(rows.groupBy("lang").count()), "lang", "inner")
+        look_up(rows, sizes, "lang", "inner")
         .select("lang", excerpt.alias("text"), (draw / 2.0**63 * F.col("count")).alias("turn"))
         .where(F.col("turn") <= per_language)
         .distinct()
@@ -100,8 +102,8 @@ def train_language_model(
     """Learn from ``text`` and non-null ``lang`` of a bounded sample.
 
     The sample is one excerpt of ``excerpt_chars`` from each of about ``per_language`` texts of a
-    language, and never more than ``max_documents`` in all. They are chosen by a hash of the text.
-    Without any labelled word the model knows only ``und``.
+    language, and never more than ``max_documents`` in all. They are chosen by a hash of the text,
+    and copies of a text change nothing. Without any labelled word the model knows only ``und``.
     """
     sample = _excerpts(labelled, per_language, max_documents, excerpt_chars)
     words = _words_with_letters(sample["text"].combine_chunks())

@@ -42,6 +42,17 @@ def test_staying_in_a_language_is_learned_to_be_likely(model):
     assert (model.tagger.transitions.argmax(axis=1) == np.arange(3)).all()
 
 
+def test_copies_take_no_room_from_the_other_texts_of_their_language(spark):
+    rows = [(n, prose(80, n, language), language) for language in SYLLABLES for n in range(10)]
+    copies = [(n, prose(80, 0, "bb"), "bb") for n in range(10, 3_000)]
+    plain, flooded = (
+        train_language_model(documents(spark, table, LABELLED), per_language=20)
+        for table in (rows, rows + copies)
+    )
+    assert flooded.languages == list(SYLLABLES)
+    np.testing.assert_array_equal(flooded.tagger.weights, plain.tagger.weights)
+
+
 def test_the_words_of_code_switched_text_are_labelled(spark, model):
     text = f"{prose(30, 91, 'aa')} 42 {prose(60, 92, 'bb')} {prose(10, 93, 'cc')}"
     found = identify_languages(documents(spark, [(1, text)]), model).first()
