@@ -25,7 +25,9 @@ from clientela.operators.frames import stack
 from clientela.sources.scratch import materialize
 
 _WAVE_GROWTH = 8
-_NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE, _TOP_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+# Sums of products below these are exact in doubles and in longs.
+_FITS_DOUBLE, _FITS_LONG = 2.0**52, 2.0**62
 # Radii are widened by this share of a ball's reach, which outweighs all rounding in a bound.
 _SLACK = 1e-9
 
@@ -52,15 +54,14 @@ class Search:
         self.vectors, self.queries = (as_matrix(rows["vector"], width) for rows in (shard, block))
         self.vec_ids, self.rows = shard["vec_id"].to_numpy(), shard["row"].to_numpy()
         self.own_rows, self.norms = block["row"].to_numpy(), np.linalg.norm(self.queries, axis=1)
-        self.floors = block["floor"].fill_null(_NO_SCORE + 1).to_numpy().copy()
+        self.floors = block["floor"].fill_null(-_TOP_SCORE).to_numpy().copy()
         self.scores, self.ids = np.full((2, len(block), k), _NO_SCORE)
-        # Doubles multiply much faster, and are exact as long as every sum fits into 53 bits.
-        largest = self.norms.max() * np.linalg.norm(self.vectors, axis=1).max()
-        self.exact_type = np.float64 if largest < 2**52 else np.int64
+        self.vector_norms = np.linalg.norm(self.vectors, axis=1)
         self.scored = 0
 
     def _bounds(self, ball: Ball, asking: np.ndarray) -> np.ndarray:
-        return self.queries[asking] @ ball.centre + self.norms[asking] * ball.radius
+        bounds = self.queries[asking] @ ball.centre + self.norms[asking] * ball.radius
+        return np.maximum(bounds, -_TOP_SCORE)
 
     def visit(self, ball: Ball, asking: np.ndarray) -> None:
         """Offer the ball's vectors to those of the queries ``asking`` that it could improve."""
@@ -76,9 +77,21 @@ class Search:
         self.visit(right, asking[right_bounds >= self.floors[asking]])
         self.visit(left, asking[~left_first & (left_bounds >= self.floors[asking])])
 
-    def _scan(self, rows: np.ndarray, asking: np.ndarray) -> None:
+    def _products(self, rows: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        """The queries' scores for these rows, each in the fastest arithmetic that is exact."""
         queries, vectors = self.queries[asking], self.vectors[rows]
-        scores = (queries.astype(self.exact_type) @ vectors.astype(self.exact_type).T).astype(int)
+        norms = self.norms[asking], self.vector_norms[rows]
+        if norms[0].max() * norms[1].max() < _FITS_DOUBLE:
+            return (queries @ vectors.T).astype(np.int64)
+        left, right = (m.clip(-_FITS_LONG, _FITS_LONG).astype(np.int64) for m in (queries, vectors))
+        scores = left @ right.T
+        for query, row in np.argwhere(np.outer(*norms) >= _FITS_LONG):
+            exact = sum(int(a) * int(b) for a, b in zip(queries[query], vectors[row]))
+            scores[query, row] = min(max(exact, -_TOP_SCORE), _TOP_SCORE)
+        return scores
+
+    def _scan(self, rows: np.ndarray, asking: np.ndarray) -> None:
+        scores = self._products(rows, asking)
         scores[self.own_rows[asking, None] == self.rows[rows]] = _NO_SCORE
         self.scored += scores.size
         k, floors = self.scores.shape[1], self.floors[asking]
@@ -97,10 +110,14 @@ class Search:
 
 
 def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
-    """The rows whose scores fit a long, with floor(scale * x) for each component x."""
+    """The rows whose bounds fit a double, with floor(scale * x) for each component x."""
+
+    def floor(x: Column) -> Column:
+        return F.when(F.abs(x) < _FITS_DOUBLE, F.floor(x).cast("double")).otherwise(x)
+
     scaled = vectors.withColumn("vector", F.transform("vector", lambda x: x * scale))
-    floored = F.transform("vector", lambda x: F.floor(x).cast("double"))
-    return scaled.where(squared_norm("vector") < 2.0**62).withColumn("vector", floored)
+    usable = scaled.where(squared_norm("vector") < 2.0**1000)
+    return usable.withColumn("vector", F.transform("vector", floor))
 
 
 def exact_neighbours(
@@ -114,13 +131,14 @@ def exact_neighbours(
 ) -> DataFrame:
     """For each row where ``is_query`` holds, the ``k`` other rows with the highest inner product.
 
-    Components are quantised to floor(``scale`` * x), so scores are exact integers. The result has
-    ``query_id``, ``rank``, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. The three
-    sizes bound a task's memory and do not affect the result.
+    Components are quantised to floor(``scale`` * x), so scores are exact integers. One that a long
+    cannot hold counts as 2^63 - 1, with its sign. The result has ``query_id``, ``rank``, ``vec_id``
+    and ``score``; ties go to the smaller ``vec_id``. The three sizes bound a task's memory and do
+    not affect the result.
 
     A row takes no part if its id or vector is null, a component is null or not finite, or its
-    scaled length reaches 2^31. An empty vector is zero. Rows with one id are still separate queries
-    and candidates. Other columns are ignored, and an empty table gives an empty one.
+    scaled length reaches 2^500, far beyond 32-bit floats. An empty vector is zero. Rows with one id
+    are still separate queries and candidates. Other columns are ignored, and no rows give none.
     """
     collection = store(_quantised(finite_vectors(embeddings, is_query), scale))
     shard_of, shards = part_of(collection.size, shard_rows)

@@ -1,5 +1,7 @@
 """Exact and approximate vector search, against brute force."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,11 +15,18 @@ from clientela.llm.multi_index import approximate_neighbours
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.llm.made_up import clustered_vectors, embeddings, unusable_vectors
 
+LARGEST_LONG = 2**63 - 1
+
+
+def quantised(rows):
+    """The rows with Python's integers, which never overflow, as components."""
+    return [(vec_id, np.array([math.floor(x * 1024) for x in v], object)) for vec_id, v in rows]
+
 
 def brute_force(rows, every, k):
     ids, vectors = np.array([row[0] for row in rows]), np.array([row[1] for row in rows])
     for query in np.flatnonzero(ids % every == 0):
-        scores = (vectors * vectors[query]).sum(axis=1)
+        scores = (vectors * vectors[query]).sum(axis=1).clip(-LARGEST_LONG, LARGEST_LONG)
         order = sorted(set(range(len(ids))) - {query}, key=lambda row: (-scores[row], ids[row]))
         yield from ((ids[query], rank, ids[r], scores[r]) for rank, r in enumerate(order[:k], 1))
 
@@ -42,9 +51,15 @@ def test_exact_search_over_several_waves_with_ties_and_odd_rows(spark, magnitude
     found = exact_neighbours(
         embeddings(spark, rows + odd), every(10), shard_rows=30, block_rows=20, leaf_rows=4
     )
-    padded = [*rows, (600, [0.0] * 6), (610, [-2.0, *[0.0] * 5])]
-    quantised = [(vec_id, np.floor(np.array(v) * 1024).astype(int)) for vec_id, v in padded]
-    assert_rows(found, brute_force(quantised, 10, 10))
+    padded = [*rows, (500, [1e30] * 6), (600, [0.0] * 6), (610, [-2.0, *[0.0] * 5])]
+    assert_rows(found, brute_force(quantised(padded), 10, 10))
+
+
+def test_huge_vectors_score_exactly_up_to_the_ends_of_a_long(spark):
+    vectors = [[1.0, 1.0], [9e9, 0.001], [3e38, -3e38], [-3e38, 0.0], [-3e38, 1.0], [0.0, 0.0]]
+    rows = list(enumerate(vectors))
+    table = embeddings(spark, [*rows, (6, [1e200, 0.0])])
+    assert_rows(exact_neighbours(table, every(1), leaf_rows=1), brute_force(quantised(rows), 1, 10))
 
 
 def test_bounds_prune_and_a_shared_score_prunes_more():
