@@ -8,17 +8,10 @@ from pyspark.sql.types import StructType
 from clientela.feeds import CUSTOMERS, KEY, SIGNUPS, PerFeed, filled, with_key
 from clientela.operators.joins import left_join
 from clientela.operators.ordered import last_per_group
-from clientela.plans.partitions import (
-    BATCH,
-    KEY_RANGE,
-    balanced,
-    merge_into,
-    touched,
-    with_key_range,
-)
+from clientela.plans.partitions import KEY_RANGE, balanced, merge_into, touched, with_key_range
 from clientela.sources import filesystem
 from clientela.sources.lake import Lake, Table, TableError
-from clientela.streaming.runtime import each_batch, start, state_on_disk
+from clientela.streaming.runtime import append_batch, each_batch, start, state_on_disk
 
 _CUSTOMER_DETAILS = ("nombre", "apellido", "comuna")
 _DIRECTORY_SCHEMA = f"{KEY} int, nombre string, apellido string, comuna string, {KEY_RANGE} int"
@@ -31,12 +24,12 @@ def directory_table(lake: Lake) -> Table:
 
 def enriched_table(lake: Lake) -> Table:
     """Sign-ups with their customer's name and municipality."""
-    return lake.table("silver", "registros_enriquecidos", BATCH)
+    return lake.table("silver", "registros_enriquecidos", KEY_RANGE)
 
 
 def distinct_table(lake: Lake) -> Table:
     """Each different sign-up record, once."""
-    return lake.table("bronze", f"{SIGNUPS.name}_distinct", BATCH)
+    return lake.table("bronze", f"{SIGNUPS.name}_distinct", KEY_RANGE)
 
 
 def daily_table(lake: Lake) -> Table:
@@ -66,7 +59,7 @@ def enrich_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> Stre
             *_CUSTOMER_DETAILS,
             F.col(KEY_RANGE).isNotNull().alias("is_known"),
         )
-        enriched_table(lake).partition(batch_id).overwrite(rows)
+        append_batch(enriched_table(lake), with_key_range(rows), batch_id)
 
     signups = filled(SIGNUPS.cleaned(SIGNUPS.format.parse(lines[SIGNUPS]), keep=["line_id"]))
     return start(each_batch(signups, enrich), lake, "enrich_signups", every)
@@ -86,11 +79,13 @@ def land_distinct_signups(lines: PerFeed, lake: Lake, every: str | None = None)
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        distinct_table(lake).partition(batch_id).overwrite(batch.where("is_new").drop("is_new"))
+        # A repeated batch is not written again, but Spark saves the state only if it is computed.
+        if batch.count():
+            new = with_key_range(batch.where("is_new").drop("is_new"), SIGNUPS.code_column)
+            append_batch(distinct_table(lake), new, batch_id)
 
-    writer = seen.writeStream.outputMode("update").foreachBatch(append)
     with state_on_disk(lake.spark):
-        return start(writer, lake, "land_distinct_signups", every)
+        return start(each_batch(seen, append, "update"), lake, "land_distinct_signups", every)
 
 
 def count_daily_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> StreamingQuery:

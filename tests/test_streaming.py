@@ -147,6 +147,24 @@ def test_a_repeat_is_dropped_however_late(lake, inbox):
     assert_rows(landed, [(1, "App"), (1, "App "), (None, None)])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "copies"),
+    [
+        (signups.enrich_signups, signups.enriched_table, 4),
+        (signups.land_distinct_signups, signups.distinct_table, 1),
+    ],
+)
+def test_many_batches_of_signups_share_one_folder(lake, inbox, monkeypatch, job, table, copies):
+    monkeypatch.setattr(runtime, "COMPACT_EVERY", 2)
+    signups.publish_directory(lake, record_frame(lake.spark, CUSTOMERS, []))
+    for batch in range(4):
+        inbox.add(SIGNUPS, batch, "9, again", f"{batch}, {batch}")
+        (inbox.run_with_a_stop if batch % 2 else inbox.run)(job)
+    channels = ["0", "1", "2", "3", *["again"] * copies]
+    assert_rows(table(lake).read().select("canal_registro"), zip(channels))
+    assert len(data_files(table(lake).path, "*")) == 1
+
+
 def test_a_late_signup_corrects_its_own_day(lake, inbox):
     inbox.add(SIGNUPS, 7, "1, App, A, 2021-01-01", "2, , A, never")
     inbox.run(signups.count_daily_signups)
