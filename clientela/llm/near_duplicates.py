@@ -8,13 +8,14 @@
 
 No step lists the pairs of a bucket or family; see ``linking``. A passage that many texts share
 crowds buckets with texts that are otherwise different. Those are ruled out one by one, by counting
-the shingles that nobody else in such a bucket has.
+the shingles that nobody else in such a bucket has. Versions that drift apart step by step make a
+large family out of small buckets, and such a family is verified bucket by bucket.
 """
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.llm.arrays import MEGABYTE, Batches, binary_array, by_bytes, list_array, owners
@@ -98,6 +99,30 @@ def _remoteness(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _split_sprawling(relatives: DataFrame, buckets: DataFrame, max_weight: int) -> DataFrame:
+    """Split each family whose members outside crowded buckets weigh more than ``max_weight``.
+
+    Those members leave it, and each of their buckets becomes a ``group``. So two relatives that
+    share a bucket still share a group.
+    """
+    uncrowded = ~F.col("is_crowded")
+    sprawls = (F.sum("weight") > max_weight).alias("sprawls")
+    families = relatives.where(uncrowded).groupBy("group").agg(sprawls).where("sprawls")
+    if (sprawling := materialize(families)).isEmpty():
+        return relatives
+    marked = materialize(look_up(relatives, sprawling, "group").fillna(False, "sprawls"))
+    by_bucket = (
+        buckets.where(uncrowded)
+        .select("node", F.col("group").alias("bucket"))
+        .join(marked.where("sprawls"), "node")
+        .withColumn("group", F.xxhash64("group", "bucket"))
+        .withColumn("is_needed", F.max(uncrowded).over(Window.partitionBy("group")))
+        .where("is_needed")
+    )
+    staying = marked.where(~(F.col("sprawls") & uncrowded))
+    return materialize(stack([staying, by_bucket]).select(relatives.columns))
+
+
 def _components(
     buckets: DataFrame, candidates: DataFrame, similarity: Similarity, block_rows: int
 ) -> DataFrame:
@@ -114,10 +139,12 @@ def _components(
 
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("weight")
     families = component_labels(plausible).toDF("node", "group")
-    weighed = families.join(candidates.select("node", weight), "node")
+    weighed = families.join(candidates.select("node", "is_crowded", weight), "node")
     relatives = materialize(weighed.join(remote, "node", "left").fillna(0.0, "remoteness"))
+    # Beyond this weight, a text would be copied to more blocks than it has buckets.
+    groups = _split_sprawling(relatives, buckets, similarity.bands * block_rows)
     texts = candidates.select("node", "signature", "text")
-    return component_labels(spanning_links(relatives, texts, similarity.confirmed, block_rows))
+    return component_labels(spanning_links(groups, texts, similarity.confirmed, block_rows))
 
 
 def _groups(documents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:

@@ -90,6 +90,24 @@ def test_texts_around_one_passage_are_not_compared_in_pairs(spark, monkeypatch):
     assert 0 < tested.value < 600 * len(rows)
 
 
+def test_a_long_chain_of_versions_takes_linear_work(spark, monkeypatch):
+    confirmed, loaded = Similarity.confirmed, spark.sparkContext.accumulator(0)
+
+    def counting(similarity, rows):
+        loaded.add(len(rows))
+        return confirmed(similarity, rows)
+
+    monkeypatch.setattr(Similarity, "confirmed", counting)
+    # Every 500th step is just too wide for a link, and a crowd of near copies sits on one version.
+    firsts = [9 * n + 3 * (n // 500) for n in range(1_500)]
+    texts = [numbered_words(first, first + 104) for first in firsts]
+    rows = list(enumerate([*texts, *(f"{texts[700]} {n}" for n in range(40))]))
+    found = group_near_duplicates(documents(spark, rows), block_rows=16)
+    expected = [(n, n - n % 500 if n < len(texts) else 500) for n, _ in rows]
+    assert_rows(found.drop("n_shingles"), expected)
+    assert 0 < loaded.value < Similarity(0.8, 5, 1e-6).bands * len(rows)
+
+
 @pytest.mark.parametrize(("shared", "surviving"), [(80, 1.0), (40, 0.0)])
 def test_the_bayesian_test_keeps_pairs_at_the_threshold_and_prunes_far_ones(shared, surviving):
     similarity, pairs = Similarity(0.8, 1, 1e-6), np.arange(0, 1_000, 2)
