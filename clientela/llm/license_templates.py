@@ -19,14 +19,21 @@ _NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0",
+    ],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
@@ -40,6 +47,8 @@ _OPENINGS = (
     "Distributed under the terms of the",
     "This work is licensed under the",
 )
+# The line by which a source file states its license's identifier.
+_TAG = "SPDX-License-Identifier: {}"
 # Words of a name that a notice may leave out.
 _OPTIONAL = ("license", "version")
 
@@ -75,6 +84,7 @@ _GNU_LICENSES = {
     "AGPL-3.0": ("Affero General", 3),
     "GPL-2.0": ("General", 2),
     "GPL-3.0": ("General", 3),
+    "LGPL-2.1": ("Lesser General", 2.1),
     "LGPL-3.0": ("Lesser General", 3),
 }
 
@@ -94,6 +104,7 @@ TEMPLATES = (
         Template(license_id, _GNU_HEADER.format(kind=kind, version=version), f"{kind} {version}")
         for license_id, (kind, version) in _GNU_LICENSES.items()
     ),
+    *(Template(license_id, _TAG.format(license_id), f"SPDX {license_id}") for license_id in _NAMES),
     Template("Apache-2.0", _APACHE_HEADER, "Apache"),
     Template("BSD-2-Clause", _BSD_CONDITIONS),
     Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT, "endorse"),

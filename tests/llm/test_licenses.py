@@ -61,6 +61,26 @@ def test_notices_in_a_row_are_all_found(scan):
     assert [match["license"] for match in matches] == ["All-Rights-Reserved"] * 50 + ["MIT"]
 
 
+@pytest.mark.parametrize(
+    ("name", "license_id"),
+    [
+        ("GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "CC-BY-NC-SA-4.0"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", "CC-BY-NC-ND-4.0"),
+    ],
+)
+def test_a_name_is_not_taken_for_a_shorter_one_inside_it(scan, name, license_id):
+    [matches] = scan(f"This page is licensed under a {name} licence.")
+    assert [match["license"] for match in matches] == [license_id]
+
+
+def test_tags_in_source_files_are_found(scan):
+    tags = "MIT", "GPL-2.0-or-later", "LGPL-3.0-only", "BSD-3-Clause", "Example-1.0"
+    found = scan(*(f"// SPDX-License-Identifier: {tag}\nint main();" for tag in tags))
+    expected = [["MIT"], ["GPL-2.0"], ["LGPL-3.0"], ["BSD-3-Clause"], []]
+    assert [[match["license"] for match in matches] for matches in found] == expected
+
+
 def test_near_misses_are_left_alone(scan):
     texts = (
         "Released under the Example License.",
