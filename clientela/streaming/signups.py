@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clientela.feeds import CUSTOMERS, KEY, SIGNUPS, PerFeed, filled, with_key
+from clientela.operators.frames import stack
 from clientela.operators.joins import left_join
 from clientela.operators.ordered import last_per_group
 from clientela.plans.partitions import KEY_RANGE, balanced, merge_into, touched, with_key_range
 from clientela.sources import filesystem
 from clientela.sources.lake import Lake, Table, TableError
-from clientela.streaming.runtime import append_batch, each_batch, start, state_on_disk
+from clientela.streaming.runtime import append_batch, each_batch, start
 
 _CUSTOMER_DETAILS = ("nombre", "apellido", "comuna")
 _DIRECTORY_SCHEMA = f"{KEY} int, nombre string, apellido string, comuna string, {KEY_RANGE} int"
@@ -68,24 +69,24 @@ def enrich_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> Stre
 def land_distinct_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append the first occurrence of every sign-up record, remembering all of them for good.
 
-    ``dropDuplicates`` would send every copy of a record to one task. An aggregate merges copies
-    before the shuffle, and a record is new when the first batch that saw it is also the last.
+    The table itself is the memory: a batch is compared with the code ranges that it touches, so
+    there is no state to store record by record or to restore after a stop. An aggregate does that,
+    because it merges the copies of a record before the shuffle.
     """
-    seen = (
-        SIGNUPS.format.parse(lines[SIGNUPS])
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SIGNUPS.format.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    table = distinct_table(lake)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # A repeated batch is not written again, but Spark saves the state only if it is computed.
-        if batch.count():
-            new = with_key_range(batch.where("is_new").drop("is_new"), SIGNUPS.code_column)
-            append_batch(distinct_table(lake), new, batch_id)
-
-    with state_on_disk(lake.spark):
-        return start(each_batch(seen, append, "update"), lake, "land_distinct_signups", every)
+        if not (ranges := touched(batch, KEY_RANGE)):
+            return
+        table.recover()
+        ages = {True: batch, False: table.read_partitions(batch.schema, ranges)}
+        seen = stack(rows.withColumn("is_new", F.lit(is_new)) for is_new, rows in ages.items())
+        merged = seen.groupBy(batch.columns).agg(F.every("is_new").alias("is_new"))
+        append_batch(table, merged.where("is_new").drop("is_new"), batch_id)
+
+    records = SIGNUPS.format.parse(lines[SIGNUPS]).select(*SIGNUPS.format.columns)
+    writer = each_batch(with_key_range(records, SIGNUPS.code_column), append)
+    return start(writer, lake, "land_distinct_signups", every)
 
 
 def count_daily_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> StreamingQuery:

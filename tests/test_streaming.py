@@ -147,6 +147,19 @@ def test_a_repeat_is_dropped_however_late(lake, inbox):
     assert_rows(landed, [(1, "App"), (1, "App "), (None, None)])
 
 
+def test_distinct_signups_are_remembered_by_their_own_range_alone(lake, inbox):
+    inbox.add(SIGNUPS, 0, "1, App", "900000, App")
+    inbox.run(signups.land_distinct_signups)
+    assert not list(Path(lake.root, "checkpoints").rglob("state"))
+    table = signups.distinct_table(lake)
+    for file in data_files(table.path, "key_range=0"):
+        # Corrupted on purpose, so that any scan of this range would fail.
+        file.write_bytes(b"not Parquet")
+    inbox.add(SIGNUPS, 1, "900000, App", "900000, Web")
+    inbox.run(signups.land_distinct_signups)
+    assert_rows(table.partition(6).read().select("canal_registro"), [("App",), ("Web",)])
+
+
 @pytest.mark.parametrize(
     ("job", "table", "copies"),
     [
