@@ -46,7 +46,7 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "
     its size known. Otherwise both sides are shuffled, with the rows' hot keys spread out. A key of
     several columns must have no nulls.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     if isinstance(on, list):
         rows, table = (side.withColumn(_KEY, F.struct(on)) for side in (rows, table))
@@ -101,7 +101,7 @@ def _bytes(size: str) -> float:
     return float(number) * 1024 ** ("kmgtpe".index(unit) + 1 if unit else 0)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's estimate of the table's size is within the session's threshold."""
     spark = table.sparkSession
     [(plan,)] = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).collect()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clientela.feeds import KEY
 from clientela.operators.frames import stack
+from clientela.operators.key_sets import word_starts
 from clientela.sources.lake import Lake, Partition, Table
 
 KEY_RANGE = "key_range"
@@ -43,6 +44,11 @@ def touched(rows: DataFrame, column: str) -> set[int]:
     return set(rows.agg(F.collect_set(column)).first()[0])
 
 
+def ranges_of(packed: DataFrame) -> set[int]:
+    """The code ranges that packed keys fall in."""
+    return touched(with_key_range(word_starts(packed, KEY)), KEY_RANGE)
+
+
 def in_partitions(table: Table, partitions: Iterable[Partition]) -> Column:
     """Whether a row lies in one of these partitions. A scan then skips all other folders."""
     own = F.concat_ws("/", *(F.col(name).cast("string") for name in table.partition_by))

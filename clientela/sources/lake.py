@@ -140,11 +140,15 @@ class Table:
         if self._read_note("appending") == str(number):
             filesystem.move_files(self.spark, self._waiting.path, self.path, self._data_files)
 
-    def append_once(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows to the existing folders. Repeating the latest batch adds nothing."""
+    def stage_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Stage a batch's rows for ``admit``, unless an earlier attempt at the batch has."""
         self.recover()
         if self._read_note("appending") != str(batch_id):
             self.stage_append(rows, batch_id)
+
+    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows to the existing folders. Repeating the latest batch adds nothing."""
+        self.stage_once(rows, batch_id)
         self.admit(batch_id)
 
     def _require_own_layout(self) -> None:

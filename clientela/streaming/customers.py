@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clientela.feeds import ARRIVAL, CUSTOMERS, FEEDS, KEY, Feed, PerFeed, filled, with_key
+from clientela.operators.frames import empty_frame
 from clientela.operators.ordered import last_per_group
 from clientela.operators.parallel import for_each
 from clientela.plans.partitions import KEY_RANGE, merge_into, with_batch, with_key_range
 from clientela.plans.silver import SILVER_TABLE
 from clientela.sources.lake import Lake, Table
-from clientela.sources.scratch import materialize
 from clientela.streaming.revision import AWAITS, revise_silver
-from clientela.streaming.runtime import append_batch, each_batch, lines_of, merge_streams, start
+from clientela.streaming.runtime import (
+    append_batch,
+    each_batch,
+    lines_of,
+    merge_streams,
+    stage_batch,
+    start,
+)
 
 
 def traced_dump_table(lake: Lake) -> Table:
@@ -59,18 +66,21 @@ def keep_silver_current(lines: PerFeed, lake: Lake, every: str | None = None) ->
     """Append all three feeds to Bronze, and revise Silver by just the rows that they change.
 
     A stream-to-stream join could not take back the default rows of a customer whose profile comes
-    later. Here Bronze is the join's memory, and every step of a batch is safe to repeat.
+    later. Here Bronze is the join's memory, and every step of a batch is safe to repeat. Records
+    are read back from where they are staged, and enter Bronze only once Silver has them.
     """
     bronze = {feed: bronze_table(lake, feed) for feed in FEEDS}
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        def land(feed: Feed) -> DataFrame:
+        def stage(feed: Feed) -> DataFrame:
             parsed = feed.format.parse(lines_of(batch, feed), further_columns=True)
-            records = materialize(with_key_range(feed.keyed(parsed)).drop("line_no"))
-            append_batch(bronze[feed], with_batch(records.drop(KEY), batch_id), batch_id)
-            return records
+            records = with_batch(with_key_range(parsed, feed.key(parsed)).drop("line_no"), batch_id)
+            stage_batch(bronze[feed], records, batch_id)
+            waiting = bronze[feed].waiting()
+            return empty_frame(lake.spark, records.schema) if waiting is None else waiting
 
-        arrived = dict(zip(FEEDS, for_each(lake.spark, land, FEEDS)))
+        arrived = dict(zip(FEEDS, for_each(lake.spark, stage, FEEDS)))
         revise_silver(silver_table(lake), bronze, arrived, batch_id)
+        for_each(lake.spark, lambda f: append_batch(bronze[f], arrived[f], batch_id), FEEDS)
 
     return start(each_batch(merge_streams(lines), revise), lake, "keep_silver_current", every)

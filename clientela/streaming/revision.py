@@ -22,11 +22,11 @@ from clientela.feeds import (
     filled,
 )
 from clientela.operators.frames import stack
-from clientela.operators.joins import left_join, look_up
-from clientela.plans.partitions import BATCH, GOES, KEY_RANGE, delete_rows, touched, with_key_range
+from clientela.operators.joins import fits_broadcast, left_join
+from clientela.operators.key_sets import pack_keys, with_membership
+from clientela.plans.partitions import BATCH, GOES, delete_rows, ranges_of, with_key_range
 from clientela.sources.lake import Table
-from clientela.sources.scratch import materialize
-from clientela.streaming.runtime import append_batch
+from clientela.streaming.runtime import append_batch, stage_batch
 
 # The feeds in which a Silver row has no match yet, as a sum of their bits.
 AWAITS = "awaits"
@@ -34,10 +34,10 @@ _BITS = {PROFILES: 1, SIGNUPS: 2, CUSTOMERS: 4}
 _NEWS = "_news"
 
 
-def _news(arrived: PerFeed) -> DataFrame:
-    """Per key, the bits of the feeds that have a new record for it."""
-    marks = stack(rows.select(KEY, F.lit(_BITS[f]).alias(_NEWS)) for f, rows in arrived.items())
-    return materialize(marks.groupBy(KEY).agg(F.bit_or(_NEWS).alias(_NEWS)))
+def _with_news(rows: DataFrame, news: DataFrame) -> DataFrame:
+    """Add the bits of the feeds that have a new record for each row's key."""
+    bits = sum(F.col(feed.name).cast("int") * _BITS[feed] for feed in FEEDS)
+    return with_membership(rows, news, KEY).select(*rows.columns, bits.alias(_NEWS))
 
 
 def _has_news_in(bits: Column | int) -> Column:
@@ -48,12 +48,15 @@ def _new_rows(earlier: PerFeed, arrived: PerFeed, news: DataFrame) -> DataFrame:
     """The Silver rows in which at least one record is new.
 
     An earlier record takes part only if another feed has news for its key. So one more sign-up of a
-    customer with millions meets that customer's details and profile, and nothing else.
+    customer with millions meets that customer's details and profile, and nothing else. News too
+    large to broadcast is not used for that, since it would shuffle more records than it saves.
     """
+    is_small = fits_broadcast(news)
 
     def side(feed: Feed) -> DataFrame:
-        partners = news.where(_has_news_in(~_BITS[feed]))
-        old = look_up(feed.cleaned(earlier[feed]), partners, KEY, "left_semi")
+        old = feed.cleaned(earlier[feed])
+        if is_small:
+            old = _with_news(old, news).where(_has_news_in(~_BITS[feed])).drop(_NEWS)
         ages = {False: old, True: feed.cleaned(arrived[feed])}
         return stack(rows.withColumn(feed.name, F.lit(is_new)) for is_new, rows in ages.items())
 
@@ -66,9 +69,12 @@ def _new_rows(earlier: PerFeed, arrived: PerFeed, news: DataFrame) -> DataFrame:
 def revise_silver(
     silver: Table, bronze: Mapping[Feed, Table], arrived: PerFeed, batch_id: int
 ) -> None:
-    """Bring Silver up to date with the keyed records that ``arrived`` in a batch."""
-    news = _news(arrived)
-    if not (ranges := touched(with_key_range(news), KEY_RANGE)):
+    """Bring Silver up to date with the records that ``arrived`` in a batch.
+
+    The new rows wait beside the table while the stand-ins go, so they are written only once.
+    """
+    news = pack_keys({feed.name: feed.keyed(rows) for feed, rows in arrived.items()}, KEY)
+    if not (ranges := ranges_of(news)):
         return
 
     def earlier(feed: Feed) -> DataFrame:
@@ -76,7 +82,8 @@ def revise_silver(
         return stored.where(F.col(BATCH) < batch_id)
 
     rows = _new_rows({feed: earlier(feed) for feed in FEEDS}, arrived, news)
-    append_batch(silver, rows, batch_id)
+    stage_batch(silver, rows, batch_id)
     awaiting = silver.read_partitions(rows.schema, ranges).where(F.col(AWAITS) > 0)
-    marked = look_up(awaiting, news, KEY).withColumn(GOES, _has_news_in(F.col(AWAITS)))
+    marked = _with_news(awaiting, news).withColumn(GOES, _has_news_in(F.col(AWAITS)))
     delete_rows(silver, marked.drop(_NEWS))
+    append_batch(silver, rows, batch_id)

@@ -59,6 +59,11 @@ def each_batch(
     return stream.writeStream.outputMode(mode).foreachBatch(run)
 
 
+def stage_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Write a batch's rows beside a table, so that ``append_batch`` only has to move them in."""
+    table.stage_once(balanced(rows, *table.partition_by), batch_id)
+
+
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows to a table exactly once, and now and then merge its small files.
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clientela.feeds import CUSTOMERS, FEEDS, KEY, PROFILES, SIGNUPS
 from clientela.plans.bronze import read_bronze
 from clientela.plans.silver import consolidate
-from clientela.sources.lake import TableError
+from clientela.sources.lake import Table, TableError
 from clientela.streaming import customers, monitoring, runtime, signups
 from clientela.streaming.runtime import read_line_stream
 from tests.compare import assert_rows, assert_same_table
@@ -109,6 +109,31 @@ def test_a_new_signup_rewrites_no_earlier_row_of_its_customer(lake, inbox):
     assert_rows(silver.read().select(KEY, "canal_registro"), channels)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_batch_does_not_rewrite_its_own_default_rows(lake, inbox, monkeypatch, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    update, rewritten = Table.update, []
+
+    def update_and_stop(table, build, *arguments):
+        rewritten.extend(row[KEY] for row in build().collect())
+        update(table, build, *arguments)
+        raise InterruptedError
+
+    inbox.add(CUSTOMERS, 0, insert(63), insert(64))
+    inbox.run(customers.keep_silver_current)
+    inbox.add(CUSTOMERS, 1, insert(65))
+    inbox.add(SIGNUPS, 1, "63, App")
+    monkeypatch.setattr(Table, "update", update_and_stop)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        inbox.run(customers.keep_silver_current)
+    inbox.run(customers.keep_silver_current)
+    assert rewritten == [64]
+    silver = customers.silver_table(lake).read().select(KEY, "canal_registro")
+    assert_rows(silver, [(63, "app"), (64, "sin_dato"), (65, "sin_dato")])
+    assert customers.bronze_table(lake, CUSTOMERS).read().count() == 3
+
+
 def test_many_batches_give_the_batch_result_in_few_files(lake, inbox, monkeypatch):
     monkeypatch.setattr(runtime, "COMPACT_EVERY", 2)
     draw = random.Random(0)
