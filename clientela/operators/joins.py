@@ -26,12 +26,15 @@ _CELL = "_cell"
 _KEY = "_key"
 
 
-def left_join(base: DataFrame, others: Sequence[DataFrame], key: str) -> DataFrame:
+def left_join(
+    base: DataFrame, others: Sequence[DataFrame], key: str, piece: str | None = None
+) -> DataFrame:
     """Left-join each of ``others`` on the key of ``base``.
 
-    Repeated keys multiply rows. Null keys match nothing, but keep their row of ``base``.
+    Repeated keys multiply rows. Null keys match nothing, but keep their row of ``base``. A column
+    named ``piece`` gets the number of each row's cell, by which later steps can split hot keys too.
     """
-    return _join(base, others, key, "left", hot_keys([base, *others], key))
+    return _join(base, others, key, "left", hot_keys([base, *others], key), piece=piece)
 
 
 def inner_join(base: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -72,10 +75,12 @@ def _join(
     how: str,
     hot: Sequence[HotKey],
     can_multiply: bool = True,
+    piece: str | None = None,
 ) -> DataFrame:
     others = [other.where(F.col(key).isNotNull()) for other in others]
     if not hot:
-        return reduce(lambda joined, other: joined.join(other, key, how), others, base)
+        joined = reduce(lambda rows, other: rows.join(other, key, how), others, base)
+        return joined.withColumn(piece, F.lit(0)) if piece else joined
 
     spark = base.sparkSession
     axes = [f"_slices_{side}" for side in range(1 + len(others))]
@@ -92,6 +97,8 @@ def _join(
             # A key that is sliced has partners, so a cell without any must not yield a row.
             joined = joined.where(F.col("_partner").isNotNull() | (F.col(axes[side]) == 1))
         joined = joined.drop("_partner")
+    if piece:
+        joined = joined.withColumn(piece, _cell_number(base, key))
     return joined.drop(_CELL, *axes)
 
 
@@ -158,3 +165,9 @@ def _cell_id(rows: DataFrame, key: str, number: Column) -> Column:
     if rows.schema[key].dataType != IntegerType():
         return F.struct(F.col(key).alias("key"), number.alias("number"))
     return F.shiftleft(number.cast("bigint"), 33) + F.coalesce(key, F.lit(2**32))
+
+
+def _cell_number(rows: DataFrame, key: str) -> Column:
+    if rows.schema[key].dataType != IntegerType():
+        return F.col(_CELL)["number"]
+    return F.shiftright(F.col(_CELL) + 2**31, 33).cast("int")

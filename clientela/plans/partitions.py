@@ -18,6 +18,8 @@ KEY_RANGE = "key_range"
 BATCH = "batch_id"
 # The column by which ``delete_rows`` is told which rows go.
 GOES = "_goes"
+# An optional column that cuts the rows of a hot key into pieces, for different tasks to write.
+PIECE = "_piece"
 # 2**17 codes per range, which makes 32,768 ranges of 32-bit codes, and one more for null.
 _RANGE_BITS = 17
 KEYLESS_RANGE = 2 ** (31 - _RANGE_BITS)
@@ -60,12 +62,20 @@ def balanced(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns) if columns else rows
 
 
+def gathered_by_range(rows: DataFrame, key: Column | str = KEY) -> DataFrame:
+    """The rows with their code range, ready to be written by it."""
+    columns = [KEY_RANGE, PIECE] if PIECE in rows.columns else [KEY_RANGE]
+    return balanced(with_key_range(rows, key), *columns).drop(PIECE)
+
+
 def publish_keyed(lake: Lake, layer: str, name: str, rows: DataFrame, key: Column) -> DataFrame:
     """Replace a table of customers, by code range if the lake or the former table says so."""
     table = lake.table(layer, name, KEY_RANGE)
     if not lake.by_range and table.stored_layout() != table.partition_by:
-        return lake.table(layer, name).publish(rows)
-    return table.publish(balanced(with_key_range(rows, key), KEY_RANGE)).drop(KEY_RANGE)
+        return lake.table(layer, name).publish(rows.drop(PIECE))
+    if not table.exists():
+        return table.create(gathered_by_range(rows, key)).drop(KEY_RANGE)
+    return table.publish(gathered_by_range(rows, key)).drop(KEY_RANGE)
 
 
 def merge_into(table: Table, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:

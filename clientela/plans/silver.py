@@ -12,7 +12,7 @@ from clientela.operators.frames import stack
 from clientela.operators.joins import keep_keys, left_join
 from clientela.operators.ordered import first_per_group
 from clientela.plans.bronze import require_columns
-from clientela.plans.partitions import publish_keyed
+from clientela.plans.partitions import PIECE, publish_keyed
 from clientela.sources.lake import Lake
 from clientela.sources.scratch import materialize
 
@@ -29,12 +29,24 @@ def consolidate(bronze: PerFeed, columns: Sequence[str] = ALL_COLUMNS) -> DataFr
     Values are cleaned before the joins, once per record rather than once per multiplied row, and
     unreadable keys and dates become null. Defaults follow the joins, which add nulls of their own.
     """
+    return as_silver(_joined(bronze, columns), columns)
+
+
+def consolidate_in_pieces(bronze: PerFeed) -> DataFrame:
+    """Silver's rows with their ``PIECE``.
+
+    The rows of a hot key compress so well that Spark, going by bytes, would leave them to one task.
+    """
+    return as_silver(_joined(bronze, ALL_COLUMNS, PIECE), [*ALL_COLUMNS, PIECE])
+
+
+def _joined(bronze: PerFeed, columns: Sequence[str], piece: str | None = None) -> DataFrame:
     require_columns(bronze)
     customers, *others = (
         feed.cleaned(bronze[feed], [name for name in feed.silver_columns if name in columns])
         for feed in FEEDS
     )
-    return as_silver(left_join(customers, others, KEY), columns)
+    return left_join(customers, others, KEY, piece)
 
 
 def as_silver(joined: DataFrame, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
@@ -55,7 +67,7 @@ def some_silver_rows(bronze: PerFeed, count: int = 5) -> DataFrame:
 
 def publish_silver(lake: Lake, bronze: PerFeed) -> DataFrame:
     """Replace the Silver table and return it."""
-    return publish_keyed(lake, "silver", SILVER_TABLE, consolidate(bronze), F.col(KEY))
+    return publish_keyed(lake, "silver", SILVER_TABLE, consolidate_in_pieces(bronze), F.col(KEY))
 
 
 def _offences(feed: Feed, column: str, rows: DataFrame) -> DataFrame:

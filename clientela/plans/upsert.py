@@ -6,21 +6,25 @@ first merge, and all later refreshes keep the layout.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clientela.feeds import FEEDS, KEY, Feed, PerFeed, with_key
 from clientela.operators.frames import stack
-from clientela.operators.joins import drop_keys
+from clientela.operators.key_sets import pack_keys, with_membership
 from clientela.operators.parallel import for_each
+from clientela.operators.projection import evaluate_once
 from clientela.plans.bronze import read_bronze
 from clientela.plans.partitions import (
+    GOES,
     KEY_RANGE,
     KEYLESS_RANGE,
     balanced,
+    gathered_by_range,
     in_ranges,
-    touched,
+    ranges_of,
     with_key_range,
 )
-from clientela.plans.silver import SILVER_TABLE, consolidate
+from clientela.plans.silver import SILVER_TABLE, consolidate, consolidate_in_pieces
 from clientela.sources.lake import Lake
 from clientela.sources.scratch import materialize, scratch_scope
 from clientela.sources.text_files import find_lines
@@ -29,14 +33,16 @@ from clientela.sources.text_files import find_lines
 def _merge_feed(lake: Lake, feed: Feed, records: DataFrame) -> set[int]:
     """Let the records replace the stored rows with their keys, and return their code ranges."""
     table = lake.table("bronze", feed.name, KEY_RANGE)
-    delivered = with_key_range(feed.keyed(records))
-    keys = materialize(delivered.select(KEY, KEY_RANGE))
-    if not (ranges := touched(keys, KEY_RANGE)):
+    delivered = with_key_range(materialize(feed.keyed(records)))
+    keys = pack_keys({GOES: delivered}, KEY)
+    if not (ranges := ranges_of(keys)):
         return ranges
 
     table.recover()
-    stored = with_key_range(feed.keyed(in_ranges(table.read(merge_schemas=True), ranges)))
-    kept = drop_keys(with_key(stored) if KEYLESS_RANGE in ranges else stored, keys, KEY)
+    nearby = in_ranges(table.read(merge_schemas=True), ranges)
+    stored = with_key_range(evaluate_once(nearby.drop(KEY), KEY, feed.key(nearby)))
+    marked = with_membership(with_key(stored) if KEYLESS_RANGE in ranges else stored, keys, KEY)
+    kept = marked.where(~F.col(GOES)).drop(GOES)
     merged = balanced(stack([kept, delivered]).drop(KEY), KEY_RANGE)
     if table.stored_layout() == table.partition_by:
         table.update(lambda: merged)
@@ -48,10 +54,17 @@ def _merge_feed(lake: Lake, feed: Feed, records: DataFrame) -> set[int]:
 def _revise_silver(lake: Lake, ranges: set[int]) -> None:
     """Rebuild these ranges of Silver from Bronze, or all if Silver has no other ranges to keep."""
     silver, bronze = lake.table("silver", SILVER_TABLE, KEY_RANGE), read_bronze(lake)
+
+    def affected(feed: Feed, wanted: set[int]) -> DataFrame:
+        rows = bronze[feed]
+        ranged = rows if KEY_RANGE in rows.columns else with_key_range(rows, feed.key(rows))
+        return in_ranges(ranged, wanted)
+
+    def derive(wanted: set[int]) -> DataFrame:
+        return gathered_by_range(consolidate_in_pieces({f: affected(f, wanted) for f in FEEDS}))
+
     if silver.stored_layout() == silver.partition_by:
-        affected = {feed: in_ranges(bronze[feed], ranges) for feed in FEEDS}
-        rows = in_ranges(with_key_range(consolidate(affected)), ranges)
-        silver.update(lambda: balanced(rows, KEY_RANGE))
+        silver.rebuild(derive, ranges)
     else:
         silver.replace(balanced(with_key_range(consolidate(bronze)), KEY_RANGE))
 

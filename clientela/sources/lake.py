@@ -61,7 +61,8 @@ class Table:
     def read(self, merge_schemas: bool = False) -> DataFrame:
         """Scan the table. An absent table is an error, never an empty result."""
         pending = self._pending()
-        if pending and not pending["is_whole"]:
+        is_partial = not pending["is_whole"] if pending else self._being_rebuilt()
+        if is_partial:
             raise TableError(f"An update of {self.path} was interrupted. Run that job again.")
         try:
             path = self._staged_rows.path if pending else self.path
@@ -98,6 +99,29 @@ class Table:
         self.replace(rows)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def create(self, rows: DataFrame) -> DataFrame:
+        """Write a partitioned table that has no former rows to protect, and return a scan of it."""
+        self.overwrite(rows)
+        if not self.exists():
+            no_rows = empty_frame(self.spark, rows.drop(*self.partition_by).schema)
+            self.partition(*[0] * len(self.partition_by)).overwrite(no_rows)
+        self._end_rebuild()
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
+    def rebuild(self, derive: Callable[[set[int]], DataFrame], values: set[int]) -> None:
+        """Overwrite top-level partitions with the rows that ``derive`` makes from other tables.
+
+        Such rows can be made again, so only the partitions' values are noted and no row is staged.
+        After a stop the table cannot be read until the next rebuild, which covers those too.
+        """
+        self.recover()
+        self._require_own_layout()
+        values = values | self._being_rebuilt()
+        rows = derive(values)
+        self._note("rebuilding", json.dumps(sorted(values)) + "\n")
+        self.overwrite(rows, is_whole=False)
+        self._end_rebuild()
+
     def update(
         self,
         build: Callable[[], DataFrame],
@@ -191,6 +215,8 @@ class Table:
         target.overwrite(arrange(rows) if arrange else rows, is_whole)
         for values in emptied:
             target.partition(*values).overwrite(rows.drop(*partition_by).limit(0))
+        if is_whole:
+            self._end_rebuild()
         self._note("pending", "")
 
     @property
@@ -215,6 +241,14 @@ class Table:
         note = self._read_note("pending")
         return json.loads(note) if note.endswith("\n") else None
 
+    def _being_rebuilt(self) -> set[int]:
+        note = self._read_note("rebuilding")
+        return set(json.loads(note)) if note.endswith("\n") else set()
+
+    def _end_rebuild(self) -> None:
+        if self._being_rebuilt():
+            self._note("rebuilding", "")
+
     def _read_note(self, name: str) -> str:
         return filesystem.read_note(self.spark, f"{self._staging}/{name}")
 

@@ -11,7 +11,9 @@ from clientela.plans import incremental, upsert
 from clientela.plans.bronze import ingest
 from clientela.plans.incremental import archive_new_files, land_new_files, read_ledger
 from clientela.plans.refresh import refresh
+from clientela.plans.silver import SILVER_TABLE
 from clientela.plans.upsert import upsert_delivery, upsert_files
+from clientela.sources.lake import Table, TableError
 from tests.compare import assert_rows, rows_of
 from tests.tables import (
     HEADER,
@@ -150,3 +152,39 @@ def test_merging_keeps_further_columns_whatever_their_names(lake, tmp_path, as_i
         merged.select("codigo_cliente", "`nota 1.5`", "_cell_in_file"),
         [("7", "kept", None)] * 9 + [("8", None, "x")],
     )
+
+
+def test_new_tables_and_rebuilt_ranges_are_written_once(lake, tmp_path, monkeypatch):
+    overwrite, written = Table.overwrite, []
+
+    def watched(table, rows, is_whole=True):
+        written.append(table.path)
+        overwrite(table, rows, is_whole)
+
+    monkeypatch.setattr(Table, "overwrite", watched)
+    stored = {CUSTOMERS: [insert(1)], PROFILES: [HEADER, "1,A"], SIGNUPS: ["1"]}
+    refresh(replace(lake, by_range=True), write_delivery(tmp_path / "stored", stored))
+    assert sum("/clientes_" in path for path in written) == 4
+    silver = upsert_files(lake, write_delivery(tmp_path / "raw", {SIGNUPS: ["1, App"]}))
+    assert sum(SILVER_TABLE in path for path in written) == 2
+    assert_rows(silver.select(KEY, "canal_registro"), [(1, "app")])
+
+
+def test_any_later_merge_repairs_a_half_written_silver(lake, tmp_path, monkeypatch, as_if_large):
+    overwrite = Table.overwrite
+
+    def lose_a_range(table, rows, is_whole=True):
+        if not table.path.endswith(SILVER_TABLE):
+            return overwrite(table, rows, is_whole)
+        overwrite(table.partition(-1), table.spark.range(0))
+        raise InterruptedError
+
+    stored = {CUSTOMERS: [insert(-1), insert(900_000)], PROFILES: [HEADER, "1,A"], SIGNUPS: ["1"]}
+    refresh(replace(lake, by_range=True), write_delivery(tmp_path / "stored", stored))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "overwrite", lose_a_range)
+        upsert_files(lake, write_delivery(tmp_path / "first", {SIGNUPS: ["-1, Web"] * 9}))
+    with pytest.raises(TableError, match="interrupted"):
+        lake.table("silver", SILVER_TABLE).read()
+    silver = upsert_files(lake, write_delivery(tmp_path / "second", {SIGNUPS: ["900000, App"]}))
+    assert_rows(silver.select(KEY, "canal_registro"), [(-1, "web")] * 9 + [(900_000, "app")])
