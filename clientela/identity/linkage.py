@@ -10,6 +10,7 @@ as a bit mask. A pair's *pattern* has, per trait, the band of the shared value,
 """
 
 import logging
+import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from clientela.operators.joins import look_up
 from clientela.operators.ordered import last_per_group
 from clientela.sources.scratch import materialize
 
+RECORDS_PER_TASK = 40_000
 # Band b holds the values of 4**(b - 1) up to 4**b records, so these cover any table.
 _BANDS = 24
 _TRAIT_NUMBERS = np.arange(len(TRAITS))
@@ -86,11 +88,25 @@ def _bands() -> list[Column]:
     return [F.col("bands")[place] for place in range(len(TRAITS))]
 
 
+def block_sizes(records: DataFrame, records_per_task: int = RECORDS_PER_TASK) -> DataFrame:
+    """Each block with its pattern and its number ``n`` of different records.
+
+    A record lies in up to 32 blocks, so tasks are sized by records rather than by bytes. Each share
+    of the records is counted where it lies, and even the largest block sends on one row per share.
+    """
+    tasks = max(math.ceil(records.count() / records_per_task), 1)
+    share = F.pmod(F.hash(*TRAITS), F.lit(tasks))
+    different = records.drop(KEY).distinct().withColumn("share", share)
+    members = _with_blocks(different.repartitionById(tasks, "share"), F.col("shared"))
+    pattern = [F.zeroifnull(band).alias(t) for t, band in zip(TRAITS, _within_mask(_bands()))]
+    per_share = members.groupBy("share", "block", *pattern).count().drop("share")
+    blocks = per_share.repartition(tasks, "block").groupBy("block", *TRAITS)
+    return blocks.agg(F.sum("count").cast("decimal(18,0)").alias("n"))
+
+
 def pair_counts(records: DataFrame) -> Counter[tuple[int, ...]]:
     """Per pattern, the pairs of different records that show just that one."""
-    members = _with_blocks(records.drop(KEY).distinct(), F.col("shared"))
-    pattern = [F.zeroifnull(band).alias(t) for t, band in zip(TRAITS, _within_mask(_bands()))]
-    groups = members.groupBy("block", *pattern).agg(F.count("*").cast("decimal(18,0)").alias("n"))
+    groups = block_sizes(records)
     at_least = groups.groupBy(*TRAITS).agg(F.sum(F.col("n") * F.col("n") - F.col("n")))
     counts = Counter({row[:-1]: int(row[-1]) // 2 for row in at_least.collect()})
     # Inclusion-exclusion turns "at least these traits" into "exactly these".

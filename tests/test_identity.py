@@ -5,10 +5,11 @@ from collections import Counter
 from itertools import combinations, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from clientela.feeds import CUSTOMERS
 from clientela.identity import queries
-from clientela.identity.linkage import banded_traits, pair_counts, propose_merges
+from clientela.identity.linkage import banded_traits, block_sizes, pair_counts, propose_merges
 from clientela.identity.matching import TRAITS
 from tests.compare import assert_rows, rows_of
 from tests.tables import record_frame
@@ -59,6 +60,16 @@ def test_agreement_is_counted_as_if_all_pairs_were_listed(spark):
     assert pair_counts(records) == expected
 
 
+def test_blocks_are_counted_in_tasks_sized_by_records(spark):
+    records = banded_traits(record_frame(spark, CUSTOMERS, population(400, 0)))
+    sizes = block_sizes(records, records_per_task=20)
+    counted = rows_of(sizes.withColumn("task", F.spark_partition_id()))
+    blocks_per_task = Counter(row[-1] for row in counted)
+    assert len(blocks_per_task) == 20
+    assert max(blocks_per_task.values()) <= 20 * 2 ** len(TRAITS)
+    assert_rows(block_sizes(records), [row[:-1] for row in counted])
+
+
 def test_a_common_surname_still_counts_but_less_than_a_rare_one(spark):
     people = [list(row) for row in population(4_000, 300)]
     for row in people[1_000:1_106]:
