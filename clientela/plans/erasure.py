@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 
 from clientela.feeds import FEEDS, KEY, with_key
 from clientela.operators.frames import stack
-from clientela.operators.joins import look_up
+from clientela.operators.key_sets import pack_keys, with_membership
 from clientela.operators.parallel import for_each
-from clientela.plans.partitions import (
-    GOES,
-    KEY_RANGE,
-    delete_rows,
-    in_ranges,
-    touched,
-    with_key_range,
-)
+from clientela.plans.partitions import GOES, delete_rows, in_ranges, ranges_of
 from clientela.plans.silver import SILVER_TABLE
 from clientela.sources.lake import Lake, Table
-from clientela.sources.scratch import materialize, scratch_scope
+from clientela.sources.scratch import scratch_scope
 
 RECEIPT_TABLE = "erasure_receipts"
 
@@ -44,13 +37,12 @@ def _key(name: str, rows: DataFrame) -> Column:
 def _marked(lake: Lake, name: str, keys: DataFrame, ranges: set[int]) -> DataFrame:
     """A table's rows in the keys' ranges, with ``GOES`` true for those that have one of them."""
     rows = in_ranges(_table(lake, name).read(merge_schemas=True), ranges)
-    marks = keys.select(F.col(KEY).alias("_code"), F.lit(True).alias(GOES))
-    return look_up(rows.withColumn("_code", _key(name, rows)), marks, "_code").drop("_code")
+    return with_membership(rows.withColumn("_code", _key(name, rows)), keys, "_code").drop("_code")
 
 
 def _distinct_keys(rows: DataFrame) -> tuple[DataFrame, set[int]]:
-    keys = materialize(with_key(rows.select(F.col(KEY).try_cast("int"))).distinct())
-    return keys, touched(with_key_range(keys), KEY_RANGE)
+    keys = pack_keys({GOES: with_key(rows.select(F.col(KEY).try_cast("int")))}, KEY)
+    return keys, ranges_of(keys)
 
 
 def _erase(lake: Lake, names: list[str], keys: DataFrame, ranges: set[int]) -> None:

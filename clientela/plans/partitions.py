@@ -75,7 +75,7 @@ def publish_keyed(lake: Lake, layer: str, name: str, rows: DataFrame, key: Colum
         return lake.table(layer, name).publish(rows.drop(PIECE))
     if not table.exists():
         return table.create(gathered_by_range(rows, key)).drop(KEY_RANGE)
-    return table.publish(gathered_by_range(rows, key)).drop(KEY_RANGE)
+    return table.publish(with_key_range(rows.drop(PIECE), key)).drop(KEY_RANGE)
 
 
 def merge_into(table: Table, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
@@ -89,7 +89,7 @@ def merge_into(table: Table, changes: DataFrame, resolve: Callable[[DataFrame],
 
     def merged() -> DataFrame:
         stored = table.read_partitions(changes.schema, partitions)
-        return balanced(resolve(stack([stored, changes])), column)
+        return resolve(stack([stored, changes]))
 
     if partitions:
         table.update(merged)
@@ -103,4 +103,4 @@ def delete_rows(table: Table, marked: DataFrame) -> None:
     losing = marked.where(F.col(GOES)).select(*table.partition_by).distinct()
     if partitions := [tuple(values) for values in losing.collect()]:
         kept = marked.where(in_partitions(table, partitions) & ~F.col(GOES).eqNullSafe(True))
-        table.update(lambda: balanced(kept.drop(GOES), *table.partition_by), partitions)
+        table.update(lambda: kept.drop(GOES), partitions)

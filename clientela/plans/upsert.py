@@ -18,7 +18,6 @@ from clientela.plans.partitions import (
     GOES,
     KEY_RANGE,
     KEYLESS_RANGE,
-    balanced,
     gathered_by_range,
     in_ranges,
     ranges_of,
@@ -43,7 +42,7 @@ def _merge_feed(lake: Lake, feed: Feed, records: DataFrame) -> set[int]:
     stored = with_key_range(evaluate_once(nearby.drop(KEY), KEY, feed.key(nearby)))
     marked = with_membership(with_key(stored) if KEYLESS_RANGE in ranges else stored, keys, KEY)
     kept = marked.where(~F.col(GOES)).drop(GOES)
-    merged = balanced(stack([kept, delivered]).drop(KEY), KEY_RANGE)
+    merged = stack([kept, delivered]).drop(KEY)
     if table.stored_layout() == table.partition_by:
         table.update(lambda: merged)
     else:
@@ -66,7 +65,7 @@ def _revise_silver(lake: Lake, ranges: set[int]) -> None:
     if silver.stored_layout() == silver.partition_by:
         silver.rebuild(derive, ranges)
     else:
-        silver.replace(balanced(with_key_range(consolidate(bronze)), KEY_RANGE))
+        silver.replace(with_key_range(consolidate(bronze)))
 
 
 def upsert_delivery(lake: Lake, records: PerFeed) -> DataFrame:

@@ -6,16 +6,22 @@ stops late is completed from the staged rows. Only Spark's own overwrite ever dr
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clientela.operators.frames import empty_frame
+from clientela.operators.frames import empty_frame, small_frame
+from clientela.operators.parallel import for_each
 from clientela.sources import filesystem, scratch
 
+# Spark sorts the rows that a task writes to partitions, so their number sets the task's memory.
+ROWS_PER_TASK = 250_000
+_FILES_PER_TASK = 16
 _NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 # The integer values of a partition's columns. A flat table is the one partition ``()``.
@@ -26,6 +32,33 @@ class TableError(RuntimeError):
     """A table is absent, incomplete or not laid out as the job needs it."""
 
 
+def _partition_sizes(rows: DataFrame, columns: Sequence[str]) -> dict[Partition, int]:
+    counted = rows.groupBy(*columns).count().collect() if columns else []
+    return {row[:-1]: row[-1] for row in counted}
+
+
+def _dealt(scan: DataFrame, columns: Sequence[str], sizes: Mapping[Partition, int]) -> DataFrame:
+    """Deal stored rows out to tasks by their number, since repeated values take hardly any bytes.
+
+    Small partitions stay whole and share a task. A large one is split evenly among its own.
+    """
+    if not sizes:
+        return scan
+    places, tasks, room = [], 0, 0
+    for values, count in sizes.items():
+        load, shares = max(count, ROWS_PER_TASK / _FILES_PER_TASK), math.ceil(count / ROWS_PER_TASK)
+        if load > room:
+            tasks, room = tasks + shares, ROWS_PER_TASK
+        room -= load
+        places.append((*values, tasks - shares, shares))
+    schema = StructType([scan.schema[name] for name in columns])
+    plan = small_frame(scan.sparkSession, places, schema.add("_first", "long").add("_of", "long"))
+    numbered = scan.withColumn("_row", F.col("_metadata.row_index") + F.hash("_metadata.file_name"))
+    task = F.zeroifnull(F.col("_first") + F.pmod("_row", "_of")).cast("int")
+    placed = numbered.join(F.broadcast(plan), list(columns), "left").withColumn("_task", task)
+    return placed.drop("_row", "_first", "_of").repartitionById(tasks, "_task").drop("_task")
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder, with one level of subfolders for each column of ``partition_by``."""
@@ -187,19 +220,19 @@ class Table:
         partitions: Iterable[Partition] = (),
         arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        staged = Table(self.spark, self._staged_rows.path, self.partition_by)
-        staged.overwrite(rows)
+        Table(self.spark, self._staged_rows.path).overwrite(rows)
+        sizes = _partition_sizes(self._read_staged(rows.schema), self.partition_by)
         pending = {
             "schema": rows.schema.jsonValue(),
             "partition_by": self.partition_by,
             "is_whole": is_whole,
-            "emptied": [values for values in partitions if not staged.partition(*values).exists()],
+            "emptied": [values for values in partitions if values and tuple(values) not in sizes],
         }
-        if is_whole and not staged.exists():
+        if is_whole and self.partition_by and not sizes:
             # Without a row there is no partition either, so one is made to hold the schema.
             pending["emptied"] = [[0] * len(self.partition_by)]
         self._note("pending", json.dumps(pending) + "\n")
-        self._adopt(**pending, arrange=arrange)
+        self._adopt(**pending, arrange=arrange, sizes=sizes)
         self._staged_rows.remove()
 
     def _adopt(
@@ -209,16 +242,21 @@ class Table:
         is_whole: bool,
         emptied: Iterable[Partition],
         arrange: Callable[[DataFrame], DataFrame] | None = None,
+        sizes: Mapping[Partition, int] | None = None,
     ) -> None:
         target = Table(self.spark, self.path, tuple(partition_by))
-        rows = self.spark.read.schema(StructType.fromJson(schema)).parquet(self._staged_rows.path)
-        target.overwrite(arrange(rows) if arrange else rows, is_whole)
-        for values in emptied:
-            target.partition(*values).overwrite(rows.drop(*partition_by).limit(0))
+        rows = self._read_staged(StructType.fromJson(schema))
+        sizes = _partition_sizes(rows, partition_by) if sizes is None else sizes
+        target.overwrite(arrange(rows) if arrange else _dealt(rows, partition_by, sizes), is_whole)
+        no_rows = rows.drop(*partition_by).limit(0)
+        for_each(self.spark, lambda values: target.partition(*values).overwrite(no_rows), emptied)
         if is_whole:
             self._end_rebuild()
         self._note("pending", "")
 
+    def _read_staged(self, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._staged_rows.path)
+
     @property
     def _data_files(self) -> str:
         return "*=*/" * len(self.partition_by) + "*.parquet"

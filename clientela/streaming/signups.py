@@ -9,7 +9,7 @@ from clientela.feeds import CUSTOMERS, KEY, SIGNUPS, PerFeed, filled, with_key
 from clientela.operators.frames import stack
 from clientela.operators.joins import left_join
 from clientela.operators.ordered import last_per_group
-from clientela.plans.partitions import KEY_RANGE, balanced, merge_into, touched, with_key_range
+from clientela.plans.partitions import KEY_RANGE, merge_into, touched, with_key_range
 from clientela.sources import filesystem
 from clientela.sources.lake import Lake, Table, TableError
 from clientela.streaming.runtime import append_batch, each_batch, start
@@ -41,7 +41,7 @@ def daily_table(lake: Lake) -> Table:
 def publish_directory(lake: Lake, customers: DataFrame) -> None:
     """Lay the customer records out by code range, so that a batch reads only those it needs."""
     known = with_key(CUSTOMERS.cleaned(customers, _CUSTOMER_DETAILS)).distinct()
-    directory_table(lake).replace(balanced(with_key_range(known), KEY_RANGE))
+    directory_table(lake).replace(with_key_range(known))
 
 
 def enrich_signups(lines: PerFeed, lake: Lake, every: str | None = None) -> StreamingQuery:

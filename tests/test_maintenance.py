@@ -84,6 +84,17 @@ def test_erasure_leaves_no_copy_and_survives_a_stop(spark, lake, tmp_path, monke
     assert "gone" not in str(list(contents)).lower()
 
 
+def test_erasure_splits_a_crowded_range_among_tasks(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("clientela.sources.lake.ROWS_PER_TASK", 100)
+    crowded = {**DELIVERY, SIGNUPS: ["7, gone", *["8, App"] * 450]}
+    refresh(replace(lake, by_range=True), write_delivery(tmp_path / "raw", crowded))
+    erase_customers(lake, small_frame(spark, [(7,)], f"{KEY} int"))
+    files = data_files(lake.table("silver", SILVER_TABLE).path, "key_range=0")
+    rows_per_file = [pq.ParquetFile(file).metadata.num_rows for file in files]
+    assert sum(rows_per_file) == 450
+    assert max(rows_per_file) <= 100
+
+
 def test_both_are_commands(spark, lake, tmp_path):
     raw_dir, keys = write_delivery(tmp_path / "raw", DELIVERY), str(tmp_path / "keys")
     small_frame(spark, [(7,)], f"{KEY} bigint").write.parquet(keys)
